@@ -1,0 +1,62 @@
+"""Purging accounts from the live database, where a real transaction is available."""
+
+from dataclasses import dataclass
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from fallowkeep.operators.queue import due_batch
+from fallowkeep.policy import DEFAULT_PACING, Pacing
+from fallowkeep.sources.database import Database, quoted
+from fallowkeep.sources.scratch import Materialized
+
+
+class Deleted(NamedTuple):
+    """The rows that one transaction removed."""
+
+    accounts: int
+    queue_rows: int
+
+
+@dataclass(frozen=True)
+class DatabasePurge:
+    """Deletes queued accounts in ``database``. The caller makes sure that they are archived.
+
+    Attributes:
+        batch_table: A work table for this job alone, created if it is missing.
+    """
+
+    database: Database
+    accounts_table: str = "accounts"
+    queue_table: str = "purge_queue"
+    batch_table: str = "purge_batch"
+
+    def run_round(self, clock: datetime, pacing: Pacing = DEFAULT_PACING) -> Deleted:
+        """Delete the batch that is due at ``clock``."""
+        queued = self.database.scan_table(self.queue_table, "account_id", ["account_id"])
+        queue = Materialized(queued)
+        deleted = self.delete(due_batch(queue.rows, queue.count, clock, pacing))
+        queue.release()
+        return deleted
+
+    def delete(self, batch: DataFrame) -> Deleted:
+        """Delete the ``account_id`` values in ``batch`` from accounts and queue, or from neither.
+
+        The executors load the ids into the work table, where a retried task can only repeat some.
+        The database then deletes by set, so no id passes through this process.
+        """
+        ids, key = batch.select("account_id").distinct(), quoted("account_id")
+        self.database.append_rows(ids.limit(0), self.batch_table)
+        with self.database.transaction() as execute:
+            execute(f"DELETE FROM {self.batch_table}")
+        self.database.append_rows(ids, self.batch_table)
+
+        targets = ((self.accounts_table, quoted("id")), (self.queue_table, key))
+        staged = f"SELECT {key} FROM {self.batch_table}"
+        with self.database.transaction() as execute:
+            counts = [
+                execute(f"DELETE FROM {table} WHERE {column} IN ({staged})")
+                for table, column in targets
+            ]
+        return Deleted(*counts)
