@@ -10,8 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fallowkeep.functions.columns import is_true
-
 # By default Spark leaves null fields out and cuts times to milliseconds.
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -71,30 +69,33 @@ def number(value: Column) -> Column:
     return F.when(json_type(value) == "number", value.try_cast("double"))
 
 
-def fits(value: Column, data_type: T.DataType) -> Column:
-    """Whether ``value`` is absent, null, or of the kind and within the range of ``data_type``."""
+def fits(value: Column, converted: Column, data_type: T.DataType) -> Column:
+    """Whether the variant ``value`` is absent, null, or truly of ``data_type``.
+
+    ``converted`` is its ``try_cast`` to that type. That shows a value out of range, but lets
+    through "7" or 7.5 for an integer, so the kind of value is checked too.
+    """
     if isinstance(data_type, T.StructType):
-        members = (fits(field(value, member.name), member.dataType) for member in data_type)
-        suits = reduce(and_, members, json_type(value) == "object")
+        members = (fits(field(value, m.name), converted[m.name], m.dataType) for m in data_type)
+        suits = reduce(and_, members, F.lit(True))
     elif isinstance(data_type, T.ArrayType):
-        elements = value.try_cast("array<variant>")
-        suits = F.forall(elements, lambda element: fits(element, data_type.elementType))
+        suits = _all_fit(value.try_cast("array<variant>"), converted, data_type.elementType)
     elif isinstance(data_type, T.MapType):
         entries = F.map_values(value.try_cast("map<string,variant>"))
-        suits = F.forall(entries, lambda entry: fits(entry, data_type.valueType))
+        suits = _all_fit(entries, F.map_values(converted), data_type.valueType)
+    elif isinstance(data_type, T.IntegralType):
+        suits = F.schema_of_variant(value) == "BIGINT"
+    elif isinstance(data_type, T.NumericType):
+        suits = json_type(value) == "number"
+    elif isinstance(data_type, T.BooleanType):
+        suits = json_type(value) == "boolean"
+    elif isinstance(data_type, T.TimestampNTZType):
+        suits = value.try_cast("string").rlike(_ISO_TIME)
     else:
-        suits = _is_written_as(value, data_type) & value.try_cast(data_type).isNotNull()
-    return value.isNull() | F.is_variant_null(value) | is_true(suits)
-
-
-def _is_written_as(value: Column, data_type: T.DataType) -> Column:
-    """Rules out what a cast would let through, such as "7" or 7.5 for an integer."""
-    if isinstance(data_type, T.IntegralType):
-        return F.schema_of_variant(value) == "BIGINT"
-    if isinstance(data_type, T.NumericType):
-        return json_type(value) == "number"
-    if isinstance(data_type, T.BooleanType):
-        return json_type(value) == "boolean"
-    if isinstance(data_type, T.TimestampNTZType):
-        return value.try_cast("string").rlike(_ISO_TIME)
-    return json_type(value) == "string"
+        suits = json_type(value) == "string"
+    return F.when(converted.isNull(), value.isNull() | F.is_variant_null(value)).otherwise(suits)
+
+
+def _all_fit(values: Column, converted: Column, data_type: T.DataType) -> Column:
+    checks = F.zip_with(values, converted, lambda value, typed: fits(value, typed, data_type))
+    return ~F.array_contains(checks, False)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fallowkeep.functions.json_values import json_text
 from fallowkeep.functions.times import Time, moment
-from fallowkeep.operators.documents import insert_if_absent, one_per_key, to_documents
+from fallowkeep.operators.documents import one_per_key, to_documents
 from fallowkeep.operators.grouping import first_rows, union_labelled
 from fallowkeep.operators.keys import select_by_keys
 from fallowkeep.policy import DEFAULT_COLLECTIONS, Collection
@@ -31,30 +31,33 @@ def first_versions(archive: DataFrame) -> DataFrame:
     return first_rows(archive, DOCUMENT_KEY, ["archived_at", "body", "account_id"])
 
 
-def owned_rows(tables: Tables, collection: Collection, owners: DataFrame) -> DataFrame:
-    """The live rows behind a collection that belong to an ``account_id`` of ``owners``."""
-    rows = tables[collection.name]
-    return select_by_keys(rows, collection.owner_column, owners.select("account_id"))
+def document_rows(rows: DataFrame, collection: Collection, queue: DataFrame) -> DataFrame:
+    """The one live row behind each document that a queued account needs in ``collection``."""
+    key, prefer = collection.id_column, collection.prefer
+    if not prefer:
+        return _queued(rows, collection, queue)
+    # Either way, choosing among a key's rows shares its shuffle with a join on that key.
+    if collection.keyed_by_owner:
+        return _queued(one_per_key(rows, key, prefer), collection, queue)
+    return one_per_key(_queued(rows, collection, queue), key, prefer)
 
 
 def archive_rows(rows: DataFrame, collection: Collection, as_of: Time) -> DataFrame:
-    """One archive row per document in the live ``rows``."""
-    if collection.prefer:
-        rows = one_per_key(rows, collection.id_column, collection.prefer)
-    return _wrap(rows, collection, as_of)
+    """Live ``rows`` as archive rows. The body has every column, with ``_id`` for the key."""
+    owner = "_id" if collection.keyed_by_owner else collection.owner_column
+    return to_documents(rows, collection.id_column).select(
+        F.col("_id").alias("doc_id"),
+        F.lit(collection.name).alias("collection"),
+        F.col(owner).alias("account_id"),
+        moment(as_of).alias("archived_at"),
+        json_text("*").alias("body"),
+    )
 
 
-def absent_archive_rows(
-    rows: DataFrame, collection: Collection, archive: DataFrame, as_of: Time
-) -> DataFrame:
-    """Those of the ``archive_rows`` for whose document ``archive`` has no version at all."""
-    key = collection.id_column
-    stored = in_collection(archive, collection.name).select(F.col("doc_id").alias(key))
-    if collection.prefer:
-        absent = insert_if_absent(stored, rows, key, collection.prefer)
-    else:
-        absent = rows.join(stored.distinct(), key, "left_anti")
-    return _wrap(absent, collection, as_of)
+def archived_ids(archive: DataFrame, collection: Collection) -> DataFrame:
+    """The distinct document ids of ``collection``, under the name that its table has for them."""
+    ids = in_collection(archive, collection.name).select("doc_id").distinct()
+    return ids.toDF(collection.id_column)
 
 
 def needed_documents(
@@ -63,12 +66,10 @@ def needed_documents(
     """``collection``, ``doc_id`` and ``account_id`` of each document that the queue calls for."""
 
     def needed(collection: Collection) -> DataFrame:
-        keys = tables[collection.name].select(
-            F.col(collection.id_column).alias("doc_id"),
-            F.col(collection.owner_column).alias("account_id"),
-        )
-        keys = select_by_keys(keys, "account_id", queue.select("account_id"))
-        return keys.distinct() if collection.prefer else keys
+        columns = (collection.id_column, collection.owner_column)
+        keys = tables[collection.name].select(*dict.fromkeys(columns))
+        keys = _queued(keys.distinct() if collection.prefer else keys, collection, queue)
+        return keys.select(*columns).toDF("doc_id", "account_id")
 
     return union_labelled({entry.name: needed(entry) for entry in collections}, "collection")
 
@@ -112,12 +113,6 @@ def archive_coverage(
     return totals.select(F.inline("figures"), "purge_allowed")
 
 
-def _wrap(rows: DataFrame, collection: Collection, as_of: Time) -> DataFrame:
-    owner = "_id" if collection.owner_column == collection.id_column else collection.owner_column
-    return to_documents(rows, collection.id_column).select(
-        F.col("_id").alias("doc_id"),
-        F.lit(collection.name).alias("collection"),
-        F.col(owner).alias("account_id"),
-        moment(as_of).alias("archived_at"),
-        json_text("*").alias("body"),
-    )
+def _queued(documents: DataFrame, collection: Collection, queue: DataFrame) -> DataFrame:
+    owner, ids = collection.owner_column, queue.select("account_id")
+    return select_by_keys(documents, owner, ids, unique=collection.keyed_by_owner)

@@ -1,13 +1,15 @@
 """Turning rows of any schema into keyed documents, and JSON bodies back into rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from fallowkeep.functions.columns import first_match, named
-from fallowkeep.functions.json_values import fits, json_text, parse_object
+from fallowkeep.functions.json_values import field, fits, json_text, parse_object
 from fallowkeep.operators.filters import drop_null_keys
 from fallowkeep.operators.grouping import first_rows
 from fallowkeep.operators.keys import join_owner
@@ -59,13 +61,16 @@ def decode_bodies(docs: DataFrame, fields: StructType | str) -> DataFrame:
     does not fit its field, and otherwise ``ok``. ``record`` is null unless it is ``ok``. Missing
     fields are null and unknown ones are ignored, so older formats remain readable.
     """
-    fields, document = as_struct(fields).toNullable(), F.col("_document")
-    problems = {"malformed": document.isNull(), "mistyped": ~fits(document, fields)}
+    fields = as_struct(fields).toNullable()
+    document, converted = F.col("_document"), F.col("_converted")
+    fitting = (fits(field(document, f.name), converted[f.name], f.dataType) for f in fields)
+    problems = {"malformed": document.isNull(), "mistyped": ~reduce(and_, fitting)}
     return (
         docs.withColumn("_document", parse_object(F.col("body")))
+        .withColumn("_converted", document.try_cast(fields))
         .withColumn("status", first_match(problems, "ok"))
-        .withColumn("record", F.when(F.col("status") == "ok", document.try_cast(fields)))
-        .drop("_document")
+        .withColumn("record", F.when(F.col("status") == "ok", converted))
+        .drop("_document", "_converted")
     )
 
 

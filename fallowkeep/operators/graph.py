@@ -1,14 +1,14 @@
 """Iterative graph searches.
 
 Every iteration is written to shared storage, so plans stay short and a lost executor costs one
-iteration at most. No node's neighbours are ever gathered, so hubs need no special care.
+iteration at most. No node's neighbours are ever gathered, and joins spread the links of hubs.
 """
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fallowkeep.operators.grouping import union_all
-from fallowkeep.operators.skew import lookup_join
+from fallowkeep.operators.skew import hot_keys, lookup_join
 from fallowkeep.sources.scratch import Materialized
 
 
@@ -32,11 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     graph, merges = Materialized(links), []
     while graph.count:
-        leaders = Materialized(_leaders(graph.rows, seed=len(merges))).rows
-        merges.append(leaders)
-        contracted = Materialized(_contract(graph.rows, leaders))
-        graph.release()
-        graph = contracted
+        with graph as current:
+            merges.append(Materialized(_leaders(current, seed=len(merges))).rows)
+            graph = Materialized(_contract(current, merges[-1]))
 
     components = graph.rows.select("node", F.col("node").alias("component"))
     for leaders in reversed(merges):
@@ -54,15 +52,16 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     start = sources.toDF("node").distinct()
     frontier = Materialized(start.withColumns({"hops": F.lit(0), "source": F.col("node")}))
     graph, layers = Materialized(links), [frontier.rows]
+    hubs = hot_keys(graph.rows, "node")
     while frontier.count:
         hops = len(layers)
         if hops >= 4 and hops.bit_count() == 1:
             # Most nodes are reached early; without their links the long tail is cheap.
             reached = union_all(layers).select("node")
-            pruned = Materialized(lookup_join(graph.rows, "neighbour", reached, "node", "left_anti"))
-            graph.release()
-            graph = pruned
-        offers = lookup_join(graph.rows, "node", frontier.rows, "node", "inner").select(
+            with graph as old:
+                onward = lookup_join(old, "neighbour", reached, "node", "left_anti", hubs)
+                graph = Materialized(onward)
+        offers = lookup_join(graph.rows, "node", frontier.rows, "node", "inner", hubs).select(
             F.col("neighbour").alias("node"), F.lit(hops).alias("hops"), "source"
         )
         # A neighbour of the frontier that is not new lies in one of the last two layers.
@@ -73,6 +72,7 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
         )
         frontier = Materialized(best.where(F.col("hops") == hops))
         layers.append(frontier.rows)
+    graph.release()
     return union_all(layers)
 
 
@@ -123,8 +123,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links between the leaders of linked nodes."""
-    pairs = one_way = links.where(F.col("node") < F.col("neighbour"))
+    pairs, hubs = links.where(F.col("node") < F.col("neighbour")), hot_keys(links, "node")
     for end in ("node", "neighbour"):
         lookup = leaders.withColumnRenamed("leader", f"{end}_leader")
-        pairs = lookup_join(pairs, end, lookup, "node", "inner", sample_from=one_way)
+        pairs = lookup_join(pairs, end, lookup, "node", "inner", hubs)
     return undirected_links(pairs, "node_leader", "neighbour_leader")

@@ -1,4 +1,8 @@
-"""Selecting and deleting by key. A key set is a one-column DataFrame, which may repeat values."""
+"""Selecting and deleting by key.
+
+A key set is a one-column DataFrame, which may repeat values. Where a function takes ``unique``,
+that promises that no value repeats in the rows' column, and saves looking for hot keys.
+"""
 
 from collections.abc import Iterable
 
@@ -33,14 +37,20 @@ def flag_owned(child: DataFrame, parent: DataFrame, foreign_key: str, key: str)
     return lookup_join(child, foreign_key, owners, key, "left").fillna({"has_owner": False})
 
 
-def select_by_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def select_by_keys(
+    rows: DataFrame, column: str, keys: DataFrame, unique: bool = False
+) -> DataFrame:
     """Keep the rows whose ``column`` is in ``keys``, each as often as it was there."""
-    return lookup_join(rows, column, keys.distinct(), _only_column(keys), "left_semi")
+    hot = () if unique else None
+    return lookup_join(rows, column, keys.distinct(), _only_column(keys), "left_semi", hot)
 
 
-def delete_by_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def delete_by_keys(
+    rows: DataFrame, column: str, keys: DataFrame, unique: bool = False
+) -> DataFrame:
     """Remove the rows whose ``column`` is in ``keys``. A null matches nothing, so it stays."""
-    return lookup_join(rows, column, keys.distinct(), _only_column(keys), "left_anti")
+    hot = () if unique else None
+    return lookup_join(rows, column, keys.distinct(), _only_column(keys), "left_anti", hot)
 
 
 def exclude_keys(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fallowkeep.functions.times import moment, seconds_to_midnight
 from fallowkeep.operators.grouping import union_all
 from fallowkeep.operators.keys import delete_by_keys
-from fallowkeep.operators.ranking import running_total
+from fallowkeep.operators.ranking import running_total, with_rank
 from fallowkeep.policy import DEFAULT_PACING, Pacing
 from fallowkeep.sources.tables import small_frame
 
@@ -32,7 +32,7 @@ def merge_queues(*queues: DataFrame) -> DataFrame:
 
 
 def queue_backlog(queue: DataFrame) -> DataFrame:
-    """One row: the ``backlog`` of queue rows, its ``distinct_ids``, and whether it is ``drained``."""
+    """One row: the ``backlog`` of rows, its ``distinct_ids``, and whether it is ``drained``."""
     return queue.agg(
         F.count("*").alias("backlog"), F.count_distinct("account_id").alias("distinct_ids")
     ).withColumn("drained", F.col("backlog") == 0)
@@ -62,7 +62,7 @@ def next_batch(queue: DataFrame, key: str, size: int) -> DataFrame:
         return values.orderBy(F.col(key).asc_nulls_last()).limit(size)
 
     counted = values.groupBy(key).agg(F.count("*").alias("copies"))
-    ranked, backlog = running_total(counted, key, F.col("copies"))
+    ranked, backlog = running_total(counted, key, "copies")
     if backlog <= size:
         return values
     room = size - F.col("weight_before")
@@ -75,7 +75,9 @@ def next_batch(queue: DataFrame, key: str, size: int) -> DataFrame:
 def due_batch(queue: DataFrame, backlog: int, clock: datetime, pacing: Pacing) -> DataFrame:
     """The ``account_id`` values that a round at ``clock`` takes from ``backlog`` queue rows."""
     quota = pacing.quota(backlog, clock)
-    return queue.select("account_id") if quota >= backlog else next_batch(queue, "account_id", quota)
+    if quota >= backlog:
+        return queue.select("account_id")
+    return next_batch(queue, "account_id", quota)
 
 
 def purge_batch(
@@ -93,14 +95,13 @@ def purge_batch(
     if coverage.agg(F.max("missing")).first()[0] != 0:
         return Purged(queue.select("account_id").limit(0), accounts, queue)
     batch = due_batch(queue, queue.count(), as_of, pacing)
-    return Purged(
-        batch, delete_by_keys(accounts, key, batch), delete_by_keys(queue, "account_id", batch)
-    )
+    remaining = delete_by_keys(accounts, key, batch, unique=True)
+    return Purged(batch, remaining, delete_by_keys(queue, "account_id", batch))
 
 
 def purge_schedule(queue: DataFrame, start: datetime, pacing: Pacing = DEFAULT_PACING) -> DataFrame:
     """For each distinct queued id: the ``round_no`` that takes it, its ``due_at`` and ``quota``."""
-    ranked, total = running_total(queue.select("account_id").distinct(), "account_id", F.lit(1))
+    ranked, total = with_rank(queue.select("account_id").distinct(), "account_id")
     rounds, taken = [], 0
     while taken < total:
         due_at = start + len(rounds) * pacing.period
@@ -116,8 +117,8 @@ def purge_schedule(queue: DataFrame, start: datetime, pacing: Pacing = DEFAULT_P
         "block", F.explode(F.expr(f"sequence(first_rank div {block}, last_rank div {block})"))
     )
     return (
-        ranked.withColumn("block", F.expr(f"weight_before div {block}"))
+        ranked.withColumn("block", F.expr(f"rank div {block}"))
         .join(F.broadcast(by_block), "block")
-        .where(F.col("weight_before").between(F.col("first_rank"), F.col("last_rank")))
+        .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .select("account_id", "round_no", "due_at", "quota")
     )

@@ -1,7 +1,8 @@
-"""Running totals and positions without sorting a table, or a group, in one task.
+"""Ranks and running totals without sorting a table, or a group, in one task.
 
 Rows are cut into ordered slices of similar size. Each slice is numbered on its own and then
-shifted by what the slices before it hold.
+shifted by what the slices before it hold. Only one figure per slice, which is to say per shuffle
+partition, is ever collected or broadcast.
 """
 
 from itertools import accumulate
@@ -9,52 +10,58 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fallowkeep.operators.keys import join_owner
 from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.tables import small_frame
 
 
-def running_total(rows: DataFrame, key: str, weight: Column) -> tuple[DataFrame, int]:
+def with_rank(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
+    """Add ``rank``, from 0 in an ``order`` without ties; also give the number of rows."""
+    in_order = _sliced(rows, *map(F.col, order)).sortWithinPartitions(*order)
+    numbered = Materialized(in_order.withColumn("_row", F.monotonically_increasing_id()))
+    slices = sorted(numbered.rows.groupBy("_slice").agg(F.count("*"), F.min("_row")).collect())
+    starts = accumulate((size for _, size, _ in slices), initial=0)
+    offsets = {number: start - first for (number, _, first), start in zip(slices, starts)}
+    ranked = _shifted(numbered.rows, offsets).withColumn("rank", F.col("_offset") + F.col("_row"))
+    return ranked.select(*rows.columns, "rank"), numbered.count
+
+
+def running_total(rows: DataFrame, key: str, weight: str) -> tuple[DataFrame, int]:
     """Add ``weight_before``, the weight of all rows with a lower ``key``; also give the total.
 
     ``key`` must be unique, with null counting as highest, and ``weight`` a non-null integer.
     """
     order = F.col(key).asc_nulls_last()
-    sliced = _sliced(rows, order)
-    # One row per shuffle partition at most, whatever the size of the table.
+    sliced = Materialized(_sliced(rows, order)).rows
     subtotals = dict(sorted(sliced.groupBy("_slice").agg(F.sum(weight)).collect()))
     *starts, total = accumulate(subtotals.values(), initial=0)
-    offsets = small_frame(rows.sparkSession, zip(subtotals, starts), "_slice int, _offset bigint")
     so_far = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    totalled = sliced.join(F.broadcast(offsets), "_slice").withColumn(
-        "weight_before", F.col("_offset") + F.sum(weight).over(so_far) - weight
+    totalled = (
+        _shifted(sliced, dict(zip(subtotals, starts)))
+        .repartitionById(max(subtotals, default=0) + 1, "_slice")
+        .withColumn("weight_before", F.col("_offset") + F.sum(weight).over(so_far) - F.col(weight))
     )
-    return totalled.drop("_slice", "_offset"), total
+    return totalled.select(*rows.columns, "weight_before"), total
 
 
 def position_in_group(rows: DataFrame, group: str, key: str) -> DataFrame:
     """Add ``position``, from 0 in order of the unique ``key``, and ``group_size``.
 
-    A large group spans several slices, so it is never gathered. ``group`` must not be null.
+    A position is the row's overall rank minus that of its group's first row, so a group is never
+    gathered. ``group`` must not be null.
     """
-    sliced = _sliced(rows, F.col(group), F.col(key))
-    slices = Window.partitionBy(group)
-    offsets = (
-        sliced.groupBy(group, "_slice")
-        .agg(F.count("*").alias("_rows"))
-        .select(
-            group,
-            "_slice",
-            (F.sum("_rows").over(slices.orderBy("_slice")) - F.col("_rows")).alias("_offset"),
-            F.sum("_rows").over(slices).alias("group_size"),
-        )
-    )
-    in_slice = F.row_number().over(Window.partitionBy(group, "_slice").orderBy(key))
-    return sliced.join(offsets, [group, "_slice"]).select(
-        *rows.columns, (F.col("_offset") + in_slice - 1).alias("position"), "group_size"
-    )
+    ranked, _ = with_rank(rows, group, key)
+    groups = ranked.groupBy(group).agg(F.min("rank"), F.count("*"))
+    placed = join_owner(ranked, groups.toDF(group, "first_rank", "group_size"), group, group)
+    position = (F.col("rank") - F.col("first_rank")).alias("position")
+    return placed.select(*rows.columns, position, "group_size")
 
 
 def _sliced(rows: DataFrame, *order: Column) -> DataFrame:
-    """Range boundaries come from a sample, so the slices are written down to fix them."""
-    ranges = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    return Materialized(ranges).rows
+    """The boundaries come from a sample, so the result must be written down before it is used."""
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+
+
+def _shifted(sliced: DataFrame, offsets: dict[int, int]) -> DataFrame:
+    per_slice = small_frame(sliced.sparkSession, offsets.items(), "_slice int, _offset bigint")
+    return sliced.join(F.broadcast(per_slice), "_slice")

@@ -4,10 +4,12 @@ Adaptive execution splits a skewed join only when both inputs come straight from
 key sets joined here are nearly always aggregated first, so hot keys are spread explicitly.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType
 
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
@@ -21,16 +23,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
+def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, null included, that would alone fill half an average partition.
 
     They are found in a sample, which decides how work is spread and never what a join returns.
+    Rows that are few enough to broadcast have none.
     """
+    if fits_broadcast(rows):
+        return []
     sample = rows.select(F.col(key).alias("key")).sample(SAMPLE_FRACTION, seed=1)
     # The rollup adds the size of the whole sample, which sorts first.
     counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("total"))
     top = counts.orderBy(F.desc("total"), F.desc("rows")).take(1 + MAX_HOT_KEYS)
-    return [entry.key for entry in top[1:] if entry.rows * partitions * 2 >= top[0].rows]
+    half_partitions = 2 * _shuffle_partitions(rows)
+    return [entry.key for entry in top[1:] if entry.rows * half_partitions >= top[0].rows]
 
 
 def lookup_join(
@@ -39,7 +45,7 @@ def lookup_join(
     lookup: DataFrame,
     lookup_key: str,
     how: Literal["inner", "left", "left_semi", "left_anti"],
-    sample_from: DataFrame | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, whose key column is then dropped.
 
@@ -47,27 +53,38 @@ def lookup_join(
     rows of hot keys spread over all partitions and their lookup rows copied to each.
 
     Args:
-        sample_from: Where to look for hot keys if ``rows`` is too costly to compute twice.
+        hot: The ``hot_keys`` of ``rows``, if the caller knows them. A unique key has none.
     """
     lookup = lookup.withColumnRenamed(lookup_key, _KEY)
     same_key = F.col(key) == F.col(_KEY)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), same_key, how).drop(_KEY)
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(rows if sample_from is None else sample_from, key, partitions)
+    hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, same_key, how).drop(_KEY)
 
-    # Salting by input partition separates even identical rows, which a hash would not, and
-    # sends a row to the same place when its task is retried, which a random number would not.
-    values = [value for value in hot if value is not None]
+    # Several salts per partition even out the collisions among them.
+    salts, values = 4 * _shuffle_partitions(rows), [value for value in hot if value is not None]
     spread = F.col(key).isin(values) | F.col(key).isNull()
-    salt = F.when(spread, F.spark_partition_id() % partitions).otherwise(0)
-    last_salt = F.when(F.col(_KEY).isin(values), partitions - 1).otherwise(0)
+    last_salt = F.when(F.col(_KEY).isin(values), salts - 1).otherwise(0)
     copied = lookup.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return (
-        rows.withColumn(_SALT, salt)
+        rows.withColumn(_SALT, F.when(spread, F.pmod(_row_hash(rows, key), salts)).otherwise(0))
         .join(copied, same_key & (F.col(_SALT) == F.col(_LOOKUP_SALT)), how)
         .drop(_KEY, _SALT, _LOOKUP_SALT)
     )
+
+
+def _row_hash(rows: DataFrame, key: str) -> Column:
+    """Tells the rows of one key apart, in the same way when a lost task is run again.
+
+    One cheap column, usually the row's id, separates rows that are stored together. The input
+    partition separates identical copies.
+    """
+    cheap = (NumericType, DatetimeType)
+    others = [c.name for c in rows.schema if c.name != key and isinstance(c.dataType, cheap)]
+    return F.hash(F.spark_partition_id(), *others[:1])
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

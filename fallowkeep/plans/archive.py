@@ -11,15 +11,15 @@ from fallowkeep.functions.columns import is_true
 from fallowkeep.functions.times import cutoff
 from fallowkeep.operators.archive import (
     DOCUMENT_KEY,
-    absent_archive_rows,
     archive_rows,
+    archived_ids,
+    document_rows,
     first_versions,
     in_collection,
     missing_documents,
     needed_documents,
-    owned_rows,
 )
-from fallowkeep.operators.documents import decode_bodies
+from fallowkeep.operators.documents import decode_bodies, insert_if_absent
 from fallowkeep.operators.grouping import union_all
 from fallowkeep.operators.keys import exclude_referenced
 from fallowkeep.plans.backup import archive_table
@@ -34,9 +34,10 @@ def merge_collection(store: Store, collection: Collection, as_of: datetime) -> i
 
     A stored document wins over the live row. Rows without a key go to the table's quarantine.
     """
-    rows, archive = store[collection.name], archive_table(store)
-    store.quarantine(collection.name).replace_rows(rows.where(F.col(collection.id_column).isNull()))
-    return archive.append_rows(absent_archive_rows(rows, collection, archive.read(), as_of))
+    rows, key, archive = store[collection.name], collection.id_column, archive_table(store)
+    store.quarantine(collection.name).replace_rows(rows.where(F.col(key).isNull()))
+    new = insert_if_absent(archived_ids(archive.read(), collection), rows, key, collection.prefer)
+    return archive.append_rows(archive_rows(new, collection, as_of))
 
 
 def refresh_archive(
@@ -50,7 +51,7 @@ def refresh_archive(
     needed = needed_documents(store, queue, collections)
     untouched = first_versions(archive.read()).join(needed, DOCUMENT_KEY, "left_anti")
     fresh = (
-        archive_rows(owned_rows(store, collection, queue), collection, as_of)
+        archive_rows(document_rows(store[collection.name], collection, queue), collection, as_of)
         for collection in collections
     )
     archive.replace_rows(union_all([*fresh, untouched]))
@@ -83,12 +84,10 @@ def expire_archive(store: Store, as_of: datetime, keep_for: Age = Age(months=12)
         .groupBy("account_id")
         .agg(F.every(is_true(F.col("archived_at") < cutoff(as_of, keep_for))).alias("old"))
     )
-    still_known = [(store["accounts"], "id"), (store[QUEUE], "account_id")]
+    known = [(store["accounts"], "id"), (store[QUEUE], "account_id")]
     old_owners = owners.where("old").select("account_id")
-    expired = Materialized(exclude_referenced(old_owners, "account_id", still_known, "ignore"))
-    removed = archive.delete_by_keys("account_id", expired.rows)
-    expired.release()
-    return removed
+    with Materialized(exclude_referenced(old_owners, "account_id", known, "ignore")) as expired:
+        return archive.delete_by_keys("account_id", expired)
 
 
 def read_collection(store: Store, name: str, fields: StructType | str) -> DataFrame:

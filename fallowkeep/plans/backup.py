@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fallowkeep.operators.archive import (
-    absent_archive_rows,
+    archive_rows,
+    archived_ids,
+    document_rows,
     missing_documents,
     needed_documents,
-    owned_rows,
 )
 from fallowkeep.operators.grouping import union_all
 from fallowkeep.plans.queue import rebuild_queue
@@ -41,12 +42,13 @@ def archive_related(
     A stored document is never changed or doubled, so this is safe to repeat.
     """
     stored = archive.read()
-    return archive.append_rows(
-        union_all(
-            absent_archive_rows(owned_rows(tables, collection, queue), collection, stored, as_of)
-            for collection in collections
-        )
-    )
+
+    def absent(collection: Collection) -> DataFrame:
+        rows = document_rows(tables[collection.name], collection, queue)
+        new = rows.join(archived_ids(stored, collection), collection.id_column, "left_anti")
+        return archive_rows(new, collection, as_of)
+
+    return archive.append_rows(union_all(map(absent, collections)))
 
 
 def verify_backup(store: Store, collections: Sequence[Collection] = DEFAULT_COLLECTIONS) -> int:

@@ -62,12 +62,11 @@ def export_documents(
     Where the key is not unique, rows without one go to the table's quarantine.
     """
     rows = store[collection.name]
-    docs = to_documents(rows, collection.id_column, exact)
     if collection.prefer:
         keyless = rows.where(F.col(collection.id_column).isNull())
         store.quarantine(collection.name).replace_rows(keyless)
-        chosen = one_per_key(rows, collection.id_column, collection.prefer)
-        docs = to_documents(chosen, collection.id_column, exact)
+        rows = one_per_key(rows, collection.id_column, collection.prefer)
+    docs = to_documents(rows, collection.id_column, exact)
     write_documents(docs, target)
     return docs.schema
 
@@ -78,11 +77,11 @@ def export_bundles(store: Store, target: str, page_size: int = 100) -> StructTyp
     Returns the schema to read them by.
     """
     accounts = store["accounts"].select(F.col("id").alias("account_id"), "name", "level")
-    queued = Materialized(select_by_keys(accounts, "account_id", store[QUEUE].select("account_id")))
     pieces = store["inventory"].select("account_id", "id", "item_code", "quantity")
-    pages = paged_documents(queued.rows, pieces, "account_id", "id", "pieces", page_size)
-    write_documents(pages, target)
-    queued.release()
+    ids = store[QUEUE].select("account_id")
+    with Materialized(select_by_keys(accounts, "account_id", ids, unique=True)) as queued:
+        pages = paged_documents(queued, pieces, "account_id", "id", "pieces", page_size)
+        write_documents(pages, target)
     return pages.schema
 
 

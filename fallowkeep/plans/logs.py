@@ -51,6 +51,10 @@ class DailyLog:
         Earlier days are dropped unread and later days stay as they are. Of the cutoff's own day,
         only the files with an expired row are rewritten.
         """
+        if not self.table.version:
+            recent = drop_expired(self.table.read(), self.time_column, before)
+            self.table.replace_rows(self._by_day(recent))
+            return
         last_day, dropped, in_doubt = before.date().isoformat(), [], []
         for file in self.table.files():
             folder = _DAY_FOLDER.search(file)
@@ -109,7 +113,9 @@ def merge_last_logons(store: Store, logons: DataFrame, load_no: int) -> None:
     A stored row gives way only to a strictly later logon, so late rows do no harm and applying a
     load twice changes nothing. Within a load, the lowest platform breaks a tie.
     """
-    timed = logons.select("account_id", "seen_at", "platform").dropna(subset=["account_id", "seen_at"])
+    timed = logons.select("account_id", "seen_at", "platform").where(
+        "account_id IS NOT NULL AND seen_at IS NOT NULL"
+    )
     latest_first = timed.withColumn("age", moment(datetime(1970, 1, 1)) - F.col("seen_at"))
     offers = first_rows(latest_first, ["account_id"], ["age", "platform", "seen_at"]).select(
         "account_id", "seen_at", F.col("platform").alias("offered_platform")
@@ -129,4 +135,4 @@ def merge_last_logons(store: Store, logons: DataFrame, load_no: int) -> None:
         )
 
     table = store.table(LAST_LOGONS, empty=LAST_LOGONS_SCHEMA)
-    table.update("account_id", timed.select("account_id"), merge)
+    table.update(timed.select("account_id").distinct(), merge)

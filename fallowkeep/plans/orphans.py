@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallowkeep.functions.columns import first_match
-from fallowkeep.operators.archive import flag_archived, owned_rows
+from fallowkeep.operators.archive import flag_archived
 from fallowkeep.operators.graph import follow_chains
-from fallowkeep.operators.grouping import union_labelled
-from fallowkeep.operators.keys import account_ids, flag_owned, referenced_keys
-from fallowkeep.operators.skew import lookup_join
+from fallowkeep.operators.grouping import count_by_key, union_labelled
+from fallowkeep.operators.keys import account_ids, flag_owned, referenced_keys, select_by_keys
+from fallowkeep.operators.skew import hot_keys, lookup_join
 from fallowkeep.plans.backup import archive_related, archive_table
 from fallowkeep.policy import INVENTORY, WALLETS, Collection
 from fallowkeep.session import concurrently
@@ -26,30 +26,33 @@ def archive_and_sweep_orphans(
 
     Returns one row per document: whether this run ``added`` it, and its ``rows_deleted``.
     """
-    owners = referenced_keys((store[entry.name], entry.owner_column) for entry in collections)
-    gone = owners.dropna().join(account_ids(store["accounts"]), "account_id", "left_anti")
-    gone = Materialized(gone).rows
-    leftovers = {
-        entry.name: owned_rows(store, entry, gone).select(
-            F.col(entry.id_column).alias("doc_id"), F.col(entry.owner_column).alias("account_id")
+    owner_columns = {entry.name: entry.owner_column for entry in collections}
+    owners = referenced_keys((store[name], column) for name, column in owner_columns.items())
+    unknown = owners.dropna().join(account_ids(store["accounts"]), "account_id", "left_anti")
+    archive = archive_table(store)
+    earlier = archive.read()
+
+    with Materialized(unknown) as gone:
+
+        def find(name: str) -> tuple[str, DataFrame]:
+            return name, Materialized(select_by_keys(store[name], owner_columns[name], gone)).rows
+
+        def delete(name: str) -> int:
+            return store.table(name).delete_by_keys(owner_columns[name], gone)
+
+        leftovers = dict(concurrently(store.spark, find, owner_columns))
+        archive_related(leftovers, gone, archive, as_of, collections)
+        concurrently(store.spark, delete, owner_columns)
+
+    keys = {
+        entry.name: leftovers[entry.name].selectExpr(
+            f"{entry.id_column} AS doc_id", f"{entry.owner_column} AS account_id"
         )
         for entry in collections
     }
-    documents = union_labelled(leftovers, "collection").groupBy("collection", "doc_id").agg(
-        F.min("account_id").alias("account_id"), F.count("*").alias("rows_deleted")
-    )
-    archive = archive_table(store)
-    outcome = flag_archived(documents, archive.read()).select(
-        "collection", "doc_id", "account_id", (~F.col("archived")).alias("added"), "rows_deleted"
-    )
-
-    archive_related(store, gone, archive, as_of, collections)
-    concurrently(
-        store.spark,
-        lambda entry: store.table(entry.name).delete_by_keys(entry.owner_column, gone),
-        collections,
-    )
-    return outcome
+    rows = union_labelled(keys, "collection")
+    documents = flag_archived(count_by_key(rows.columns, rows_deleted=rows), earlier)
+    return documents.select(*rows.columns, (~F.col("archived")).alias("added"), "rows_deleted")
 
 
 def sweep_orphan_chains(store: Store) -> DataFrame:
@@ -59,26 +62,25 @@ def sweep_orphan_chains(store: Store) -> DataFrame:
     if orphans were deleted again and again. The table is rewritten once, however deep that goes.
     """
     inventory = store.table("inventory")
-    pieces = inventory.read().select("id", "account_id", "container_id")
-    containers = pieces.select("container_id").dropna().distinct()
-    lost = containers.join(pieces.select(F.col("id").alias("container_id")), "container_id", "anti")
-    owned = flag_owned(pieces, store["accounts"], "account_id", "id")
-    lost = Materialized(lost.withColumn("container_lost", F.lit(True))).rows
-    checked = lookup_join(owned, "container_id", lost, "container_id", "left", sample_from=pieces)
-    fault = first_match({"owner": ~F.col("has_owner"), "container": F.col("container_lost")})
-
+    pieces = _with_fault(inventory.read(), store["accounts"])
     # A chain ends at a faulty piece. Sound pieces in no container are not listed, so whatever
     # leads up to one of them drops out of the search.
-    suspects = Materialized(
-        checked.select(F.col("id").alias("node"), "container_id", fault.alias("fault")).dropna(
-            "all", subset=["container_id", "fault"]
-        )
-    ).rows
+    suspects = Materialized(pieces.where("fault IS NOT NULL OR container_id IS NOT NULL")).rows
     container = F.when(F.col("fault").isNull(), F.col("container_id"))
-    doomed = follow_chains(suspects.select("node", container.alias("next")))
-    inventory.delete_by_keys("id", doomed.select("node"))
-    return doomed.join(suspects.select("node", "fault").dropna(), "node", "left").select(
-        F.col("node").alias("id"),
-        (F.col("steps") + 1).cast("int").alias("pass_no"),
-        F.coalesce("fault", F.lit("container")).alias("reason"),
-    )
+    chains = follow_chains(suspects.select(F.col("id").alias("node"), container.alias("next")))
+    doomed = chains.selectExpr("node AS id", "int(steps + 1) AS pass_no")
+    inventory.delete_by_keys("id", doomed.select("id"), unique=True)
+
+    faults = suspects.selectExpr("id", "fault AS reason").dropna()
+    return doomed.join(faults, "id", "left").fillna({"reason": "container"})
+
+
+def _with_fault(inventory: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``id`` and ``container_id`` of each piece, and as ``fault`` what it lacks, if anything."""
+    pieces = inventory.select("id", "account_id", "container_id")
+    containers = pieces.select(F.col("container_id").alias("id")).dropna().distinct()
+    lost = containers.join(pieces, "id", "left_anti").withColumn("lost", F.lit(True))
+    owned, full = flag_owned(pieces, accounts, "account_id", "id"), hot_keys(pieces, "container_id")
+    checked = lookup_join(owned, "container_id", Materialized(lost).rows, "id", "left", full)
+    fault = first_match({"owner": ~F.col("has_owner"), "container": F.col("lost")})
+    return checked.select("id", "container_id", fault.alias("fault"))

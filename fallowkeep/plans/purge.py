@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from fallowkeep.functions.columns import first_match
 from fallowkeep.operators.archive import flag_archived, needed_documents
+from fallowkeep.operators.filters import delete_where
 from fallowkeep.operators.grouping import count_by_key
 from fallowkeep.operators.keys import account_ids, delete_by_keys
 from fallowkeep.operators.queue import due_batch
+from fallowkeep.operators.skew import fits_broadcast
 from fallowkeep.plans.backup import IncompleteBackup, archive_table, verify_backup
 from fallowkeep.plans.runs import OnStep, backup_is_complete, log, mark_backup, reported
 from fallowkeep.policy import DEFAULT_COLLECTIONS, DEFAULT_PACING, Collection, Pacing
@@ -128,7 +130,8 @@ def cascade_purge(
         ids = queue.read().select("account_id")
 
         def purge(name: str) -> None:
-            report(name, deleted=store.table(name).delete_by_keys(owner_column(name), ids))
+            table, owner = store.table(name), owner_column(name)
+            report(name, deleted=table.delete_by_keys(owner, ids, unique=name == "accounts"))
 
         concurrently(store.spark, purge, ["accounts", *dependents])
         queue.replace_rows(queue.read().limit(0))
@@ -144,38 +147,35 @@ def purge_covered_accounts(
     Stores the documents that hold accounts back as ``missing_documents``. Returns, per queued id,
     the documents ``expected`` and ``missing``, and the ``action``: held, purged or dequeued.
     """
-    queue = store[QUEUE]
+    queue, live = store[QUEUE], account_ids(store["accounts"])
     needed = needed_documents(store, queue, collections)
-    documents = Materialized(flag_archived(needed, archive_table(store).read()))
-    missing = documents.rows.where("NOT archived").drop("archived")
-    counts = count_by_key(
-        ["account_id"],
-        queued=queue,
-        live=account_ids(store["accounts"]),
-        expected=documents.rows,
-        missing=missing,
-    )
     action = first_match({"held": F.col("missing") > 0, "purged": F.col("live") > 0}, "dequeued")
-    store.table(MISSING_DOCUMENTS).replace_rows(missing)
-    store.table(PURGE_DECISIONS).replace_rows(
-        counts.where("queued > 0").select("account_id", "expected", "missing", action.alias("action"))
-    )
-    documents.release()
+    with Materialized(flag_archived(needed, archive_table(store).read())) as expected:
+        missing = expected.where("NOT archived").drop("archived")
+        counts = count_by_key(
+            ["account_id"], queued=queue, live=live, expected=expected, missing=missing
+        )
+        decided = counts.where("queued > 0").withColumn("action", action).drop("queued", "live")
+        store.table(MISSING_DOCUMENTS).replace_rows(missing)
+        store.table(PURGE_DECISIONS).replace_rows(decided)
 
     decisions = store[PURGE_DECISIONS]
     purged, held = (
         decisions.where(F.col("action") == name).select("account_id") for name in ("purged", "held")
     )
-    store.table("accounts").delete_by_keys("id", purged)
+    store.table("accounts").delete_by_keys("id", purged, unique=True)
     store.table(QUEUE).replace_rows(held)
     return decisions
 
 
 def _delete_accounts(accounts: StoredTable, batch: DataFrame, lowest: int, highest: int) -> int:
-    """A batch is one range of ids: other files are left alone and other rows skip the join."""
+    """A batch is one range of ids: no file outside it is rewritten, and no row shuffled."""
     in_range = F.col("id").between(lowest, highest)
 
     def survivors(rows: DataFrame) -> DataFrame:
-        return rows.where(~in_range).unionByName(delete_by_keys(rows.where(in_range), "id", batch))
+        if fits_broadcast(batch):
+            return delete_by_keys(rows, "id", batch, unique=True)
+        spared = delete_by_keys(rows.where(in_range), "id", batch, unique=True)
+        return delete_where(rows, in_range).unionByName(spared)
 
     return accounts.delete(lambda rows: rows.where(in_range), survivors)

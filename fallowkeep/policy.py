@@ -90,6 +90,11 @@ class Collection:
     owner_column: str
     prefer: tuple[str, ...] = ()
 
+    @property
+    def keyed_by_owner(self) -> bool:
+        """Whether an account has one document at most, under its own id."""
+        return self.id_column == self.owner_column
+
 
 @dataclass(frozen=True)
 class Pacing:

@@ -13,7 +13,7 @@ from fallowkeep.sources.tables import Tables
 
 
 def dormant_clans(tables: Tables, active_since: Time) -> DataFrame:
-    """Every clan with its members' activity; ``dormant`` if none was seen from ``active_since`` on."""
+    """Every clan's activity; ``dormant`` if no member was seen from ``active_since`` on."""
     members = tables["accounts"].select(F.col("id").alias("account_id"), "clan_id").dropna()
     seen_at = F.col("last_seen_at")
     # Inverting the id's bits makes the lowest id the greatest among equal times.

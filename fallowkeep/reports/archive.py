@@ -23,11 +23,13 @@ def archive_drift(tables: Tables, compared: Mapping[str, Sequence[str]]) -> Data
 
     def entry(name: str, archived: Column, live: Column) -> Column:
         return F.struct(
-            F.lit(name).alias("field_name"), archived.alias("archived_value"), live.alias("live_value")
+            F.lit(name).alias("field_name"),
+            archived.alias("archived_value"),
+            live.alias("live_value"),
         )
 
     def drift(collection: str, names: Sequence[str]) -> DataFrame:
-        live = tables[collection].select(F.col("id").alias("doc_id"), F.struct(*names).alias("live"))
+        live = tables[collection].select("id", F.struct(*names)).toDF("doc_id", "live")
         pairs = [
             entry(name, field(document, name, "string"), F.col("live")[name].cast("string"))
             for name in names

@@ -62,7 +62,8 @@ def approx_active_accounts(
         .agg(F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("active_estimate"))
     )
     dates = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    grid = small_frame(logons.sparkSession, product(dates, spans), "report_date date, span_days int")
+    cells = product(dates, spans)
+    grid = small_frame(logons.sparkSession, cells, "report_date date, span_days int")
     return fill_missing_groups(estimates, grid)
 
 

@@ -18,7 +18,8 @@ from fallowkeep.sources.tables import Tables, small_frame
 
 def protected_accounts(tables: Tables, guards: Sequence[Guard]) -> DataFrame:
     """Every value in a guard, null included: its ``guards``, ``mentions`` and latest time."""
-    return _mentions_per_guard(tables, guards).groupBy("account_id").agg(
+    per_guard = _mentions_per_guard(tables, guards)
+    return per_guard.groupBy("account_id").agg(
         F.sort_array(F.collect_list("guard")).alias("guards"),
         F.sum("mentions").alias("mentions"),
         F.max("last_at").alias("last_at"),
@@ -59,7 +60,7 @@ def guard_null_audit(tables: Tables, guards: Sequence[Guard]) -> DataFrame:
 
 
 def guard_sole_protection(tables: Tables, policy: Policy, as_of: datetime) -> DataFrame:
-    """Per guard: the otherwise purgeable accounts it ``protects``, and those no other guard does."""
+    """Per guard: the exposed accounts that it ``protects``, and those that no other does."""
     exposed = exposed_accounts(tables["accounts"], tables["logons"], policy, as_of)
     is_exposed = F.col("tier").isNotNull()
     return (
@@ -92,20 +93,21 @@ def lapsed_protection(
     )
     by_latest = replace(policy, activity="latest")
     exposed = exposed_accounts(tables["accounts"], tables["logons"], by_latest, as_of)
-    return exposed.join(money.where("lapsed"), "account_id").select(
-        "account_id", "tier", F.col("idle_since").alias("last_seen_at"), "last_money_at", "ever_paid"
+    return exposed.join(money.where("lapsed"), "account_id").selectExpr(
+        "account_id", "tier", "idle_since AS last_seen_at", "last_money_at", "ever_paid"
     )
 
 
 def cash_log_with_owner(tables: Tables, tiers: Sequence[Tier]) -> DataFrame:
     """Every ledger row of a live account, with that account's name, level, clan and tier."""
     entries = tables["cash_log"].select("id", "currency", "account_id", "amount", "logged_at")
-    owners = tables["accounts"].select("id", "name", "level", "clan_id", tier_name(tiers).alias("tier"))
+    tier = tier_name(tiers).alias("tier")
+    owners = tables["accounts"].select("id", "name", "level", "clan_id", tier)
     return join_owner(entries, owners, "account_id", "id")
 
 
 def _mentions_per_guard(tables: Tables, guards: Sequence[Guard]) -> DataFrame:
-    """One row per value and guard, so the busiest account has no more rows than there are guards."""
+    """One row per value and guard, which leaves even the busiest account with only a few."""
     return (
         guard_mentions(tables, guards)
         .groupBy("account_id", "guard")

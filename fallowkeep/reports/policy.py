@@ -77,7 +77,7 @@ def candidate_funnel(tables: Tables, policy: Policy, as_of: datetime) -> DataFra
 
 
 def account_due_dates(tables: Tables, policy: Policy, first_run: datetime) -> DataFrame:
-    """The date on which daily runs from ``first_run`` on would select an account that stays away."""
+    """The date on which daily runs, from ``first_run``, select an account that stays away."""
     due = per_tier(
         policy.tiers, lambda tier: first_due_date(F.col("last_seen_at"), tier.idle_limit, first_run)
     )
@@ -141,10 +141,11 @@ def past_exposure(
         F.struct(run.alias("run_at"), F.max(F.when(seen_at < run, seen_at)).alias("last_seen_at"))
         for run in map(moment, runs)
     ]
+    latest = F.max(F.when(seen_at <= end, seen_at))
     activity = (
         tables["logons"]
         .groupBy("account_id")
-        .agg(F.array(*at_each_run).alias("runs"), F.max(F.when(seen_at <= end, seen_at)).alias("seen"))
+        .agg(F.array(*at_each_run).alias("runs"), latest.alias("seen"))
     )
     protection = (
         guard_mentions(tables, policy.guards)

@@ -9,12 +9,17 @@ from pyspark.sql import types as T
 
 from fallowkeep.functions.columns import first_match, named, sum_or_zero
 from fallowkeep.operators.candidates import account_facts, tier_name
-from fallowkeep.operators.grouping import count_by_key, sum_by_key, union_labelled
-from fallowkeep.operators.keys import account_ids, flag_owned
+from fallowkeep.operators.grouping import (
+    count_by_key,
+    fill_missing_groups,
+    sum_by_key,
+    union_labelled,
+)
+from fallowkeep.operators.keys import account_ids
 from fallowkeep.operators.ranking import running_total
 from fallowkeep.policy import Policy, Tier
 from fallowkeep.sources.schemas import DEPENDENT_TABLES, QUEUE, owner_column
-from fallowkeep.sources.tables import Tables
+from fallowkeep.sources.tables import Tables, small_frame
 
 _IMPACT_COLUMNS = {
     "logons": "logon_rows",
@@ -78,7 +83,7 @@ def purge_batches_by_weight(
         .where("queued > 0")
         .select("account_id", (F.col("rows") + 1).alias("weight"))
     )
-    ranked, total = running_total(weights, "account_id", F.col("weight"))
+    ranked, total = running_total(weights, "account_id", "weight")
     batch_no = F.expr(f"{batches:d} * weight_before div {max(total, 1)} + 1")
     return ranked.withColumn("batch_no", batch_no.cast("int"))
 
@@ -110,38 +115,42 @@ def storage_reclaim_estimate(
     A file's real size is shared among its rows by their width. The shares of queued rows are
     freed; the rest of every file that holds such a row must be written again.
     """
-    queued = tables[QUEUE].select("account_id").distinct()
-    touched = F.col("purged_rows") > 0
-    freed = F.round(F.col("size") * (F.col("purged_width") / F.col("width"))).cast("long")
-
-    def estimate(name: str) -> DataFrame:
-        rows = tables[name].select(
+    located = {
+        name: tables[name].select(
             F.col(owner_column(name)).alias("owner"),
-            F.col("_metadata.file_size").alias("size"),
             F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("size"),
             sum(map(_width, tables[name].schema), F.lit(1)).alias("width"),
         )
-        files = (
-            flag_owned(rows, queued, "owner", "account_id")
-            .groupBy("file", "size")
-            .agg(
-                F.count("*").alias("total_rows"),
-                F.count_if("has_owner").alias("purged_rows"),
-                F.sum("width").alias("width"),
-                sum_or_zero("width", F.col("has_owner")).alias("purged_width"),
-            )
-        )
-        return files.agg(
-            sum_or_zero("total_rows").alias("total_rows"),
-            sum_or_zero("purged_rows").alias("purged_rows"),
-            F.count("*").alias("files"),
-            F.count_if(touched).alias("files_touched"),
-            sum_or_zero("size").alias("stored_bytes"),
-            sum_or_zero(freed).alias("freed_bytes"),
-            sum_or_zero(F.col("size") - freed, touched).alias("rewritten_bytes"),
+        for name in names
+    }
+    queued = tables[QUEUE].selectExpr("account_id AS owner", "true AS purged").distinct()
+    purged = F.col("purged")
+    files = (
+        union_labelled(located)
+        .groupBy("table_name", "file", "size", "owner")
+        .agg(F.count("*").alias("rows"), F.sum("width").alias("width"))
+        .join(queued, "owner", "left")
+        .groupBy("table_name", "file", "size")
+        .agg(
+            F.sum("rows").alias("rows"),
+            sum_or_zero("rows", purged).alias("purged_rows"),
+            (sum_or_zero("width", purged) / F.sum("width")).alias("purged_share"),
         )
-
-    return union_labelled({name: estimate(name) for name in names})
+    )
+    touched = F.col("purged_rows") > 0
+    freed = F.round(F.col("size") * F.col("purged_share")).cast("long")
+    totals = files.groupBy("table_name").agg(
+        F.sum("rows").alias("total_rows"),
+        F.sum("purged_rows").alias("purged_rows"),
+        F.count("*").alias("files"),
+        F.count_if(touched).alias("files_touched"),
+        F.sum("size").alias("stored_bytes"),
+        F.sum(freed).alias("freed_bytes"),
+        sum_or_zero(F.col("size") - freed, touched).alias("rewritten_bytes"),
+    )
+    labels = small_frame(totals.sparkSession, ((name,) for name in names), "table_name string")
+    return fill_missing_groups(totals, labels)
 
 
 def _width(column: T.StructField) -> Column:

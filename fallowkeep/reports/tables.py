@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fallowkeep.functions.columns import first_match, sum_or_zero
+from fallowkeep.functions.columns import first_match, is_true, sum_or_zero
 from fallowkeep.functions.times import cutoff, moment
 from fallowkeep.operators.grouping import union_all, union_labelled
 from fallowkeep.operators.keys import account_ids
@@ -30,7 +30,8 @@ def sweep_dry_run(tables: Tables, rules: Sequence[Rule], as_of: datetime) -> Dat
     for table_pass in table_passes(rules):
         name, deleted_by = table_pass.table, F.col("rule_no")
         owner = F.when(deleted_by.isNotNull(), F.col(owner_column(name)))
-        groups = table_pass.label(tables, as_of).groupBy("rule_no").agg(
+        labelled = table_pass.label(tables, as_of)
+        groups = labelled.groupBy("rule_no").agg(
             F.count("*").alias("rows"),
             F.count_distinct(owner).alias("owners"),
             F.min(TIME_COLUMNS[name]).alias("oldest_at"),
@@ -40,7 +41,7 @@ def sweep_dry_run(tables: Tables, rules: Sequence[Rule], as_of: datetime) -> Dat
             F.struct(
                 F.lit(number).alias("rule_no"),
                 F.lit(name).alias("table_name"),
-                sum_or_zero("rows", deleted_by.isNull() | (deleted_by >= number)).alias("rows_seen"),
+                sum_or_zero("rows", ~is_true(deleted_by < number)).alias("rows_seen"),
                 sum_or_zero("rows", deleted_by == number).alias("rows_matched"),
                 sum_or_zero("owners", deleted_by == number).alias("owners"),
                 F.min(F.when(deleted_by == number, F.col("oldest_at"))).alias("oldest_at"),

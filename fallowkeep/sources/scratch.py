@@ -44,6 +44,8 @@ class Materialized:
 
     Unlike a checkpoint, the files tell the planner the result's true size, so that later joins
     are chosen by it and estimates do not compound from one iteration to the next.
+
+    As a context manager it gives the rows, and releases them at the end of the block.
     """
 
     def __init__(self, rows: DataFrame) -> None:
@@ -53,6 +55,12 @@ class Materialized:
         self.count = write_counted(rows, path)
         self.rows = spark.read.schema(rows.schema).parquet(path)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
     def release(self) -> None:
         """Free the space early; ``rows`` cannot be read afterwards."""
         self._folder.remove()

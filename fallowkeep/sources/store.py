@@ -195,23 +195,23 @@ class StoredTable:
             lambda rows: rows.where(condition), lambda rows: delete_where(rows, condition)
         )
 
-    def delete_by_keys(self, column: str, keys: DataFrame) -> int:
+    def delete_by_keys(self, column: str, keys: DataFrame, unique: bool = False) -> int:
         """Delete the rows whose ``column`` is in a key set and return their number."""
         return self.delete(
-            lambda rows: select_by_keys(rows, column, keys),
-            lambda rows: delete_by_keys(rows, column, keys),
+            lambda rows: select_by_keys(rows, column, keys, unique),
+            lambda rows: delete_by_keys(rows, column, keys, unique),
         )
 
-    def update(self, column: str, keys: DataFrame, change: Transform) -> None:
+    def update(self, keys: DataFrame, change: Transform) -> None:
         """Replace the rows of the files that hold any of ``keys`` by ``change`` of them.
 
         ``change`` receives all stored rows of those keys along with their neighbours, which it
-        must pass on. It may add rows for keys that are not stored yet.
+        must pass on. It may add rows for new keys. Meant for tables with few rows per key.
         """
         if not self.version:
             self.replace_rows(change(self.read()))
             return
-        files = self._files_to_rewrite(lambda rows: select_by_keys(rows, column, keys))
+        files = self._files_to_rewrite(lambda rows: rows.join(keys, keys.columns, "left_semi"))
         self.replace_files(files, change(self.read_files(files)))
 
     def _files_to_rewrite(self, suspects: Transform) -> list[str]:

@@ -4,7 +4,7 @@ Each is built from minima, maxima and unions, so order and repeats cannot affect
 reduced to one row per key before its shuffle, and rewrites only the files that hold its accounts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,31 +15,30 @@ from fallowkeep.functions.times import moment
 from fallowkeep.operators.candidates import account_tiers, guard_mentions, tier_cutoff
 from fallowkeep.operators.grouping import union_all
 from fallowkeep.policy import DEFAULT_GUARDS, DEFAULT_TIERS, Age, Guard, Tier
+from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
 from fallowkeep.sources.tables import Tables
 from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
 
+Folds = Mapping[str, Callable[[str], Column]]
 
-def fold_into(table: StoredTable, rows: DataFrame, folds: Mapping[str, Column]) -> None:
-    """Combine ``rows`` with a per-account table of the same columns.
 
-    ``folds`` gives the aggregate for each value column; all other columns are the key.
-    """
+def fold(rows: DataFrame, folds: Folds) -> DataFrame:
+    """One row per key. ``folds`` gives each value column's aggregate; the others are the key."""
     keys = [name for name in rows.columns if name not in folds]
-    aggregates = [fold.alias(name) for name, fold in folds.items()]
-    table.update(
-        "account_id",
-        rows.select("account_id"),
-        lambda stored: stored.unionByName(rows).groupBy(*keys).agg(*aggregates),
-    )
+    return rows.groupBy(*keys).agg(*(folds[name](name).alias(name) for name in folds))
+
+
+def fold_into(table: StoredTable, rows: DataFrame, folds: Folds) -> None:
+    """``fold`` new rows together with a per-account table of the same columns."""
+    accounts = rows.select("account_id").distinct()
+    table.update(accounts, lambda stored: fold(stored.unionByName(rows), folds))
 
 
 def replace_accounts(table: StoredTable, accounts: DataFrame, rows: DataFrame) -> None:
     """Make ``rows`` all that a per-account ``table`` holds for the distinct ids ``accounts``."""
     table.update(
-        "account_id",
-        accounts,
-        lambda stored: stored.join(accounts, "account_id", "left_anti").unionByName(rows),
+        accounts, lambda stored: stored.join(accounts, "account_id", "left_anti").unionByName(rows)
     )
 
 
@@ -67,14 +66,9 @@ def track_protected_accounts(
         for guard in guards
     )
     table = protected_table(store)
-    folds = {
-        "sources": F.bit_or("sources"),
-        "first_at": F.min("first_at"),
-        "last_at": F.max("last_at"),
-    }
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_into(table, batch, folds)
+        fold_into(table, batch, {"sources": F.bit_or, "first_at": F.min, "last_at": F.max})
 
     named = mentions.where("account_id IS NOT NULL")
     return follow(named, store, "protected_accounts", apply_batch, trigger)
@@ -104,19 +98,23 @@ def track_dormant_spells(
     days, spells = store.table("logon_days", empty=schema), spells_table(store)
     next_logon = F.lead("first_at").over(Window.partitionBy("account_id").orderBy("day"))
     ended_at = F.coalesce("returned_at", moment(now))
+    folds = {"first_at": F.min, "last_at": F.max}
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_into(days, batch, {"first_at": F.min("first_at"), "last_at": F.max("last_at")})
-        seen = batch.select("account_id").distinct()
-        current = (
+    def spells_of(accounts: DataFrame) -> DataFrame:
+        return (
             days.read()
-            .join(seen, "account_id", "left_semi")
+            .join(accounts, "account_id", "left_semi")
             .join(account_tiers(store["accounts"], tiers), "account_id")
             .withColumn("returned_at", next_logon)
             .where(F.col("last_at") < tier_cutoff(tiers, ended_at))
             .select("account_id", F.col("last_at").alias("started_at"), "tier", "returned_at")
         )
-        replace_accounts(spells, seen, current)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with Materialized(fold(batch, folds)) as new_days:
+            fold_into(days, new_days, folds)
+            seen = new_days.select("account_id").distinct()
+            replace_accounts(spells, seen, spells_of(seen))
 
     known = F.col("account_id").isNotNull() & (F.col("seen_at") <= moment(now))
     columns = ("account_id", "date(seen_at) AS day", "seen_at AS first_at", "seen_at AS last_at")

@@ -1,6 +1,7 @@
 """Archiving and deleting as rows and requests arrive."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,10 @@ def archive_arrivals(
     Documents are stamped ``now``, by default the time of their batch.
     """
     name, archive = collection.name, archive_table(store)
+    if not collection.prefer:
+        # A key that is unique in its table can still arrive twice within one batch.
+        others = tuple(streams[name].drop(collection.id_column).columns)
+        collection = replace(collection, prefer=others)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         archive_related({name: batch}, store[QUEUE], archive, now or datetime.now(), [collection])

@@ -10,13 +10,14 @@ from fallowkeep.functions.times import moment
 from fallowkeep.operators.candidates import account_tiers, guard_mentions, tier_cutoff
 from fallowkeep.operators.filters import keep_unaffiliated
 from fallowkeep.operators.grouping import union_all
-from fallowkeep.operators.keys import select_by_keys
+from fallowkeep.operators.keys import referenced_keys
 from fallowkeep.plans.runs import mark_backup
 from fallowkeep.policy import EVENT_LOG_POLICY, Policy
 from fallowkeep.sources.schemas import QUEUE
+from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
 from fallowkeep.sources.tables import Tables, small_frame
-from fallowkeep.streaming.accounts import fold_into, replace_accounts
+from fallowkeep.streaming.accounts import fold, fold_into, replace_accounts
 from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
 
 
@@ -41,20 +42,23 @@ def keep_queue_current(
     if not signals.version:
         schema = "account_id bigint, tier string, last_seen_at timestamp_ntz"
         queue.replace_rows(small_frame(store.spark, [], schema))
-    folds = {"last_seen_at": F.max("last_seen_at"), "protected": F.bool_or("protected")}
+    folds = {"last_seen_at": F.max, "protected": F.bool_or}
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_into(signals, batch, folds)
-        heard_of = batch.select("account_id").distinct()
-        candidates = (
+    def candidates_among(accounts: DataFrame) -> DataFrame:
+        return (
             account_tiers(keep_unaffiliated(store["accounts"], "clan_id"), policy.tiers)
-            .join(heard_of, "account_id", "left_semi")
+            .join(accounts, "account_id", "left_semi")
             .join(signals.read().where("NOT protected"), "account_id")
             .where(F.col("last_seen_at") < tier_cutoff(policy.tiers, as_of))
             .drop("protected")
         )
-        mark_backup(store, complete=False)
-        replace_accounts(queue, heard_of, candidates)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with Materialized(fold(batch, folds)) as news:
+            fold_into(signals, news, folds)
+            heard_of = news.select("account_id")
+            mark_backup(store, complete=False)
+            replace_accounts(queue, heard_of, candidates_among(heard_of))
 
     heard = [
         streams["logons"].selectExpr("account_id", "seen_at AS last_seen_at", "false AS protected"),
@@ -72,15 +76,15 @@ def cancel_active(
     Its cause is recorded in ``cancellations`` first, and corrected if an earlier one comes late.
     """
     causes, queue = _causes(store), store.table(QUEUE)
+    folds = {"seen_at": F.min, "paid_at": F.min}
 
     def timely(name: str, time: str) -> DataFrame:
         rows = streams[name].select("account_id", time)
         return rows.where(F.col(time).between(moment(since), moment(until)))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ever_queued = union_all(table.read().select("account_id") for table in (queue, causes))
-        relevant = select_by_keys(batch, "account_id", ever_queued)
-        fold_into(causes, relevant, {"seen_at": F.min("seen_at"), "paid_at": F.min("paid_at")})
+        ever_queued = referenced_keys((table.read(), "account_id") for table in (queue, causes))
+        fold_into(causes, fold(batch, folds).join(ever_queued, "account_id", "left_semi"), folds)
         queue.delete_by_keys("account_id", causes.read().select("account_id"))
 
     activity = union_all([timely("logons", "seen_at"), timely("payments", "paid_at")], pad=True)
