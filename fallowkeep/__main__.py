@@ -7,6 +7,7 @@ from datetime import datetime
 from typing import get_args
 
 from fallowkeep.plans.cycle import Mode, RetentionCycle
+from fallowkeep.plans.exchange import take_over_export
 from fallowkeep.session import build_session
 from fallowkeep.sources.store import Store
 from fallowkeep.sources.tables import Export
@@ -34,7 +35,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fallowkeep").setLevel(logging.INFO)
     spark = build_session()
-    store = Store(spark, options.store, Export(spark, options.export))
+    export = Export(spark, options.export)
+    store = Store(spark, options.store, export)
+    take_over_export(store, export)
     RetentionCycle().run(options.mode, store, options.as_of)
 
 

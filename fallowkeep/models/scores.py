@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallowkeep.functions.times import SECONDS_PER_DAY, moment, whole_seconds
-from fallowkeep.operators.keys import exclude_referenced
+from fallowkeep.operators.keys import exclude_referenced, flag_members
 from fallowkeep.sources.schemas import TIME_COLUMNS
 from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store
@@ -78,8 +78,7 @@ class Score:
         """Add the column ``name``: whether the event came about within the ``HORIZON``."""
         time = F.col(TIME_COLUMNS[self.event_table])
         events = _before(tables, self.event_table, at + HORIZON).where(time >= moment(at))
-        happened = events.select("account_id").distinct().withColumn(name, F.lit(True))
-        return rows.join(happened, "account_id", "left").fillna({name: False})
+        return flag_members(rows, events.select("account_id"), name)
 
     def _terms(self) -> list[Column]:
         return [F.log1p(name).alias(name) for name in self.predictors]

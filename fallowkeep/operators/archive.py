@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fallowkeep.functions.json_values import json_text
 from fallowkeep.functions.times import Time, moment
-from fallowkeep.operators.documents import one_per_key, to_documents
+from fallowkeep.operators.documents import decode_bodies, one_per_key, to_documents
 from fallowkeep.operators.grouping import first_rows, union_labelled
-from fallowkeep.operators.keys import select_by_keys
+from fallowkeep.operators.keys import flag_members, select_by_keys
 from fallowkeep.policy import DEFAULT_COLLECTIONS, Collection
 from fallowkeep.sources.tables import Tables
 
@@ -54,6 +55,15 @@ def archive_rows(rows: DataFrame, collection: Collection, as_of: Time) -> DataFr
     )
 
 
+def restored_rows(documents: DataFrame, collection: Collection, schema: StructType) -> DataFrame:
+    """Archive rows with their ``status`` and, if that is ``ok``, the ``row`` that they restore."""
+    keys = {collection.owner_column: F.col("account_id"), collection.id_column: F.col("doc_id")}
+    in_body = StructType([column for column in schema if column.name not in keys])
+    row = F.struct(*(keys.get(name, F.col("record")[name]).alias(name) for name in schema.names))
+    decoded = decode_bodies(documents, in_body)
+    return decoded.withColumn("row", F.when(F.col("status") == "ok", row)).drop("record")
+
+
 def archived_ids(archive: DataFrame, collection: Collection) -> DataFrame:
     """The distinct document ids of ``collection``, under the name that its table has for them."""
     ids = in_collection(archive, collection.name).select("doc_id").distinct()
@@ -76,8 +86,7 @@ def needed_documents(
 
 def flag_archived(documents: DataFrame, archive: DataFrame) -> DataFrame:
     """Add ``archived``: whether the archive has any version of the document."""
-    stored = archive.select(*DOCUMENT_KEY).distinct().withColumn("archived", F.lit(True))
-    return documents.join(stored, DOCUMENT_KEY, "left").fillna({"archived": False})
+    return flag_members(documents, archive.select(*DOCUMENT_KEY), "archived")
 
 
 def missing_documents(needed: DataFrame, archive: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from fallowkeep.functions.columns import first_match
 from fallowkeep.functions.times import Time, cutoff
 from fallowkeep.operators.filters import keep_unaffiliated
 from fallowkeep.operators.grouping import union_all
-from fallowkeep.operators.keys import KeyColumn, exclude_referenced, referenced_keys
+from fallowkeep.operators.keys import KeyColumn, exclude_referenced, flag_members
 from fallowkeep.policy import ActivityRule, Guard, Policy, Tier, require_choice
 from fallowkeep.sources.tables import Tables
 
@@ -131,16 +131,15 @@ def account_facts(tables: Tables, policy: Policy, as_of: Time) -> DataFrame:
     Added are ``tier``, ``cutoff``, ``first_seen_at`` and ``last_seen_at``, which may be null, and
     the flags ``in_clan`` and ``protected``. Guard nulls are ignored.
     """
-    protected = referenced_keys(guard_columns(tables, policy.guards))
-    return (
+    accounts = (
         tables["accounts"]
         .withColumns({"tier": tier_name(policy.tiers), "in_clan": F.col("clan_id").isNotNull()})
         .withColumn("cutoff", tier_cutoff(policy.tiers, as_of))
         .withColumnRenamed("id", "account_id")
         .join(logon_span(tables["logons"]), "account_id", "left")
-        .join(protected.withColumn("protected", F.lit(True)), "account_id", "left")
-        .fillna({"protected": False})
     )
+    named = guard_mentions(tables, policy.guards).select("account_id")
+    return flag_members(accounts, named, "protected")
 
 
 def _in_any_tier(accounts: DataFrame, tiers: Sequence[Tier]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fallowkeep.operators.grouping import union_all
 from fallowkeep.operators.skew import hot_keys, lookup_join
-from fallowkeep.sources.scratch import Materialized
+from fallowkeep.sources.scratch import Materialized, read_together
 
 
 def undirected_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -47,33 +47,31 @@ def connected_components(links: DataFrame) -> DataFrame:
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can reach one of ``sources``: its ``hops`` and lowest nearest ``source``.
 
-    A breadth-first search over ``undirected_links`` from all sources at once.
+    A breadth-first search over ``undirected_links`` from all sources at once, which takes as many
+    iterations as the greatest distance.
     """
-    start = sources.toDF("node").distinct()
-    frontier = Materialized(start.withColumns({"hops": F.lit(0), "source": F.col("node")}))
-    graph, layers = Materialized(links), [frontier.rows]
+    start = sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source")
+    graph, layers = Materialized(links), [Materialized(start)]
     hubs = hot_keys(graph.rows, "node")
-    while frontier.count:
+    while layers[-1].count:
         hops = len(layers)
         if hops >= 4 and hops.bit_count() == 1:
             # Most nodes are reached early; without their links the long tail is cheap.
-            reached = union_all(layers).select("node")
+            reached = read_together(layers).select("node")
             with graph as old:
                 onward = lookup_join(old, "neighbour", reached, "node", "left_anti", hubs)
                 graph = Materialized(onward)
-        offers = lookup_join(graph.rows, "node", frontier.rows, "node", "inner", hubs).select(
-            F.col("neighbour").alias("node"), F.lit(hops).alias("hops"), "source"
-        )
-        # A neighbour of the frontier that is not new lies in one of the last two layers.
+        offers = lookup_join(graph.rows, "node", layers[-1].rows, "node", "inner", hubs)
+        # A neighbour of the last layer that is not new lies in one of the last two.
         best = (
-            union_all([offers, *layers[-2:]])
+            offers.select(F.col("neighbour").alias("node"), F.lit(hops).alias("hops"), "source")
+            .unionByName(read_together(layers[-2:]))
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
         )
-        frontier = Materialized(best.where(F.col("hops") == hops))
-        layers.append(frontier.rows)
+        layers.append(Materialized(best.where(F.col("hops") == hops)))
     graph.release()
-    return union_all(layers)
+    return read_together(layers)
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def flag_owned(child: DataFrame, parent: DataFrame, foreign_key: str, key: str)
     return lookup_join(child, foreign_key, owners, key, "left").fillna({"has_owner": False})
 
 
+def flag_members(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether ``keys`` has a row with the same values in all of its columns.
+
+    Meant for ``rows`` that are aggregated already, so that no key is hot.
+    """
+    members = keys.distinct().withColumn(flag, F.lit(True))
+    return rows.join(members, keys.columns, "left").fillna({flag: False})
+
+
 def select_by_keys(
     rows: DataFrame, column: str, keys: DataFrame, unique: bool = False
 ) -> DataFrame:

@@ -10,17 +10,40 @@ from pyspark.sql.types import StructType
 from fallowkeep.operators.documents import one_per_key, paged_documents, to_documents
 from fallowkeep.operators.keys import select_by_keys
 from fallowkeep.operators.queue import purge_schedule
+from fallowkeep.plans.runs import mark_backup
 from fallowkeep.policy import DEFAULT_PACING, Collection, Pacing
 from fallowkeep.sources.database import Database
 from fallowkeep.sources.delimited import read_delimited
 from fallowkeep.sources.documents import write_documents
-from fallowkeep.sources.schemas import QUEUE
+from fallowkeep.sources.schemas import ARCHIVE, QUEUE
 from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import CheckFailed, Store
+from fallowkeep.sources.tables import Export
 
 SCHEDULE = "purge_schedule"
 
 
+def take_over_export(store: Store, export: Export) -> list[str]:
+    """Let the tables that were exported anew replace the store's changed copies; names them.
+
+    Without this, yesterday's swept payments would hide today's, and with them new payers. The
+    queue and the archive belong to the store and always stay.
+    """
+    exports = store.journal("exports")
+    known = exports.latest()
+    found = {name: export.fingerprint(name) for name in export if name not in (QUEUE, ARCHIVE)}
+    if found.items() <= known.items():
+        return []
+    changed = [name for name in found if found[name] != known.get(name, found[name])]
+    fresh = {name: export[name] for name in changed if store.table(name).version}
+    if changed:
+        mark_backup(store, complete=False)
+    for name, rows in fresh.items():
+        store.table(name).replace_rows(rows)
+    exports.add(known | found)
+    return list(fresh)
+
+
 def load_delimited(
     store: Store, name: str, source: str, schema: StructType | str, key: str = "id"
 ) -> int:

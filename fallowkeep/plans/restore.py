@@ -4,13 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fallowkeep.functions.columns import first_match
-from fallowkeep.operators.archive import first_versions, in_collection
+from fallowkeep.operators.archive import first_versions, in_collection, restored_rows
 from fallowkeep.operators.candidates import logon_span
-from fallowkeep.operators.documents import decode_bodies
-from fallowkeep.operators.keys import account_ids, select_by_keys
+from fallowkeep.operators.keys import account_ids, flag_members, select_by_keys
 from fallowkeep.plans.backup import archive_table
 from fallowkeep.policy import ACCOUNTS, DEFAULT_COLLECTIONS, Collection
 from fallowkeep.session import concurrently
@@ -71,22 +69,18 @@ def _documents_of(archive: DataFrame, owners: DataFrame) -> DataFrame:
     until the first is known.
     """
     owners = Materialized(owners).rows
-    ids = Materialized(select_by_keys(archive, "account_id", owners).select("doc_id").distinct())
-    firsts = Materialized(first_versions(select_by_keys(archive, "doc_id", ids.rows)))
-    ids.release()
-    return select_by_keys(firsts.rows, "account_id", owners)
+    owned = select_by_keys(archive, "account_id", owners)
+    with Materialized(owned.select("doc_id").distinct()) as ids:
+        firsts = Materialized(first_versions(select_by_keys(archive, "doc_id", ids))).rows
+    return select_by_keys(firsts, "account_id", owners)
 
 
 def _outcomes(documents: DataFrame, collection: Collection, live: DataFrame) -> DataFrame:
-    keys = {collection.owner_column: F.col("account_id"), collection.id_column: F.col("doc_id")}
-    in_body = StructType([column for column in live.schema if column.name not in keys])
-    row = F.struct(*(keys.get(name, F.col("record")[name]).alias(name) for name in live.columns))
-    present = live.select(F.col(collection.id_column).alias("doc_id"), F.lit(True).alias("present"))
+    decoded = restored_rows(in_collection(documents, collection.name), collection, live.schema)
     obstacles = {"present": F.col("present"), "unreadable": F.col("status") != "ok"}
     return (
-        decode_bodies(in_collection(documents, collection.name), in_body)
-        .join(present.distinct(), "doc_id", "left")
+        flag_members(decoded, live.select(collection.id_column).toDF("doc_id"), "present")
         .withColumn("outcome", first_match(obstacles, "restored"))
-        .withColumn("row", F.when(F.col("outcome") == "restored", row))
+        .withColumn("row", F.when(~F.col("present"), F.col("row")))
         .select(*documents.columns, "outcome", "row")
     )

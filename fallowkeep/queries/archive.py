@@ -79,6 +79,12 @@ _ACCOUNT_TYPES = {
     "about": "VARCHAR",
 }
 
+READABLE_SQL = f"""
+    document IS NOT NULL
+    AND CASE collection WHEN 'accounts' THEN {json_fits_sql(_ACCOUNT_TYPES)}
+                        WHEN 'wallets' THEN {json_fits_sql(_WALLET_TYPES)}
+                        ELSE {json_fits_sql(_INVENTORY_TYPES)} END"""
+
 
 def archive_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all wallets into their collection, where the first archived version wins."""
@@ -208,11 +214,7 @@ ARCHIVE_RESTORE_SQL = f"""
     judged AS (
         SELECT collection, doc_id, f.account_id, {KEY_FIGURE_SQL} AS in_body,
                CASE WHEN live.doc_id IS NOT NULL THEN 'present'
-                    WHEN CASE collection WHEN 'accounts' THEN {json_fits_sql(_ACCOUNT_TYPES)}
-                                         WHEN 'wallets' THEN {json_fits_sql(_WALLET_TYPES)}
-                                         ELSE {json_fits_sql(_INVENTORY_TYPES)} END
-                         AND document IS NOT NULL THEN 'restored'
-                    ELSE 'unreadable' END AS outcome
+                    WHEN {READABLE_SQL} THEN 'restored' ELSE 'unreadable' END AS outcome
         FROM firsts f LEFT JOIN ({LIVE_DOCUMENTS_SQL}) live USING (collection, doc_id)
         WHERE f.account_id IN (SELECT doc_id FROM players))
     SELECT collection, doc_id, account_id, outcome,
@@ -221,6 +223,46 @@ ARCHIVE_RESTORE_SQL = f"""
     FROM judged"""
 
 
+def restore_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a purge, find the queued rows that the archive could not bring back as they are."""
+    return reports.restore_rehearsal(exported(spark, data_dir, *ARCHIVED_TABLES, QUEUE, ARCHIVE))
+
+
+def _rehearsal_sql(name: str, live_sql: str, fields: dict[str, str]) -> str:
+    same = " AND ".join(
+        f"try_cast(document -> '{column}' AS {kind}) IS NOT DISTINCT FROM {column}"
+        if kind.startswith("STRUCT") or kind.endswith("[]")
+        else f"try_cast(document ->> '{column}' AS {kind}) IS NOT DISTINCT FROM {column}"
+        for column, kind in fields.items()
+        if "." not in column
+    )
+    return f"""
+    SELECT '{name}' AS collection, doc_id, live.account_id,
+           CASE WHEN versions IS NULL THEN 'missing' WHEN NOT ({READABLE_SQL}) THEN 'unreadable'
+                WHEN f.account_id = live.account_id AND {same} THEN 'exact'
+                ELSE 'differs' END AS outcome
+    FROM ({live_sql}) live
+    LEFT JOIN (SELECT * FROM ({FIRST_VERSIONS_SQL}) WHERE collection = '{name}') f USING (doc_id)
+    WHERE live.account_id IN (SELECT account_id FROM purge_queue)"""
+
+
+_CHOSEN_WALLETS_SQL = """
+    SELECT DISTINCT ON (account_id) *, account_id AS doc_id FROM wallets
+    ORDER BY account_id, gold NULLS LAST, crystals NULLS LAST, updated_at NULLS LAST"""
+
+RESTORE_REHEARSAL_SQL = " UNION ALL ".join(
+    [
+        _rehearsal_sql("inventory", "SELECT *, id AS doc_id FROM inventory", _INVENTORY_TYPES),
+        _rehearsal_sql("wallets", _CHOSEN_WALLETS_SQL, _WALLET_TYPES),
+        _rehearsal_sql(
+            "accounts",
+            "SELECT *, id AS doc_id, id AS account_id FROM accounts",
+            _ACCOUNT_TYPES | {"settings": "STRUCT(locale TEXT, newsletter BOOL, volume DEC(3,2))"},
+        ),
+    ]
+)
+
+
 def archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the archived fields that no longer match their live rows."""
     return reports.archive_drift(exported(spark, data_dir, *DRIFT_FIELDS, ARCHIVE), DRIFT_FIELDS)

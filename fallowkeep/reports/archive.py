@@ -2,13 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallowkeep.functions.json_values import field, json_type, parse_object
-from fallowkeep.operators.archive import first_versions, in_collection
+from fallowkeep.functions.columns import first_match
+from fallowkeep.functions.json_values import json_type, parse_object
+from fallowkeep.operators.archive import (
+    DOCUMENT_KEY,
+    document_rows,
+    first_versions,
+    in_collection,
+    restored_rows,
+)
 from fallowkeep.operators.grouping import count_by_key, union_labelled
 from fallowkeep.operators.keys import account_ids
+from fallowkeep.policy import DEFAULT_COLLECTIONS, Collection
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE
 from fallowkeep.sources.tables import Tables
 
@@ -19,34 +27,54 @@ def archive_drift(tables: Tables, compared: Mapping[str, Sequence[str]]) -> Data
     ``compared`` lists the fields per collection, whose table must be keyed by ``id``. An
     unreadable body gives one row with the ``field_name`` ``body``.
     """
-    document, nothing = F.col("document"), F.lit(None).cast("string")
 
-    def entry(name: str, archived: Column, live: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("field_name"),
-            archived.alias("archived_value"),
-            live.alias("live_value"),
-        )
+    def live_fields(table: str) -> DataFrame:
+        names = list(compared[table])
+        texts = F.array(*(F.col(name).cast("string") for name in names))
+        by_name = F.map_from_arrays(F.lit(names), texts)
+        return tables[table].select(F.col("id").alias("doc_id"), by_name.alias("live"))
+
+    live = union_labelled({table: live_fields(table) for table in compared}, "collection")
+    unreadable = F.create_map(F.lit("body"), F.lit(None).cast("string"))
+    fields = F.when(F.col("document").isNull(), unreadable).otherwise(F.col("live"))
+    archived = F.try_variant_get("document", F.concat(F.lit("$."), "field_name"), "string")
+    return (
+        first_versions(in_collection(tables[ARCHIVE], *compared))
+        .join(live, DOCUMENT_KEY)
+        .withColumn("document", parse_object(F.col("body")))
+        .select(*DOCUMENT_KEY, "document", F.explode(fields).alias("field_name", "live_value"))
+        .where(F.col("document").isNull() | ~archived.eqNullSafe(F.col("live_value")))
+        .select(*DOCUMENT_KEY, "field_name", archived.alias("archived_value"), "live_value")
+    )
+
+
+def restore_rehearsal(
+    tables: Tables, collections: Sequence[Collection] = DEFAULT_COLLECTIONS
+) -> DataFrame:
+    """For each document that the queue calls for, what restoring it after a purge would give.
+
+    The purge gate only asks whether a document is there. Here its first version is decoded and
+    compared with the live row, for an ``outcome`` of missing, unreadable, differs or exact.
+    """
+    problems = {
+        "missing": F.col("collection").isNull(),
+        "unreadable": F.col("status") != "ok",
+        "differs": ~F.col("row").eqNullSafe(F.col("live")),
+    }
 
-    def drift(collection: str, names: Sequence[str]) -> DataFrame:
-        live = tables[collection].select("id", F.struct(*names)).toDF("doc_id", "live")
-        pairs = [
-            entry(name, field(document, name, "string"), F.col("live")[name].cast("string"))
-            for name in names
-        ]
-        differing = F.filter(
-            F.array(*pairs), lambda pair: ~pair.archived_value.eqNullSafe(pair.live_value)
+    def rehearse(collection: Collection) -> DataFrame:
+        table = tables[collection.name]
+        live = document_rows(table, collection, tables[QUEUE]).select(
+            F.col(collection.id_column).alias("doc_id"), F.struct(*table.columns).alias("live")
         )
-        unreadable = F.array(entry("body", nothing, nothing))
-        return (
-            first_versions(in_collection(tables[ARCHIVE], collection))
-            .join(live, "doc_id")
-            .withColumn("document", parse_object(F.col("body")))
-            .select("doc_id", F.inline(F.when(document.isNull(), unreadable).otherwise(differing)))
+        stored = first_versions(in_collection(tables[ARCHIVE], collection.name))
+        return restored_rows(live.join(stored, "doc_id", "left"), collection, table.schema).select(
+            "doc_id",
+            F.col("live")[collection.owner_column].alias("account_id"),
+            first_match(problems, "exact").alias("outcome"),
         )
 
-    drifts = {collection: drift(collection, names) for collection, names in compared.items()}
-    return union_labelled(drifts, "collection")
+    return union_labelled({entry.name: rehearse(entry) for entry in collections}, "collection")
 
 
 def archive_field_census(archive: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from fallowkeep.functions.columns import sum_or_zero
 from fallowkeep.functions.times import moment, whole_seconds
 from fallowkeep.operators.candidates import account_tiers, guard_mentions, logon_span
 from fallowkeep.operators.grouping import fill_missing_groups, sum_by_key, union_labelled
+from fallowkeep.operators.keys import flag_members
 from fallowkeep.policy import Guard, Tier
 from fallowkeep.sources.schemas import QUEUE
 from fallowkeep.sources.tables import Tables, small_frame
@@ -89,13 +90,13 @@ def approx_heavy_owners(
     tables: Tables,
     names: Sequence[str],
     share: float = 0.01,
-    sample_rows: int = 250_000,
+    sample_rows: int = 1_000_000,
     seed: int = 1,
 ) -> DataFrame:
     """The accounts that hold at least ``share`` of a table's owned rows, and none below half that.
 
     Each table is counted, then judged by a sample of about ``sample_rows``. With the defaults,
-    the line is drawn more than ten standard errors from either limit, at any table size.
+    the line is drawn more than twenty standard errors from either limit, at any table size.
     """
     owned = {name: tables[name].select("account_id").dropna() for name in names}
     totals = dict(union_labelled(owned).groupBy("table_name").count().collect())
@@ -128,13 +129,11 @@ def approx_purge_size(
         name: tables[name].select("account_id", (F.rand(seed) < 1 / one_in).alias("sampled"))
         for name in names
     }
-    queued = tables[QUEUE].select("account_id", F.lit(True).alias("queued")).distinct()
     sampled = F.col("sampled")
+    owner = F.when(sampled, F.col("account_id")).alias("account_id")
+    counts = union_labelled(drawn).groupBy("table_name", "sampled", owner).count()
     figures = (
-        union_labelled(drawn)
-        .groupBy("table_name", "sampled", F.when(sampled, F.col("account_id")).alias("account_id"))
-        .count()
-        .join(queued, "account_id", "left")
+        flag_members(counts, tables[QUEUE].select("account_id"), "queued")
         .groupBy("table_name")
         .agg(
             F.sum("count").alias("total_rows"),

@@ -15,7 +15,7 @@ from fallowkeep.operators.grouping import (
     sum_by_key,
     union_labelled,
 )
-from fallowkeep.operators.keys import account_ids
+from fallowkeep.operators.keys import account_ids, flag_members
 from fallowkeep.operators.ranking import running_total
 from fallowkeep.policy import Policy, Tier
 from fallowkeep.sources.schemas import DEPENDENT_TABLES, QUEUE, owner_column
@@ -117,20 +117,21 @@ def storage_reclaim_estimate(
     """
     located = {
         name: tables[name].select(
-            F.col(owner_column(name)).alias("owner"),
+            F.col(owner_column(name)).alias("account_id"),
             F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_size").alias("size"),
             sum(map(_width, tables[name].schema), F.lit(1)).alias("width"),
         )
         for name in names
     }
-    queued = tables[QUEUE].selectExpr("account_id AS owner", "true AS purged").distinct()
-    purged = F.col("purged")
-    files = (
+    holdings = (
         union_labelled(located)
-        .groupBy("table_name", "file", "size", "owner")
+        .groupBy("table_name", "file", "size", "account_id")
         .agg(F.count("*").alias("rows"), F.sum("width").alias("width"))
-        .join(queued, "owner", "left")
+    )
+    purged = F.col("purged")
+    files = (
+        flag_members(holdings, tables[QUEUE].select("account_id"), "purged")
         .groupBy("table_name", "file", "size")
         .agg(
             F.sum("rows").alias("rows"),

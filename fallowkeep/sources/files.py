@@ -26,6 +26,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> "Location":
+        """The same place under its absolute ``plain_path``."""
+        uri = self._files.makeQualified(self._path).toUri().toString()
+        return Location(self.spark, plain_path(uri))
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
@@ -39,6 +44,11 @@ class Location:
         """The number of entries below this folder that match a glob pattern."""
         return len(self._files.globStatus((self / pattern)._path) or ())
 
+    def fingerprint(self) -> str:
+        """The path with the number and total size of its files, to notice new content by."""
+        summary = self._files.getContentSummary(self._path)
+        return f"{self.path}: {summary.getFileCount()} files, {summary.getLength()} bytes"
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._files.mkdirs(self._path)
@@ -89,9 +99,18 @@ class Journal:
 
     def __init__(self, folder: Location) -> None:
         self._folder = folder
+        self._length = 0
 
     def __len__(self) -> int:
-        return self._folder.count("*.json")
+        """Probes onward from the last known record, which stays cheap when there are many."""
+        step = 1
+        while step:
+            if self._file(self._length + step).exists():
+                self._length += step
+                step *= 2
+            else:
+                step //= 2
+        return self._length
 
     def record(self, number: int) -> dict[str, Any]:
         """The record with this number, counting from 1."""

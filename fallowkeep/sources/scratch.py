@@ -1,6 +1,7 @@
 """Working space on the cluster's shared storage, which outlives any executor."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,9 @@ class Materialized:
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "step")
-        path = f"{self._folder.path}/rows"
-        self.count = write_counted(rows, path)
-        self.rows = spark.read.schema(rows.schema).parquet(path)
+        self.path = f"{self._folder.path}/rows"
+        self.count = write_counted(rows, self.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     def __enter__(self) -> DataFrame:
         return self.rows
@@ -64,3 +65,9 @@ class Materialized:
     def release(self) -> None:
         """Free the space early; ``rows`` cannot be read afterwards."""
         self._folder.remove()
+
+
+def read_together(parts: Sequence[Materialized]) -> DataFrame:
+    """Results with the same columns as one scan, whose plan does not grow with their number."""
+    first = parts[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(part.path for part in parts))

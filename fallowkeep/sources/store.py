@@ -10,6 +10,8 @@ Published files are never deleted here; ``retired_files`` lists those that are n
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from posixpath import dirname
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,13 @@ class CheckFailed(RuntimeError):
     """Written rows do not add up to their source, so they were not published."""
 
 
+class Receipt(NamedTuple):
+    """Published together with a change, as proof that ``writer`` has taken this rising ``step``."""
+
+    writer: str
+    step: int
+
+
 @dataclass(frozen=True)
 class _Version:
     """One published state of a table. Number 0 stands for a table that is not stored yet."""
@@ -42,6 +51,9 @@ class _Version:
     layout: str | None = None
     receipts: dict[str, int] = field(default_factory=dict)
 
+    def plus(self, paths: Sequence[str], rows: int) -> "_Version":
+        return replace(self, paths=[*paths, *self.paths], rows=rows + self.rows)
+
 
 class StoredTable:
     """A changeable table at a fixed location.
@@ -60,11 +72,12 @@ class StoredTable:
         empty: StructType | str | None = None,
         layout: str | None = None,
     ) -> None:
-        self.location = location
+        self.location = location.qualified()
         self._initial = initial
         self._empty = empty
         self._layout = layout
         self._versions = Journal(location / "_versions")
+        self._latest = _Version()
 
     @property
     def version(self) -> int:
@@ -113,13 +126,13 @@ class StoredTable:
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows added after ``version``, for a table that has only grown since."""
-        current, before = self._current(), set(self._versions.record(version)["paths"])
+        current, before = self._current(), set(self._load(version).paths)
         if not before <= set(current.paths):
             raise ValueError(f"{self.location.path} was rewritten after version {version}")
         return self._scan(current, [path for path in current.paths if path not in before])
 
     def last_step(self, writer: str) -> int:
-        """The step in the last receipt that ``writer`` passed to ``append_rows``, or -1."""
+        """The step in the last ``Receipt`` of ``writer``, or -1."""
         return self._current().receipts.get(writer, -1)
 
     def ensure_stored(self) -> int:
@@ -129,7 +142,10 @@ class StoredTable:
         return self.version
 
     def replace_rows(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        receipt: Receipt | None = None,
     ) -> int:
         """Make ``rows`` the table's whole content and return their number.
 
@@ -140,41 +156,37 @@ class StoredTable:
         written = self._write(rows, current)
         if check is not None:
             check(self._scan(written, written.paths))
-        self._publish(written)
+        self._publish(written, receipt)
         return written.rows
 
-    def append_rows(self, rows: DataFrame, receipt: tuple[str, int] | None = None) -> int:
+    def append_rows(self, rows: DataFrame, receipt: Receipt | None = None) -> int:
         """Add ``rows``, leaving the stored files alone, and return their number.
 
-        ``receipt`` is a writer's name and a rising step number. A step that the table has
-        already taken is skipped, so a writer may safely repeat it after a crash.
+        If the table has ``receipt`` already, nothing is added, so a writer may safely repeat a
+        step after a crash.
         """
-        if receipt and self.last_step(receipt[0]) >= receipt[1]:
+        if receipt and self.last_step(receipt.writer) >= receipt.step:
             return 0
         if self._initial is not None:
             self.ensure_stored()
         current = self._current()
         written = self._write(self._conform(rows, current), current)
         if written.rows or not current.number:
-            self._publish(
-                replace(
-                    written,
-                    paths=[*current.paths, *written.paths],
-                    rows=current.rows + written.rows,
-                    receipts=current.receipts | dict([receipt] if receipt else []),
-                )
-            )
+            self._publish(written.plus(current.paths, current.rows), receipt)
         return written.rows
 
     def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of some of the table's ``files``, in one step."""
         current = self._current()
-        kept = sorted(set(self.files()) - set(files))
+        # Only the files of a folder that has lost some are listed one by one.
+        listed, broken = set(current.paths), set(map(dirname, files))
+        kept = {
+            file if file in listed or dirname(file) in broken else dirname(file)
+            for file in set(self.files()) - set(files)
+        }
         kept_rows = current.rows - self._scan(current, files).count() if kept else 0
         written = self._write(self._conform(rows, current), current)
-        self._publish(
-            replace(written, paths=[*kept, *written.paths], rows=kept_rows + written.rows)
-        )
+        self._publish(written.plus(sorted(kept), kept_rows))
 
     def delete(self, suspects: Transform, survivors: Transform) -> int:
         """Keep what ``survivors`` returns, and return the number of rows removed.
@@ -220,7 +232,13 @@ class StoredTable:
         return files if len(files) == 1 else self.files_holding(suspects, among=files)
 
     def _current(self) -> _Version:
-        return _Version(**self._versions.latest())
+        if self._latest.number != (number := self.version):
+            self._latest = self._load(number)
+        return self._latest
+
+    def _load(self, number: int) -> _Version:
+        version = _Version(**self._versions.record(number))
+        return replace(version, paths=[f"{self.location.path}/{path}" for path in version.paths])
 
     def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
         spark, schema = self.location.spark, StructType.fromJson(version.schema)
@@ -250,8 +268,11 @@ class StoredTable:
         schema = rows.schema.toNullable().jsonValue()
         return _Version(current.number + 1, schema, paths, count, layout, current.receipts)
 
-    def _publish(self, version: _Version) -> None:
-        self._versions.add(asdict(version), version.number)
+    def _publish(self, version: _Version, receipt: Receipt | None = None) -> None:
+        """Paths are recorded relative to the table, so that a store can be copied or moved."""
+        paths = [path.removeprefix(f"{self.location.path}/") for path in version.paths]
+        receipts = version.receipts | ({receipt.writer: receipt.step} if receipt else {})
+        self._versions.add(asdict(replace(version, paths=paths, receipts=receipts)), version.number)
 
 
 class Store(Tables):

@@ -45,12 +45,16 @@ class Export(Tables):
     """
 
     def __init__(self, spark: SparkSession, folder: str, names: Iterable[str] = ()) -> None:
-        self._folder = Location(spark, folder)
+        self._folder = Location(spark, folder).qualified()
         self._opened: dict[str, DataFrame] = {}
         required = list(dict.fromkeys(names))
         self._names = required or list(SCHEMAS)
         concurrently(spark, self.__getitem__, required)
 
+    def fingerprint(self, name: str) -> str:
+        """Text that differs once a table has been exported anew, here or to another folder."""
+        return self._location(name).fingerprint()
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             if name not in self:

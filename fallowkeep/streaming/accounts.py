@@ -18,7 +18,7 @@ from fallowkeep.policy import DEFAULT_GUARDS, DEFAULT_TIERS, Age, Guard, Tier
 from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
 from fallowkeep.sources.tables import Tables
-from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
+from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow, on_new_clock
 
 Folds = Mapping[str, Callable[[str], Column]]
 
@@ -91,32 +91,38 @@ def track_dormant_spells(
 
     No spell fits inside a day, so only each day's first and last logon are remembered. Even a
     bot then has one row per day, and its spells can be worked out again whenever it logs on.
+    Starting the job with a new ``now`` does that for all accounts, without reading old logons.
     """
     if any(tier.idle_limit == Age() for tier in tiers):
         raise ValueError("every idle limit must be at least one day")
+    job = "dormant_spells"
     schema = "account_id bigint, day date, first_at timestamp_ntz, last_at timestamp_ntz"
     days, spells = store.table("logon_days", empty=schema), spells_table(store)
-    next_logon = F.lead("first_at").over(Window.partitionBy("account_id").orderBy("day"))
-    ended_at = F.coalesce("returned_at", moment(now))
     folds = {"first_at": F.min, "last_at": F.max}
 
-    def spells_of(accounts: DataFrame) -> DataFrame:
-        return (
-            days.read()
-            .join(accounts, "account_id", "left_semi")
-            .join(account_tiers(store["accounts"], tiers), "account_id")
-            .withColumn("returned_at", next_logon)
-            .where(F.col("last_at") < tier_cutoff(tiers, ended_at))
-            .select("account_id", F.col("last_at").alias("started_at"), "tier", "returned_at")
-        )
+    def spells_in(logon_days: DataFrame) -> DataFrame:
+        return _spells(logon_days, store["accounts"], tiers, now)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with Materialized(fold(batch, folds)) as new_days:
             fold_into(days, new_days, folds)
             seen = new_days.select("account_id").distinct()
-            replace_accounts(spells, seen, spells_of(seen))
+            their_days = days.read().join(seen, "account_id", "left_semi")
+            replace_accounts(spells, seen, spells_in(their_days))
 
-    known = F.col("account_id").isNotNull() & (F.col("seen_at") <= moment(now))
+    on_new_clock(store, job, now, lambda: spells.replace_rows(spells_in(days.read())))
     columns = ("account_id", "date(seen_at) AS day", "seen_at AS first_at", "seen_at AS last_at")
-    sightings = streams["logons"].where(known).selectExpr(*columns)
-    return follow(sightings, store, "dormant_spells", apply_batch, trigger)
+    return follow(streams["logons"].selectExpr(*columns).dropna(), store, job, apply_batch, trigger)
+
+
+def _spells(
+    logon_days: DataFrame, accounts: DataFrame, tiers: Sequence[Tier], now: datetime
+) -> DataFrame:
+    next_logon = F.lead("first_at").over(Window.partitionBy("account_id").orderBy("day"))
+    return (
+        logon_days.where(F.col("first_at") <= moment(now))
+        .join(account_tiers(accounts, tiers), "account_id")
+        .withColumn("returned_at", next_logon)
+        .where(F.col("last_at") < tier_cutoff(tiers, F.coalesce("returned_at", moment(now))))
+        .select("account_id", F.col("last_at").alias("started_at"), "tier", "returned_at")
+    )

@@ -7,6 +7,7 @@ makes repeating it harmless. A job that is started again on the same store resum
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,14 @@ def follow(
     )
 
 
+def on_new_clock(store: Store, job: str, clock: datetime, refresh: Callable[[], object]) -> None:
+    """Call ``refresh`` unless ``job`` last ran with this same ``clock``."""
+    clocks = store.journal(job)
+    if clocks.latest().get("clock") != clock.isoformat():
+        refresh()
+        clocks.add({"clock": clock.isoformat()})
+
+
 def replay(
     tables: Tables,
     names: Sequence[str],

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fallowkeep.plans.backup import archive_related, archive_table
 from fallowkeep.policy import DEFAULT_COLLECTIONS, Collection
 from fallowkeep.sources.schemas import QUEUE, SCHEMAS
-from fallowkeep.sources.store import Store, StoredTable
+from fallowkeep.sources.store import Receipt, Store, StoredTable
 from fallowkeep.sources.tables import Tables
 from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
 
@@ -58,6 +58,6 @@ def serve_deletion_requests(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         archive_related(store, batch, archive, now or datetime.now(), collections)
         accounts.delete_by_keys("id", batch)
-        served.append_rows(batch, receipt=(job, batch_id))
+        served.append_rows(batch, Receipt(job, batch_id))
 
     return follow(streams[QUEUE].select("account_id"), store, job, apply_batch, trigger)

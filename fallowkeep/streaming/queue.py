@@ -16,9 +16,9 @@ from fallowkeep.policy import EVENT_LOG_POLICY, Policy
 from fallowkeep.sources.schemas import QUEUE
 from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
-from fallowkeep.sources.tables import Tables, small_frame
+from fallowkeep.sources.tables import Tables
 from fallowkeep.streaming.accounts import fold, fold_into, replace_accounts
-from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
+from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow, on_new_clock
 
 
 def keep_queue_current(
@@ -30,42 +30,42 @@ def keep_queue_current(
 ) -> StreamingQuery:
     """Keep the queue equal to the candidates at ``as_of``, from the logon and guard streams.
 
-    The job owns the queue, and empties it when it first starts. After each batch it judges the
-    accounts in that batch again, from all that it has learned about them.
+    The job owns the queue. After each batch it judges the accounts in that batch again, from one
+    stored row each. Starting it with a new ``as_of`` does that for all, without reading any log.
     """
     if (policy.activity, policy.nulls) != ("latest", "ignore"):
         raise ValueError("streams need a policy that goes by the latest logon and ignores nulls")
+    job, queue = "purge_candidates", store.table(QUEUE)
     signals = store.table(
         "account_signals", empty="account_id bigint, last_seen_at timestamp_ntz, protected boolean"
     )
-    queue = store.table(QUEUE)
-    if not signals.version:
-        schema = "account_id bigint, tier string, last_seen_at timestamp_ntz"
-        queue.replace_rows(small_frame(store.spark, [], schema))
     folds = {"last_seen_at": F.max, "protected": F.bool_or}
 
-    def candidates_among(accounts: DataFrame) -> DataFrame:
+    def candidates() -> DataFrame:
         return (
             account_tiers(keep_unaffiliated(store["accounts"], "clan_id"), policy.tiers)
-            .join(accounts, "account_id", "left_semi")
-            .join(signals.read().where("NOT protected"), "account_id")
+            .join(signals.read().where("NOT protected").drop("protected"), "account_id")
             .where(F.col("last_seen_at") < tier_cutoff(policy.tiers, as_of))
-            .drop("protected")
         )
 
+    def judge_all() -> None:
+        mark_backup(store, complete=False)
+        queue.replace_rows(candidates())
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with Materialized(fold(batch, folds)) as news:
             fold_into(signals, news, folds)
-            heard_of = news.select("account_id")
+            changed = news.select("account_id")
             mark_backup(store, complete=False)
-            replace_accounts(queue, heard_of, candidates_among(heard_of))
+            replace_accounts(queue, changed, candidates().join(changed, "account_id", "left_semi"))
 
+    on_new_clock(store, job, as_of, judge_all)
     heard = [
         streams["logons"].selectExpr("account_id", "seen_at AS last_seen_at", "false AS protected"),
         guard_mentions(streams, policy.guards).selectExpr("account_id", "true AS protected"),
     ]
     named = union_all(heard, pad=True).where("account_id IS NOT NULL")
-    return follow(named, store, "purge_candidates", apply_batch, trigger)
+    return follow(named, store, job, apply_batch, trigger)
 
 
 def cancel_active(

@@ -12,7 +12,7 @@ from fallowkeep.operators.filters import drop_expired
 from fallowkeep.operators.keys import flag_owned
 from fallowkeep.plans.logs import DailyLog
 from fallowkeep.sources.schemas import SCHEMAS
-from fallowkeep.sources.store import Store, StoredTable
+from fallowkeep.sources.store import Receipt, Store, StoredTable
 from fallowkeep.sources.tables import Tables
 from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
 
@@ -35,8 +35,8 @@ def sweep_gateway_calls(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         owned = flag_owned(batch, store["accounts"], "account_id", "id")
         routed = owned.withColumn("route", first_match(faults)).drop("has_owner")
-        clean.append_rows(routed.where("route IS NULL").drop("route"), receipt=(job, batch_id))
-        quarantine.append_rows(routed.where("route IS NOT NULL"), receipt=(job, batch_id))
+        clean.append_rows(routed.where("route IS NULL").drop("route"), Receipt(job, batch_id))
+        quarantine.append_rows(routed.where("route IS NOT NULL"), Receipt(job, batch_id))
 
     return follow(streams["gateway_log"], store, job, apply_batch, trigger)
 

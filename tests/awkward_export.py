@@ -53,7 +53,7 @@ MISTYPED = {
 def write_export(folder, tables):
     """Write each table, given as a list of dicts, as a folder of three files."""
     for name, schema in SCHEMAS.items():
-        (folder / f"{name}.parquet").mkdir()
+        (folder / f"{name}.parquet").mkdir(parents=True)
         for part in range(3):
             rows = tables.get(name, [])[part::3]
             content = pa.Table.from_pylist(rows, to_arrow_schema(as_struct(schema)))

@@ -20,7 +20,7 @@ from fallowkeep.queries.purge import purge_gate
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SchemaError
 from fallowkeep.sources.store import Store
 from tests.awkward_export import AwkwardRows, write_export
-from tests.support import NOW, bag, table, values
+from tests.support import LONG_AGO, NOW, bag, table, values
 
 MIDNIGHT = NOW.replace(hour=0)
 
@@ -162,7 +162,6 @@ def test_command_line_runs_a_day_and_leaves_the_export_alone(spark, tmp_path):
         return {path: path.read_bytes() for path in export.rglob("*") if path.is_file()}
 
     export, folder = tmp_path / "export", str(tmp_path / "store")
-    export.mkdir()
     rows = AwkwardRows(seed=4).tables()
     write_export(export, rows)
     before, store = contents(), Store(spark, folder)
@@ -179,3 +178,16 @@ def test_command_line_runs_a_day_and_leaves_the_export_alone(spark, tmp_path):
     assert set(values(store["accounts"], "id")) == {row["id"] for row in rows["accounts"]} - queued
     assert queued <= set(values(store[ARCHIVE].where("collection = 'accounts'"), "doc_id"))
     assert contents() == before
+
+
+def test_a_payment_in_the_next_export_protects_despite_the_swept_copy(spark, tmp_path):
+    rows = {
+        "accounts": [{"id": id_, "level": 0} for id_ in (1, 2)],
+        "logons": [{"account_id": id_, "seen_at": LONG_AGO} for id_ in (1, 2)],
+    }
+    payments = {"monday": [], "tuesday": [{"id": 1, "channel": "kiosk", "account_id": 2}]}
+    folder = str(tmp_path / "store")
+    for day, mode in (("monday", "daily"), ("tuesday", "backup")):
+        export = write_export(tmp_path / day, rows | {"payments": payments[day]})
+        main([mode, "--export", str(export), "--store", folder, "--as-of", NOW.isoformat()])
+    assert values(Store(spark, folder)[QUEUE], "account_id") == [1]

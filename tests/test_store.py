@@ -1,4 +1,5 @@
 from pathlib import Path
+from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SchemaError
 from fallowkeep.sources.scratch import Materialized, shared_folder
-from fallowkeep.sources.store import CheckFailed
+from fallowkeep.sources.store import CheckFailed, Receipt, Store
 from fallowkeep.sources.tables import Export
 from tests.support import table, values
 
@@ -56,6 +57,22 @@ def test_a_delete_rewrites_only_the_files_that_lose_rows(spark, numbers):
     assert all(Path(file.removeprefix("file://")).exists() for file in original)
 
 
+def test_files_retired_earlier_do_not_come_back_with_their_folder(spark, numbers):
+    numbers.append_rows(spark.range(40, 60, numPartitions=2))
+    numbers.append_rows(spark.range(60, 70))
+    for doomed in (5, 45, 15):
+        numbers.delete_where(F.col("id") == doomed)
+    assert ids(numbers) == [id_ for id_ in range(70) if id_ not in (5, 15, 45)]
+
+
+def test_a_copied_store_reads_its_own_files(spark, numbers, new_store, tmp_path):
+    numbers.delete_where(F.col("id") < 5)
+    copy = copytree(new_store().location.path, tmp_path / "copy")
+    copied = Store(spark, str(copy)).table("numbers")
+    assert ids(copied) == list(range(5, 40))
+    assert all("/copy/" in file for file in copied.files())
+
+
 def test_deleting_nothing_writes_nothing(numbers):
     assert numbers.delete_where(F.lit(None).cast("boolean")) == 0
     assert numbers.version == 1
@@ -69,13 +86,13 @@ def test_deleting_everything_leaves_a_readable_empty_table(numbers, new_store):
 
 def test_an_append_keeps_the_stored_files_and_happens_once_per_receipt(spark, numbers):
     original = set(numbers.files())
-    assert numbers.append_rows(spark.range(2), receipt=("loader", 0)) == 2
+    assert numbers.append_rows(spark.range(2), Receipt("loader", 0)) == 2
     assert original < set(numbers.files())
     assert values(numbers.appended_since(1), "id") == [0, 1]
 
     numbers.delete_where(F.col("id") > 0)
-    assert numbers.append_rows(spark.range(2), receipt=("loader", 0)) == 0
-    assert numbers.append_rows(spark.range(2), receipt=("other", 0)) == 2
+    assert numbers.append_rows(spark.range(2), Receipt("loader", 0)) == 0
+    assert numbers.append_rows(spark.range(2), Receipt("other", 0)) == 2
     assert ids(numbers) == [0, 0, 0, 1]
 
 

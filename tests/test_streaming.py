@@ -123,6 +123,18 @@ def test_late_logons_split_cancel_and_even_create_spells(spark, new_store, feed,
     assert spells() == [(1, LONG_AGO, february), (1, february, None), (3, february, late_march)]
 
 
+def test_spells_open_and_close_when_only_the_clock_moves(spark, new_store, feed):
+    store = new_store(accounts=table(spark, "accounts", "id level", (1, 0)))
+    job = partial(accounts.track_dormant_spells, store=store)
+    tonight, back = NOW + timedelta(hours=1), NOW + 10 * DAY
+    feed(partial(job, now=NOW), logons=("account_id seen_at", (1, NOW), (1, tonight), (1, back)))
+
+    for days, expected in [(0, []), (8, [(tonight, None)]), (11, [(tonight, back)])]:
+        feed(partial(job, now=NOW + days * DAY))
+        stored = accounts.spells_table(store).read()
+        assert list(bag(stored, "started_at", "returned_at").elements()) == expected
+
+
 def test_accounts_enter_and_leave_the_queue(spark, new_store, feed, feed_with_crash):
     levels = table(spark, "accounts", "id level", *((id_, 0) for id_ in range(1, 5)))
     store = new_store(accounts=levels, purge_queue=table(spark, QUEUE, "account_id", 77))
@@ -135,6 +147,9 @@ def test_accounts_enter_and_leave_the_queue(spark, new_store, feed, feed_with_cr
     feed_with_crash(job, logons=logons, cash_log=("account_id", 2, None))
     assert values(store[QUEUE], "account_id") == [3]
 
+    feed(partial(job, as_of=NOW + 8 * DAY))
+    assert values(store[QUEUE], "account_id") == [1, 3, 4]
+
 
 def test_a_late_earlier_cause_corrects_a_cancellation(spark, new_store, feed, feed_with_crash):
     store = new_store(purge_queue=table(spark, QUEUE, "account_id", 1, 1, 2, 3, 3))
