@@ -4,13 +4,17 @@ Every iteration is written to shared storage, so plans stay short and a lost exe
 iteration at most. No node's neighbours are ever gathered, and joins spread the links of hubs.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fallowkeep.operators.grouping import union_all
+from fallowkeep.operators.grouping import first_rows
 from fallowkeep.operators.skew import hot_keys, lookup_join
 from fallowkeep.sources.scratch import Materialized, read_together
 
+# Most nodes lie within a few hops of a source; without the links into them, the rest is cheap.
+PRUNE_AT_HOPS = (4, 8, 16)
+LEAP_FROM_HOPS = 24
+
 
 def undirected_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Distinct ``node`` and ``neighbour`` pairs in both directions, without nulls or self-links."""
@@ -47,20 +51,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can reach one of ``sources``: its ``hops`` and lowest nearest ``source``.
 
-    A breadth-first search over ``undirected_links`` from all sources at once, which takes as many
-    iterations as the greatest distance.
+    A breadth-first search over ``undirected_links`` from all sources at once. If it is still going
+    after ``LEAP_FROM_HOPS``, the rest is searched by leaping over unbranched chains.
     """
     start = sources.toDF("node").distinct().selectExpr("node", "0 AS hops", "node AS source")
     graph, layers = Materialized(links), [Materialized(start)]
     hubs = hot_keys(graph.rows, "node")
     while layers[-1].count:
         hops = len(layers)
-        if hops >= 4 and hops.bit_count() == 1:
-            # Most nodes are reached early; without their links the long tail is cheap.
+        if hops in (*PRUNE_AT_HOPS, LEAP_FROM_HOPS):
             reached = read_together(layers).select("node")
             with graph as old:
                 onward = lookup_join(old, "neighbour", reached, "node", "left_anti", hubs)
                 graph = Materialized(onward)
+        if hops == LEAP_FROM_HOPS:
+            rest = _shortest_routes(Materialized(_leaps(graph.rows)).rows, layers.pop())
+            return read_together(layers).unionByName(rest)
         offers = lookup_join(graph.rows, "node", layers[-1].rows, "node", "inner", hubs)
         # A neighbour of the last layer that is not new lies in one of the last two.
         best = (
@@ -70,45 +76,36 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
         )
         layers.append(Materialized(best.where(F.col("hops") == hops)))
-    graph.release()
     return read_together(layers)
 
 
-def follow_chains(pointers: DataFrame) -> DataFrame:
+def follow_chains(pointers: DataFrame, may_merge: bool = True) -> DataFrame:
     """Follow each ``node`` from ``next`` to ``next`` until that is null: its ``end`` and ``steps``.
 
     Nodes that run into a loop, or into a node that is not listed, are left out. Every iteration
     doubles the distance that a pointer spans, so depth costs only its logarithm.
+
+    Args:
+        may_merge: Whether many nodes can have the same ``next``, which makes that a hot key.
     """
-    walks = Materialized(
-        pointers.select(
-            "node",
-            F.coalesce("next", "node").alias("end"),
-            F.col("next").isNotNull().cast("long").alias("steps"),
-            F.col("next").isNull().alias("arrived"),
-        )
+    start = pointers.selectExpr(
+        "node",
+        "coalesce(next, node) AS end",
+        "if(next IS NULL, 0L, 1L) AS steps",
+        "next IS NULL AS arrived",
     )
+    walks, hot = [Materialized(start)], None if may_merge else ()
     while True:
-        ahead = walks.rows.toDF("node", "ahead_end", "ahead_steps", "ahead_arrived")
-        jumped = lookup_join(walks.rows.where("NOT arrived"), "end", ahead, "node", "inner").select(
-            "node",
-            F.col("ahead_end").alias("end"),
-            (F.col("steps") + F.col("ahead_steps")).alias("steps"),
-            F.col("ahead_arrived").alias("arrived"),
-            F.col("ahead_arrived").alias("just_arrived"),
-        )
-        progress = Observation()
-        merged = union_all([jumped, walks.rows.where("arrived")], pad=True).observe(
-            progress,
-            F.count_if("just_arrived").alias("arrivals"),
-            F.count_if(~F.col("arrived")).alias("under_way"),
+        under_way = walks[-1].rows.where("NOT arrived")
+        known = read_together(walks).where("arrived").unionByName(under_way)
+        ahead = known.select("node", F.struct("end", "steps", "arrived").alias("ahead"))
+        jumped = lookup_join(under_way, "end", ahead, "node", "inner", hot).selectExpr(
+            "node", "ahead.end", "steps + ahead.steps AS steps", "ahead.arrived"
         )
-        advanced = Materialized(merged.drop("just_arrived"))
-        walks.release()
-        walks = advanced
-        # Distances have no gaps: when an iteration brings no arrival, only loops are left.
-        if not all(progress.get.values()):
-            return walks.rows.where("arrived").drop("arrived")
+        walks.append(Materialized(jumped))
+        # Distances have no gaps: when an iteration brings no arrival, no later one can.
+        if walks[-1].rows.where("arrived").count() in (0, walks[-1].count):
+            return read_together(walks).where("arrived").drop("arrived")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -126,3 +123,36 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
         lookup = leaders.withColumnRenamed("leader", f"{end}_leader")
         pairs = lookup_join(pairs, end, lookup, "node", "inner", hubs)
     return undirected_links(pairs, "node_leader", "neighbour_leader")
+
+
+def _leaps(links: DataFrame) -> DataFrame:
+    """Each link, drawn back through nodes with just two neighbours to where its chain begins.
+
+    The result leads from such a beginning, as ``node``, to a ``neighbour`` that is ``length`` links
+    away. ``links`` must hold all links into a node or none.
+    """
+    two_sided = (
+        links.groupBy(F.col("neighbour").alias("middle"))
+        .agg(F.count("*").alias("sides"), F.min("node").alias("one"), F.max("node").alias("other"))
+        .where("sides = 2")
+    )
+    link_before = "struct(if(one = neighbour, other, one) AS node, node AS neighbour)"
+    pointers = lookup_join(links, "node", two_sided, "middle", "left").selectExpr(
+        "struct(node, neighbour) AS node", f"if(sides = 2, {link_before}, NULL) AS next"
+    )
+    return follow_chains(pointers, may_merge=False).selectExpr(
+        "end.node", "node.neighbour", "int(steps + 1) AS length"
+    )
+
+
+def _shortest_routes(leaps: DataFrame, start: Materialized) -> DataFrame:
+    """Bellman-Ford: keep passing improved ``hops`` and ``source`` values along the ``leaps``."""
+    improved, hubs = [start], hot_keys(leaps, "node")
+    while improved[-1].count:
+        offers = lookup_join(leaps, "node", improved[-1].rows, "node", "inner", hubs).selectExpr(
+            "neighbour AS node", "hops + length AS hops", "source", "true AS new"
+        )
+        known = read_together(improved).withColumn("new", F.lit(False))
+        best = first_rows(offers.unionByName(known), ["node"], ["hops", "source", "new"])
+        improved.append(Materialized(best.where("new").drop("new")))
+    return first_rows(read_together(improved), ["node"], ["hops", "source"])

@@ -36,6 +36,11 @@ def count_by_key(keys: Sequence[str], **frames: DataFrame) -> DataFrame:
     return sum_by_key(keys, ones)
 
 
+def also_under_all(rows: DataFrame, column: str) -> DataFrame:
+    """Every row twice, the second time with ``column`` set to "all", for a total beside groups."""
+    return rows.withColumn(column, F.explode(F.array(column, F.lit("all"))))
+
+
 def fill_missing_groups(counts: DataFrame, groups: DataFrame) -> DataFrame:
     """One row per row of ``groups``: the matching ``counts``, or zeros where there are none."""
     keys = [name for name in counts.columns if name in groups.columns]

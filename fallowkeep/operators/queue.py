@@ -15,7 +15,7 @@ from fallowkeep.policy import DEFAULT_PACING, Pacing
 from fallowkeep.sources.tables import small_frame
 
 # A sort with a limit ends in one task, so it serves only batches up to this size.
-SMALL_BATCH_ROWS = 100_000
+SMALL_BATCH_ROWS = 10_000
 
 
 class Purged(NamedTuple):

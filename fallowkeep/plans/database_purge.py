@@ -34,11 +34,10 @@ class DatabasePurge:
 
     def run_round(self, clock: datetime, pacing: Pacing = DEFAULT_PACING) -> Deleted:
         """Delete the batch that is due at ``clock``."""
-        queued = self.database.scan_table(self.queue_table, "account_id", ["account_id"])
-        queue = Materialized(queued)
-        deleted = self.delete(due_batch(queue.rows, queue.count, clock, pacing))
-        queue.release()
-        return deleted
+        key = ["account_id"]
+        snapshot = Materialized(self.database.scan_table(self.queue_table, key, columns=key))
+        with snapshot as queue:
+            return self.delete(due_batch(queue, snapshot.count, clock, pacing))
 
     def delete(self, batch: DataFrame) -> Deleted:
         """Delete the ``account_id`` values in ``batch`` from accounts and queue, or from neither.

@@ -69,7 +69,7 @@ def extract_table(
     store: Store,
     database: Database,
     name: str,
-    split_by: str,
+    split_by: Sequence[str],
     columns: Sequence[str] | None = None,
     where: Column | None = None,
 ) -> int:

@@ -28,7 +28,10 @@ def dormant_clans(tables: Tables, active_since: Time) -> DataFrame:
         )
     )
     return clans.select(
-        *("clan_id", "members", "active_members", "latest.last_seen_at"),
+        "clan_id",
+        "members",
+        "active_members",
+        "latest.last_seen_at",
         F.bitwise_not("latest.inverted_id").alias("last_member_id"),
         (F.col("active_members") == 0).alias("dormant"),
     )

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from fallowkeep.functions.columns import sum_or_zero
 from fallowkeep.functions.times import moment, whole_seconds
 from fallowkeep.operators.candidates import account_tiers, guard_mentions, logon_span
-from fallowkeep.operators.grouping import fill_missing_groups, sum_by_key, union_labelled
+from fallowkeep.operators.grouping import (
+    also_under_all,
+    fill_missing_groups,
+    sum_by_key,
+    union_labelled,
+)
 from fallowkeep.operators.keys import flag_members
 from fallowkeep.policy import Guard, Tier
 from fallowkeep.sources.schemas import QUEUE
@@ -25,12 +30,13 @@ def approx_guard_cardinality(tables: Tables, guards: Sequence[Guard]) -> DataFra
 
     Only one sketch per task and guard is shuffled, and ``all`` merges those.
     """
-    sketches = guard_mentions(tables, guards).groupBy("guard").agg(
+    mentions = guard_mentions(tables, guards)
+    sketches = mentions.groupBy("guard").agg(
         F.count("account_id").alias("mentions"),
         F.hll_sketch_agg("account_id", SKETCH_BITS).alias("ids"),
     )
     estimates = (
-        sketches.withColumn("guard", F.explode(F.array("guard", F.lit("all"))))
+        also_under_all(sketches, "guard")
         .groupBy("guard")
         .agg(
             F.sum("mentions").alias("mentions"),

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fallowkeep.functions.columns import is_true
+from fallowkeep.functions.columns import is_true, sum_or_zero
 from fallowkeep.functions.times import cutoff
 from fallowkeep.operators.candidates import exposed_accounts, guard_mentions, tier_name
-from fallowkeep.operators.grouping import sum_by_key
-from fallowkeep.operators.keys import account_ids, join_owner
+from fallowkeep.operators.grouping import also_under_all, sum_by_key
+from fallowkeep.operators.keys import account_ids, flag_members, join_owner
 from fallowkeep.policy import Age, Guard, Policy, Tier
 from fallowkeep.sources.tables import Tables, small_frame
 
@@ -31,31 +31,25 @@ def guard_null_audit(tables: Tables, guards: Sequence[Guard]) -> DataFrame:
 
     ``free_lenient`` ignores nulls. Under ``free_strict`` a single null blocks every purge.
     """
-    live = account_ids(tables["accounts"])
-    is_first = F.row_number().over(Window.partitionBy("account_id").orderBy("guard")) == 1
-    # A value's rows add up over its guards, but it counts as an account only once under "all".
-    scopes = F.array(
-        F.struct(F.col("guard"), F.col("live").alias("named")),
-        F.struct(F.lit("all").alias("guard"), F.when(F.col("first"), F.col("live")).alias("named")),
-    )
-    figures = (
-        _mentions_per_guard(tables, guards)
-        .join(live.withColumn("live", F.lit(1)), "account_id", "left")
-        .withColumn("first", is_first)
-        .select(
-            F.inline(scopes),
-            F.col("mentions").alias("total_rows"),
-            F.when(F.col("account_id").isNull(), F.col("mentions")).alias("null_rows"),
+    accounts = account_ids(tables["accounts"])
+    values = flag_members(_mentions_per_guard(tables, guards), accounts, "live")
+    per_value = (
+        also_under_all(values, "guard")
+        .groupBy("account_id", "guard")
+        .agg(
+            F.sum("mentions").alias("total_rows"),
+            sum_or_zero("mentions", F.isnull("account_id")).alias("null_rows"),
+            F.max(F.col("live").cast("int")).alias("named_accounts"),
         )
     )
-    overall = small_frame(live.sparkSession, [("all",)], "guard string")
+    overall = small_frame(accounts.sparkSession, [("all",)], "guard string")
     blocks = F.col("null_rows") > 0
     return (
-        sum_by_key(["guard"], [figures, overall])
-        .withColumn("free_lenient", live.agg(F.count("*")).scalar() - F.col("named"))
+        sum_by_key(["guard"], [per_value.drop("account_id"), overall])
+        .withColumn("free_lenient", accounts.agg(F.count("*")).scalar() - F.col("named_accounts"))
         .withColumn("free_strict", F.when(blocks, 0).otherwise(F.col("free_lenient")))
         .withColumn("blocks_purge", blocks)
-        .drop("named")
+        .drop("named_accounts")
     )
 
 

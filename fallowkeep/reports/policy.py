@@ -25,7 +25,12 @@ from fallowkeep.operators.candidates import (
     tier_name,
 )
 from fallowkeep.operators.filters import keep_unaffiliated
-from fallowkeep.operators.grouping import count_by_key, fill_missing_groups, sum_by_key
+from fallowkeep.operators.grouping import (
+    also_under_all,
+    count_by_key,
+    fill_missing_groups,
+    sum_by_key,
+)
 from fallowkeep.operators.keys import exclude_referenced
 from fallowkeep.policy import Age, Policy
 from fallowkeep.sources.tables import Tables, small_frame
@@ -70,10 +75,9 @@ def candidate_funnel(tables: Tables, policy: Policy, as_of: datetime) -> DataFra
         )
         .agg(*passed)
     )
-    for axis in ("cohort", "tier"):
-        cells = cells.withColumn(axis, F.explode(F.array(axis, F.lit("all"))))
+    with_totals = also_under_all(also_under_all(cells, "cohort"), "tier")
     overall = small_frame(cells.sparkSession, [("all", "all")], "cohort string, tier string")
-    return sum_by_key(["cohort", "tier"], [cells, overall])
+    return sum_by_key(["cohort", "tier"], [with_totals, overall])
 
 
 def account_due_dates(tables: Tables, policy: Policy, first_run: datetime) -> DataFrame:
@@ -136,39 +140,26 @@ def past_exposure(
 
     Each log is read once for all runs, and reduced to one row per account before the shuffle.
     """
-    seen_at, end = F.col("seen_at"), moment(until)
-    at_each_run = [
-        F.struct(run.alias("run_at"), F.max(F.when(seen_at < run, seen_at)).alias("last_seen_at"))
-        for run in map(moment, runs)
-    ]
-    latest = F.max(F.when(seen_at <= end, seen_at))
-    activity = (
-        tables["logons"]
-        .groupBy("account_id")
-        .agg(F.array(*at_each_run).alias("runs"), latest.alias("seen"))
-    )
     protection = (
         guard_mentions(tables, policy.guards)
         .groupBy("account_id")
         .agg(F.min("at").alias("protected_from"), F.bool_or(F.isnull("at")).alias("undated"))
     )
-    payments = tables["payments"].where(F.col("paid_at") <= end)
-    paying = payments.groupBy("account_id").agg(F.max("paid_at").alias("paid"))
+    payments = tables["payments"].where(F.col("paid_at") <= moment(until))
+    paying = payments.groupBy("account_id").agg(F.max("paid_at").alias("paid_until"))
     run_at = F.col("run_at")
     return (
         keep_unaffiliated(tables["accounts"], "clan_id")
         .select(F.col("id").alias("account_id"), "level", tier_name(policy.tiers).alias("tier"))
-        .join(activity, "account_id")
+        .join(_activity_at(tables["logons"], runs, until), "account_id")
         .join(protection, "account_id", "left")
         .join(paying, "account_id", "left")
         .select("*", F.inline("runs"))
         .where(F.col("last_seen_at").isNotNull())
         .where(~is_true(F.col("undated") | (F.col("protected_from") < run_at)))
-        .select(
-            *("account_id", "level", "tier", "run_at", "last_seen_at"),
-            is_true(F.col("seen") >= run_at).alias("returned"),
-            is_true(F.col("paid") >= run_at).alias("paid_later"),
-        )
+        .withColumn("returned", is_true(F.col("seen_until") >= run_at))
+        .withColumn("paid_later", is_true(F.col("paid_until") >= run_at))
+        .select("account_id", "level", "tier", "run_at", "last_seen_at", "returned", "paid_later")
     )
 
 
@@ -194,6 +185,22 @@ def policy_backtest(
     )
 
 
+def _activity_at(logons: DataFrame, runs: Sequence[datetime], until: datetime) -> DataFrame:
+    """Per account, its last logon before each of the ``runs``, and up to ``until``."""
+
+    def last_logon(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("seen_at")))
+
+    at_each_run = (
+        F.struct(run.alias("run_at"), last_logon(F.col("seen_at") < run).alias("last_seen_at"))
+        for run in map(moment, runs)
+    )
+    return logons.groupBy("account_id").agg(
+        F.array(*at_each_run).alias("runs"),
+        last_logon(F.col("seen_at") <= moment(until)).alias("seen_until"),
+    )
+
+
 def _unprotected(tables: Tables, policy: Policy) -> DataFrame:
     """``account_id``, ``tier`` and ``last_seen_at`` of the accounts that only activity keeps."""
     tiered = account_tiers(keep_unaffiliated(tables["accounts"], "clan_id"), policy.tiers)

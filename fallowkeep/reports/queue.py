@@ -115,17 +115,8 @@ def storage_reclaim_estimate(
     A file's real size is shared among its rows by their width. The shares of queued rows are
     freed; the rest of every file that holds such a row must be written again.
     """
-    located = {
-        name: tables[name].select(
-            F.col(owner_column(name)).alias("account_id"),
-            F.xxhash64("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_size").alias("size"),
-            sum(map(_width, tables[name].schema), F.lit(1)).alias("width"),
-        )
-        for name in names
-    }
     holdings = (
-        union_labelled(located)
+        union_labelled({name: _located(tables[name], owner_column(name)) for name in names})
         .groupBy("table_name", "file", "size", "account_id")
         .agg(F.count("*").alias("rows"), F.sum("width").alias("width"))
     )
@@ -154,6 +145,16 @@ def storage_reclaim_estimate(
     return fill_missing_groups(totals, labels)
 
 
+def _located(rows: DataFrame, owner: str) -> DataFrame:
+    """Each row's ``account_id`` and ``width``, with the ``file`` it lies in and that one's size."""
+    return rows.select(
+        F.col(owner).alias("account_id"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        sum(map(_width, rows.schema), F.lit(1)).alias("width"),
+    )
+
+
 def _width(column: T.StructField) -> Column:
     """Roughly the bytes that a value takes before compression."""
     value = named(column.name)

@@ -11,18 +11,18 @@ from fallowkeep.sources.tables import small_frame
 _STRICT_JSON = JSON_OPTIONS | {"mode": "FAILFAST"}
 
 
-def write_documents(docs: DataFrame, target: str, format: str = "json") -> None:
+def write_documents(docs: DataFrame, target: str, format: str = "json", **options: str) -> None:
     """Append ``docs`` to the collection at ``target``, keeping nulls and microseconds."""
-    docs.write.options(**JSON_OPTIONS).save(target, format=format, mode="append")
+    docs.write.options(**(JSON_OPTIONS | options)).save(target, format=format, mode="append")
 
 
 def read_documents(
-    spark: SparkSession, source: str, schema: StructType | str, format: str = "json"
+    spark: SparkSession, source: str, schema: StructType | str, format: str = "json", **options: str
 ) -> DataFrame:
     """A collection as typed rows; empty if it does not exist yet. A damaged document fails."""
     if not Location(spark, source).exists():
         return small_frame(spark, [], schema)
-    return spark.read.load(source, format=format, schema=schema, **_STRICT_JSON)
+    return spark.read.load(source, format=format, schema=schema, **(_STRICT_JSON | options))
 
 
 def read_documents_with_field_count(

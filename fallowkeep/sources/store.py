@@ -10,6 +10,7 @@ Published files are never deleted here; ``retired_files`` lists those that are n
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from posixpath import dirname
 from typing import NamedTuple
 
@@ -52,6 +53,7 @@ class _Version:
     receipts: dict[str, int] = field(default_factory=dict)
 
     def plus(self, paths: Sequence[str], rows: int) -> "_Version":
+        """This version together with ``paths`` that are stored already and hold ``rows``."""
         return replace(self, paths=[*paths, *self.paths], rows=rows + self.rows)
 
 
@@ -98,7 +100,7 @@ class StoredTable:
     def count(self) -> int:
         """The number of rows, without a scan once the table is stored."""
         current = self._current()
-        return current.rows if current.number else self.read().count()
+        return current.rows if current.number else self._initial_count
 
     def files(self) -> list[str]:
         """The stored files that make up the table."""
@@ -109,7 +111,7 @@ class StoredTable:
         return self._scan(self._current(), files)
 
     def files_holding(self, suspects: Transform, among: Sequence[str]) -> list[str]:
-        """Those of the files ``among`` that hold a row which ``suspects`` returns."""
+        """The files, ``among`` some files or folders, with a row that ``suspects`` returns."""
         if not among:
             return []
         located = self.read_files(among).withColumn("_file", F.col("_metadata.file_path"))
@@ -177,17 +179,23 @@ class StoredTable:
 
     def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of some of the table's ``files``, in one step."""
-        current = self._current()
+        current, stored = self._current(), set(self.files())
+        if not stored.issuperset(files):
+            raise ValueError(f"not part of {self.location.path}: {min(set(files) - stored)}")
         # Only the files of a folder that has lost some are listed one by one.
         listed, broken = set(current.paths), set(map(dirname, files))
         kept = {
             file if file in listed or dirname(file) in broken else dirname(file)
-            for file in set(self.files()) - set(files)
+            for file in stored - set(files)
         }
         kept_rows = current.rows - self._scan(current, files).count() if kept else 0
         written = self._write(self._conform(rows, current), current)
         self._publish(written.plus(sorted(kept), kept_rows))
 
+    def compact(self) -> None:
+        """Rewrite the table in evenly sized files, which pays after many small appends."""
+        self.replace_rows(self.read().hint("rebalance"))
+
     def delete(self, suspects: Transform, survivors: Transform) -> int:
         """Keep what ``survivors`` returns, and return the number of rows removed.
 
@@ -226,10 +234,14 @@ class StoredTable:
         files = self._files_to_rewrite(lambda rows: rows.join(keys, keys.columns, "left_semi"))
         self.replace_files(files, change(self.read_files(files)))
 
+    @cached_property
+    def _initial_count(self) -> int:
+        return self.read().count()
+
     def _files_to_rewrite(self, suspects: Transform) -> list[str]:
         """Rewriting a lone file costs little more than searching it."""
         files = self.files()
-        return files if len(files) == 1 else self.files_holding(suspects, among=files)
+        return files if len(files) == 1 else self.files_holding(suspects, self._current().paths)
 
     def _current(self) -> _Version:
         if self._latest.number != (number := self.version):

@@ -1,13 +1,9 @@
-"""Tables about accounts that are kept current from the logs.
+"""Tables about accounts that are kept current from the logs."""
 
-Each is built from minima, maxima and unions, so order and repeats cannot affect it. A batch is
-reduced to one row per key before its shuffle, and rewrites only the files that hold its accounts.
-"""
-
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,28 +14,8 @@ from fallowkeep.policy import DEFAULT_GUARDS, DEFAULT_TIERS, Age, Guard, Tier
 from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
 from fallowkeep.sources.tables import Tables
-from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow, on_new_clock
-
-Folds = Mapping[str, Callable[[str], Column]]
-
-
-def fold(rows: DataFrame, folds: Folds) -> DataFrame:
-    """One row per key. ``folds`` gives each value column's aggregate; the others are the key."""
-    keys = [name for name in rows.columns if name not in folds]
-    return rows.groupBy(*keys).agg(*(folds[name](name).alias(name) for name in folds))
-
-
-def fold_into(table: StoredTable, rows: DataFrame, folds: Folds) -> None:
-    """``fold`` new rows together with a per-account table of the same columns."""
-    accounts = rows.select("account_id").distinct()
-    table.update(accounts, lambda stored: fold(stored.unionByName(rows), folds))
-
-
-def replace_accounts(table: StoredTable, accounts: DataFrame, rows: DataFrame) -> None:
-    """Make ``rows`` all that a per-account ``table`` holds for the distinct ids ``accounts``."""
-    table.update(
-        accounts, lambda stored: stored.join(accounts, "account_id", "left_anti").unionByName(rows)
-    )
+from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
+from fallowkeep.streaming.state import fold, fold_into, on_new_clock, replace_accounts
 
 
 def protected_table(store: Store) -> StoredTable:

@@ -1,13 +1,7 @@
-"""Where streams come from, and how a job follows one.
-
-Retention must honour a row however late it comes, so no job here uses a watermark. Their state
-lives in stored tables, where other jobs can read it, and each batch is applied in a way that
-makes repeating it harmless. A job that is started again on the same store resumes.
-"""
+"""Where streams come from, and how a job follows one. Started again on its store, it resumes."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +44,6 @@ def follow(
     )
 
 
-def on_new_clock(store: Store, job: str, clock: datetime, refresh: Callable[[], object]) -> None:
-    """Call ``refresh`` unless ``job`` last ran with this same ``clock``."""
-    clocks = store.journal(job)
-    if clocks.latest().get("clock") != clock.isoformat():
-        refresh()
-        clocks.add({"clock": clock.isoformat()})
-
-
 def replay(
     tables: Tables,
     names: Sequence[str],

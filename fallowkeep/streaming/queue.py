@@ -17,8 +17,8 @@ from fallowkeep.sources.schemas import QUEUE
 from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
 from fallowkeep.sources.tables import Tables
-from fallowkeep.streaming.accounts import fold, fold_into, replace_accounts
-from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow, on_new_clock
+from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
+from fallowkeep.streaming.state import fold, fold_into, on_new_clock, replace_accounts
 
 
 def keep_queue_current(
@@ -30,7 +30,7 @@ def keep_queue_current(
 ) -> StreamingQuery:
     """Keep the queue equal to the candidates at ``as_of``, from the logon and guard streams.
 
-    The job owns the queue. After each batch it judges the accounts in that batch again, from one
+    The job owns the queue. After each batch it checks the accounts in that batch again, from one
     stored row each. Starting it with a new ``as_of`` does that for all, without reading any log.
     """
     if (policy.activity, policy.nulls) != ("latest", "ignore"):
@@ -48,7 +48,7 @@ def keep_queue_current(
             .where(F.col("last_seen_at") < tier_cutoff(policy.tiers, as_of))
         )
 
-    def judge_all() -> None:
+    def rebuild() -> None:
         mark_backup(store, complete=False)
         queue.replace_rows(candidates())
 
@@ -59,13 +59,8 @@ def keep_queue_current(
             mark_backup(store, complete=False)
             replace_accounts(queue, changed, candidates().join(changed, "account_id", "left_semi"))
 
-    on_new_clock(store, job, as_of, judge_all)
-    heard = [
-        streams["logons"].selectExpr("account_id", "seen_at AS last_seen_at", "false AS protected"),
-        guard_mentions(streams, policy.guards).selectExpr("account_id", "true AS protected"),
-    ]
-    named = union_all(heard, pad=True).where("account_id IS NOT NULL")
-    return follow(named, store, job, apply_batch, trigger)
+    on_new_clock(store, job, as_of, rebuild)
+    return follow(_signals(streams, policy), store, job, apply_batch, trigger)
 
 
 def cancel_active(
@@ -98,6 +93,15 @@ def cancellations(store: Store) -> DataFrame:
     return _causes(store).read().select("account_id", first.alias("cancelled_at"), cause)
 
 
+def _signals(streams: Tables, policy: Policy) -> DataFrame:
+    """Logons and guard rows as one stream of ``account_id``, ``last_seen_at`` and ``protected``."""
+    heard = [
+        streams["logons"].selectExpr("account_id", "seen_at AS last_seen_at", "false AS protected"),
+        guard_mentions(streams, policy.guards).selectExpr("account_id", "true AS protected"),
+    ]
+    return union_all(heard, pad=True).where("account_id IS NOT NULL")
+
+
 def _causes(store: Store) -> StoredTable:
     schema = "account_id bigint, seen_at timestamp_ntz, paid_at timestamp_ntz"
     return store.table("queue_cancellations", empty=schema)

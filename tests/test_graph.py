@@ -40,23 +40,39 @@ def test_components_of_a_long_chain_and_a_hub_take_few_iterations(spark, writes)
     assert len(writes) < 30
 
 
-def test_nearest_source_equals_a_local_search(shuffling):
-    rng = random.Random(3)
-    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(330)]
-    pairs += [(0, leaf) for leaf in range(1000, 2500)] + list(pairwise([1, *range(3000, 3009)]))
-    sources = [1, 1, 17, 40, 250, 9999]
+def searched_locally(pairs, sources):
     neighbours = defaultdict(set)
     for one, other in pairs:
         neighbours[one].add(other)
         neighbours[other].add(one)
-    expected, offers = {}, sorted((0, source, source) for source in sources)
+    found, offers = {}, sorted((0, source, source) for source in sources)
     for hops, source, node in offers:
-        if node not in expected:
-            expected[node] = (node, hops, source)
+        if node not in found:
+            found[node] = (node, hops, source)
             offers.extend((hops + 1, source, onward) for onward in neighbours[node])
+    return Counter(found.values())
+
+
+def searched(spark, pairs, sources):
+    starts = small_frame(spark, zip(sources), "id bigint")
+    return bag(graph.nearest_source(links(spark, pairs), starts))
+
+
+@pytest.mark.parametrize("leap_from_hops", [2, graph.LEAP_FROM_HOPS])
+def test_nearest_source_equals_a_local_search(shuffling, monkeypatch, leap_from_hops):
+    monkeypatch.setattr(graph, "LEAP_FROM_HOPS", leap_from_hops)
+    rng = random.Random(3)
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(330)]
+    pairs += [(0, leaf) for leaf in range(1000, 2500)] + list(pairwise([1, *range(3000, 3009)]))
+    pairs += [*pairwise([3008, *range(4000, 4005), 3008]), *pairwise([5000, 5001, 5002, 5000])]
+    sources = [1, 1, 17, 40, 250, 9999]
+    assert searched(shuffling, pairs, sources) == searched_locally(pairs, sources)
+
 
-    starts = small_frame(shuffling, zip(sources), "id bigint")
-    assert bag(graph.nearest_source(links(shuffling, pairs), starts)) == Counter(expected.values())
+def test_a_long_chain_between_two_sources_is_leapt_over(spark, writes):
+    pairs = [*pairwise(range(2001)), *pairwise([1000, *range(3000, 3300)])]
+    assert searched(spark, pairs, [2000, 0]) == searched_locally(pairs, [2000, 0])
+    assert len(writes) < 50
 
 
 def test_deep_chains_are_followed_by_doubling_and_loops_are_left_out(spark, writes):

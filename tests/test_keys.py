@@ -83,6 +83,15 @@ def test_no_task_receives_a_hot_key_whole(scattering, lopsided):
         assert max(load for _, load, _ in loads) < 60_000 / 4
 
 
+def test_a_repeated_task_sends_each_row_to_the_same_place(scattering, lopsided):
+    def places(rows):
+        joined = lookup_join(rows, "key", scattering.range(100).toDF("key"), "key", "left_semi")
+        return bag(joined, "id", F.spark_partition_id())
+
+    # A task that is run again may see its rows in another order.
+    assert places(lopsided) == places(lopsided.sortWithinPartitions(F.desc("id")))
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     rows = spark.range(10**5).selectExpr("id AS owner")
     assert "Broadcast" in physical_plan(join_owner(rows, spark.range(100), "owner", "id"))

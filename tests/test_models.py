@@ -23,16 +23,34 @@ SEEN_BEFORE_SQL = """
     SELECT id AS account_id, max(seen_at) AS last_seen_at
     FROM accounts JOIN logons ON id = account_id WHERE seen_at < '2025-06-01' GROUP BY id"""
 
+# Who is scored or segmented, with every column that is not learned.
+TRUTH_SQL = {
+    estimates.return_scores: f"""
+        SELECT *, EXISTS (FROM logons WHERE account_id = a.account_id
+                          AND seen_at >= '2025-06-01' AND seen_at < '2025-08-30') AS returned
+        FROM ({SEEN_BEFORE_SQL}) a WHERE last_seen_at < '2025-05-25'""",
+    estimates.late_payer_scores: f"""
+        SELECT a.*, coalesce(first_paid < '2025-08-30', false) AS converted
+        FROM ({SEEN_BEFORE_SQL}) a
+        LEFT JOIN (SELECT account_id, min(paid_at) AS first_paid FROM payments GROUP BY 1)
+        USING (account_id) WHERE (first_paid < '2025-06-01') IS NOT TRUE""",
+    estimates.dormant_segments: f"""
+        SELECT account_id, date_sub('day', last_seen_at, {NOW_SQL}) AS idle_days,
+               (SELECT count(*) FROM logons WHERE account_id = a.id) AS logon_rows,
+               (SELECT count(*) FROM inventory WHERE account_id = a.id) AS inventory_rows
+        FROM ({SEEN_ACCOUNTS_SQL}) a WHERE last_seen_at < cutoff""",
+}
+
 
 @pytest.fixture(scope="module")
 def export(data_root):
     return str(data_root / "sf0.1")
 
 
-def joined_with_truth(result, export, sql):
-    """The result next to the rows of ``sql``, with which it agrees in every shared column."""
-    truth = database_over(export).sql(sql).df()
-    found = result.toArrow().to_pandas()
+def joined_with_truth(query, spark, export):
+    """A query's result next to its ``TRUTH_SQL``, with which it agrees in every shared column."""
+    truth = database_over(export).sql(TRUTH_SQL[query]).df()
+    found = query(spark, str(export)).toArrow().to_pandas()
     both = found.merge(truth)
     assert len(both) == len(found) == len(truth)
     return both
@@ -45,13 +63,7 @@ def area_under_curve(outcomes, scores):
 
 
 def test_return_scores_beat_recency_on_held_out_accounts_and_are_calibrated(spark, export):
-    rows = joined_with_truth(
-        estimates.return_scores(spark, export),
-        export,
-        f"""SELECT *, EXISTS (FROM logons WHERE account_id = a.account_id
-                              AND seen_at >= '2025-06-01' AND seen_at < '2025-08-30') AS returned
-            FROM ({SEEN_BEFORE_SQL}) a WHERE last_seen_at < '2025-05-25'""",
-    )
+    rows = joined_with_truth(estimates.return_scores, spark, export)
     by_recency = area_under_curve(rows.returned, rows.last_seen_at)
     assert area_under_curve(rows.returned, rows.score) > by_recency
     assert rows.score.between(0, 1).all()
@@ -59,14 +71,7 @@ def test_return_scores_beat_recency_on_held_out_accounts_and_are_calibrated(spar
 
 
 def test_late_payer_scores_beat_recency_on_held_out_accounts(spark, export):
-    rows = joined_with_truth(
-        estimates.late_payer_scores(spark, export),
-        export,
-        f"""SELECT a.*, coalesce(first_paid < '2025-08-30', false) AS converted
-            FROM ({SEEN_BEFORE_SQL}) a
-            LEFT JOIN (SELECT account_id, min(paid_at) AS first_paid FROM payments GROUP BY 1)
-            USING (account_id) WHERE (first_paid < '2025-06-01') IS NOT TRUE""",
-    )
+    rows = joined_with_truth(estimates.late_payer_scores, spark, export)
     by_recency = area_under_curve(rows.converted, rows.last_seen_at)
     assert area_under_curve(rows.converted, rows.score) > by_recency
     assert rows.score.between(0, 1).all()
@@ -86,22 +91,15 @@ def test_scores_do_not_depend_on_later_rows(spark, new_store, awkward_export, sc
     assert scores(everything) == pytest.approx(scores(everything | earlier), abs=1e-6)
 
 
-@pytest.mark.parametrize(
-    "query", [estimates.return_scores, estimates.late_payer_scores, estimates.dormant_segments]
-)
-def test_models_have_nothing_to_say_about_an_empty_export(spark, empty_export, query):
+@pytest.mark.parametrize("query", TRUTH_SQL)
+def test_models_cope_with_awkward_and_empty_exports(spark, awkward_export, empty_export, query):
+    rows = joined_with_truth(query, spark, awkward_export)
+    assert len(rows) > 0 and rows.notna().all(axis=None)
     assert query(spark, str(empty_export)).collect() == []
 
 
 def test_segments_are_tight_and_ordered_by_idle_time(spark, export):
-    rows = joined_with_truth(
-        estimates.dormant_segments(spark, export),
-        export,
-        f"""SELECT account_id, date_sub('day', last_seen_at, {NOW_SQL}) AS idle_days,
-                   (SELECT count(*) FROM logons WHERE account_id = a.id) AS logon_rows,
-                   (SELECT count(*) FROM inventory WHERE account_id = a.id) AS inventory_rows
-            FROM ({SEEN_ACCOUNTS_SQL}) a WHERE last_seen_at < cutoff""",
-    )
+    rows = joined_with_truth(estimates.dormant_segments, spark, export)
     logs = np.log1p(rows[list(MEASURES)])
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(rows.segment).mean()

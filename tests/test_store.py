@@ -65,6 +65,11 @@ def test_files_retired_earlier_do_not_come_back_with_their_folder(spark, numbers
     assert ids(numbers) == [id_ for id_ in range(70) if id_ not in (5, 15, 45)]
 
 
+def test_compacting_merges_small_files(numbers):
+    numbers.compact()
+    assert (ids(numbers), len(numbers.files())) == (list(range(40)), 1)
+
+
 def test_a_copied_store_reads_its_own_files(spark, numbers, new_store, tmp_path):
     numbers.delete_where(F.col("id") < 5)
     copy = copytree(new_store().location.path, tmp_path / "copy")
