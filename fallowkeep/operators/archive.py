@@ -76,10 +76,13 @@ def needed_documents(
     """``collection``, ``doc_id`` and ``account_id`` of each document that the queue calls for."""
 
     def needed(collection: Collection) -> DataFrame:
-        columns = (collection.id_column, collection.owner_column)
-        keys = tables[collection.name].select(*dict.fromkeys(columns))
-        keys = _queued(keys.distinct() if collection.prefer else keys, collection, queue)
-        return keys.select(*columns).toDF("doc_id", "account_id")
+        rows, key, owner = tables[collection.name], collection.id_column, collection.owner_column
+        if collection.prefer and collection.keyed_by_owner:
+            # Which of an owner's rows wins makes no difference to the keys.
+            keys = _queued(rows.select(key).distinct(), collection, queue)
+        else:
+            keys = document_rows(rows, collection, queue)
+        return keys.select(key, owner).toDF("doc_id", "account_id")
 
     return union_labelled({entry.name: needed(entry) for entry in collections}, "collection")
 

@@ -4,7 +4,7 @@ Every iteration is written to shared storage, so plans stay short and a lost exe
 iteration at most. No node's neighbours are ever gathered, and joins spread the links of hubs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallowkeep.operators.grouping import first_rows
@@ -30,14 +30,14 @@ def undirected_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of ``undirected_links`` with its ``component``, named after some member.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
-    with the lowest hash. That removes a constant share of the nodes whatever the graph's shape,
-    so even a long chain needs only a logarithmic number of ever smaller iterations.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into a nearby one
+    with a low hash. That removes a constant share of the nodes whatever the graph's shape, so
+    even a long chain needs only a logarithmic number of ever smaller iterations.
     """
     graph, merges = Materialized(links), []
     while graph.count:
         with graph as current:
-            merges.append(Materialized(_leaders(current, seed=len(merges))).rows)
+            merges.append(_leaders(current, seed=len(merges)))
             graph = Materialized(_contract(current, merges[-1]))
 
     components = graph.rows.select("node", F.col("node").alias("component"))
@@ -109,11 +109,19 @@ def follow_chains(pointers: DataFrame, may_merge: bool = True) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    own, other = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
-    lowest = links.groupBy("node").agg(F.min_by("neighbour", other).alias("neighbour"))
-    leader = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
-    return lowest.select("node", leader.alias("leader"))
+    """Each node's lowest neighbour by hash, or that one's lowest neighbour if it is lower still.
+
+    Looking one link further lets all leaves of a hub agree on a leader at once.
+    """
+
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
+
+    lowest = links.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("near"))
+    leader = F.when(rank("far") < rank("near"), F.col("far")).otherwise(F.col("near"))
+    with Materialized(lowest) as nodes:
+        onward = lookup_join(nodes, "near", nodes.toDF("node", "far"), "node", "inner")
+        return Materialized(onward.select("node", leader.alias("leader"))).rows
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -49,8 +49,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, whose key column is then dropped.
 
-    A lookup of a checked, small size is broadcast. Otherwise both sides are shuffled, with the
-    rows of hot keys spread over all partitions and their lookup rows copied to each.
+    A lookup of a checked, small size is left for Spark to broadcast. Otherwise both sides are
+    shuffled, with the rows of hot keys spread out and their lookup rows copied to every partition.
 
     Args:
         hot: The ``hot_keys`` of ``rows``, if the caller knows them. A unique key has none.
@@ -58,8 +58,9 @@ def lookup_join(
     lookup = lookup.withColumnRenamed(lookup_key, _KEY)
     same_key = F.col(key) == F.col(_KEY)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), same_key, how).drop(_KEY)
-    hot = hot_keys(rows, key) if hot is None else hot
+        hot = ()
+    elif hot is None:
+        hot = hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, same_key, how).drop(_KEY)
 

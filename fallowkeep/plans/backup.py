@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fallowkeep.operators.archive import (
+    DOCUMENT_KEY,
     archive_rows,
     archived_ids,
     document_rows,
-    missing_documents,
     needed_documents,
 )
 from fallowkeep.operators.grouping import union_all
@@ -17,6 +17,7 @@ from fallowkeep.plans.queue import rebuild_queue
 from fallowkeep.plans.runs import OnStep, mark_backup, reported
 from fallowkeep.policy import DEFAULT_COLLECTIONS, DEFAULT_POLICY, Collection, Policy
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SCHEMAS
+from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
 from fallowkeep.sources.tables import Tables
 
@@ -51,10 +52,18 @@ def archive_related(
     return archive.append_rows(union_all(map(absent, collections)))
 
 
+def count_missing(store: Store, ids: DataFrame, collections: Sequence[Collection]) -> int:
+    """The number of documents that the accounts ``ids`` need and the archive does not have."""
+    needed = Materialized(needed_documents(store, ids, collections))
+    stored = archive_table(store).read().select(*DOCUMENT_KEY).distinct()
+    # Put this way round, a few needed documents are broadcast and the archive is only scanned.
+    with needed as documents:
+        return needed.count - stored.join(documents, DOCUMENT_KEY, "left_semi").count()
+
+
 def verify_backup(store: Store, collections: Sequence[Collection] = DEFAULT_COLLECTIONS) -> int:
     """Count the queue's missing documents in the archive itself, and set the mark accordingly."""
-    needed = needed_documents(store, store[QUEUE], collections)
-    missing = missing_documents(needed, archive_table(store).read()).count()
+    missing = count_missing(store, store[QUEUE], collections)
     mark_backup(store, complete=missing == 0)
     return missing
 

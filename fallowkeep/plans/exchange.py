@@ -32,12 +32,11 @@ def take_over_export(store: Store, export: Export) -> list[str]:
     exports = store.journal("exports")
     known = exports.latest()
     found = {name: export.fingerprint(name) for name in export if name not in (QUEUE, ARCHIVE)}
-    if found.items() <= known.items():
+    changed = [name for name in found if found[name] != known.get(name)]
+    if not changed:
         return []
-    changed = [name for name in found if found[name] != known.get(name, found[name])]
     fresh = {name: export[name] for name in changed if store.table(name).version}
-    if changed:
-        mark_backup(store, complete=False)
+    mark_backup(store, complete=False)
     for name, rows in fresh.items():
         store.table(name).replace_rows(rows)
     exports.add(known | found)
@@ -80,7 +79,7 @@ def extract_table(
 def export_documents(
     store: Store, collection: Collection, target: str, exact: bool = False
 ) -> StructType:
-    """Write a whole table as JSON documents, one per key, and return the schema to read them by.
+    """Write a table to a new folder, one JSON document per key; returns their schema.
 
     Where the key is not unique, rows without one go to the table's quarantine.
     """
@@ -90,21 +89,21 @@ def export_documents(
         store.quarantine(collection.name).replace_rows(keyless)
         rows = one_per_key(rows, collection.id_column, collection.prefer)
     docs = to_documents(rows, collection.id_column, exact)
-    write_documents(docs, target)
+    write_documents(docs, target, append=False)
     return docs.schema
 
 
 def export_bundles(store: Store, target: str, page_size: int = 100) -> StructType:
     """Write each queued account with its inventory nested inside, one JSON document per page.
 
-    Returns the schema to read them by.
+    ``target`` is a new folder. Returns the schema of the documents.
     """
     accounts = store["accounts"].select(F.col("id").alias("account_id"), "name", "level")
     pieces = store["inventory"].select("account_id", "id", "item_code", "quantity")
     ids = store[QUEUE].select("account_id")
     with Materialized(select_by_keys(accounts, "account_id", ids, unique=True)) as queued:
         pages = paged_documents(queued, pieces, "account_id", "id", "pieces", page_size)
-        write_documents(pages, target)
+        write_documents(pages, target, append=False)
     return pages.schema
 
 

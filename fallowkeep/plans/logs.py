@@ -10,11 +10,17 @@ from fallowkeep.functions.columns import sum_or_zero
 from fallowkeep.functions.times import Time, moment
 from fallowkeep.operators.filters import drop_expired
 from fallowkeep.operators.grouping import first_rows, sum_by_key
+from fallowkeep.policy import Guard
 from fallowkeep.sources.schemas import SCHEMAS, TIME_COLUMNS
 from fallowkeep.sources.store import FOLDER_COLUMN, CheckFailed, Store
 
 CASH_TOTALS = "cash_log_monthly"
 CASH_DETAIL = "cash_log_detail"
+ROLLUP_GUARDS = (
+    Guard(CASH_TOTALS, CASH_TOTALS, "account_id", "last_at", split_by="currency"),
+    Guard(CASH_DETAIL, CASH_DETAIL, "account_id", "logged_at", split_by="currency"),
+)
+
 LAST_LOGONS = "last_logons"
 LAST_LOGONS_SCHEMA = """
     account_id bigint, last_seen_at timestamp_ntz, platform string, inserted_in int,
@@ -78,7 +84,7 @@ def roll_up_cash_log(store: Store, before: Time) -> None:
 
     Writes ``cash_log_monthly`` and ``cash_log_detail``, which hold each entry once between them.
     The totals are published only if the two give every account the ledger's own counts and sums.
-    ``cash_log`` itself stays: before retiring it, make both new tables guards of the policy.
+    ``cash_log`` itself stays: before retiring it, add the ``ROLLUP_GUARDS`` to the policy.
     """
     ledger, amount = store["cash_log"], F.col("amount")
     entries = ledger.select("id", "currency", "account_id", "amount", "logged_at").distinct()

@@ -4,7 +4,7 @@ There is no transaction across tables, so every job here changes the queue last.
 dequeued while its account is stored, and running a stopped job again finishes it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from fallowkeep.operators.grouping import count_by_key
 from fallowkeep.operators.keys import account_ids, delete_by_keys
 from fallowkeep.operators.queue import due_batch
 from fallowkeep.operators.skew import fits_broadcast
-from fallowkeep.plans.backup import IncompleteBackup, archive_table, verify_backup
+from fallowkeep.plans.backup import IncompleteBackup, archive_table, count_missing, verify_backup
 from fallowkeep.plans.runs import OnStep, backup_is_complete, log, mark_backup, reported
 from fallowkeep.policy import DEFAULT_COLLECTIONS, DEFAULT_PACING, Collection, Pacing
 from fallowkeep.session import concurrently
@@ -52,12 +52,17 @@ class Attempt(NamedTuple):
 
 
 def purge_round(
-    store: Store, clock: datetime, pacing: Pacing = DEFAULT_PACING, on_step: OnStep | None = None
+    store: Store,
+    clock: datetime,
+    pacing: Pacing = DEFAULT_PACING,
+    on_step: OnStep | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> Round | None:
     """Delete one batch of the lowest queued ids, sized to empty the queue by midnight.
 
     Does nothing and returns ``None`` without the backup's success mark, which is withdrawn when
-    the queue is empty. Eligibility is not checked again, and dependent rows stay.
+    the queue is empty. Eligibility is not checked again, and dependent rows stay. ``check`` sees
+    the batch before anything changes, and prevents the round by raising.
     """
     if not backup_is_complete(store):
         log.warning("purge refused: the backup is not known to be complete")
@@ -65,7 +70,7 @@ def purge_round(
     with reported(store, "purge", clock, on_step) as report:
         accounts, queue, batch = store.table("accounts"), store.table(QUEUE), store.table(BATCH)
         backlog, deleted = queue.count(), 0
-        batch_rows = batch.replace_rows(due_batch(queue.read(), backlog, clock, pacing))
+        batch_rows = batch.replace_rows(due_batch(queue.read(), backlog, clock, pacing), check)
         report(BATCH, rows=batch_rows)
         lowest, highest = batch.read().agg(F.min("account_id"), F.max("account_id")).first()
         if highest is not None:
@@ -92,6 +97,30 @@ def checked_purge_round(
     return Attempt(missing, purge_round(store, clock, pacing))
 
 
+def run_purge(
+    store: Store,
+    clock: datetime,
+    pacing: Pacing = DEFAULT_PACING,
+    collections: Sequence[Collection] = DEFAULT_COLLECTIONS,
+) -> None:
+    """The scheduled purge: one round, or ``IncompleteBackup`` if the archive does not allow it.
+
+    The whole queue is checked against the archive only while the backup is not marked complete.
+    Every batch is checked, which is cheap enough to repeat every few minutes.
+    """
+
+    def refuse_if(missing: int) -> None:
+        if missing:
+            mark_backup(store, complete=False)
+            raise IncompleteBackup(f"purge refused: {missing} documents are missing")
+
+    if not backup_is_complete(store):
+        refuse_if(verify_backup(store, collections))
+    purge_round(
+        store, clock, pacing, check=lambda ids: refuse_if(count_missing(store, ids, collections))
+    )
+
+
 def drain_queue(store: Store, start: datetime, pacing: Pacing = DEFAULT_PACING) -> Iterator[Round]:
     """Yield rounds, one period apart on the clock, while the queue has rows.
 
@@ -163,6 +192,7 @@ def purge_covered_accounts(
     purged, held = (
         decisions.where(F.col("action") == name).select("account_id") for name in ("purged", "held")
     )
+    mark_backup(store, complete=False)
     store.table("accounts").delete_by_keys("id", purged, unique=True)
     store.table(QUEUE).replace_rows(held)
     return decisions

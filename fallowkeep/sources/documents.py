@@ -11,9 +11,15 @@ from fallowkeep.sources.tables import small_frame
 _STRICT_JSON = JSON_OPTIONS | {"mode": "FAILFAST"}
 
 
-def write_documents(docs: DataFrame, target: str, format: str = "json", **options: str) -> None:
-    """Append ``docs`` to the collection at ``target``, keeping nulls and microseconds."""
-    docs.write.options(**(JSON_OPTIONS | options)).save(target, format=format, mode="append")
+def write_documents(
+    docs: DataFrame, target: str, format: str = "json", append: bool = True, **options: str
+) -> None:
+    """Add ``docs`` to the collection at ``target``, keeping nulls and microseconds.
+
+    Without ``append``, the collection must not exist yet.
+    """
+    mode = "append" if append else "errorifexists"
+    docs.write.options(**(JSON_OPTIONS | options)).save(target, format=format, mode=mode)
 
 
 def read_documents(

@@ -98,7 +98,7 @@ class Journal:
     """Numbered JSON records in a folder. A record appears whole and is never changed."""
 
     def __init__(self, folder: Location) -> None:
-        self._folder = folder
+        self.folder = folder
         self._length = 0
 
     def __len__(self) -> int:
@@ -127,9 +127,9 @@ class Journal:
 
     def add(self, record: dict[str, Any], number: int | None = None) -> None:
         """Append a record. Raises ``FileExistsError`` if another writer took ``number``."""
-        draft = self._folder / f"{uuid4().hex}.draft"
+        draft = self.folder / f"{uuid4().hex}.draft"
         draft.write_text(json.dumps(record, default=str))
         draft.move_to(self._file(number or len(self) + 1))
 
     def _file(self, number: int) -> Location:
-        return self._folder / f"{number:08d}.json"
+        return self.folder / f"{number:08d}.json"

@@ -17,11 +17,14 @@ from fallowkeep.sources.tables import Tables
 from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
 from fallowkeep.streaming.state import fold, fold_into, on_new_clock, replace_accounts
 
+# A policy with this one guard builds its queue from the protected_table, and reads no ledger.
+STREAMED_GUARD = Guard("protected_accounts", "protected_accounts", "account_id", "last_at")
+
 
 def protected_table(store: Store) -> StoredTable:
     """One row per protected id. ``sources`` has one bit for each guard table that names it."""
     schema = "account_id bigint, sources bigint, first_at timestamp_ntz, last_at timestamp_ntz"
-    return store.table("protected_accounts", empty=schema)
+    return store.table(STREAMED_GUARD.table, empty=schema)
 
 
 def track_protected_accounts(

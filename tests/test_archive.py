@@ -7,7 +7,7 @@ from fallowkeep.plans import archive as jobs
 from fallowkeep.plans import backup
 from fallowkeep.plans.restore import restore_accounts, returning_players
 from fallowkeep.plans.runs import JobStopped, backup_is_complete, mark_backup, stop_after
-from fallowkeep.policy import WALLETS
+from fallowkeep.policy import WALLETS, Collection
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SCHEMAS
 from fallowkeep.sources.store import CheckFailed
 from tests.awkward_export import AwkwardRows
@@ -62,6 +62,14 @@ def test_a_backup_with_nothing_to_archive_succeeds(spark, new_store, tables):
     assert backup_is_complete(store) and bodies(store) == {}
 
 
+def test_a_further_table_with_repeated_keys_can_be_archived(spark, new_store, tables):
+    visits = [(1, 1, "192.0.2.9"), (1, 9, "192.0.2.1"), (2, 2, None), (None, 1, None)]
+    store = new_store(**tables, ip_log=table(spark, "ip_log", "id account_id ip", *visits))
+    backup.complete_backup(store, NOW, [Collection("ip_log", "id", "account_id", prefer=("ip",))])
+    added = store[ARCHIVE].where("collection = 'ip_log'")
+    assert backup_is_complete(store) and bag(added, "doc_id", "account_id") == {(1, 9): 1}
+
+
 def test_a_backup_that_lost_its_writes_fails(new_store, tables, monkeypatch):
     monkeypatch.setattr(backup, "archive_related", lambda *_: 0)
     store = new_store(**tables)

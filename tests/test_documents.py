@@ -3,6 +3,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from fallowkeep.operators.documents import decode_bodies, insert_if_absent, to_documents
 from fallowkeep.plans.exchange import export_documents, load_delimited
@@ -56,6 +57,8 @@ def test_exact_documents_keep_every_digit_and_quarantine_keyless_rows(spark, new
     schema = export_documents(store, WALLETS, target, exact=True)
     assert bag(read_documents(spark, target, schema), "_id", "gold") == {(1, fortune): 1}
     assert bag(store.quarantine("wallets").read(), "account_id", "gold") == {(None, fortune): 1}
+    with pytest.raises(AnalysisException, match="already exists"):
+        export_documents(store, WALLETS, target)
 
 
 def test_bodies_are_judged_by_kind_and_range(spark):

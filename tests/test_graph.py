@@ -12,7 +12,7 @@ from tests.support import bag
 
 @pytest.fixture
 def writes(monkeypatch):
-    """Collects the tables that a search writes, two at most per iteration."""
+    """Collects the tables that a search writes, a few per iteration."""
     written = []
 
     def recorded(rows):

@@ -3,6 +3,8 @@ from decimal import Decimal
 
 import pytest
 
+from fallowkeep.operators.candidates import guard_columns
+from fallowkeep.operators.keys import referenced_keys
 from fallowkeep.plans import logs
 from fallowkeep.sources.store import CheckFailed
 from tests.support import LONG_AGO, NOW, bag, table, values
@@ -55,6 +57,12 @@ def test_rollup_keeps_each_recent_or_undated_entry_once(ledger):
     assert set(totals) == {(7, 1, 5, 0), (None, 1, 0, 0)}
 
 
+def test_the_rollup_protects_whom_the_ledger_did(ledger):
+    logs.roll_up_cash_log(ledger, NOW + DAY)
+    protected = referenced_keys(guard_columns(ledger, logs.ROLLUP_GUARDS))
+    assert values(protected, "account_id") == [7, 8, None]
+
+
 def test_a_rollup_that_loses_an_account_is_not_published(ledger, monkeypatch):
     monkeypatch.setattr(logs, "drop_expired", lambda rows, *_: rows.where("id = 2"))
     with pytest.raises(CheckFailed, match="1 balances"):

@@ -53,9 +53,14 @@ def test_nothing_is_purged_without_the_backup_mark(new_store, tables):
 
 
 def test_a_stale_mark_does_not_get_past_the_archive_check(store):
-    with pytest.raises(IncompleteBackup, match="122 documents"):
-        RetentionCycle().run("purge", store, NOW)
-    assert not backup_is_complete(store)
+    """The first refusal comes from the batch; with the mark gone, the next counts the queue."""
+    for missing in ("54 documents", "122 documents"):
+        with pytest.raises(IncompleteBackup, match=missing):
+            RetentionCycle().run("purge", store, NOW)
+        assert not backup_is_complete(store)
+    mark_backup(store, complete=True)
+    assert purge.checked_purge_round(store, NOW) == (122, None)
+    assert purge.BATCH not in store
     assert (store["accounts"].count(), store[QUEUE].count()) == (200, 120)
 
 
@@ -108,9 +113,11 @@ def test_accounts_with_a_missing_document_are_held(spark, new_store, tables):
     archived = [("accounts", 1), ("wallets", 1), ("accounts", 2), ("Inventory", 1)]
     tables[ARCHIVE] = table(spark, ARCHIVE, "collection doc_id", *archived)
     store = new_store(**tables | {QUEUE: table(spark, QUEUE, "account_id", 1, 2, 2, 500)})
+    mark_backup(store, complete=True)
 
     purge.purge_covered_accounts(store)
 
+    assert not backup_is_complete(store)
     assert values(store["accounts"], "id") == list(range(2, 201))
     assert values(store[QUEUE], "account_id") == [2]
     assert bag(store[purge.MISSING_DOCUMENTS]) == {("inventory", 1, 2): 1}

@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fallowkeep.operators.candidates import guard_mentions
 from fallowkeep.policy import INVENTORY
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SCHEMAS
 from fallowkeep.streaming import accounts, purge, queue, sweep
@@ -102,6 +103,7 @@ def test_late_and_undated_rows_protect(new_store, feed, feed_with_crash):
     feed_with_crash(job, payments=("account_id paid_at", (1, LONG_AGO)))
     protected = sorted(bag(accounts.protected_table(store).read()).elements())
     assert protected == [(1, 0b101, LONG_AGO, NOW), (2, 0b1, None, None)]
+    assert values(guard_mentions(store, [accounts.STREAMED_GUARD]), "account_id") == [1, 2]
 
 
 def test_late_logons_split_cancel_and_even_create_spells(spark, new_store, feed, feed_with_crash):
