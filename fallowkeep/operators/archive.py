@@ -65,9 +65,8 @@ def restored_rows(documents: DataFrame, collection: Collection, schema: StructTy
 
 
 def archived_ids(archive: DataFrame, collection: Collection) -> DataFrame:
-    """The distinct document ids of ``collection``, under the name that its table has for them."""
-    ids = in_collection(archive, collection.name).select("doc_id").distinct()
-    return ids.toDF(collection.id_column)
+    """The document ids of ``collection``, under the name that its table has for them."""
+    return in_collection(archive, collection.name).select("doc_id").toDF(collection.id_column)
 
 
 def needed_documents(

@@ -12,7 +12,7 @@ from fallowkeep.functions.columns import first_match, named
 from fallowkeep.functions.json_values import field, fits, json_text, parse_object
 from fallowkeep.operators.filters import drop_null_keys
 from fallowkeep.operators.grouping import first_rows
-from fallowkeep.operators.keys import join_owner
+from fallowkeep.operators.keys import join_owner, not_yet_stored
 from fallowkeep.operators.ranking import position_in_group
 from fallowkeep.sources.schemas import SchemaError, as_struct
 
@@ -50,8 +50,7 @@ def insert_if_absent(
     stored: DataFrame, docs: DataFrame, key: str = "_id", prefer: Sequence[str] = ()
 ) -> DataFrame:
     """The ``docs`` to append so that ``stored`` gains each new key once and changes no other."""
-    absent = one_per_key(docs, key, prefer).join(stored.select(key).distinct(), key, "left_anti")
-    return absent.select(*map(named, docs.columns))
+    return not_yet_stored(one_per_key(docs, key, prefer), stored, key)
 
 
 def decode_bodies(docs: DataFrame, fields: StructType | str) -> DataFrame:

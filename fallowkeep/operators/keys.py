@@ -9,8 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fallowkeep.functions.columns import named
 from fallowkeep.operators.grouping import union_all
-from fallowkeep.operators.skew import lookup_join
+from fallowkeep.operators.skew import fits_broadcast, lookup_join
 from fallowkeep.policy import NullRule, require_choice
 
 KeyColumn = tuple[DataFrame, str]
@@ -62,6 +63,18 @@ def delete_by_keys(
     return lookup_join(rows, column, keys.distinct(), _only_column(keys), "left_anti", hot)
 
 
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Keep the ``rows`` whose unique ``key`` is not in ``stored``.
+
+    An anti join cannot broadcast its left side. So when a few rows meet a large table, as in a
+    stream, that table is first narrowed to their keys, which scans it but does not shuffle it.
+    """
+    offered, known = rows.select(key), stored.select(key)
+    if fits_broadcast(offered) and not fits_broadcast(known):
+        known = known.join(offered, key, "left_semi")
+    return rows.join(known.distinct(), key, "left_anti").select(*map(named, rows.columns))
+
+
 def exclude_keys(
     rows: DataFrame, column: str, keys: DataFrame, nulls: NullRule = "sql"
 ) -> DataFrame:

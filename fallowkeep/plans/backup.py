@@ -13,6 +13,7 @@ from fallowkeep.operators.archive import (
     needed_documents,
 )
 from fallowkeep.operators.grouping import union_all
+from fallowkeep.operators.keys import not_yet_stored
 from fallowkeep.plans.queue import rebuild_queue
 from fallowkeep.plans.runs import OnStep, mark_backup, reported
 from fallowkeep.policy import DEFAULT_COLLECTIONS, DEFAULT_POLICY, Collection, Policy
@@ -46,7 +47,7 @@ def archive_related(
 
     def absent(collection: Collection) -> DataFrame:
         rows = document_rows(tables[collection.name], collection, queue)
-        new = rows.join(archived_ids(stored, collection), collection.id_column, "left_anti")
+        new = not_yet_stored(rows, archived_ids(stored, collection), collection.id_column)
         return archive_rows(new, collection, as_of)
 
     return archive.append_rows(union_all(map(absent, collections)))

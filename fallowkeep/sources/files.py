@@ -103,14 +103,14 @@ class Journal:
 
     def __len__(self) -> int:
         """Probes onward from the last known record, which stays cheap when there are many."""
-        step = 1
+        length, step = self._length, 1
         while step:
-            if self._file(self._length + step).exists():
-                self._length += step
-                step *= 2
+            if self._file(length + step).exists():
+                length, step = length + step, step * 2
             else:
                 step //= 2
-        return self._length
+        self._length = length
+        return length
 
     def record(self, number: int) -> dict[str, Any]:
         """The record with this number, counting from 1."""

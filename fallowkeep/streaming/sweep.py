@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fallowkeep.functions.columns import first_match
 from fallowkeep.functions.times import moment
 from fallowkeep.operators.filters import drop_expired
-from fallowkeep.operators.keys import flag_owned
+from fallowkeep.operators.keys import flag_owned, not_yet_stored
 from fallowkeep.plans.logs import DailyLog
 from fallowkeep.sources.schemas import SCHEMAS
 from fallowkeep.sources.store import Receipt, Store, StoredTable
@@ -70,6 +70,6 @@ def keep_recent_visits(
         if clock := advance_clock(batch):
             log.expire(clock - keep_for)
             batch = drop_expired(batch, "added_at", clock - keep_for)
-        log.append(batch.distinct().join(log.table.read().select("id"), "id", "left_anti"))
+        log.append(not_yet_stored(batch.distinct(), log.table.read(), "id"))
 
     return follow(streams["ip_log"], store, job, apply_batch, trigger)

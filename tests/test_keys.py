@@ -11,6 +11,7 @@ from fallowkeep.operators.keys import (
     exclude_keys,
     exclude_referenced,
     join_owner,
+    not_yet_stored,
     select_by_keys,
 )
 from fallowkeep.operators.skew import hot_keys, lookup_join
@@ -98,6 +99,14 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     assert "Broadcast" not in physical_plan(exclude_keys(rows, "owner", spark.range(10**10)))
 
 
+def test_a_few_rows_are_checked_against_a_large_table_by_narrowing_it(spark):
+    stored = spark.range(5_000_000).toDF("key")
+    new = not_yet_stored(frame(spark, [-1, 0, 4_999_999, None]), stored, "key")
+    plan = physical_plan(new)
+    assert plan.index("Exchange hashpartitioning") < plan.rindex("BroadcastHashJoin")
+    assert bag(new) == {-1: 1, None: 1}
+
+
 def test_first_rows_puts_nulls_last_and_keeps_the_row_together(spark):
     rows = small_frame(
         spark,
