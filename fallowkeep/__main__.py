@@ -3,11 +3,13 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import get_args
 
 from fallowkeep.plans.cycle import Mode, RetentionCycle
 from fallowkeep.plans.exchange import take_over_export
+from fallowkeep.policy import DEFAULT_POLICY, ActivityRule, NullRule
 from fallowkeep.session import build_session
 from fallowkeep.sources.store import Store
 from fallowkeep.sources.tables import Export
@@ -30,6 +32,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         default=datetime.now(),
         help="the run's clock, like 2025-08-31T18:00:00 (default: now)",
     )
+    parser.add_argument(
+        "--activity",
+        choices=get_args(ActivityRule),
+        default=DEFAULT_POLICY.activity,
+        help="the logon that shows an account to be idle; use latest if logons is an event log",
+    )
+    parser.add_argument(
+        "--nulls",
+        choices=get_args(NullRule),
+        default=DEFAULT_POLICY.nulls,
+        help="sql: a null in the money history blocks every purge; ignore: it protects nobody",
+    )
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -38,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     export = Export(spark, options.export)
     store = Store(spark, options.store, export)
     take_over_export(store, export)
-    RetentionCycle().run(options.mode, store, options.as_of)
+    policy = replace(DEFAULT_POLICY, activity=options.activity, nulls=options.nulls)
+    RetentionCycle(policy=policy).run(options.mode, store, options.as_of)
 
 
 if __name__ == "__main__":

@@ -50,6 +50,7 @@ def field(document: Column, name: str, as_type: str = "variant") -> Column:
 
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
+    # By how Spark's name for the value's type begins: VOID, BOOLEAN, BIGINT and so on.
     kinds = {
         "VOI": "null",
         "BOO": "boolean",

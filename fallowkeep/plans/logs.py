@@ -86,7 +86,7 @@ def roll_up_cash_log(store: Store, before: Time) -> None:
     The totals are published only if the two give every account the ledger's own counts and sums.
     ``cash_log`` itself stays: before retiring it, add the ``ROLLUP_GUARDS`` to the policy.
     """
-    ledger, amount = store["cash_log"], F.col("amount")
+    ledger, amount, keys = store["cash_log"], F.col("amount"), ["account_id", "currency"]
     entries = ledger.select("id", "currency", "account_id", "amount", "logged_at").distinct()
     totals = (
         entries.where(F.col("logged_at") < moment(before))
@@ -100,7 +100,6 @@ def roll_up_cash_log(store: Store, before: Time) -> None:
     )
 
     def balances(written: DataFrame) -> None:
-        keys = ["account_id", "currency"]
         sides = [
             entries.selectExpr(*keys, "-1 AS entries", "-amount AS amount"),
             store[CASH_DETAIL].selectExpr(*keys, "1 AS entries", "amount"),
@@ -109,6 +108,11 @@ def roll_up_cash_log(store: Store, before: Time) -> None:
         if wrong := sum_by_key(keys, sides).where("entries != 0 OR amount != 0").count():
             raise CheckFailed(f"the rollup would change {wrong} balances")
 
+    if CASH_TOTALS in store:
+        earlier = store[CASH_TOTALS].selectExpr(*keys, "-entries AS entries")
+        growth = sum_by_key(keys, [earlier, entries.selectExpr(*keys, "1 AS entries")])
+        if not growth.where("entries < 0").isEmpty():
+            raise CheckFailed("the ledger lacks entries that the stored totals stand for")
     store.table(CASH_DETAIL).replace_rows(drop_expired(ledger, "logged_at", before).distinct())
     store.table(CASH_TOTALS).replace_rows(totals, check=balances)
 

@@ -314,6 +314,10 @@ class Store(Tables):
         """Small records that jobs leave for each other and for operators."""
         return Journal(self.location / f"_journals/{name}")
 
+    def retired_files(self) -> list[str]:
+        """The ``retired_files`` of all tables."""
+        return [file for name in self for file in self.table(name).retired_files()]
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -24,7 +24,12 @@ def read_inbox(
 ) -> DataFrame:
     """The Parquet files that arrive anywhere below ``folder``, as a stream."""
     return spark.readStream.schema(schema).load(
-        folder, format="parquet", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+        folder,
+        format="parquet",
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        # By default Spark skips a file that was written a week before the newest one.
+        maxFileAge="3650d",
     )
 
 

@@ -63,6 +63,15 @@ def test_the_rollup_protects_whom_the_ledger_did(ledger):
     assert values(protected, "account_id") == [7, 8, None]
 
 
+def test_totals_are_not_rebuilt_from_a_ledger_that_was_cut_down(ledger):
+    for _ in range(2):
+        logs.roll_up_cash_log(ledger, NOW)
+    ledger.table("cash_log").replace_rows(ledger[logs.CASH_DETAIL])
+    with pytest.raises(CheckFailed, match="lacks entries"):
+        logs.roll_up_cash_log(ledger, NOW)
+    assert ledger[logs.CASH_TOTALS].count() == 2
+
+
 def test_a_rollup_that_loses_an_account_is_not_published(ledger, monkeypatch):
     monkeypatch.setattr(logs, "drop_expired", lambda rows, *_: rows.where("id = 2"))
     with pytest.raises(CheckFailed, match="1 balances"):

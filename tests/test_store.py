@@ -46,14 +46,14 @@ def test_a_failed_write_or_check_leaves_the_table_as_it_was(numbers):
     assert ids(numbers) == list(range(40))
 
 
-def test_a_delete_rewrites_only_the_files_that_lose_rows(spark, numbers):
+def test_a_delete_rewrites_only_the_files_that_lose_rows(spark, numbers, new_store):
     original = set(numbers.files())
     assert numbers.delete_where(F.col("id").between(12, 14)) == 3
     assert numbers.delete_by_keys("id", spark.range(38, 45)) == 2
 
     assert ids(numbers) == [*range(12), *range(15, 38)]
     assert len(original & set(numbers.files())) == 2
-    assert set(numbers.retired_files()) == original - set(numbers.files())
+    assert set(new_store().retired_files()) == original - set(numbers.files())
     assert all(Path(file.removeprefix("file://")).exists() for file in original)
 
 

@@ -1,5 +1,6 @@
 """What the streaming jobs store between batches, and that a repeated batch does no harm."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -71,6 +72,21 @@ def test_replay_delivers_every_row_once_in_three_batches_and_two_runs(spark, new
     assert sorted(id_ for batches in runs for batch in batches for id_ in batch) == list(range(300))
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(spark, new_store, feed, tmp_path):
+    store = new_store()
+    job = partial(accounts.track_protected_accounts, store=store)
+    feed(job, payments=("account_id", 1))
+
+    delayed = tmp_path / "inbox" / "payments" / "delayed"
+    table(spark, "payments", "account_id", 2).write.parquet(str(delayed))
+    last_month = (datetime.now() - 30 * DAY).timestamp()
+    for file in delayed.iterdir():
+        os.utime(file, (last_month, last_month))
+    feed(job)
+
+    assert values(accounts.protected_table(store).read(), "account_id") == [1, 2]
+
+
 def test_calls_are_routed_once(spark, new_store, feed, feed_with_crash):
     store = new_store(accounts=table(spark, "accounts", "id", 1))
     job = partial(sweep.sweep_gateway_calls, store=store)
