@@ -54,24 +54,23 @@ def restore_rehearsal(
     """For each document that the queue calls for, what restoring it after a purge would give.
 
     The purge gate only asks whether a document is there. Here its first version is decoded and
-    compared with the live row, for an ``outcome`` of missing, unreadable, differs or exact.
+    compared with the live row, for an ``outcome`` of missing, unreadable, differs or exact. A
+    document filed under another owner differs, for restoring the account would not find it.
     """
-    problems = {
-        "missing": F.col("collection").isNull(),
-        "unreadable": F.col("status") != "ok",
-        "differs": ~F.col("row").eqNullSafe(F.col("live")),
-    }
 
     def rehearse(collection: Collection) -> DataFrame:
-        table = tables[collection.name]
+        table, owner = tables[collection.name], F.col("live")[collection.owner_column]
         live = document_rows(table, collection, tables[QUEUE]).select(
             F.col(collection.id_column).alias("doc_id"), F.struct(*table.columns).alias("live")
         )
         stored = first_versions(in_collection(tables[ARCHIVE], collection.name))
+        problems = {
+            "missing": F.col("collection").isNull(),
+            "unreadable": F.col("status") != "ok",
+            "differs": ~(F.expr("row <=> live") & F.col("account_id").eqNullSafe(owner)),
+        }
         return restored_rows(live.join(stored, "doc_id", "left"), collection, table.schema).select(
-            "doc_id",
-            F.col("live")[collection.owner_column].alias("account_id"),
-            first_match(problems, "exact").alias("outcome"),
+            "doc_id", owner.alias("account_id"), first_match(problems, "exact").alias("outcome")
         )
 
     return union_labelled({entry.name: rehearse(entry) for entry in collections}, "collection")

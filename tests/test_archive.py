@@ -8,6 +8,7 @@ from fallowkeep.plans import backup
 from fallowkeep.plans.restore import restore_accounts, returning_players
 from fallowkeep.plans.runs import JobStopped, backup_is_complete, mark_backup, stop_after
 from fallowkeep.policy import WALLETS, Collection
+from fallowkeep.reports.archive import restore_rehearsal
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SCHEMAS
 from fallowkeep.sources.store import CheckFailed
 from tests.awkward_export import AwkwardRows
@@ -156,3 +157,17 @@ def test_restoring_twice_adds_nothing_and_changes_no_live_row(spark, new_store):
         assert bag(store["wallets"], "account_id", "gold") == {(2, Decimal("1.5")): 1}
         assert bag(store["inventory"], "id", "quantity") == {(7, 1): 1}
         assert values(store.quarantine("accounts_restore").read(), "body") == [CUT_OFF]
+
+
+def test_a_rehearsal_shows_what_a_restore_would_lose(spark):
+    fortune = Decimal("123456789012345678.91")
+    documents = [(1, 1, 1.5), (2, None, 1.5), (3, 3, 2.5), (4, 4, float(fortune)), (5, 5, "n/a")]
+    archive = [("wallets", *keys, NOW, json.dumps({"gold": gold})) for *keys, gold in documents]
+    wallets = [(id_, fortune if id_ == 4 else Decimal("1.5")) for id_ in range(1, 8)]
+    tables = {
+        "wallets": table(spark, "wallets", "account_id gold", *wallets),
+        QUEUE: table(spark, QUEUE, "account_id", *range(1, 7)),
+        ARCHIVE: table(spark, ARCHIVE, ARCHIVE_COLUMNS, *archive),
+    }
+    outcomes = [row.outcome for row in sorted(restore_rehearsal(tables, [WALLETS]).collect())]
+    assert outcomes == ["exact", "differs", "differs", "differs", "unreadable", "missing"]
