@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fallowkeep.operators.grouping import first_rows
-from fallowkeep.operators.skew import hot_keys, lookup_join
-from fallowkeep.sources.scratch import Materialized, read_together
+from fallowkeep.operators.skew import NO_HOT_KEYS, hot_keys, lookup_join
+from fallowkeep.sources.scratch import Materialized, read_together, settled
 
 # Most nodes lie within a few hops of a source; without the links into them, the rest is cheap.
 PRUNE_AT_HOPS = (4, 8, 16)
@@ -27,6 +27,7 @@ def undirected_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame
     return rows.where(F.col(one_end) != F.col(other_end)).select(F.inline(directions)).distinct()
 
 
+@settled
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of ``undirected_links`` with its ``component``, named after some member.
 
@@ -48,6 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+@settled
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that can reach one of ``sources``: its ``hops`` and lowest nearest ``source``.
 
@@ -79,6 +81,7 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     return read_together(layers)
 
 
+@settled
 def follow_chains(pointers: DataFrame, may_merge: bool = True) -> DataFrame:
     """Follow each ``node`` from ``next`` to ``next`` until that is null: its ``end`` and ``steps``.
 
@@ -94,7 +97,7 @@ def follow_chains(pointers: DataFrame, may_merge: bool = True) -> DataFrame:
         "if(next IS NULL, 0L, 1L) AS steps",
         "next IS NULL AS arrived",
     )
-    walks, hot = [Materialized(start)], None if may_merge else ()
+    walks, hot = [Materialized(start)], None if may_merge else NO_HOT_KEYS
     while True:
         under_way = walks[-1].rows.where("NOT arrived")
         known = read_together(walks).where("arrived").unionByName(under_way)

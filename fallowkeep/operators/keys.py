@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fallowkeep.functions.columns import named
 from fallowkeep.operators.grouping import union_all
-from fallowkeep.operators.skew import fits_broadcast, lookup_join
+from fallowkeep.operators.skew import NO_HOT_KEYS, fits_broadcast, lookup_join
 from fallowkeep.policy import NullRule, require_choice
 
 KeyColumn = tuple[DataFrame, str]
@@ -51,7 +51,7 @@ def select_by_keys(
     rows: DataFrame, column: str, keys: DataFrame, unique: bool = False
 ) -> DataFrame:
     """Keep the rows whose ``column`` is in ``keys``, each as often as it was there."""
-    hot = () if unique else None
+    hot = NO_HOT_KEYS if unique else None
     return lookup_join(rows, column, keys.distinct(), _only_column(keys), "left_semi", hot)
 
 
@@ -59,7 +59,7 @@ def delete_by_keys(
     rows: DataFrame, column: str, keys: DataFrame, unique: bool = False
 ) -> DataFrame:
     """Remove the rows whose ``column`` is in ``keys``. A null matches nothing, so it stays."""
-    hot = () if unique else None
+    hot = NO_HOT_KEYS if unique else None
     return lookup_join(rows, column, keys.distinct(), _only_column(keys), "left_anti", hot)
 
 

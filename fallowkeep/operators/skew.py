@@ -4,15 +4,24 @@ Adaptive execution splits a skewed join only when both inputs come straight from
 key sets joined here are nearly always aggregated first, so hot keys are spread explicitly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from math import ceil, log2
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType
 
+from fallowkeep.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
+# Fewer sampled rows than this say nothing about a key.
+LEAST_SAMPLED = 3
+# Several pieces per partition even out the collisions among them.
+PIECES_PER_PARTITION = 4
+
+HotKeys = Mapping[object, int]
+NO_HOT_KEYS: HotKeys = {}
 
 _KEY, _SALT, _LOOKUP_SALT = "_lookup_key", "_salt", "_lookup_salt"
 
@@ -23,20 +32,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of ``key``, null included, that would alone fill half an average partition.
 
-    They are found in a sample, which decides how work is spread and never what a join returns.
-    Rows that are few enough to broadcast have none.
+    Each comes with the number of pieces to split it into. By their definition there are at most
+    two such values per shuffle partition. They are found in a sample, which decides how work is
+    spread and never what a join returns. Rows that are few enough to broadcast have none.
     """
     if fits_broadcast(rows):
-        return []
+        return NO_HOT_KEYS
+    partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(F.col(key).alias("key")).sample(SAMPLE_FRACTION, seed=1)
     # The rollup adds the size of the whole sample, which sorts first.
     counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("total"))
-    top = counts.orderBy(F.desc("total"), F.desc("rows")).take(1 + MAX_HOT_KEYS)
-    half_partitions = 2 * _shuffle_partitions(rows)
-    return [entry.key for entry in top[1:] if entry.rows * half_partitions >= top[0].rows]
+    top = counts.orderBy(F.desc("total"), F.desc("rows")).take(1 + 2 * partitions)
+    return {
+        entry.key: 2 ** ceil(log2(PIECES_PER_PARTITION * filled))
+        for entry in top[1:]
+        if (filled := entry.rows * partitions / top[0].rows) >= 0.5 and entry.rows >= LEAST_SAMPLED
+    }
 
 
 def lookup_join(
@@ -45,12 +59,12 @@ def lookup_join(
     lookup: DataFrame,
     lookup_key: str,
     how: Literal["inner", "left", "left_semi", "left_anti"],
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, whose key column is then dropped.
 
     A lookup of a checked, small size is left for Spark to broadcast. Otherwise both sides are
-    shuffled, with the rows of hot keys spread out and their lookup rows copied to every partition.
+    shuffled, with the rows of hot keys spread out and their lookup rows copied to every piece.
 
     Args:
         hot: The ``hot_keys`` of ``rows``, if the caller knows them. A unique key has none.
@@ -58,24 +72,30 @@ def lookup_join(
     lookup = lookup.withColumnRenamed(lookup_key, _KEY)
     same_key = F.col(key) == F.col(_KEY)
     if fits_broadcast(lookup):
-        hot = ()
+        hot = NO_HOT_KEYS
     elif hot is None:
         hot = hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, same_key, how).drop(_KEY)
 
-    # Several salts per partition even out the collisions among them.
-    salts, values = 4 * _shuffle_partitions(rows), [value for value in hot if value is not None]
-    spread = F.col(key).isin(values) | F.col(key).isNull()
-    last_salt = F.when(F.col(_KEY).isin(values), salts - 1).otherwise(0)
-    copied = lookup.withColumn(_LOOKUP_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    salts = F.sequence(F.lit(0), _pieces(_KEY, hot) - 1)
+    copied = lookup.withColumn(_LOOKUP_SALT, F.explode(salts))
     return (
-        rows.withColumn(_SALT, F.when(spread, F.pmod(_row_hash(rows, key), salts)).otherwise(0))
+        rows.withColumn(_SALT, F.pmod(_row_hash(rows, key), _pieces(key, hot)))
         .join(copied, same_key & (F.col(_SALT) == F.col(_LOOKUP_SALT)), how)
         .drop(_KEY, _SALT, _LOOKUP_SALT)
     )
 
 
+def _pieces(key: str, hot: HotKeys) -> Column:
+    """The number of pieces of a row's key. They are powers of two, so this takes few set tests."""
+    pieces = F.when(F.col(key).isNull(), hot.get(None, 1))
+    for count in sorted(set(hot.values())):
+        values = [value for value in hot if hot[value] == count and value is not None]
+        pieces = pieces.when(F.col(key).isin(values), count)
+    return pieces.otherwise(1)
+
+
 def _row_hash(rows: DataFrame, key: str) -> Column:
     """Tells the rows of one key apart, in the same way when a lost task is run again.
 
@@ -85,7 +105,3 @@ def _row_hash(rows: DataFrame, key: str) -> Column:
     cheap = (NumericType, DatetimeType)
     others = [c.name for c in rows.schema if c.name != key and isinstance(c.dataType, cheap)]
     return F.hash(F.spark_partition_id(), *others[:1])
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,13 +1,19 @@
 """Working space on the cluster's shared storage, which outlives any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fallowkeep.sources.files import Location, NewFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_in_scope: ContextVar[list[NewFolder]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -25,12 +31,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
-    """A new, empty shared folder that lasts until the application ends."""
+    """A new, empty shared folder that lasts as long as its ``scratch_scope`` or the application."""
     folder = NewFolder(Location(spark, shared_folder(spark)), f"fallowkeep-{label}")
     folder.remove_at_exit()
+    _in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in a block, or in a decorated function, when it ends."""
+    folders: list[NewFolder] = []
+    outer = _in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
+def settled[**Arguments](compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorate a function so that its result is written down and its working tables are freed."""
+
+    @wraps(compute)
+    def compute_and_write(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        of_caller = _in_scope.get([])
+        with scratch_scope():
+            result = Materialized(compute(*arguments, **options))
+            _in_scope.get().remove(result.folder)
+            of_caller.append(result.folder)
+        return result.rows
+
+    return compute_and_write
+
+
 def write_counted(rows: DataFrame, path: str, *folder_columns: str) -> int:
     """Write ``rows`` to a new Parquet folder and return their number, in the same pass."""
     written = Observation()
@@ -51,9 +86,10 @@ class Materialized:
 
     def __init__(self, rows: DataFrame) -> None:
         spark = rows.sparkSession
-        self._folder = scratch_folder(spark, "step")
-        self.path = f"{self._folder.path}/rows"
-        self.count = write_counted(rows, self.path)
+        self.folder = scratch_folder(spark, "step")
+        self.path = f"{self.folder.path}/rows"
+        with _shuffles_discarded(spark):
+            self.count = write_counted(rows, self.path)
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     def __enter__(self) -> DataFrame:
@@ -64,10 +100,23 @@ class Materialized:
 
     def release(self) -> None:
         """Free the space early; ``rows`` cannot be read afterwards."""
-        self._folder.remove()
+        self.folder.remove()
 
 
 def read_together(parts: Sequence[Materialized]) -> DataFrame:
     """Results with the same columns as one scan, whose plan does not grow with their number."""
     first = parts[0].rows
     return first.sparkSession.read.schema(first.schema).parquet(*(part.path for part in parts))
+
+
+@contextmanager
+def _shuffles_discarded(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files when it ends, not at some later collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")

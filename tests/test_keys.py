@@ -64,7 +64,7 @@ def test_bad_arguments_are_refused(spark):
 
 def test_hot_keys_are_found_with_null_among_them(lopsided):
     assert set(hot_keys(lopsided, "key")) == {7, None}
-    assert hot_keys(lopsided, "id") == []
+    assert hot_keys(lopsided, "id") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
