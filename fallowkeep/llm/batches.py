@@ -49,7 +49,7 @@ def map_groups(
     action: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Shuffle by the integer ``keys``, and give ``action`` batches of whole groups with their bounds.
+    """Shuffle by integer ``keys``, and give ``action`` batches of whole groups with their bounds.
 
     Groups must be of bounded size. Many share one call, which matters when most are tiny.
     """
@@ -104,8 +104,8 @@ def split_words(texts: pa.Array) -> Words:
 
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of every word, in order."""
-    distinct = map(xxhash.xxh3_64_intdigest, words.vocabulary.cast(pa.large_binary()).to_numpy(False))
-    return np.fromiter(distinct, np.uint64, len(words.vocabulary))[words.codes]
+    distinct = words.vocabulary.cast(pa.large_binary()).to_numpy(False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.codes]
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
@@ -137,6 +137,6 @@ def lowest_reachable(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.
 
 
 def spanning_links(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    """At most one link per id, as ``id`` and ``root``, that connect the same ids as the given ones."""
+    """At most one link per id, as ``id`` and ``root``, that connect what the given ones do."""
     roots = lowest_reachable(ids, one, other)
     return pa.record_batch({"id": ids[ids != roots], "root": roots[ids != roots]})

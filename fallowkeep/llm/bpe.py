@@ -106,7 +106,8 @@ class Merges:
     def apply(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words of ``sizes`` symbols, given one after the other: their tokens and counts."""
         starts, tokens, counts = bounds_of(sizes)[:-1], symbols.copy(), sizes.copy()
-        for words, parts in chain(self._short(symbols, starts, sizes), self._long(symbols, starts, sizes)):
+        short, long = self._short(symbols, starts, sizes), self._long(symbols, starts, sizes)
+        for words, parts in chain(short, long):
             counts[words] = parts.shape[1]
             tokens[starts[words, None] + np.arange(parts.shape[1])] = parts
         return tokens[ranges(starts, counts)], counts
@@ -239,7 +240,8 @@ class Codec:
         tokens = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
         bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         if tokens.null_count:
-            bounds, tokens = bounds_of(tokens.is_valid().to_numpy(False))[bounds], tokens.drop_null()
+            bounds = bounds_of(tokens.is_valid().to_numpy(False))[bounds]
+            tokens = tokens.drop_null()
         joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), self._between_tokens)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 

@@ -6,7 +6,7 @@ together in at least one part on average, while others soon part. Small buckets
 brute force, large ones are split again, and runs are added until the target recall is reached.
 
 Near copies would never part, so a large bucket is first compared with one of its members. Those
-close to that pivot leave the search, tied to the pivot along with all that could be similar to them.
+close to that pivot leave the search, tied to it along with all that could be similar to them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -49,7 +49,7 @@ class PathSearch:
 
     def __post_init__(self) -> None:
         if not (0.25 <= self.threshold <= 1 and 0 < self.recall < 1 and self.bucket_limit > 1):
-            raise ValueError("expected a threshold from 0.25 to 1, a recall below 1, a limit above 1")
+            raise ValueError("needs a threshold from 0.25 to 1, a recall below 1, a limit above 1")
 
     @property
     def max_distance(self) -> int:
@@ -70,7 +70,8 @@ class PathSearch:
 
     def _distance_odds(self) -> np.ndarray:
         same, size = self.threshold, SIGNATURE_SIZE
-        return np.array([comb(size, n) * (1 - same) ** n * same ** (size - n) for n in range(size + 1)])
+        odds = (comb(size, n) * (1 - same) ** n * same ** (size - n) for n in range(size + 1))
+        return np.fromiter(odds, float)
 
 
 def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
@@ -145,7 +146,7 @@ def _distance(one: str, other: str) -> Column:
 
 
 def _around_pivots(members: DataFrame, near: int, max_distance: int) -> DataFrame:
-    """Tie to a pivot the members that left, and all that the triangle inequality allows near them."""
+    """Tie to a pivot the members that left, and all that may be within reach of them."""
     gone = members.where(F.col("distance") <= near)
     reach = gone.groupBy("path").agg((F.max("distance") + max_distance).alias("reach"))
     return (
@@ -179,4 +180,4 @@ def _close_sketches(batch: pa.RecordBatch, bounds: np.ndarray, max_distance: int
         differing = (sketches[rows] != sketches[rows + gap]).view(np.uint64)
         one.append(rows[np.bitwise_count(differing).sum(axis=1, dtype=np.uint8) <= max_distance])
         other.append(one[-1] + gap)
-    return batches.spanning_links(batch["id"].to_numpy(), np.concatenate(one), np.concatenate(other))
+    return batches.spanning_links(batch["id"].to_numpy(), np.hstack(one), np.hstack(other))

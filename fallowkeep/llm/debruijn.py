@@ -77,12 +77,15 @@ def unitig_copies(texts: DataFrame, k: int, layout: EdgeLayout) -> DataFrame:
 
 def _unitigs(walks: DataFrame) -> DataFrame:
     """Join each junction that some walk goes on from to the next one in its source."""
-    ends = walks.selectExpr("source", "stack(2, source_start, 1, source_start + edges, -1) AS (at, n)")
+    ends = walks.selectExpr(
+        "source", "stack(2, source_start, 1, source_start + edges, -1) AS (at, change)"
+    )
     along = Window.partitionBy("source").orderBy("at")
     junctions = (
         ends.groupBy("source", "at")
-        .agg(F.sum("n").alias("entering"))
-        .withColumns({"onward": F.sum("entering").over(along), "number": F.row_number().over(along)})
+        .agg(F.sum("change").alias("entering"))
+        .withColumn("onward", F.sum("entering").over(along))
+        .withColumn("number", F.row_number().over(along))
     )
     heads = junctions.where("onward > 0").selectExpr("source", "at AS source_start", "number")
     tails = junctions.selectExpr("source", "at AS stop", "number - 1 AS number")

@@ -54,14 +54,14 @@ class ProjectionSearch:
             raise ValueError("expected a threshold and a recall between 0 and 1, and a window")
 
     def passes(self, vectors: int) -> int:
-        """A pair meets in a window once it shares enough leading bits to leave the others behind."""
+        """A pair meets in a window once it shares more leading bits than most others do."""
         bits = max(log2(max(vectors, 1) / self.window), 1)
         per_pass = (1 - acos(self.threshold) / pi) ** bits
         return ceil(log(1 - self.recall) / log(1 - per_pass))
 
 
 class Cosine:
-    """Links vectors of one length, given as bytes of ``dtype``, by their cosine in double precision."""
+    """Links vectors of one length, given as bytes of ``dtype``, by their cosine in doubles."""
 
     def __init__(self, threshold: float, dtype: type) -> None:
         self.threshold, self.dtype = threshold, dtype
@@ -137,10 +137,10 @@ def _linked_vectors(
     vectors = Materialized(rows.select("id", item.alias("item")))
     passes = search.passes(vectors.count)
     ranks = _ranks(vectors.rows, metric, passes, search.seed)
-    verified = [
-        Materialized(_window_links(ranks.where(F.col("pass").isin(*some)), vectors.rows, metric, search.window))
-        for some in batched(range(passes), search.passes_at_once)
-    ]
+    verified = []
+    for some in batched(range(passes), search.passes_at_once):
+        orders = ranks.where(F.col("pass").isin(*some))
+        verified.append(Materialized(_window_links(orders, vectors.rows, metric, search.window)))
     components = lowest_connected(read_together(verified)).toDF("id", "group")
     members = Materialized(components.join(vectors.rows, "id")).rows
     counted = count_links(members.withColumn("weight", F.expr("1L")), metric, tile)
@@ -156,8 +156,8 @@ def _ranks(vectors: DataFrame, metric: Cosine, passes: int, seed: int) -> DataFr
         for size in np.unique(sizes):
             directions = metric.directions(items.filter(sizes == size).to_pylist())
             for number in range(passes):
-                shape = directions.shape[1], HASH_BITS
-                sides = directions @ np.random.default_rng([seed, number]).standard_normal(shape) > 0
+                random = np.random.default_rng([seed, number])
+                sides = directions @ random.standard_normal((directions.shape[1], HASH_BITS)) > 0
                 keys[sizes == size, number] = np.packbits(sides, axis=1).view(">i8")[:, 0]
         return pa.ListArray.from_arrays(np.arange(len(items) + 1) * passes, keys.ravel())
 

@@ -54,12 +54,16 @@ def jaccard_join(
 
 
 @settled
-def _linked_documents(texts: DataFrame, width: int, search: PathSearch, tile: TileSize) -> DataFrame:
+def _linked_documents(
+    texts: DataFrame, width: int, search: PathSearch, tile: TileSize
+) -> DataFrame:
     """Each ``id`` that has ``links``, with the ``lowest`` id of its class."""
     seed = search.seed
     summary = map_texts(lambda chunk: summarise(chunk, width, seed), F.col("text"), SUMMARY)
     summaries = Materialized(texts.select("id", summary.alias("of")).select("id", "of.*")).rows
-    distinct = summaries.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+    distinct = summaries.groupBy("digest").agg(
+        F.min("id").alias("id"), F.count("*").alias("weight")
+    )
     sets = Materialized(distinct.join(summaries.drop("digest"), "id")).rows
 
     def whole_sets(chunk: pa.Array) -> pa.Array:
@@ -70,14 +74,16 @@ def _linked_documents(texts: DataFrame, width: int, search: PathSearch, tile: Ti
         groups.toDF("id", "group")
         .join(sets.select("id", "weight"), "id")
         .join(texts, "id")
-        .select("id", "group", "weight", map_texts(whole_sets, F.col("text"), "binary").alias("item"))
+        .withColumn("item", map_texts(whole_sets, F.col("text"), "binary"))
+        .drop("text")
     )
     counted = count_links(Materialized(members).rows, Jaccard(search.threshold), tile)
     by_set = sets.join(_classes(Materialized(counted).rows), "id", "left").selectExpr(
         "digest", "weight - 1 + coalesce(links, 0) AS links", "coalesce(lowest, id) AS lowest"
     )
     linked = Materialized(by_set.where("links > 0")).rows
-    return lookup_join(summaries, "digest", linked, "digest", "inner").select("id", "links", "lowest")
+    copies = lookup_join(summaries, "digest", linked, "digest", "inner")
+    return copies.select("id", "links", "lowest")
 
 
 def _classes(counted: DataFrame) -> DataFrame:

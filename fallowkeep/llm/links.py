@@ -80,7 +80,7 @@ def count_links(members: DataFrame, metric: Metric, tile: TileSize) -> DataFrame
 
 @settled
 def lowest_connected(links: DataFrame) -> DataFrame:
-    """Each ``id`` that links from ``id`` to ``root`` connect with another, and the ``lowest`` of them."""
+    """Each ``id`` that links from ``id`` to ``root`` tie to others, and the ``lowest`` of them."""
     nodes = connected_components(undirected_links(links, "id", "root"))
     lowest = nodes.groupBy("component").agg(F.min("node").alias("lowest"))
     named = lookup_join(nodes, "component", lowest, "component", "inner")
@@ -95,7 +95,7 @@ def _flag_cores(members: DataFrame, metric: Metric) -> DataFrame:
         return pa.table({"group": sample["group"][:1], "centre": [centre]})
 
     def near_centre(items: pa.Array, centres: pa.Array) -> pa.Array:
-        pairs = ((item.as_py(), centre.as_py()) for item, centre in zip(items, centres, strict=True))
+        pairs = ((item.as_py(), centre.as_py()) for item, centre in zip(items, centres))
         return pa.array([bool(centre and metric.in_core(item, centre)) for item, centre in pairs])
 
     draw = F.pmod(F.xxhash64("group", "id"), 1 << 52) / (1 << 52)
@@ -141,6 +141,6 @@ def _compare_tiles(members: DataFrame, metric: Metric) -> DataFrame:
             roots[rows] = lowest_reachable(ids[rows], left[one], right[other])
         yield pa.record_batch({"id": ids, "links": links, "root": roots, "tiled": batch["tiled"]})
 
-    paired = members.withColumns({"low": F.least("own", "facing"), "high": F.greatest("own", "facing")})
+    paired = members.selectExpr("*", "least(own, facing) AS low", "greatest(own, facing) AS high")
     schema = "id long, links long, root long, tiled boolean"
     return map_groups(paired, ["group", "low", "high"], compare, schema)

@@ -49,7 +49,7 @@ class Mixture:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         figures = (*weights, self.corpus_share, self.words or 0, self.max_epochs)
         if not weights or not all(0 <= figure < inf for figure in figures):
-            raise ValueError("a mixture needs weights, and figures that are finite and not negative")
+            raise ValueError("a mixture needs weights, and finite figures that are not negative")
 
 
 def mix_sources(
@@ -99,7 +99,7 @@ def mixed_documents(planned: DataFrame, text: str = "text") -> DataFrame:
 
 @settled
 def _cuts(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source: its whole ``epochs``, and the ``cut`` document that gives only a ``part`` more."""
+    """Per source: its whole ``epochs``, and the ``cut`` document that gives a ``part`` more."""
     places = Materialized(sized.groupBy("source", "key", "size").agg(F.count("*").alias("copies")))
     counted = places.rows.withColumn("words", F.expr("size * copies"))
     sources = Materialized(counted.groupBy("source").agg(F.sum("words").alias("source_size"))).rows

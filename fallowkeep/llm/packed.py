@@ -78,7 +78,7 @@ class Route:
 
 
 def _pack(records: np.ndarray, packer: zstandard.ZstdCompressor) -> bytes:
-    """Bytes of like significance go side by side, so that small or constant fields all but vanish."""
+    """Bytes of like significance go side by side, so small or constant fields all but vanish."""
     planes = records.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
     return packer.compress(np.ascontiguousarray(planes))
 

@@ -87,7 +87,7 @@ def apply_quality_rules(
 
 @settled
 def _boilerplate(work: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Per ``document`` that has any: the numbers of its ``removed`` lines, and ``removed_chars``."""
+    """Per ``document`` with any: the numbers of its ``removed`` lines, and ``removed_chars``."""
     letters = F.regexp_replace("content", r"[^\p{L}\p{M}]+", "")
     normalised = let(letters, lambda it: F.when(it == "", F.trim("content")).otherwise(F.lower(it)))
     lines = Materialized(

@@ -85,8 +85,8 @@ repeats AS (
 lines AS (
     SELECT *, coalesce(nullif(lower(regexp_replace(line, '[^\pL\pM]', '', 'g')), ''), trim(line))
               AS normalised
-    FROM (SELECT doc_id, source, sha256(text) AS content, unnest(string_split(text, chr(10))) AS line
-          FROM docs)
+    FROM (SELECT doc_id, source, sha256(text) AS content,
+                 unnest(string_split(text, chr(10))) AS line FROM docs)
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ),
 counted AS (
@@ -105,7 +105,8 @@ SELECT doc_id, len(words) AS n_words,
        coalesce(again, 0) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
        NOT base_failed
-           AND coalesce(length(text) - lost_chars >= greatest(100, 0.2 * length(text)), true) AS kept,
+           AND coalesce(length(text) - lost_chars >= greatest(100, 0.2 * length(text)), true)
+           AS kept,
        coalesce(lost, 0) AS n_removed_lines
 FROM docs LEFT JOIN repeats USING (doc_id) LEFT JOIN by_line USING (doc_id)
 """
@@ -177,7 +178,7 @@ FROM reached GROUP BY vec_id
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their five-word shingles, and keep one of each group."""
+    """Group the documents that share 80% of their five-word shingles, and keep one of each."""
     joined = jaccard_join(corpus_table(spark, data_dir, "documents"))
     return joined.select("doc_id", "class_id", "n_links", "kept")
 

@@ -44,7 +44,8 @@ def link_quotations(
     Messages without a thread form one thread. A null ``order`` comes last, and ties are broken by
     the id. Repeated rows are one message, and all get its results. A null text stays null.
     """
-    identity = F.struct(*(named(n).alias(f"_{i}") for i, n in enumerate((thread, order, role, text))))
+    parts = enumerate((thread, order, role, text))
+    identity = F.struct(*(named(name).alias(f"part_{place}") for place, name in parts))
     message = F.struct(
         named(order).isNull().alias("undated"),
         named(order).alias("sent"),
@@ -73,7 +74,7 @@ def chat_transcripts(
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """The conversations of ``link_quotations``, one row per ``page`` of up to ``page_size`` messages.
+    """The conversations of ``link_quotations``, in rows of up to ``page_size`` messages.
 
     Gives the thread, ``conversation_id``, ``page``, ``replies_to`` (the message that the page's
     first one answers), the ``messages`` in reply order, and their ``transcript``. That applies
@@ -98,7 +99,7 @@ def chat_transcripts(
 
 @settled
 def _places(messages: DataFrame) -> DataFrame:
-    """Per message ``id``: its ``parent``, its conversation's ``opening``, and the ``steps`` to that."""
+    """Per message ``id``: its ``parent``, its conversation's ``opening``, the ``steps`` to it."""
     parents = Materialized(_parents(Materialized(_passages(messages)).rows)).rows
     first_answers = parents.groupBy(F.col("parent").alias("next")).agg(
         F.min("message").alias("message")
@@ -159,7 +160,8 @@ def _lines(text: Column) -> Column:
 
     def parsed(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, QUOTE_MARKS, "").alias("content"))
+        content = F.regexp_replace(line, QUOTE_MARKS, "")
+        return F.struct(level.alias("level"), content.alias("content"))
 
     def without_attributions(lines: Column) -> Column:
         def announces(line: Column, n: Column) -> Column:

@@ -15,7 +15,7 @@ def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
 
 
 def restored(work: DataFrame, rows: DataFrame, results: dict[str, Column]) -> DataFrame:
-    """The columns that were ``set_aside`` from ``rows``, with ``results`` added or replacing them."""
+    """The columns ``set_aside`` from ``rows``, with ``results`` added or replacing them."""
     originals = {name: F.col(_hidden(place)) for place, name in enumerate(rows.columns)}
     spelling = {name.lower(): name for name in results}
     columns = {spelling.get(name.lower(), name): value for name, value in originals.items()}

@@ -92,7 +92,9 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return ordered[batches.run_bounds(ordered)[:-1]]
 
 
-def _incidence(shingles: np.ndarray, bounds: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
+def _incidence(
+    shingles: np.ndarray, bounds: np.ndarray, columns: np.ndarray
+) -> Iterator[np.ndarray]:
     """Which set has which of the sorted ``columns``, in matrices of bounded width."""
     if not len(columns):
         return

@@ -117,7 +117,7 @@ def _without(text: Column, spans: Column) -> Column:
     def between_spans(pieces: Column) -> Column:
         starts = F.array_prepend(spans.stop, 0)
         stops = F.array_append(spans.start, F.size(pieces))
-        kept = F.zip_with(starts, stops, lambda a, b: F.concat_ws("", F.slice(pieces, a + 1, b - a)))
-        return F.rtrim(F.concat_ws("", kept), F.lit(" \t\n\v\f\r"))
+        kept = F.zip_with(starts, stops, lambda start, end: F.slice(pieces, start + 1, end - start))
+        return F.rtrim(F.concat_ws("", F.flatten(kept)), F.lit(" \t\n\v\f\r"))
 
     return let(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0), between_spans)

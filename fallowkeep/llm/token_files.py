@@ -106,6 +106,7 @@ def count_tokens(
 def _read_range(file: str, start: int, size: int) -> bytes:
     """Part of a file that is named as Spark lists it: with a scheme, and nothing escaped."""
     scheme, _, rest = file.partition(":")
-    system, path = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+    scheme = "s3" if scheme == "s3a" else scheme
+    system, path = FileSystem.from_uri(f"{scheme}:{quote(rest, '/:@')}")
     with system.open_input_file(path) as source:
         return source.read_at(size, start)

@@ -121,7 +121,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[pa.A
     The choice is made on hashes and sizes, so only the chosen texts ever move.
     """
     docs = docs.withColumn("draw", F.xxhash64(F.lit(training.seed), "text"))
-    marks = labels.where(F.col("label").isin(*CLASSES)).groupBy("id").agg(F.max("label").alias("label"))
+    usable = labels.where(F.col("label").isin(*CLASSES))
+    marks = usable.groupBy("id").agg(F.max("label").alias("label"))
     sizes = docs.select("id", "draw", F.octet_length("text").alias("bytes")).distinct()
     offered = sizes.join(marks, "id").groupBy("draw", "bytes").agg(F.max("label").alias("label"))
     chosen = []
@@ -167,12 +168,13 @@ def _telling_ngrams(examples: list[pa.Array], count: int) -> np.ndarray:
     buckets = np.flatnonzero(seen.any(axis=0))
     seen = seen[:, buckets].astype(float)
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(seen.sum(), 1)
-    evidence = (seen * np.log(np.divide(seen, expected, where=seen > 0, out=np.ones_like(seen)))).sum(0)
+    ratios = np.divide(seen, expected, where=seen > 0, out=np.ones_like(seen))
+    evidence = (seen * np.log(ratios)).sum(axis=0)
     return buckets[np.argsort(-evidence, kind="stable")[:count]]
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> np.ndarray:
-    """Each known n-gram's share of each text, so that a product with the embeddings averages them."""
+    """Each known n-gram's share of each text: a product with the embeddings averages them."""
     column_of = np.zeros(1 << BUCKET_BITS, np.int32)
     column_of[buckets] = np.arange(1, len(buckets) + 1)
     bags = np.zeros((len(texts), len(buckets)), np.float32)

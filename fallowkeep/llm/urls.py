@@ -63,7 +63,7 @@ def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     listed = Materialized(_canonical(rules)).rows
     keys = Materialized(urls.distinct()).rows.withColumn("point", F.col("key"))
 
-    by_host = _sweep(keys, listed.select("host_key")).select("key", F.explode("stack").alias("host"))
+    by_host = _sweep(keys, listed.select("host_key")).selectExpr("key", "explode(stack) AS host")
     path = F.substring_index("key", _THEN_PATH, -1)
     under_hosts = Materialized(by_host.select("key", _path_key(F.col("host"), path).alias("point")))
     by_path = _sweep(under_hosts.rows, listed.select("rule_key")).where("size(stack) > 0")
@@ -79,7 +79,7 @@ def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each ``key`` with the ``stack`` of ``prefixes`` that its ``point`` starts with, shortest first.
+    """Each ``key`` with the ``stack`` of the ``prefixes`` of its ``point``, shortest first.
 
     The stack has one slot per level of nesting, and only one interval of a level is open at a
     time. A push adds the prefix's length to its slot and the pop takes it away again, so the stack
