@@ -8,7 +8,10 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fallowkeep.operators.skew import fits_broadcast
+from fallowkeep.session import shuffle_partitions
 from fallowkeep.sources.files import Location, NewFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -89,8 +92,8 @@ class Materialized:
         self.folder = scratch_folder(spark, "step")
         self.path = f"{self.folder.path}/rows"
         with _shuffles_discarded(spark):
-            self.count = write_counted(rows, self.path)
-        self.rows = spark.read.schema(rows.schema).parquet(self.path)
+            self.count = write_counted(_in_few_files(rows), self.path)
+        self.rows = _read(spark, rows.schema, [self.path])
 
     def __enter__(self) -> DataFrame:
         return self.rows
@@ -106,7 +109,27 @@ class Materialized:
 def read_together(parts: Sequence[Materialized]) -> DataFrame:
     """Results with the same columns as one scan, whose plan does not grow with their number."""
     first = parts[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(part.path for part in parts))
+    return _read(first.sparkSession, first.schema, [part.path for part in parts])
+
+
+def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Rows that are few enough to broadcast come as one partition, which needs no shuffling."""
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where Spark merges no partitions, keep a small result from filling a tiny file for each.
+
+    It is computed in all partitions as before, and then written in as many as its input fills.
+    """
+    spark = rows.sparkSession
+    if spark._jconf.adaptiveExecutionEnabled() and spark._jconf.coalesceShufflePartitionsEnabled():
+        return rows
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    files = size // spark._jconf.filesMaxPartitionBytes() + 1
+    return rows.repartition(files) if 4 * files <= shuffle_partitions(spark) else rows
 
 
 @contextmanager
