@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from fallowkeep.functions.columns import is_true, named
 from fallowkeep.llm.batches import map_groups, spanning_links
 from fallowkeep.llm.links import TileSize, count_links, lowest_connected
-from fallowkeep.llm.rows import integer_id, one_row_per_id, restored, set_aside
+from fallowkeep.llm.rows import integer_id, one_row_per_id, restored, set_aside, with_findings
 from fallowkeep.llm.scans import prefix_scan
-from fallowkeep.operators.skew import lookup_join
 from fallowkeep.sources.scratch import Materialized, read_together, settled
 
 HASH_BITS = 64
@@ -109,7 +108,7 @@ def find_near_duplicates(
     work = one_row_per_id(set_aside(rows, id=integer_id(rows, id), vector=values), "vector")
     usable = work.where(F.col("id").isNotNull() & _has_direction(F.col("vector")))
     metric = Cosine(search.threshold, np.float32 if single else np.float64)
-    joined = lookup_join(work, "id", _linked_vectors(usable, metric, search, tile), "id", "left")
+    joined = with_findings(work, _linked_vectors(usable, metric, search, tile))
     component_id = F.coalesce("group", "id")
     results = {
         "n_links": F.coalesce("links", F.lit(0)),

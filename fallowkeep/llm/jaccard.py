@@ -13,7 +13,7 @@ from fallowkeep.functions.columns import named
 from fallowkeep.llm.batches import map_texts
 from fallowkeep.llm.chosen_paths import PathSearch, candidate_links
 from fallowkeep.llm.links import TileSize, count_links, lowest_connected
-from fallowkeep.llm.rows import integer_id, one_row_per_id, restored, set_aside
+from fallowkeep.llm.rows import integer_id, one_row_per_id, restored, set_aside, with_findings
 from fallowkeep.llm.shingles import SUMMARY, Jaccard, shingle_sets, summarise
 from fallowkeep.operators.graph import connected_components, undirected_links
 from fallowkeep.operators.skew import lookup_join
@@ -43,7 +43,7 @@ def jaccard_join(
     work = set_aside(docs, id=integer_id(docs, id), text=named(text).cast("string"))
     work = one_row_per_id(work, "text")
     texts = work.where(F.col("id").isNotNull() & F.col("text").rlike(r"\S")).select("id", "text")
-    joined = lookup_join(work, "id", _linked_documents(texts, width, search, tile), "id", "left")
+    joined = with_findings(work, _linked_documents(texts, width, search, tile))
     class_id = F.coalesce("lowest", "id")
     results = {
         "n_links": F.coalesce("links", F.lit(0)),

@@ -6,6 +6,8 @@ from pyspark.sql.types import IntegralType
 
 from fallowkeep.functions.columns import named
 from fallowkeep.operators.grouping import first_rows
+from fallowkeep.operators.skew import lookup_join
+from fallowkeep.session import shuffle_partitions
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
@@ -45,5 +47,11 @@ def one_row_per_id(work: DataFrame, content: str) -> DataFrame:
     return first_rows(identified, ["id"], [content]).unionByName(work.where("id IS NULL"))
 
 
+def with_findings(work: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join ``findings`` to the result of ``one_row_per_id``, where only null can be hot."""
+    hot = {None: shuffle_partitions(work.sparkSession)}
+    return lookup_join(work, "id", findings, "id", "left", hot)
+
+
 def _hidden(place: int) -> str:
     return f"_input_{place}"

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fallowkeep.operators.skew import fits_broadcast
 from fallowkeep.sources.scratch import Materialized
 
 Scan = tuple[Callable[[str], Column], str]
@@ -17,7 +18,7 @@ def prefix_scan(
 
     The rows are range-sorted into slices of similar size, so one group may span many tasks. The
     slices' subtotals are scanned first, and each result then leads its slice as an extra row.
-    Range sorting reads ``rows`` twice.
+    Range sorting reads ``rows`` twice. Rows that are few enough to broadcast are one slice.
 
     Args:
         order: Columns to sort by. Rows that tie in them share a slice.
@@ -25,8 +26,11 @@ def prefix_scan(
         scans: The function, ``F.sum`` or ``F.max``, and the column that it aggregates.
     """
     grouped = rows.withColumn("_group", F.col(within) if within else F.lit(0))
-    in_ranges = grouped.repartitionByRange("_group", *order)
-    sliced = Materialized(in_ranges.withColumn("_slice", F.spark_partition_id())).rows
+    if fits_broadcast(rows):
+        sliced = grouped.coalesce(1).withColumn("_slice", F.lit(0))
+    else:
+        in_ranges = grouped.repartitionByRange("_group", *order)
+        sliced = Materialized(in_ranges.withColumn("_slice", F.spark_partition_id())).rows
     sliced = sliced.withColumns({name: F.col(column) for name, (_, column) in scans.items()})
 
     def scanned(frame: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fallowkeep.functions.columns import is_true, named
 from fallowkeep.llm.debruijn import EdgeLayout, unitig_copies
-from fallowkeep.llm.rows import integer_id, one_row_per_id, restored, set_aside
+from fallowkeep.llm.rows import integer_id, one_row_per_id, restored, set_aside, with_findings
 from fallowkeep.llm.words import digest, let, total, words
 from fallowkeep.operators.skew import lookup_join
 from fallowkeep.sources.scratch import Materialized, settled
@@ -46,7 +46,7 @@ def remove_repeated_spans(
         "n_removed": total(F.transform(spans, lambda span: span.stop - span.start)),
         "removed_spans": spans,
     }
-    return restored(lookup_join(work, "id", found, "id", "left"), docs, results)
+    return restored(with_findings(work, found), docs, results)
 
 
 @settled
