@@ -27,6 +27,10 @@ BUCKET_BITS = 23
 OUTER_PUNCTUATION = ".,;:!?\"'()[]"
 # Every bag also holds so many zero vectors, so that one stray n-gram cannot be its whole average.
 PADDING = 32
+# Chance gives one n-gram in ten thousand so high a test statistic. Those below it would only add
+# noise to the average, but the best few are used even if the sample is too small to be sure.
+SIGNIFICANT = 15
+MIN_VOCABULARY = 64
 CLASSES = (0, 1)
 TEXTS_AT_ONCE = 2000
 
@@ -38,7 +42,7 @@ class Training:
     Attributes:
         max_documents: The sample holds at most so many texts of each label,
         max_bytes: and at most so many bytes of them. Texts are taken whole or not at all.
-        vocabulary: How many n-grams get a vector: those that tell the labels apart best.
+        vocabulary: At most so many n-grams get a vector: those that tell the labels apart best.
         dimensions: The length of a vector.
         steps: How many steps Adam takes, each over the whole sample.
         learning_rate: The size of the first step. It falls linearly.
@@ -152,7 +156,7 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _telling_ngrams(examples: list[pa.Array], count: int) -> np.ndarray:
-    """The buckets whose rates differ most between the labels, by a likelihood-ratio test.
+    """Up to ``count`` buckets whose rates differ between the labels, by a likelihood-ratio test.
 
     A word counts once per text, so that one long text cannot speak for its label.
     """
@@ -170,7 +174,8 @@ def _telling_ngrams(examples: list[pa.Array], count: int) -> np.ndarray:
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(seen.sum(), 1)
     ratios = np.divide(seen, expected, where=seen > 0, out=np.ones_like(seen))
     evidence = (seen * np.log(ratios)).sum(axis=0)
-    return buckets[np.argsort(-evidence, kind="stable")[:count]]
+    significant = max(np.count_nonzero(2 * evidence >= SIGNIFICANT), MIN_VOCABULARY)
+    return buckets[np.argsort(-evidence, kind="stable")[: min(significant, count)]]
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> np.ndarray:
