@@ -5,8 +5,9 @@ Parsed values are Spark variants, so nothing here needs a list of fields in adva
 
 from functools import reduce
 from operator import and_
+from uuid import uuid4
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +19,17 @@ JSON_OPTIONS = {
 }
 
 _ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?\z"
-_END_MARK = "end of document"
+# Random, so that no body can forge it.
+_END_MARK = uuid4().hex
+# Strict JSON, without the parser's usual limits on the length of a value.
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+# A variant holds 128 MB, and takes at most about four times the bytes of its text.
+_SURELY_FITS_BYTES = 32 << 20
 
 
 def json_text(*fields: Column | str) -> Column:
@@ -26,20 +37,29 @@ def json_text(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), JSON_OPTIONS)
 
 
-def parse_object(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one complete JSON object, else null.
+def with_document(rows: DataFrame, name: str = "document") -> DataFrame:
+    """Add the ``body`` of each row as a variant if it is exactly one JSON object, else as null.
+
+    Of repeated fields the last counts, which takes a setting that stays on in the session. A body
+    that is refused, but so large that its size may be the reason, fails the job rather than
+    passing as damaged.
 
     Spark's parser stops after the first value, so a mark is put behind the text to notice
-    trailing rubbish. The result is a generator of one row: select it as a column of its own.
-    That keeps Catalyst from copying the parse into every filter that looks at a field.
+    trailing rubbish. Going through a generator keeps Catalyst from copying the parse into every
+    filter that looks at a field.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col("body")
+    too_large = F.raise_error("an archived body is too large to tell whether it is damaged")
 
     def unwrap(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+        complete = F.get(pair, 1).try_cast("string") == _END_MARK
+        doubtful = F.octet_length(text) > _SURELY_FITS_BYTES
+        return F.when(complete, F.get(pair, 0)).when(doubtful, too_large)
 
     marked = F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.explode_outer(F.transform(F.array(F.try_parse_json(marked)), unwrap))
+    parsed = F.from_json(marked, "array<variant>", _PARSER_OPTIONS)
+    return rows.withColumn(name, F.explode_outer(F.transform(F.array(parsed), unwrap)))
 
 
 def field(document: Column, name: str, as_type: str = "variant") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from fallowkeep.functions.columns import first_match, named
-from fallowkeep.functions.json_values import field, fits, json_text, parse_object
+from fallowkeep.functions.json_values import field, fits, json_text, with_document
 from fallowkeep.operators.filters import drop_null_keys
 from fallowkeep.operators.grouping import first_rows
 from fallowkeep.operators.keys import join_owner, not_yet_stored
@@ -65,7 +65,7 @@ def decode_bodies(docs: DataFrame, fields: StructType | str) -> DataFrame:
     fitting = (fits(field(document, f.name), converted[f.name], f.dataType) for f in fields)
     problems = {"malformed": document.isNull(), "mistyped": ~reduce(and_, fitting)}
     return (
-        docs.withColumn("_document", parse_object(F.col("body")))
+        with_document(docs, "_document")
         .withColumn("_converted", document.try_cast(fields))
         .withColumn("status", first_match(problems, "ok"))
         .withColumn("record", F.when(F.col("status") == "ok", converted))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fallowkeep.functions.columns import first_match
-from fallowkeep.functions.json_values import parse_object
+from fallowkeep.functions.json_values import with_document
 from fallowkeep.operators.archive import (
     DOCUMENT_KEY,
     first_versions,
@@ -99,7 +99,7 @@ def archive_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_by_key(["doc_id"], new=archive.appended_since(start), offered=offers)
     return (
         archive.read()
-        .withColumn("document", parse_object(F.col("body")))
+        .transform(with_document)
         .select("doc_id", document_number(KEY_FIGURES).alias("gold"))
         .join(counts, "doc_id", "left")
         .fillna(0, ["new", "offered"])
@@ -125,7 +125,7 @@ def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = {"untouched": F.col("needed") == 0, "inserted": F.col("before") == 0}
     return (
         store[ARCHIVE]
-        .withColumn("document", parse_object(F.col("body")))
+        .transform(with_document)
         .select(*DOCUMENT_KEY, "archived_at", document_number(KEY_FIGURES).alias("figure"))
         .join(count_by_key(DOCUMENT_KEY, before=before, needed=needed), DOCUMENT_KEY)
         .withColumn("action", first_match(actions, "replaced"))

@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fallowkeep.functions.json_values import parse_object
+from fallowkeep.functions.json_values import with_document
 from fallowkeep.operators import archive as operators
 from fallowkeep.operators.grouping import count_by_key
 from fallowkeep.plans.backup import archive_table, complete_backup, run_backup
@@ -58,7 +58,7 @@ def backup_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     complete_backup(reopened(store), EXPORTED_AT)
 
     amount = document_number({"accounts": "rating", "wallets": "gold", "inventory": "price"})
-    added = archive.appended_since(start).withColumn("document", parse_object(F.col("body")))
+    added = archive.appended_since(start).transform(with_document)
     return added.select("collection", "doc_id", "account_id", amount.alias("amount"))
 
 

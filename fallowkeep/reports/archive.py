@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallowkeep.functions.columns import first_match
-from fallowkeep.functions.json_values import json_type, parse_object
+from fallowkeep.functions.json_values import json_type, with_document
 from fallowkeep.operators.archive import (
     DOCUMENT_KEY,
     document_rows,
@@ -41,7 +41,7 @@ def archive_drift(tables: Tables, compared: Mapping[str, Sequence[str]]) -> Data
     return (
         first_versions(in_collection(tables[ARCHIVE], *compared))
         .join(live, DOCUMENT_KEY)
-        .withColumn("document", parse_object(F.col("body")))
+        .transform(with_document)
         .select(*DOCUMENT_KEY, "document", F.explode(fields).alias("field_name", "live_value"))
         .where(F.col("document").isNull() | ~archived.eqNullSafe(F.col("live_value")))
         .select(*DOCUMENT_KEY, "field_name", archived.alias("archived_value"), "live_value")
@@ -87,7 +87,7 @@ def archive_field_census(archive: DataFrame) -> DataFrame:
     )
     kind = F.coalesce(json_type(F.col("value")), F.lit("unreadable"))
     return (
-        archive.withColumn("document", parse_object(F.col("body")))
+        archive.transform(with_document)
         .select("collection", "archived_at", F.explode(fields).alias("field_name", "value"))
         .groupBy("collection", "field_name", kind.alias("json_type"))
         .agg(
@@ -103,7 +103,7 @@ def unarchived_deletions(tables: Tables) -> DataFrame:
     documents = in_collection(tables[ARCHIVE], "accounts").select(
         F.col("doc_id").alias("account_id"), "body"
     )
-    parsed = documents.withColumn("document", parse_object(F.col("body")))
+    parsed = documents.transform(with_document)
     traces = count_by_key(
         ["account_id"],
         wallet_rows=tables["wallets"],

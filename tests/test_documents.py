@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from fallowkeep.operators.documents import decode_bodies, insert_if_absent, to_documents
+from fallowkeep.plans.archive import read_collection
 from fallowkeep.plans.exchange import export_documents, load_delimited
-from fallowkeep.policy import WALLETS
+from fallowkeep.plans.restore import restore_accounts
+from fallowkeep.policy import INVENTORY, WALLETS
 from fallowkeep.sources.delimited import read_delimited, write_delimited
 from fallowkeep.sources.documents import read_documents, write_documents
 from fallowkeep.sources.schemas import SchemaError
@@ -83,6 +85,25 @@ def test_bodies_are_judged_by_kind_and_range(spark):
     assert all((row.record is not None) == (row.status == "ok") for row in decoded)
 
 
+def test_repeated_fields_forged_endings_and_long_values(spark, new_store):
+    # Made up for the test, with deliberate damage.
+    bodies = {
+        '{"quantity":1,"shard":1,"shard":2}': ("ok", "restored"),
+        '{"quantity":1},"end of document"] junk': ("malformed", "unreadable"),
+        json.dumps({"quantity": 1, "note": "x" * 21_000_000}): ("ok", "restored"),
+    }
+    documents = [("inventory", id_, 7, body) for id_, body in enumerate(bodies)]
+    archive = table(spark, "archive_docs", "collection doc_id account_id body", *documents)
+    store = new_store(archive_docs=archive, inventory=table(spark, "inventory"))
+    store.table("archive_docs").ensure_stored()
+
+    typed = read_collection(store, "inventory", "quantity int")
+    restored = restore_accounts(store, spark.range(7, 8).toDF("account_id"), [INVENTORY])
+
+    found = bag(typed.join(restored["inventory"], "doc_id"), "doc_id", "status", "outcome")
+    assert [verdicts for _, *verdicts in sorted(found)] == list(map(list, bodies.values()))
+
+
 def test_floats_are_rounded_to_their_columns_scale(spark):
     bodies = small_frame(spark, zip(['{"gold": 1.005}', '{"gold": 6.5e+16}']), "body string")
     decoded = decode_bodies(bodies, "gold decimal(20,2)")
