@@ -1,6 +1,6 @@
 """Learning level bands and idle limits from what past purges would have gained and lost.
 
-A purge is replayed at a past date. Selecting an account gains the rows it held then, and costs a
+Purges are replayed at past dates. Selecting an account gains the rows it held then, and costs a
 penalty, counted in rows too, if its player came back or paid in the months that followed.
 """
 
@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 from fallowkeep.functions.times import cutoff, moment
 from fallowkeep.operators.candidates import assign_tier
 from fallowkeep.operators.filters import delete_where
-from fallowkeep.operators.grouping import count_by_key, fill_missing_groups, union_labelled
+from fallowkeep.operators.grouping import (
+    count_by_key,
+    fill_missing_groups,
+    union_all,
+    union_labelled,
+)
 from fallowkeep.policy import DEFAULT_POLICY, Age, Policy, Tier
 from fallowkeep.reports.policy import past_exposure
 from fallowkeep.sources.schemas import TIME_COLUMNS
-from fallowkeep.sources.scratch import Materialized
+from fallowkeep.sources.scratch import Materialized, scratch_scope
 from fallowkeep.sources.tables import Tables, small_frame
 
+Grid = Mapping[tuple[int, int], int]
+
 
 class Band(NamedTuple):
     """The levels from ``lowest`` to ``highest``, purged after ``idle_days``."""
@@ -30,16 +37,23 @@ class Band(NamedTuple):
     highest: int
     idle_days: int
 
-    def as_tier(self) -> Tier:
-        """The band in the form that a ``Policy`` takes."""
-        condition = f"level BETWEEN {self.lowest} AND {self.highest}"
-        return Tier(f"levels_{self.lowest}_{self.highest}", condition, Age(days=self.idle_days))
+    def as_tier(self, max_level: int) -> Tier:
+        """The band in the form that a ``Policy`` takes, open where it leaves 0 to ``max_level``."""
+        limits = [f"level >= {self.lowest}"] if self.lowest >= 0 else []
+        limits += [f"level <= {self.highest}"] if self.highest <= max_level else []
+        lowest = self.lowest if self.lowest >= 0 else "lowest"
+        highest = self.highest if self.highest <= max_level else "highest"
+        condition = " AND ".join(limits) or "level IS NOT NULL"
+        return Tier(f"levels_{lowest}_{highest}", condition, Age(days=self.idle_days))
 
 
-def best_bands(gains: Mapping[tuple[int, int], int], max_bands: int) -> list[Band]:
+def best_bands(
+    gains: Grid, max_bands: int, support: Grid | None = None, least: int = 0
+) -> list[Band]:
     """Up to ``max_bands`` disjoint bands with the greatest sum of ``gains[level, idle_days]``.
 
-    Solved exactly by dynamic programming over the levels; a band that gains nothing is not used.
+    Solved exactly by dynamic programming over the levels. A band is not used if it gains nothing,
+    or if its ``support`` adds up to less than ``least``.
     """
     levels = sorted({level for level, _ in gains})
     limits = sorted({days for _, days in gains}, reverse=True)
@@ -50,11 +64,13 @@ def best_bands(gains: Mapping[tuple[int, int], int], max_bands: int) -> list[Ban
         for end, highest in enumerate(levels, 1):
             options = [fewer[end], best[-1]]
             for days in limits:
-                gain = 0
+                gain = cases = 0
                 for start in reversed(range(end)):
                     gain += gains.get((levels[start], days), 0)
+                    cases += (support or {}).get((levels[start], days), 0)
                     below, bands = fewer[start]
-                    options.append((below + gain, [*bands, Band(levels[start], highest, days)]))
+                    if cases >= least:
+                        options.append((below + gain, [*bands, Band(levels[start], highest, days)]))
             best.append(max(options, key=lambda option: option[0]))
     return best[-1][1]
 
@@ -64,6 +80,8 @@ class TierLearner:
     """What may be learned, and what mistakes cost.
 
     Attributes:
+        max_level: Levels from 0 to this are told apart. All below count as one, as do all above.
+        min_support: The accounts that a band must select on an average date.
         return_cost: The rows that must be freed to make up for one player who comes back.
         payer_cost: Added to that for a player who would have paid.
         horizon: How long after a replayed purge mistakes are looked for.
@@ -73,35 +91,48 @@ class TierLearner:
     idle_limits: Sequence[int] = (7, 14, 30, 60, 90, 180, 365)
     max_level: int = 80
     max_bands: int = 4
+    min_support: int = 20
     return_cost: int = 100
     payer_cost: int = 1000
     horizon: timedelta = timedelta(days=180)
     current: Policy = DEFAULT_POLICY
 
-    def learn(self, tables: Tables, run_at: datetime) -> list[Tier]:
-        """The tiers that would have done best at ``run_at``.
+    def learn(self, tables: Tables, runs: Sequence[datetime]) -> list[Tier]:
+        """The tiers that would have done best over all ``runs``.
 
         Spark adds up the gain of every idle limit at every level. Only that grid, whose size the
         settings fix, is searched locally.
         """
         exceeded = [
-            F.when(F.col("last_seen_at") < cutoff(run_at, Age(days=days)), days)
+            F.when(F.col("last_seen_at") < cutoff(F.col("run_at"), Age(days=days)), days)
             for days in self.idle_limits
         ]
+        level = F.least(F.greatest("level", F.lit(-1)), F.lit(self.max_level + 1))
         grid = (
-            self._replay(tables, run_at)
-            .where(F.col("level").between(0, self.max_level))
+            self._replay(tables, runs)
+            .where("level IS NOT NULL")
             .withColumn("idle_days", F.explode(F.array_compact(F.array(*exceeded))))
-            .groupBy("level", "idle_days")
-            .agg(self._gain())
+            .groupBy(level, "idle_days")
+            .agg(self._gain(), F.count("*"))
+            .collect()
         )
-        gains = {(level, days): gain for level, days, gain in grid.collect()}
-        return [band.as_tier() for band in best_bands(gains, self.max_bands)]
+        gains = {(level, days): gain for level, days, gain, _ in grid}
+        support = {(level, days): accounts for level, days, _, accounts in grid}
+        bands = best_bands(gains, self.max_bands, support, self.min_support * len(runs))
+        return [band.as_tier(self.max_level) for band in bands]
+
+    def is_better(self, tables: Tables, learned: Sequence[Tier], run_at: datetime) -> bool:
+        """Whether ``learned`` beats the current tiers at a later date, by more than one payer."""
+        with scratch_scope():
+            totals = self.compare(tables, learned, run_at).groupBy("policy").agg(F.sum("gain"))
+            gains = dict(totals.collect())
+        margin = self.return_cost + self.payer_cost
+        return bool(learned) and gains["learned"] > gains["current"] + margin
 
     def compare(self, tables: Tables, learned: Sequence[Tier], run_at: datetime) -> DataFrame:
         """Per current and ``learned`` tier, what purging at ``run_at`` would have won and lost."""
         policies = {"current": self.current.tiers, "learned": learned}
-        accounts = Materialized(self._replay(tables, run_at)).rows
+        accounts = Materialized(self._replay(tables, [run_at])).rows
         selected = {
             name: assign_tier(accounts, tiers, run_at).where("last_seen_at < cutoff")
             for name, tiers in policies.items()
@@ -126,17 +157,21 @@ class TierLearner:
         schema = "policy string, tier string, condition string, idle_months int, idle_days int"
         return fill_missing_groups(outcomes, small_frame(accounts.sparkSession, described, schema))
 
-    def _replay(self, tables: Tables, run_at: datetime) -> DataFrame:
+    def _replay(self, tables: Tables, runs: Sequence[datetime]) -> DataFrame:
         """``past_exposure`` with ``rows``: the account and its earlier logons and inventory."""
-        earlier = {
-            name: delete_where(tables[name], F.col(TIME_COLUMNS[name]) >= moment(run_at))
-            for name in ("logons", "inventory")
-        }
-        return (
-            past_exposure(tables, self.current, [run_at], run_at + self.horizon)
-            .join(count_by_key(["account_id"], **earlier), "account_id")
-            .withColumn("rows", 1 + F.col("logons") + F.col("inventory"))
-        )
+
+        def at(run_at: datetime) -> DataFrame:
+            earlier = {
+                name: delete_where(tables[name], F.col(TIME_COLUMNS[name]) >= moment(run_at))
+                for name in ("logons", "inventory")
+            }
+            return (
+                past_exposure(tables, self.current, [run_at], run_at + self.horizon)
+                .join(count_by_key(["account_id"], **earlier), "account_id")
+                .withColumn("rows", 1 + F.col("logons") + F.col("inventory"))
+            )
+
+        return union_all(map(at, runs))
 
     def _gain(self) -> Column:
         return (

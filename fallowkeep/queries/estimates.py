@@ -74,10 +74,13 @@ def dormant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_retention_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn tiers from one half-year and compare them with the current ones on the next."""
+    """Learn tiers from three dates, adopt them if a later one agrees, and test both on the last."""
     tables, learner = exported(spark, data_dir, *POLICY_TABLES, "inventory"), TierLearner()
-    held_out = EXPORTED_AT - learner.horizon
-    return learner.compare(tables, learner.learn(tables, held_out - learner.horizon), held_out)
+    held_out, validation, last_run = (EXPORTED_AT - n * learner.horizon for n in (1, 2, 3))
+    learned = learner.learn(tables, [last_run - timedelta(days=60 * n) for n in range(3)])
+    adopted = "learned" if learner.is_better(tables, learned, validation) else "current"
+    report = learner.compare(tables, learned, held_out)
+    return report.withColumn("adopted", report.policy == adopted)
 
 
 def _backtest(score: Score, store: Store, outcome: str) -> DataFrame:

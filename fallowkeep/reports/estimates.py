@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from itertools import product
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,36 +93,21 @@ def approx_idle_quantiles(
     )
 
 
-def approx_heavy_owners(
-    tables: Tables,
-    names: Sequence[str],
-    share: float = 0.01,
-    sample_rows: int = 1_000_000,
-    seed: int = 1,
-) -> DataFrame:
+def approx_heavy_owners(tables: Tables, names: Sequence[str], share: float = 0.01) -> DataFrame:
     """The accounts that hold at least ``share`` of a table's owned rows, and none below half that.
 
-    Each table is counted, then judged by a sample of about ``sample_rows``. With the defaults,
-    the line is drawn more than twenty standard errors from either limit, at any table size.
+    All rows are read once, into one frequent-items sketch per task and table. It tracks so many
+    owners that no count is off by more than a twentieth of ``share``, at any table size.
     """
-    owned = {name: tables[name].select("account_id").dropna() for name in names}
-    totals = dict(union_labelled(owned).groupBy("table_name").count().collect())
-
-    def heavy(name: str) -> DataFrame:
-        total = totals.get(name, 0)
-        fraction = min(1.0, sample_rows / max(total, 1))
-        return (
-            owned[name]
-            .sample(fraction, seed)
-            .groupBy("account_id")
-            .agg(
-                F.lit(total).cast("long").alias("table_rows"),
-                F.round(F.count("*") / fraction).cast("long").alias("row_estimate"),
-            )
-            .where(F.col("row_estimate") >= 0.75 * share * total)
-        )
-
-    return union_labelled({name: heavy(name) for name in names})
+    owned = union_labelled({name: tables[name].select("account_id").dropna() for name in names})
+    top = F.expr(f"approx_top_k(account_id, {ceil(2 / share)}, {ceil(70 / share)})")
+    return (
+        owned.groupBy("table_name")
+        .agg(F.count("*").alias("table_rows"), top.alias("owners"))
+        .select("table_name", "table_rows", F.inline("owners").alias("account_id", "row_estimate"))
+        .where(F.col("row_estimate") >= 0.75 * share * F.col("table_rows"))
+        .select("table_name", "account_id", "table_rows", "row_estimate")
+    )
 
 
 def approx_purge_size(

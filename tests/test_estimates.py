@@ -87,7 +87,7 @@ def test_heavy_owners(spark, export, exact):
             assert abs(row.row_estimate - counts[owner]) <= 0.005 * total
 
 
-def test_heavy_owners_are_told_apart_in_a_small_sample(spark):
+def test_heavy_owners_are_told_apart_among_millions(spark):
     owner = "CASE WHEN id < 50000 THEN -1 WHEN id < 74999 THEN -2 ELSE id END AS account_id"
     log = spark.range(5_000_000).selectExpr(owner)
     (row,) = approx_heavy_owners({"log": log}, ["log"]).collect()

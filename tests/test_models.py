@@ -137,21 +137,34 @@ def test_best_bands_equal_trying_every_assignment(figures, max_bands):
     assert sum(gains[cell] for cell in cells) == best
 
 
-def test_learner_waits_longer_where_players_come_back(spark):
+def learned_from(spark, players, min_support=1):
+    """The tiers for ``players`` of (level, days idle at the run, comes back)."""
     run_at = NOW - timedelta(days=200)
-    # (level, days idle at the run, comes back)
-    players = [(0, 10, False), (1, 40, True), (1, 70, False), (2, 400, True), (None, 400, False)]
     logons = [(id_, run_at - timedelta(days=idle)) for id_, (_, idle, _) in enumerate(players)]
     logons += [(id_, run_at) for id_, (*_, returns) in enumerate(players) if returns]
     tables = {name: table(spark, name) for name in (*GUARD_TABLES, "inventory")}
     levels = enumerate(level for level, *_ in players)
     tables["accounts"] = table(spark, "accounts", "id level", *levels)
     tables["logons"] = table(spark, "logons", "account_id seen_at", *logons)
+    return TierLearner(min_support=min_support).learn(tables, [run_at])
 
-    learned = TierLearner().learn(tables, run_at)
 
-    limits = [(tier.name, tier.idle_limit) for tier in learned]
+def test_learner_waits_longer_where_players_come_back(spark):
+    players = [(0, 10, False), (1, 40, True), (1, 70, False), (2, 400, True), (None, 400, False)]
+    limits = [(tier.name, tier.idle_limit) for tier in learned_from(spark, players)]
     assert limits == [("levels_0_0", Age(days=7)), ("levels_1_1", Age(days=60))]
+    assert learned_from(spark, players, min_support=2) == []
+
+
+def test_levels_of_any_size_reach_the_learner(spark):
+    learned = learned_from(spark, [(-1, 10, False), (5, 400, True), (500, 10, False)])
+    assert [tier.condition for tier in learned] == ["level <= -1", "level >= 81"]
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_adopted_tiers_do_no_worse_on_a_held_out_period(spark, data_root, size):
+    report = estimates.learned_retention_policy(spark, str(data_root / size)).toArrow().to_pandas()
+    assert report.gain[report.adopted].sum() >= report.gain[report.policy == "current"].sum()
 
 
 def test_learned_tiers_beat_the_current_ones_on_a_held_out_period(spark, export):
