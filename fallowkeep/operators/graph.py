@@ -14,6 +14,7 @@ from fallowkeep.sources.scratch import Materialized, read_together, settled
 # Most nodes lie within a few hops of a source; without the links into them, the rest is cheap.
 PRUNE_AT_HOPS = (4, 8, 16)
 LEAP_FROM_HOPS = 24
+SETTLE_EVERY = 8
 
 
 def undirected_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -157,13 +158,24 @@ def _leaps(links: DataFrame) -> DataFrame:
 
 
 def _shortest_routes(leaps: DataFrame, start: Materialized) -> DataFrame:
-    """Bellman-Ford: keep passing improved ``hops`` and ``source`` values along the ``leaps``."""
-    improved, hubs = [start], hot_keys(leaps, "node")
-    while improved[-1].count:
-        offers = lookup_join(leaps, "node", improved[-1].rows, "node", "inner", hubs).selectExpr(
+    """Bellman-Ford: keep passing improved ``hops`` and ``source`` values along the ``leaps``.
+
+    No later offer can beat a value as low as the nearest one just improved. Such nodes are set
+    aside regularly, with the leaps into them, so an iteration does not grow with those before it.
+    """
+    latest, pending, final, hubs = start, [start], [], hot_keys(leaps, "node")
+    while latest.count:
+        if len(pending) == SETTLE_EVERY:
+            is_final = F.col("hops") <= latest.rows.agg(F.min("hops")).first()[0]
+            known = first_rows(read_together(pending), ["node"], ["hops", "source"])
+            final.append(Materialized(known.where(is_final)))
+            pending = [Materialized(known.where(~is_final))]
+            onward = lookup_join(leaps, "neighbour", final[-1].rows, "node", "left_anti", hubs)
+            leaps = Materialized(onward).rows
+        offers = lookup_join(leaps, "node", latest.rows, "node", "inner", hubs).selectExpr(
             "neighbour AS node", "hops + length AS hops", "source", "true AS new"
         )
-        known = read_together(improved).withColumn("new", F.lit(False))
+        known = read_together(pending).withColumn("new", F.lit(False))
         best = first_rows(offers.unionByName(known), ["node"], ["hops", "source", "new"])
-        improved.append(Materialized(best.where("new").drop("new")))
-    return first_rows(read_together(improved), ["node"], ["hops", "source"])
+        pending.append(latest := Materialized(best.where("new").drop("new")))
+    return first_rows(read_together(final + pending), ["node"], ["hops", "source"])

@@ -75,6 +75,21 @@ def test_a_long_chain_between_two_sources_is_leapt_over(spark, writes):
     assert len(writes) < 50
 
 
+def test_an_iteration_on_a_deep_ladder_reads_only_the_last_few(spark, monkeypatch):
+    def measured(parts):
+        widths.append(sum(part.count for part in parts))
+        return read(parts)
+
+    read, widths = graph.read_together, []
+    monkeypatch.setattr(graph, "LEAP_FROM_HOPS", 2)
+    monkeypatch.setattr(graph, "SETTLE_EVERY", 4)
+    monkeypatch.setattr(graph, "read_together", measured)
+    rungs = range(16)
+    pairs = [*pairwise(rungs), *pairwise(100 + n for n in rungs), *((n, 100 + n) for n in rungs)]
+    assert searched(spark, pairs, [0]) == searched_locally(pairs, [0])
+    assert max(widths[-12:-1]) <= 8
+
+
 def test_deep_chains_are_followed_by_doubling_and_loops_are_left_out(spark, writes):
     depth = 1025
     pointers = [(0, None), *((node + 1, node) for node in range(depth)), (2000, None)]

@@ -67,6 +67,13 @@ def test_hot_keys_are_found_with_null_among_them(lopsided):
     assert hot_keys(lopsided, "id") == {}
 
 
+def test_the_number_of_hot_keys_follows_the_partitions(shuffling):
+    session = shuffling.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = session.range(0, 12_000_000, numPartitions=2).selectExpr("id % 1200 AS key")
+    assert set(hot_keys(rows, "key")) == set(range(1200))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("first_key", [7, 8], ids=["hot key matches", "hot key is an orphan"])
 def test_spreading_hot_keys_changes_no_result(scattering, lopsided, how, first_key):
