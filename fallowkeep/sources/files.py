@@ -1,6 +1,7 @@
 """Folders and small records on any file system that Spark can reach."""
 
 import json
+from collections.abc import Collection, Iterator
 from typing import Any
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -44,10 +45,19 @@ class Location:
         """The number of entries below this folder that match a glob pattern."""
         return len(self._files.globStatus((self / pattern)._path) or ())
 
-    def fingerprint(self) -> str:
-        """The path with the number and total size of its files, to notice new content by."""
-        summary = self._files.getContentSummary(self._path)
-        return f"{self.path}: {summary.getFileCount()} files, {summary.getLength()} bytes"
+    def all_but(self, paths: Collection[str]) -> Iterator["Location"]:
+        """The fewest files and folders that cover all data here except ``paths``.
+
+        Only the folders on the way to those are listed.
+        """
+        if self.path in paths:
+            return
+        if below := {path for path in paths if path.startswith(f"{self.path}/")}:
+            for name in self.names():
+                if not name.startswith(("_", ".")):
+                    yield from (self / name).all_but(below)
+        else:
+            yield self
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""
@@ -88,6 +98,11 @@ class NewFolder(Location):
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
 
+    def remove_all_but(self, paths: Collection[str]) -> None:
+        """Remove what was written into the folder, except ``paths``."""
+        for unwanted in self.all_but(paths):
+            self._files.delete(unwanted._path, True)
+
     def remove_at_exit(self) -> None:
         """Create the folder and have it removed when the application ends."""
         self.make_folder()

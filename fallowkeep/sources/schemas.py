@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 QUEUE = "purge_queue"
 ARCHIVE = "archive_docs"
+LEGAL_HOLDS = "legal_holds"
 
 SCHEMAS = {
     "accounts": """
@@ -37,6 +38,7 @@ SCHEMAS = {
     ARCHIVE: """
         doc_id bigint, collection string, account_id bigint, archived_at timestamp_ntz,
         body string""",
+    LEGAL_HOLDS: "account_id bigint, placed_at timestamp_ntz, released_at timestamp_ntz",
 }
 
 # The time that decides how long a table's rows are worth keeping.
@@ -75,7 +77,7 @@ class SchemaError(ValueError):
 
 def owner_column(table: str) -> str:
     """The column that holds the id of the account that a row belongs to."""
-    return "id" if table == "accounts" else ACCOUNT_COLUMNS[table][0]
+    return {"accounts": "id", ARCHIVE: "account_id"}.get(table) or ACCOUNT_COLUMNS[table][0]
 
 
 def as_struct(schema: StructType | str) -> StructType:

@@ -5,13 +5,15 @@ change writes a new folder and then publishes a short record of the paths that n
 table. Readers see the old table or the new one, never a half-written one, and a job that stops
 midway loses nothing. A table has one writer at a time.
 
-Published files are never deleted here; ``retired_files`` lists those that are no longer needed.
+Superseded files stay until ``remove_retired`` is called, which removes those that this application
+wrote. Any others are only listed, by ``retired_files``.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
-from posixpath import dirname
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,15 +22,43 @@ from pyspark.sql.types import StructType
 
 from fallowkeep.operators.filters import delete_where
 from fallowkeep.operators.keys import delete_by_keys, select_by_keys
+from fallowkeep.session import shuffle_partitions
 from fallowkeep.sources.files import Journal, Location, NewFolder, plain_path
-from fallowkeep.sources.schemas import SchemaError, require_columns
+from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SchemaError, require_columns
 from fallowkeep.sources.scratch import write_counted
 from fallowkeep.sources.tables import Tables, small_frame
 
 FOLDER_COLUMN = "part"
+# Amendments are merged into their table once they reach this share of its rows, so that merging
+# costs a constant per amended row. Until then they are kept in at most so many folders.
+MAX_AMENDED_SHARE = 0.25
+MAX_AMENDMENTS = 32
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The folders that this application has written, by table.
+_own_folders: defaultdict[str, list[NewFolder]] = defaultdict(list)
+
+
+class Order(NamedTuple):
+    """Every file is sorted by ``column``, so that a scan for a range of it skips most pages.
+
+    If ``ranged``, every file also holds a range of its own, so that deleting one rewrites few.
+    """
+
+    column: str
+    ranged: bool = False
+
+
+# A purge batch is one range of account ids. It is deleted from two tables and looked up in three.
+ORDERS = {
+    "accounts": Order("id", ranged=True),
+    QUEUE: Order("account_id", ranged=True),
+    "wallets": Order("account_id"),
+    "inventory": Order("account_id"),
+    ARCHIVE: Order("account_id"),
+}
+
 
 class CheckFailed(RuntimeError):
     """Written rows do not add up to their source, so they were not published."""
@@ -51,6 +81,9 @@ class _Version:
     rows: int = 0
     layout: str | None = None
     receipts: dict[str, int] = field(default_factory=dict)
+    amendments: Sequence[str] = ()
+    amended_rows: int = 0
+    amended_by: str | None = None
 
     def plus(self, paths: Sequence[str], rows: int) -> "_Version":
         """This version together with ``paths`` that are stored already and hold ``rows``."""
@@ -65,6 +98,7 @@ class StoredTable:
         empty: The schema under which a table without ``initial`` rows reads as empty.
         layout: A SQL expression; rows are written into one subfolder per value. Once used,
             it stays with the table.
+        order: How rows are arranged whenever they are written.
     """
 
     def __init__(
@@ -73,11 +107,13 @@ class StoredTable:
         initial: Callable[[], DataFrame] | None = None,
         empty: StructType | str | None = None,
         layout: str | None = None,
+        order: Order | None = None,
     ) -> None:
         self.location = location.qualified()
         self._initial = initial
         self._empty = empty
         self._layout = layout
+        self._order = order
         self._versions = Journal(location / "_versions")
         self._latest = _Version()
 
@@ -89,6 +125,8 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
         current = self._current()
+        if current.amendments:
+            return self._scan_amended(current)
         if current.number:
             return self._scan(current, current.paths)
         if self._initial is not None:
@@ -98,8 +136,10 @@ class StoredTable:
         raise KeyError(f"no table at {self.location.path}")
 
     def count(self) -> int:
-        """The number of rows, without a scan once the table is stored."""
+        """The number of rows, without a scan if the table is stored and has no amendments."""
         current = self._current()
+        if current.amendments:
+            return self.read().count()
         return current.rows if current.number else self._initial_count
 
     def files(self) -> list[str]:
@@ -119,12 +159,28 @@ class StoredTable:
         found = suspects(located).select("_file").distinct().collect()
         return sorted(plain_path(file) for (file,) in found)
 
+    def read_every_file(self) -> DataFrame:
+        """The rows of all data files under a stored table's location, current or not."""
+        return self.read_files([self.location.path])
+
     def retired_files(self) -> list[str]:
         """Files left by earlier versions and stopped jobs, to delete while no job is running."""
         if not self.version:
             return []
-        written = self.read_files([self.location.path]).inputFiles()
-        return sorted(set(map(plain_path, written)) - set(self.files()))
+        return sorted(set(map(plain_path, self.read_every_file().inputFiles())) - set(self.files()))
+
+    def remove_retired(self) -> None:
+        """Remove all that this application wrote for the table and is no longer part of it.
+
+        DataFrames that were read before the last change stop working. What other applications
+        wrote is never touched.
+        """
+        self._merge_amendments()
+        current = set(self._current().paths)
+        own = _own_folders[self.location.path]
+        for folder in own:
+            folder.remove_all_but(current)
+        own[:] = [folder for folder in own if folder.exists()]
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows added after ``version``, for a table that has only grown since."""
@@ -171,6 +227,7 @@ class StoredTable:
             return 0
         if self._initial is not None:
             self.ensure_stored()
+        self._merge_amendments()
         current = self._current()
         written = self._write(self._conform(rows, current), current)
         if written.rows or not current.number:
@@ -179,15 +236,15 @@ class StoredTable:
 
     def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
         """Put ``rows`` in the place of some of the table's ``files``, in one step."""
-        current, stored = self._current(), set(self.files())
-        if not stored.issuperset(files):
-            raise ValueError(f"not part of {self.location.path}: {min(set(files) - stored)}")
+        current = self._current()
+        inside = tuple(f"{path}/" for path in current.paths)
+        if current.amendments or not all(f"{file}/".startswith(inside) for file in files):
+            raise ValueError(f"not current files of {self.location.path}: {min(files)} and others")
         # Only the files of a folder that has lost some are listed one by one.
-        listed, broken = set(current.paths), set(map(dirname, files))
-        kept = {
-            file if file in listed or dirname(file) in broken else dirname(file)
-            for file in stored - set(files)
-        }
+        spark, replaced = self.location.spark, set(files)
+        kept = [
+            rest.path for path in current.paths for rest in Location(spark, path).all_but(replaced)
+        ]
         kept_rows = current.rows - self._scan(current, files).count() if kept else 0
         written = self._write(self._conform(rows, current), current)
         self._publish(written.plus(sorted(kept), kept_rows))
@@ -202,10 +259,11 @@ class StoredTable:
         Only files with a row that ``suspects`` returns are rewritten, so it must return at
         least the rows to be deleted.
         """
+        self._merge_amendments()
         before = self.count()
         if not self.version:
             self.replace_rows(survivors(self.read()))
-        elif files := self._files_to_rewrite(suspects):
+        elif files := self.files_holding(suspects, self._current().paths):
             self.replace_files(files, survivors(self.read_files(files)))
         return before - self.count()
 
@@ -222,26 +280,62 @@ class StoredTable:
             lambda rows: delete_by_keys(rows, column, keys, unique),
         )
 
-    def update(self, keys: DataFrame, change: Transform) -> None:
-        """Replace the rows of the files that hold any of ``keys`` by ``change`` of them.
+    def amend(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        """Make ``rows``, by default none, all that the table holds for some ``keys``.
+
+        Only the change is written, and readers apply it. That suits many small changes to
+        scattered keys, each of which would otherwise rewrite most files.
 
-        ``change`` receives all stored rows of those keys along with their neighbours, which it
-        must pass on. It may add rows for new keys. Meant for tables with few rows per key.
+        Args:
+            keys: Distinct, non-null values in one column, which is named as in the table.
         """
-        if not self.version:
-            self.replace_rows(change(self.read()))
+        (key,) = keys.columns
+        rows = self.read().limit(0) if rows is None else rows
+        if self._current().amended_by != key:
+            self._merge_amendments()
+        current = self._current()
+        if not current.rows:
+            self.replace_rows(delete_by_keys(self.read(), key, keys).unionByName(rows))
             return
-        files = self._files_to_rewrite(lambda rows: rows.join(keys, keys.columns, "left_semi"))
-        self.replace_files(files, change(self.read_files(files)))
+
+        change = (
+            self._conform(rows, current)
+            .withColumn("_erases", F.lit(False))
+            .unionByName(keys.withColumn("_erases", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_amendment", F.lit(current.number))
+        )
+        earlier, count = current.amendments, current.amended_rows
+        if len(earlier) >= MAX_AMENDMENTS:
+            change, earlier, count = change.unionByName(self._scan_amendments(current)), (), 0
+        folder = self._new_folder()
+        if not (written := write_counted(change, folder.path)):
+            folder.remove()
+            return
+        amended = {"amendments": [*earlier, folder.path], "amended_rows": count + written}
+        self._publish(replace(current, number=current.number + 1, amended_by=key, **amended))
+        if count + written > MAX_AMENDED_SHARE * current.rows:
+            self._merge_amendments()
 
     @cached_property
     def _initial_count(self) -> int:
         return self.read().count()
 
-    def _files_to_rewrite(self, suspects: Transform) -> list[str]:
-        """Rewriting a lone file costs little more than searching it."""
-        files = self.files()
-        return files if len(files) == 1 else self.files_holding(suspects, self._current().paths)
+    def _merge_amendments(self) -> None:
+        if self._current().amendments:
+            self.replace_rows(self.read())
+
+    def _scan_amendments(self, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add("_erases", "boolean")
+        reader = self.location.spark.read.schema(schema.add("_amendment", "integer"))
+        return reader.parquet(*version.amendments)
+
+    def _scan_amended(self, version: _Version) -> DataFrame:
+        """An amended key has the rows of its last amendment."""
+        key, changes = version.amended_by, self._scan_amendments(version)
+        last = changes.where("_erases").groupBy(key).agg(F.max("_amendment").alias("_amendment"))
+        untouched = delete_by_keys(self._scan(version, version.paths), key, last.select(key))
+        new = changes.where("NOT _erases").join(last, last.columns, "left_semi")
+        return untouched.unionByName(new.drop("_erases", "_amendment"))
 
     def _current(self) -> _Version:
         if self._latest.number != (number := self.version):
@@ -250,7 +344,7 @@ class StoredTable:
 
     def _load(self, number: int) -> _Version:
         version = _Version(**self._versions.record(number))
-        return replace(version, paths=[f"{self.location.path}/{path}" for path in version.paths])
+        return _with_paths(version, lambda path: f"{self.location.path}/{path}")
 
     def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
         spark, schema = self.location.spark, StructType.fromJson(version.schema)
@@ -268,23 +362,42 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, current: _Version) -> _Version:
         """Write ``rows`` to a new folder; returns the next version, holding just them."""
-        folder, layout = NewFolder(self.location, "rows"), self._layout or current.layout
-        if layout:
-            labelled = rows.withColumn(FOLDER_COLUMN, F.expr(layout))
-            count = write_counted(labelled, folder.path, FOLDER_COLUMN)
-        else:
-            count = write_counted(rows, folder.path)
+        folder, layout = self._new_folder(), self._layout or current.layout
+        arranged = self._arranged(rows, layout)
+        count = write_counted(arranged, folder.path, *arranged.columns[len(rows.columns) :])
         if not count:
             folder.remove()
         paths = [folder.path] if count else []
         schema = rows.schema.toNullable().jsonValue()
         return _Version(current.number + 1, schema, paths, count, layout, current.receipts)
 
+    def _arranged(self, rows: DataFrame, layout: str | None) -> DataFrame:
+        """``rows`` in the table's order, with a last column for their subfolder if they get one."""
+        if self._order and self._order.ranged:
+            rows = rows.repartitionByRange(self._order.column)
+            # With neighbouring files in one subfolder, what a deleted range leaves is few paths.
+            if (together := isqrt(shuffle_partitions(rows.sparkSession))) > 2:
+                layout = layout or f"spark_partition_id() div {together}"
+        subfolders = [FOLDER_COLUMN] if layout else []
+        if layout:
+            rows = rows.select("*", F.expr(layout).alias(FOLDER_COLUMN))
+        return rows.sortWithinPartitions(*subfolders, self._order.column) if self._order else rows
+
+    def _new_folder(self) -> NewFolder:
+        folder = NewFolder(self.location, "rows")
+        _own_folders[self.location.path].append(folder)
+        return folder
+
     def _publish(self, version: _Version, receipt: Receipt | None = None) -> None:
         """Paths are recorded relative to the table, so that a store can be copied or moved."""
-        paths = [path.removeprefix(f"{self.location.path}/") for path in version.paths]
+        relative = _with_paths(version, lambda path: path.removeprefix(f"{self.location.path}/"))
         receipts = version.receipts | ({receipt.writer: receipt.step} if receipt else {})
-        self._versions.add(asdict(replace(version, paths=paths, receipts=receipts)), version.number)
+        self._versions.add(asdict(replace(relative, receipts=receipts)), version.number)
+
+
+def _with_paths(version: _Version, respell: Callable[[str], str]) -> _Version:
+    paths, amendments = (list(map(respell, some)) for some in (version.paths, version.amendments))
+    return replace(version, paths=paths, amendments=amendments)
 
 
 class Store(Tables):
@@ -304,7 +417,7 @@ class Store(Tables):
     ) -> StoredTable:
         """The table called ``name``. If it exists nowhere, it starts with the schema ``empty``."""
         initial = (lambda: self.initial[name]) if name in self.initial else None
-        return StoredTable(self.location / name, initial, empty, layout)
+        return StoredTable(self.location / name, initial, empty, layout, ORDERS.get(name))
 
     def quarantine(self, name: str, empty: StructType | str | None = None) -> StoredTable:
         """The table for the rows that were refused on their way into ``name``."""
@@ -318,6 +431,14 @@ class Store(Tables):
         """The ``retired_files`` of all tables."""
         return [file for name in self for file in self.table(name).retired_files()]
 
+    def remove_retired(self) -> None:
+        """Apply ``remove_retired`` to all tables, also to those whose first write failed."""
+        for name in self.location.names():
+            self.table(name).remove_retired()
+
+    def __contains__(self, name: object) -> bool:
+        return name in self.initial or self.table(str(name)).version > 0
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 

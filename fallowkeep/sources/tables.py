@@ -4,9 +4,11 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fallowkeep.functions.columns import named
 from fallowkeep.session import concurrently
 from fallowkeep.sources.files import Location
 from fallowkeep.sources.schemas import ARCHIVE, SCHEMAS, as_struct, require_columns
@@ -33,6 +35,13 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def checksum(rows: DataFrame) -> str:
+    """A hash of all rows that does not depend on their order."""
+    # Hashing skips nulls, so a value could otherwise move to an empty column unnoticed.
+    values = [part for name in rows.columns for part in (named(name), named(name).isNull())]
+    return str(rows.agg(F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).first()[0])
+
+
 class Export(Tables):
     """A database export: one Parquet file or folder called ``<table>.parquet`` per table.
 
@@ -45,6 +54,7 @@ class Export(Tables):
     """
 
     def __init__(self, spark: SparkSession, folder: str, names: Iterable[str] = ()) -> None:
+        self.spark = spark
         self._folder = Location(spark, folder).qualified()
         self._opened: dict[str, DataFrame] = {}
         required = list(dict.fromkeys(names))
@@ -52,8 +62,10 @@ class Export(Tables):
         concurrently(spark, self.__getitem__, required)
 
     def fingerprint(self, name: str) -> str:
-        """Text that differs once a table has been exported anew, here or to another folder."""
-        return self._location(name).fingerprint()
+        """A hash of the paths, sizes and modification times of a table's files."""
+        spark, path = self.spark, self._location(name).path
+        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        return checksum(files.select("path", "length", "modificationTime"))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -74,7 +86,7 @@ class Export(Tables):
         return sum(1 for _ in self)
 
     def _open(self, name: str) -> DataFrame:
-        spark, location = self._folder.spark, self._location(name)
+        spark, location = self.spark, self._location(name)
         if name == ARCHIVE and not location.exists():
             return small_frame(spark, [], SCHEMAS[name])
         return require_columns(scan_table(spark, location.path), SCHEMAS[name], location.path)

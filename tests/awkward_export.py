@@ -15,6 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fallowkeep.sources.schemas import SCHEMAS, as_struct
 
+# An export may come with the rows that changed on the following day.
+ALL_SCHEMAS = SCHEMAS | {f"next_{n}": SCHEMAS[n] for n in ("accounts", "payments", "inventory")}
+
 HOT_ACCOUNT = 2
 ACCOUNT_IDS = [-(2**63), -7, 0, *range(1, 420), 2**53 + 1, 2**63 - 1]
 
@@ -52,7 +55,7 @@ MISTYPED = {
 
 def write_export(folder, tables):
     """Write each table, given as a list of dicts, as a folder of three files."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in ALL_SCHEMAS.items():
         (folder / f"{name}.parquet").mkdir(parents=True)
         for part in range(3):
             rows = tables.get(name, [])[part::3]
@@ -83,7 +86,16 @@ class AwkwardRows:
             "purge_queue": [{"account_id": self.owner(null=0)} for _ in range(500)],
             "archive_docs": self.repeated([self.document() for _ in range(1500)]),
         }
-        return {name: self.random.sample(rows, len(rows)) for name, rows in tables.items()}
+        shuffled = {name: self.random.sample(rows, len(rows)) for name, rows in tables.items()}
+        return shuffled | {
+            "legal_holds": self.repeated([self.hold() for _ in range(600)]),
+            "next_accounts": [self.account(id_) for id_ in self.random.sample(ACCOUNT_IDS, 150)],
+            "next_payments": [self.payment(n) | {"account_id": n} for n in range(300, 420, 3)],
+            "next_inventory": [self.piece(id_) for id_ in range(700, 1000)],
+        }
+
+    def hold(self):
+        return {"account_id": self.owner(), "placed_at": self.time(), "released_at": self.time()}
 
     def pick(self, *choices, null=0.08):
         return None if self.random.random() < null else self.random.choice(choices)

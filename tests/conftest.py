@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fallowkeep.session import build_session
 from fallowkeep.sources.store import Store
@@ -16,9 +17,11 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1"
+            " -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.maxMetadataStringLength": "400",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
@@ -62,6 +65,19 @@ def empty_export(spark, tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The path and physical plan of every Parquet write from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, *arguments, **options):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.fixture
 def new_store(spark, tmp_path):
     """Makes a store over the given tables, in a folder whose name needs escaping in a URI."""

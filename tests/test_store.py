@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fallowkeep.session import concurrently
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SchemaError
-from fallowkeep.sources.scratch import Materialized, shared_folder
+from fallowkeep.sources.scratch import Materialized, scratch_scope, settled, shared_folder
 from fallowkeep.sources.store import CheckFailed, Receipt, Store
-from fallowkeep.sources.tables import Export
-from tests.support import table, values
+from fallowkeep.sources.tables import Export, small_frame
+from tests.support import bag, table, values
 
 
 @pytest.fixture
@@ -65,6 +66,49 @@ def test_files_retired_earlier_do_not_come_back_with_their_folder(spark, numbers
     assert ids(numbers) == [id_ for id_ in range(70) if id_ not in (5, 15, 45)]
 
 
+def test_removing_retired_files_leaves_exactly_the_survivors(spark, numbers, new_store):
+    with pytest.raises(Exception, match="disk full"):
+        numbers.replace_rows(numbers.read().where("id < 35 OR raise_error('disk full')"))
+    numbers.delete_where(F.col("id").between(5, 14))
+    numbers.amend(spark.range(39, 40))
+    for _ in range(2):
+        new_store().remove_retired()
+    on_disk = spark.read.parquet(numbers.location.path, recursiveFileLookup=True)
+    assert values(on_disk, "id") == ids(numbers) == [*range(5), *range(15, 39)]
+
+
+def test_files_that_others_wrote_are_listed_but_never_removed(spark, numbers, new_store, tmp_path):
+    store = Store(spark, str(copytree(new_store().location.path, tmp_path / "copy")))
+    foreign = store.table("numbers").files()
+    store.table("numbers").delete_where(F.lit(True))
+    store.remove_retired()
+    assert store.retired_files() == foreign
+
+
+def test_amendments_rewrite_nothing_until_they_are_many(spark, new_store, monkeypatch):
+    def amend(keys, *rows):
+        stored.amend(small_frame(spark, zip(keys), "id bigint"), small_frame(spark, rows, schema))
+
+    monkeypatch.setattr("fallowkeep.sources.store.MAX_AMENDMENTS", 2)
+    stored, schema = new_store().table("states"), "id bigint, state string"
+    stored.replace_rows(spark.range(0, 100, numPartitions=4).withColumn("state", F.lit("old")))
+    original = set(stored.files())
+    amend([1, 30, 200], (1, "a"), (1, "b"), (200, "c"))
+    amend([1, 60], (1, "d"))
+    amend([30, 200], (30, "e"))
+
+    changed = {(1, "d"), (30, "e")}
+    assert original < set(stored.files()) and len(stored._current().amendments) == 1
+    assert set(bag(new_store()["states"].where("state != 'old'"))) == changed
+    assert ids(stored) == [id_ for id_ in range(100) if id_ != 60]
+
+    amend(range(70, 100))
+    assert not original & set(stored.files())
+    amend([2])
+    assert stored.delete_where(F.col("state") == "old") == 66
+    assert set(bag(stored.read())) == changed
+
+
 def test_compacting_merges_small_files(numbers):
     numbers.compact()
     assert (ids(numbers), len(numbers.files())) == (list(range(40)), 1)
@@ -146,6 +190,21 @@ def test_working_files_go_to_the_shared_folder_and_are_released(spark):
     assert not file.exists()
 
 
+def test_a_scope_frees_its_tables_and_a_settled_function_keeps_only_its_result(spark):
+    working = []
+
+    @settled
+    def doubled():
+        working.extend(concurrently(spark, Materialized, [spark.range(3)]))
+        return working[0].rows.selectExpr("2 * id AS id")
+
+    with scratch_scope():
+        result = doubled()
+        file = Path(result.inputFiles()[0].removeprefix("file://"))
+        assert not working[0].folder.exists() and values(result, "id") == [0, 2, 4]
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
