@@ -15,7 +15,7 @@ from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
 from fallowkeep.sources.tables import Tables
 from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
-from fallowkeep.streaming.state import fold, fold_into, on_new_clock, replace_accounts
+from fallowkeep.streaming.state import fold, fold_into, on_new_clock
 
 # A policy with this one guard builds its queue from the protected_table, and reads no ledger.
 STREAMED_GUARD = Guard("protected_accounts", "protected_accounts", "account_id", "last_at")
@@ -45,9 +45,11 @@ def track_protected_accounts(
         for guard in guards
     )
     table = protected_table(store)
+    folds = {"sources": F.bit_or, "first_at": F.min, "last_at": F.max}
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fold_into(table, batch, {"sources": F.bit_or, "first_at": F.min, "last_at": F.max})
+        with Materialized(fold(batch, folds)) as news:
+            fold_into(table, news, folds)
 
     named = mentions.where("account_id IS NOT NULL")
     return follow(named, store, "protected_accounts", apply_batch, trigger)
@@ -87,7 +89,7 @@ def track_dormant_spells(
             fold_into(days, new_days, folds)
             seen = new_days.select("account_id").distinct()
             their_days = days.read().join(seen, "account_id", "left_semi")
-            replace_accounts(spells, seen, spells_in(their_days))
+            spells.amend(seen, spells_in(their_days))
 
     on_new_clock(store, job, now, lambda: spells.replace_rows(spells_in(days.read())))
     columns = ("account_id", "date(seen_at) AS day", "seen_at AS first_at", "seen_at AS last_at")

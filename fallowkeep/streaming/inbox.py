@@ -28,8 +28,9 @@ def read_inbox(
         format="parquet",
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
-        # By default Spark skips a file that was written a week before the newest one.
-        maxFileAge="3650d",
+        # By default Spark skips a file that was written a week before the newest one. Copies
+        # can be dated 1970, so the age must reach past that from any date.
+        maxFileAge="10000000d",
     )
 
 

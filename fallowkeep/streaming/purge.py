@@ -57,7 +57,7 @@ def serve_deletion_requests(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         archive_related(store, batch, archive, now or datetime.now(), collections)
-        accounts.delete_by_keys("id", batch)
+        accounts.amend(batch.toDF("id").dropna().distinct())
         served.append_rows(batch, Receipt(job, batch_id))
 
     return follow(streams[QUEUE].select("account_id"), store, job, apply_batch, trigger)

@@ -10,7 +10,6 @@ from fallowkeep.functions.times import moment
 from fallowkeep.operators.candidates import account_tiers, guard_mentions, tier_cutoff
 from fallowkeep.operators.filters import keep_unaffiliated
 from fallowkeep.operators.grouping import union_all
-from fallowkeep.operators.keys import referenced_keys
 from fallowkeep.plans.runs import mark_backup
 from fallowkeep.policy import EVENT_LOG_POLICY, Policy
 from fallowkeep.sources.schemas import QUEUE
@@ -18,7 +17,7 @@ from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
 from fallowkeep.sources.tables import Tables
 from fallowkeep.streaming.inbox import CATCH_UP, Trigger, follow
-from fallowkeep.streaming.state import fold, fold_into, on_new_clock, replace_accounts
+from fallowkeep.streaming.state import fold, fold_into, on_new_clock
 
 
 def keep_queue_current(
@@ -41,23 +40,25 @@ def keep_queue_current(
     )
     folds = {"last_seen_at": F.max, "protected": F.bool_or}
 
-    def candidates() -> DataFrame:
+    def candidates(accounts: DataFrame, heard: DataFrame) -> DataFrame:
         return (
-            account_tiers(keep_unaffiliated(store["accounts"], "clan_id"), policy.tiers)
-            .join(signals.read().where("NOT protected").drop("protected"), "account_id")
+            account_tiers(keep_unaffiliated(accounts, "clan_id"), policy.tiers)
+            .join(heard.where("NOT protected").drop("protected"), "account_id")
             .where(F.col("last_seen_at") < tier_cutoff(policy.tiers, as_of))
         )
 
     def rebuild() -> None:
         mark_backup(store, complete=False)
-        queue.replace_rows(candidates())
+        queue.replace_rows(candidates(store["accounts"], signals.read()))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with Materialized(fold(batch, folds)) as news:
             fold_into(signals, news, folds)
             changed = news.select("account_id")
+            accounts = store["accounts"].join(changed.toDF("id"), "id", "left_semi")
+            heard = signals.read().join(changed, "account_id", "left_semi")
             mark_backup(store, complete=False)
-            replace_accounts(queue, changed, candidates().join(changed, "account_id", "left_semi"))
+            queue.amend(changed, candidates(accounts, heard))
 
     on_new_clock(store, job, as_of, rebuild)
     return follow(_signals(streams, policy), store, job, apply_batch, trigger)
@@ -78,9 +79,12 @@ def cancel_active(
         return rows.where(F.col(time).between(moment(since), moment(until)))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ever_queued = referenced_keys((table.read(), "account_id") for table in (queue, causes))
-        fold_into(causes, fold(batch, folds).join(ever_queued, "account_id", "left_semi"), folds)
-        queue.delete_by_keys("account_id", causes.read().select("account_id"))
+        with Materialized(fold(batch, folds)) as news:
+            ever_queued = union_all(table.read().select("account_id") for table in (queue, causes))
+            concerned = ever_queued.join(news, "account_id", "left_semi").distinct()
+            with Materialized(news.join(concerned, "account_id")) as cancelled:
+                fold_into(causes, cancelled, folds)
+                queue.amend(cancelled.select("account_id"))
 
     activity = union_all([timely("logons", "seen_at"), timely("payments", "paid_at")], pad=True)
     return follow(activity, store, "queue_cancellation", apply_batch, trigger)

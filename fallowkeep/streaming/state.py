@@ -2,7 +2,7 @@
 
 Retention must honour a row however late it comes, so no watermark could ever drop state. It lives
 in stored tables instead, where other jobs can read it too. They are built from minima, maxima and
-unions, which order and repeats cannot affect, and a batch rewrites only its own accounts' files.
+unions, which order and repeats cannot affect, and a batch writes only its own accounts' rows.
 """
 
 from collections.abc import Callable, Mapping
@@ -24,14 +24,8 @@ def fold(rows: DataFrame, folds: Folds) -> DataFrame:
 def fold_into(table: StoredTable, rows: DataFrame, folds: Folds) -> None:
     """``fold`` new rows together with a per-account table of the same columns."""
     accounts = rows.select("account_id").distinct()
-    table.update(accounts, lambda stored: fold(stored.unionByName(rows), folds))
-
-
-def replace_accounts(table: StoredTable, accounts: DataFrame, rows: DataFrame) -> None:
-    """Make ``rows`` all that a per-account ``table`` holds for the distinct ids ``accounts``."""
-    table.update(
-        accounts, lambda stored: stored.join(accounts, "account_id", "left_anti").unionByName(rows)
-    )
+    theirs = table.read().join(accounts, "account_id", "left_semi")
+    table.amend(accounts, fold(theirs.unionByName(rows), folds))
 
 
 def on_new_clock(store: Store, job: str, clock: datetime, refresh: Callable[[], object]) -> None:

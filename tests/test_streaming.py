@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta
 from functools import partial
+from time import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -72,21 +73,39 @@ def test_replay_delivers_every_row_once_in_three_batches_and_two_runs(spark, new
     assert sorted(id_ for batches in runs for batch in batches for id_ in batch) == list(range(300))
 
 
-def test_a_file_that_was_written_long_ago_is_still_read(spark, new_store, feed, tmp_path):
+@pytest.mark.parametrize("written", [time() - 30 * 86_400, 0], ids=["month", "1970"])
+def test_a_file_that_was_written_long_ago_is_still_read(spark, new_store, feed, tmp_path, written):
     store = new_store()
     job = partial(accounts.track_protected_accounts, store=store)
     feed(job, payments=("account_id", 1))
 
     delayed = tmp_path / "inbox" / "payments" / "delayed"
     table(spark, "payments", "account_id", 2).write.parquet(str(delayed))
-    last_month = (datetime.now() - 30 * DAY).timestamp()
     for file in delayed.iterdir():
-        os.utime(file, (last_month, last_month))
+        os.utime(file, (written, written))
     feed(job)
 
     assert values(accounts.protected_table(store).read(), "account_id") == [1, 2]
 
 
+def test_a_small_batch_rewrites_no_file_of_the_state(spark, new_store, feed_with_crash):
+    store = new_store()
+    protected = accounts.protected_table(store)
+    times = (f"timestamp_ntz '{NOW}' AS {name}" for name in ("first_at", "last_at"))
+    known = spark.range(4000).repartition(8).selectExpr("id AS account_id", "1L AS sources", *times)
+    protected.replace_rows(known)
+    files = set(protected.files())
+
+    payers = [*range(0, 3900, 100), 5000]
+    feed_with_crash(
+        partial(accounts.track_protected_accounts, store=store), payments=("account_id", *payers)
+    )
+
+    assert len(files) == 8 and files < set(protected.files())
+    assert values(store["protected_accounts"], "account_id") == [*range(4000), 5000]
+    assert bag(store["protected_accounts"], "sources") == {0b1: 3961, 0b101: 39, 0b100: 1}
+
+
 def test_calls_are_routed_once(spark, new_store, feed, feed_with_crash):
     store = new_store(accounts=table(spark, "accounts", "id", 1))
     job = partial(sweep.sweep_gateway_calls, store=store)
