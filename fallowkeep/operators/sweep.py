@@ -19,11 +19,11 @@ _MATCHED = "_matched"
 
 @dataclass(frozen=True)
 class Ownerless:
-    """Deletes rows with a null ``key``; ``only`` is a SQL condition that narrows the rule."""
+    """Deletes rows with a null ``key``; ``only`` narrows that to a column and its exact text."""
 
     table: str
     key: str = "account_id"
-    only: str | None = None
+    only: tuple[str, str] | None = None
 
     def survivors(self, rows: DataFrame, tables: Tables, as_of: Time) -> DataFrame:
         """The rows that the rule leaves."""
@@ -36,7 +36,8 @@ class Ownerless:
         return rows.withColumn(_MATCHED, self._condition())
 
     def _condition(self) -> Column:
-        return F.col(self.key).isNull() & F.expr(self.only or "true")
+        ownerless = F.col(self.key).isNull()
+        return ownerless & (F.col(self.only[0]) == self.only[1]) if self.only else ownerless
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ Rule = Ownerless | Orphaned | Expired
 # The daily sweep, in order. Its first two rules clear the guard nulls that are known to be
 # harmless, which would otherwise block every purge.
 DAILY_RULES: tuple[Rule, ...] = (
-    Ownerless("payments", only="channel = 'kiosk'"),
+    Ownerless("payments", only=("channel", "kiosk")),
     Ownerless("gateway_log"),
     Orphaned("gateway_log"),
     Expired("auth_keys", "expires_at"),
@@ -89,6 +90,11 @@ DAILY_RULES: tuple[Rule, ...] = (
 HARMLESS_NULL_RULES = tuple(rule for rule in DAILY_RULES if isinstance(rule, Ownerless))
 
 
+def doomed(rule: Rule, rows: DataFrame, tables: Tables, as_of: Time) -> DataFrame:
+    """The rows that ``rule`` deletes, by a filter that reaches the scan."""
+    return rule.flag(rows, tables, as_of).where(_MATCHED).drop(_MATCHED)
+
+
 def sweep_tables(tables: Tables, rules: Sequence[Rule], as_of: Time) -> Tables:
     """``tables`` as the ``rules`` leave them. Each rule sees the result of the earlier ones."""
     swept = ChainMap({}, tables)

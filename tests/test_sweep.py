@@ -9,7 +9,8 @@ from fallowkeep.plans.runs import JobStopped, run_history, stop_after
 from fallowkeep.plans.sweep import BIN_COLUMNS, recycle_bin, run_sweep, sweep_into_bin, undo_rule
 from fallowkeep.queries.common import SWEPT_TABLES
 from fallowkeep.sources.schemas import ARCHIVE
-from fallowkeep.sources.store import StoredTable
+from fallowkeep.sources.store import Store, StoredTable
+from fallowkeep.sources.tables import Export
 from tests.support import LONG_AGO, NOW, bag, table, values
 
 TOMORROW = NOW + timedelta(days=1)
@@ -55,6 +56,31 @@ def test_a_failed_rule_ends_the_run_and_keeps_the_earlier_ones(new_store, tables
     assert (run["status"], [step["rule_no"] for step in run["steps"]]) == ("failed", [1])
 
 
+def test_rules_for_one_table_are_published_and_reported_one_by_one(new_store, tables):
+    store = new_store(**tables)
+    with pytest.raises(KeyError):
+        run_sweep(store, NOW, [*DAILY_RULES[:2], Orphaned("gateway_log", parent="no_such_table")])
+    assert values(store["gateway_log"], "id") == [2, 3]
+
+    with pytest.raises(JobStopped):
+        run_sweep(store, NOW, on_step=stop_after("rule 2"))
+    assert values(store["gateway_log"], "id") == [2, 3]
+    assert [len(run["steps"]) for run in run_history(store)] == [2, 2]
+
+
+def test_filters_reach_the_scan_and_a_second_sweep_writes_nothing(
+    spark, awkward_export, tmp_path, write_plans
+):
+    store = Store(spark, str(tmp_path), Export(spark, str(awkward_export)))
+    run_sweep(store, NOW)
+    (visits,) = (plan for path, plan in write_plans if "/ip_log/" in path)
+    assert "PushedFilters: [Or(GreaterThanOrEqual(added_at" in visits
+
+    write_plans.clear()
+    run_sweep(store, NOW)
+    assert write_plans == []
+
+
 def test_a_rule_sees_what_earlier_rules_left_of_other_tables(new_store, tables):
     store = new_store(**tables)
     rules = [Expired("accounts", "registered_at"), Orphaned("gateway_log")]
