@@ -1,25 +1,31 @@
 """Keeping the large logs small: expiry by day, monthly totals and a table of last logons."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fallowkeep.functions.columns import sum_or_zero
 from fallowkeep.functions.times import Time, moment
 from fallowkeep.operators.filters import drop_expired
-from fallowkeep.operators.grouping import first_rows, sum_by_key
+from fallowkeep.operators.grouping import first_rows, sum_by_key, union_all
 from fallowkeep.policy import Guard
 from fallowkeep.sources.schemas import SCHEMAS, TIME_COLUMNS
-from fallowkeep.sources.store import FOLDER_COLUMN, CheckFailed, Store
+from fallowkeep.sources.scratch import Materialized
+from fallowkeep.sources.store import FOLDER_COLUMN, CheckFailed, Receipt, Store
 
 CASH_TOTALS = "cash_log_monthly"
+CASH_TOTALS_SCHEMA = """
+    account_id bigint, currency string, month_start date, entries bigint, credit decimal(38,2),
+    debit decimal(38,2), last_at timestamp_ntz"""
 CASH_DETAIL = "cash_log_detail"
 ROLLUP_GUARDS = (
     Guard(CASH_TOTALS, CASH_TOTALS, "account_id", "last_at", split_by="currency"),
     Guard(CASH_DETAIL, CASH_DETAIL, "account_id", "logged_at", split_by="currency"),
 )
+_ROLLUP, _TICK = "rollup", timedelta(microseconds=1)
+_FIGURES = ("entries", "credit", "debit")
 
 LAST_LOGONS = "last_logons"
 LAST_LOGONS_SCHEMA = """
@@ -83,38 +89,60 @@ def roll_up_cash_log(store: Store, before: Time) -> None:
     """Fold the entries logged ``before`` a time into totals per account, currency and month.
 
     Writes ``cash_log_monthly`` and ``cash_log_detail``, which hold each entry once between them.
-    The totals are published only if the two give every account the ledger's own counts and sums.
+    Neither is published unless the two give every account the same counts and sums as before.
     ``cash_log`` itself stays: before retiring it, add the ``ROLLUP_GUARDS`` to the policy.
+
+    A later run adds the detail that has aged since to the stored totals. Of the ledger, if there
+    still is one, it reads only what is not older than the last cutoff. So a cutoff must lie
+    further back than rows can be late.
     """
-    ledger, amount, keys = store["cash_log"], F.col("amount"), ["account_id", "currency"]
-    entries = ledger.select("id", "currency", "account_id", "amount", "logged_at").distinct()
-    totals = (
-        entries.where(F.col("logged_at") < moment(before))
-        .groupBy("account_id", "currency", F.trunc("logged_at", "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("entries"),
-            sum_or_zero(amount, amount > 0).cast("decimal(38,2)").alias("credit"),
-            sum_or_zero(amount, amount < 0).cast("decimal(38,2)").alias("debit"),
-            F.max("logged_at").alias("last_at"),
+    monthly = store.table(CASH_TOTALS, empty=CASH_TOTALS_SCHEMA)
+    earlier, keys = monthly.read(), ["account_id", "currency"]
+    (limit,) = store.spark.range(1, numPartitions=1).select(moment(before)).first()
+    unfolded = union_all(store[name] for name in ("cash_log", CASH_DETAIL) if name in store)
+    if (last_step := monthly.last_step(_ROLLUP)) >= 0:
+        unfolded = drop_expired(unfolded, "logged_at", datetime.min + last_step * _TICK)
+    elif monthly.version:
+        raise CheckFailed("the stored totals do not say which entries they stand for")
+    # Published with the totals, so that no entry is folded twice after a stop.
+    folded_until = Receipt(_ROLLUP, max(last_step, (limit - datetime.min) // _TICK))
+
+    with Materialized(unfolded.distinct()) as entries:
+        aged = _as_totals(entries.where(F.col("logged_at") < moment(limit)))
+        totals = earlier.unionByName(aged).groupBy(*keys, "month_start").agg(
+            F.sum("entries").alias("entries"),
+            *(F.sum(name).cast("decimal(38,2)").alias(name) for name in ("credit", "debit")),
+            F.max("last_at").alias("last_at"),
         )
-    )
 
-    def balances(written: DataFrame) -> None:
-        sides = [
-            entries.selectExpr(*keys, "-1 AS entries", "-amount AS amount"),
-            store[CASH_DETAIL].selectExpr(*keys, "1 AS entries", "amount"),
-            written.selectExpr(*keys, "entries", "credit + debit AS amount"),
-        ]
-        if wrong := sum_by_key(keys, sides).where("entries != 0 OR amount != 0").count():
-            raise CheckFailed(f"the rollup would change {wrong} balances")
-
-    if CASH_TOTALS in store:
-        earlier = store[CASH_TOTALS].selectExpr(*keys, "-entries AS entries")
-        growth = sum_by_key(keys, [earlier, entries.selectExpr(*keys, "1 AS entries")])
-        if not growth.where("entries < 0").isEmpty():
-            raise CheckFailed("the ledger lacks entries that the stored totals stand for")
-    store.table(CASH_DETAIL).replace_rows(drop_expired(ledger, "logged_at", before).distinct())
-    store.table(CASH_TOTALS).replace_rows(totals, check=balances)
+        def balances(detail: DataFrame, written: DataFrame) -> None:
+            sides = {-1: (earlier, _as_totals(entries)), 1: (written, _as_totals(detail))}
+            signed = (
+                union_all(parts).select(*keys, *((F.col(n) * sign).alias(n) for n in _FIGURES))
+                for sign, parts in sides.items()
+            )
+            changed = sum_by_key(keys, signed).where("entries != 0 OR credit != 0 OR debit != 0")
+            if wrong := changed.count():
+                raise CheckFailed(f"the rollup would change {wrong} balances")
+
+        def publish_totals(detail: DataFrame) -> None:
+            monthly.replace_rows(totals, partial(balances, detail), folded_until)
+
+        recent = drop_expired(entries, "logged_at", limit)
+        store.table(CASH_DETAIL).replace_rows(recent, check=publish_totals)
+
+
+def _as_totals(entries: DataFrame) -> DataFrame:
+    """Each ledger entry as a total of its own."""
+    return entries.selectExpr(
+        "account_id",
+        "currency",
+        "trunc(logged_at, 'month') AS month_start",
+        "1L AS entries",
+        "greatest(amount, 0) AS credit",
+        "least(amount, 0) AS debit",
+        "logged_at AS last_at",
+    )
 
 
 def merge_last_logons(store: Store, logons: DataFrame, load_no: int) -> None:
@@ -135,14 +163,14 @@ def merge_last_logons(store: Store, logons: DataFrame, load_no: int) -> None:
     def either(offered: Column, stored: str) -> Column:
         return F.when(wins, offered).otherwise(F.col(stored)).alias(stored)
 
-    def merge(stored: DataFrame) -> DataFrame:
-        return stored.join(offers, "account_id", "full").select(
-            "account_id",
-            either(F.col("seen_at"), "last_seen_at"),
-            either(F.col("offered_platform"), "platform"),
-            F.coalesce("inserted_in", F.lit(load_no)).alias("inserted_in"),
-            either(F.lit(load_no), "updated_in"),
-        )
-
     table = store.table(LAST_LOGONS, empty=LAST_LOGONS_SCHEMA)
-    table.update(timed.select("account_id").distinct(), merge)
+    accounts = timed.select("account_id").distinct()
+    theirs = table.read().join(accounts, "account_id", "left_semi")
+    merged = offers.join(theirs, "account_id", "left").select(
+        "account_id",
+        either(F.col("seen_at"), "last_seen_at"),
+        either(F.col("offered_platform"), "platform"),
+        F.coalesce("inserted_in", F.lit(load_no)).alias("inserted_in"),
+        either(F.lit(load_no), "updated_in"),
+    )
+    table.amend(accounts, merged)

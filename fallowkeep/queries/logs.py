@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fallowkeep.functions.columns import first_match
 from fallowkeep.functions.times import cutoff, moment
-from fallowkeep.operators.grouping import count_by_key
+from fallowkeep.operators.grouping import count_by_key, sum_by_key
 from fallowkeep.plans.logs import (
     CASH_TOTALS,
     LAST_LOGONS,
@@ -19,6 +19,7 @@ from fallowkeep.policy import Age
 from fallowkeep.queries.common import EXPORTED_AT, GUARD_TABLES, NOW_SQL, exported, workspace
 from fallowkeep.reports import tables as reports
 from fallowkeep.sources.schemas import TIME_COLUMNS, owner_column
+from fallowkeep.sources.scratch import Materialized
 
 LOG_TABLES = ("logons", *GUARD_TABLES, "ip_log")
 
@@ -50,13 +51,13 @@ def ip_log_day_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the IP log by day, enforce its two-day limit, and show what happened to each day."""
     log = DailyLog(workspace(spark, data_dir, "ip_log"), "ip_log")
     log.arrange()
-    before = log.table.read()
+    day, left = log.day.alias("log_day"), F.col("rows_after")
+    before = Materialized(count_by_key(["log_day"], rows_before=log.table.read().select(day))).rows
     log.expire(EXPORTED_AT - timedelta(days=2))
+    log.table.remove_retired()
 
-    day, left = log.day.alias("log_day"), F.col("rows_after")
-    days = count_by_key(
-        ["log_day"], rows_before=before.select(day), rows_after=log.table.read().select(day)
-    )
+    after = count_by_key(["log_day"], rows_after=log.table.read_every_file().select(day))
+    days = sum_by_key(["log_day"], [before, after])
     actions = {"dropped": left == 0, "untouched": left == F.col("rows_before")}
     return days.withColumn("action", first_match(actions, "rewritten"))
 
@@ -113,7 +114,8 @@ def delete_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = workspace(spark, data_dir, "inventory").table("inventory")
     inventory.ensure_stored()
     inventory.delete_where(F.expr("quantity = 0 OR (durability = 0 AND price < 100)"))
-    return inventory.read().select("id", "account_id", "quantity", "price", "durability")
+    inventory.remove_retired()
+    return inventory.read_every_file().select("id", "account_id", "quantity", "price", "durability")
 
 
 DELETE_IN_PLACE_SQL = """

@@ -1,12 +1,13 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from fallowkeep.operators.candidates import guard_columns
 from fallowkeep.operators.keys import referenced_keys
 from fallowkeep.plans import logs
-from fallowkeep.sources.store import CheckFailed
+from fallowkeep.sources.store import CheckFailed, Store
 from tests.support import LONG_AGO, NOW, bag, table, values
 
 DAY = timedelta(days=1)
@@ -42,7 +43,10 @@ def test_expiry_drops_old_days_and_rewrites_only_the_day_of_the_cutoff(log):
     assert [day for day in after if after[day] != before[day]] == ["2025-08-31"]
 
     log.expire(NOW)
+    log.table.remove_retired()
     assert files_by_day(log) == after
+    folders = Path(log.table.location.path.removeprefix("file://")).glob("*/part=*")
+    assert sorted(folder.name.removeprefix("part=") for folder in folders) == sorted(after)
 
 
 def test_expiry_also_works_on_a_log_that_was_never_arranged(log):
@@ -63,14 +67,18 @@ def test_the_rollup_protects_whom_the_ledger_did(ledger):
     assert values(protected, "account_id") == [7, 8, None]
 
 
-def test_totals_are_not_rebuilt_from_a_ledger_that_was_cut_down(ledger):
+def test_the_next_rollup_needs_no_ledger_and_equals_a_full_run(spark, ledger, new_store, tmp_path):
+    at_once = Store(spark, str(tmp_path / "at once"), ledger.initial)
+    logs.roll_up_cash_log(at_once, NOW + DAY)
     for _ in range(2):
         logs.roll_up_cash_log(ledger, NOW)
-    ledger.table("cash_log").replace_rows(ledger[logs.CASH_DETAIL])
-    with pytest.raises(CheckFailed, match="lacks entries"):
-        logs.roll_up_cash_log(ledger, NOW)
     assert ledger[logs.CASH_TOTALS].count() == 2
 
+    for store, before in ((new_store(), NOW + DAY), (ledger, NOW + DAY), (ledger, NOW)):
+        logs.roll_up_cash_log(store, before)
+        for name in (logs.CASH_TOTALS, logs.CASH_DETAIL):
+            assert bag(store[name]) == bag(at_once[name])
+
 
 def test_a_rollup_that_loses_an_account_is_not_published(ledger, monkeypatch):
     monkeypatch.setattr(logs, "drop_expired", lambda rows, *_: rows.where("id = 2"))
