@@ -1,16 +1,19 @@
 """Command line for the scheduled jobs: ``python -m fallowkeep MODE --export DIR --store DIR``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 from typing import get_args
 
 from fallowkeep.plans.cycle import Mode, RetentionCycle
-from fallowkeep.plans.exchange import take_over_export
+from fallowkeep.plans.live import LiveRetention
 from fallowkeep.policy import DEFAULT_POLICY, ActivityRule, NullRule
 from fallowkeep.session import build_session
+from fallowkeep.sources.database import Database
 from fallowkeep.sources.store import Store
 from fallowkeep.sources.tables import Export
 
@@ -24,7 +27,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         help="daily: sweep stale rows; backup: queue and archive dormant accounts; "
         "purge: delete one batch of them",
     )
-    parser.add_argument("--export", required=True, help="folder of <table>.parquet; only read")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--export", help="folder of <table>.parquet; only read")
+    source.add_argument("--database", help="JDBC URL of the live database, which is changed")
+    parser.add_argument(
+        "--properties", type=Path, help="JSON file of JDBC properties, such as user and password"
+    )
+    parser.add_argument(
+        "--legal-holds", action="store_true", help="the database has a table legal_holds to honour"
+    )
     parser.add_argument("--store", required=True, help="folder for everything the jobs write")
     parser.add_argument(
         "--as-of",
@@ -44,16 +55,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
         default=DEFAULT_POLICY.nulls,
         help="sql: a null in the money history blocks every purge; ignore: it protects nobody",
     )
+    parser.add_argument(
+        "--remove-retired",
+        action="store_true",
+        help="afterwards, remove the superseded files that this run wrote and print all others",
+    )
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fallowkeep").setLevel(logging.INFO)
     spark = build_session()
-    export = Export(spark, options.export)
-    store = Store(spark, options.store, export)
-    take_over_export(store, export)
     policy = replace(DEFAULT_POLICY, activity=options.activity, nulls=options.nulls)
-    RetentionCycle(policy=policy).run(options.mode, store, options.as_of)
+    cycle, store = RetentionCycle(policy=policy), Store(spark, options.store)
+    if options.export:
+        export = Export(spark, options.export)
+        cycle.run_on_export(options.mode, export, options.store, options.as_of)
+    else:
+        properties = json.loads(options.properties.read_text()) if options.properties else {}
+        database = Database(spark, options.database, properties)
+        LiveRetention(database, store, cycle, options.legal_holds).run(options.mode, options.as_of)
+    if options.remove_retired:
+        store.remove_retired()
+        for file in store.retired_files():
+            print(file)
 
 
 if __name__ == "__main__":

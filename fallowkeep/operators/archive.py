@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fallowkeep.functions.columns import first_match
 from fallowkeep.functions.json_values import json_text
 from fallowkeep.functions.times import Time, moment
 from fallowkeep.operators.documents import decode_bodies, one_per_key, to_documents
-from fallowkeep.operators.grouping import first_rows, union_labelled
+from fallowkeep.operators.grouping import first_rows, union_all, union_labelled
 from fallowkeep.operators.keys import flag_members, select_by_keys
 from fallowkeep.policy import DEFAULT_COLLECTIONS, Collection
 from fallowkeep.sources.tables import Tables
@@ -96,6 +97,33 @@ def missing_documents(needed: DataFrame, archive: DataFrame) -> DataFrame:
     return needed.join(archive.select(*DOCUMENT_KEY).distinct(), DOCUMENT_KEY, "left_anti")
 
 
+def document_problems(
+    tables: Tables,
+    queue: DataFrame,
+    archive: DataFrame,
+    collections: Sequence[Collection] = DEFAULT_COLLECTIONS,
+) -> DataFrame:
+    """Those ``needed_documents`` that could not be restored, with their ``problem``.
+
+    That is ``missing``, or ``unreadable`` if the first version does not decode into a row.
+    """
+
+    def problems(collection: Collection) -> DataFrame:
+        needed = needed_documents(tables, queue, [collection])
+        stored = first_versions(in_collection(archive, collection.name)).select(
+            *DOCUMENT_KEY, "body", F.lit(True).alias("found")
+        )
+        documents = needed.join(stored, DOCUMENT_KEY, "left")
+        kinds = {"missing": F.col("found").isNull(), "unreadable": F.col("status") != "ok"}
+        return (
+            restored_rows(documents, collection, tables[collection.name].schema)
+            .select(*needed.columns, first_match(kinds).alias("problem"))
+            .dropna(subset="problem")
+        )
+
+    return union_all(map(problems, collections))
+
+
 def archive_coverage(
     tables: Tables,
     queue: DataFrame,

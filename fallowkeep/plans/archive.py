@@ -21,6 +21,7 @@ from fallowkeep.operators.archive import (
 )
 from fallowkeep.operators.documents import decode_bodies, insert_if_absent
 from fallowkeep.operators.grouping import union_all
+from fallowkeep.operators.holds import spare_held
 from fallowkeep.operators.keys import exclude_referenced
 from fallowkeep.plans.backup import archive_table
 from fallowkeep.policy import DEFAULT_COLLECTIONS, Age, Collection
@@ -28,6 +29,8 @@ from fallowkeep.sources.schemas import QUEUE
 from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import CheckFailed, Store
 
+KEEP_DOCUMENTS_FOR = Age(months=12)
+
 
 def merge_collection(store: Store, collection: Collection, as_of: datetime) -> int:
     """Offer a whole table to its collection and return the number of documents added.
@@ -72,22 +75,27 @@ def compact_archive(store: Store) -> int:
     return archive.replace_rows(first_versions(old), check=nothing_lost)
 
 
-def expire_archive(store: Store, as_of: datetime, keep_for: Age = Age(months=12)) -> int:
-    """Forget the owners that are gone, not queued and last archived more than ``keep_for`` ago.
+def due_for_expiry(store: Store, as_of: datetime, keep_for: Age = KEEP_DOCUMENTS_FOR) -> DataFrame:
+    """Each ``account_id`` that is gone, not queued and last archived more than ``keep_for`` ago.
 
-    An owner loses all rows or none; a row without a time keeps them all. Returns the rows removed.
+    A row without a time keeps its owner from expiring.
     """
-    archive = archive_table(store)
     owners = (
-        archive.read()
+        archive_table(store)
+        .read()
         .where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(F.every(is_true(F.col("archived_at") < cutoff(as_of, keep_for))).alias("old"))
     )
     known = [(store["accounts"], "id"), (store[QUEUE], "account_id")]
     old_owners = owners.where("old").select("account_id")
-    with Materialized(exclude_referenced(old_owners, "account_id", known, "ignore")) as expired:
-        return archive.delete_by_keys("account_id", expired)
+    return exclude_referenced(old_owners, "account_id", known, "ignore")
+
+
+def expire_archive(store: Store, as_of: datetime, keep_for: Age = KEEP_DOCUMENTS_FOR) -> int:
+    """Delete all rows of the owners ``due_for_expiry`` and under no hold; returns how many."""
+    with Materialized(spare_held(due_for_expiry(store, as_of, keep_for), store, as_of)) as expired:
+        return archive_table(store).delete_by_keys("account_id", expired)
 
 
 def read_collection(store: Store, name: str, fields: StructType | str) -> DataFrame:

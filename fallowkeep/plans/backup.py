@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fallowkeep.operators.archive import (
     DOCUMENT_KEY,
@@ -53,18 +54,39 @@ def archive_related(
     return archive.append_rows(union_all(map(absent, collections)))
 
 
-def count_missing(store: Store, ids: DataFrame, collections: Sequence[Collection]) -> int:
-    """The number of documents that the accounts ``ids`` need and the archive does not have."""
-    needed = Materialized(needed_documents(store, ids, collections))
-    stored = archive_table(store).read().select(*DOCUMENT_KEY).distinct()
+def count_missing(
+    tables: Tables, ids: DataFrame, archive: DataFrame, collections: Sequence[Collection]
+) -> int:
+    """The number of documents that the accounts ``ids`` need and ``archive`` does not have."""
+    needed = Materialized(needed_documents(tables, ids, collections))
+    stored = archive.select(*DOCUMENT_KEY).distinct()
     # Put this way round, a few needed documents are broadcast and the archive is only scanned.
     with needed as documents:
         return needed.count - stored.join(documents, DOCUMENT_KEY, "left_semi").count()
 
 
+def count_missing_in_batch(
+    store: Store, batch: DataFrame, collections: Sequence[Collection]
+) -> int:
+    """``count_missing`` for one range of ids, which is pushed into every scan.
+
+    The whole archive is searched only if something is not filed under an owner in that range.
+    """
+    lowest, highest = batch.agg(F.min("account_id"), F.max("account_id")).first()
+
+    def in_range(rows: DataFrame, owner: str) -> DataFrame:
+        return rows.where(F.col(owner).between(F.lit(lowest), F.lit(highest)))
+
+    tables = {entry.name: in_range(store[entry.name], entry.owner_column) for entry in collections}
+    archive = archive_table(store).read()
+    if not count_missing(tables, batch, in_range(archive, "account_id"), collections):
+        return 0
+    return count_missing(tables, batch, archive, collections)
+
+
 def verify_backup(store: Store, collections: Sequence[Collection] = DEFAULT_COLLECTIONS) -> int:
     """Count the queue's missing documents in the archive itself, and set the mark accordingly."""
-    missing = count_missing(store, store[QUEUE], collections)
+    missing = count_missing(store, store[QUEUE], archive_table(store).read(), collections)
     mark_backup(store, complete=missing == 0)
     return missing
 

@@ -1,46 +1,71 @@
 """Getting tables in from other systems, and documents out to them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fallowkeep.operators.archive import archived_ids
 from fallowkeep.operators.documents import one_per_key, paged_documents, to_documents
-from fallowkeep.operators.keys import select_by_keys
+from fallowkeep.operators.keys import delete_by_keys, select_by_keys
 from fallowkeep.operators.queue import purge_schedule
+from fallowkeep.plans.backup import archive_table
 from fallowkeep.plans.runs import mark_backup
-from fallowkeep.policy import DEFAULT_PACING, Collection, Pacing
+from fallowkeep.policy import ACCOUNTS, DEFAULT_PACING, Collection, Pacing
+from fallowkeep.session import concurrently
 from fallowkeep.sources.database import Database
 from fallowkeep.sources.delimited import read_delimited
 from fallowkeep.sources.documents import write_documents
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE
-from fallowkeep.sources.scratch import Materialized
+from fallowkeep.sources.scratch import Materialized, scratch_scope
 from fallowkeep.sources.store import CheckFailed, Store
-from fallowkeep.sources.tables import Export
+from fallowkeep.sources.tables import Export, checksum
 
 SCHEDULE = "purge_schedule"
 
 
-def take_over_export(store: Store, export: Export) -> list[str]:
+def take_over_export(
+    store: Store, export: Export, tracked: Iterable[str] | None = None, reread: bool = True
+) -> list[str]:
     """Let the tables that were exported anew replace the store's changed copies; names them.
 
-    Without this, yesterday's swept payments would hide today's, and with them new payers. The
-    queue and the archive belong to the store and always stay.
+    Without this, yesterday's swept payments would hide today's, and with them new payers. Nothing
+    changes unless every new table has its declared schema. The queue and the archive belong to
+    the store and always stay, and accounts that the store has archived and deleted stay deleted.
+
+    Args:
+        tracked: The tables, by default all, that are compared by a checksum of their rows. The
+            others count as new when the names, sizes or times of their files differ.
+        reread: Whether to take those checksums even if the files look the same.
     """
-    exports = store.journal("exports")
-    known = exports.latest()
-    found = {name: export.fingerprint(name) for name in export if name not in (QUEUE, ARCHIVE)}
-    changed = [name for name in found if found[name] != known.get(name)]
-    if not changed:
-        return []
-    fresh = {name: export[name] for name in changed if store.table(name).version}
-    mark_backup(store, complete=False)
-    for name, rows in fresh.items():
-        store.table(name).replace_rows(rows)
-    exports.add(known | found)
-    return list(fresh)
+    exports = store.journal("exported_tables")
+    known, tracked = exports.latest(), set(export if tracked is None else tracked)
+
+    def inspect(name: str) -> tuple[str, dict[str, str]]:
+        files = export.fingerprint(name)
+        if not reread and files == known.get(name, {}).get("files"):
+            return name, known[name]
+        return name, {"files": files, "rows": checksum(export[name]) if name in tracked else files}
+
+    found = dict(concurrently(store.spark, inspect, sorted(set(export) - {QUEUE, ARCHIVE})))
+    new = {
+        name: export[name]
+        for name, marks in found.items()
+        if marks["rows"] != known.get(name, {}).get("rows")
+    }
+    if new:
+        mark_backup(store, complete=False)
+    outdated = [name for name in new if store.table(name).version]
+    if "accounts" in outdated:
+        archived = archived_ids(archive_table(store).read(), ACCOUNTS).distinct()
+        purged = archived.join(store["accounts"], "id", "left_anti")
+        new["accounts"] = delete_by_keys(new["accounts"], "id", purged, unique=True)
+    concurrently(store.spark, lambda name: store.table(name).replace_rows(new[name]), outdated)
+    if known | found != known:
+        exports.add(known | found)
+    return outdated
 
 
 def load_delimited(
@@ -93,6 +118,7 @@ def export_documents(
     return docs.schema
 
 
+@scratch_scope()
 def export_bundles(store: Store, target: str, page_size: int = 100) -> StructType:
     """Write each queued account with its inventory nested inside, one JSON document per page.
 
@@ -107,6 +133,7 @@ def export_bundles(store: Store, target: str, page_size: int = 100) -> StructTyp
     return pages.schema
 
 
+@scratch_scope()
 def export_schedule(store: Store, start: datetime, pacing: Pacing = DEFAULT_PACING) -> DataFrame:
     """Store, and return, a day's ``purge_schedule`` for a system that does the deleting itself."""
     store.table(SCHEDULE).replace_rows(purge_schedule(store[QUEUE], start, pacing))

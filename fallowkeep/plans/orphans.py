@@ -15,10 +15,11 @@ from fallowkeep.operators.skew import hot_keys, lookup_join
 from fallowkeep.plans.backup import archive_related, archive_table
 from fallowkeep.policy import INVENTORY, WALLETS, Collection
 from fallowkeep.session import concurrently
-from fallowkeep.sources.scratch import Materialized
+from fallowkeep.sources.scratch import Materialized, settled
 from fallowkeep.sources.store import Store
 
 
+@settled
 def archive_and_sweep_orphans(
     store: Store, as_of: datetime, collections: Sequence[Collection] = (INVENTORY, WALLETS)
 ) -> DataFrame:
@@ -55,6 +56,7 @@ def archive_and_sweep_orphans(
     return documents.select(*rows.columns, (~F.col("archived")).alias("added"), "rows_deleted")
 
 
+@settled
 def sweep_orphan_chains(store: Store) -> DataFrame:
     """Delete inventory without a live owner or container, and all that lies inside it.
 

@@ -12,22 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fallowkeep.functions.columns import first_match
-from fallowkeep.operators.archive import flag_archived, needed_documents
+from fallowkeep.operators.archive import document_problems, flag_archived, needed_documents
 from fallowkeep.operators.filters import delete_where
 from fallowkeep.operators.grouping import count_by_key
-from fallowkeep.operators.keys import account_ids, delete_by_keys
+from fallowkeep.operators.holds import held_accounts
+from fallowkeep.operators.keys import account_ids, delete_by_keys, select_by_keys
 from fallowkeep.operators.queue import due_batch
 from fallowkeep.operators.skew import fits_broadcast
-from fallowkeep.plans.backup import IncompleteBackup, archive_table, count_missing, verify_backup
+from fallowkeep.plans.backup import (
+    IncompleteBackup,
+    archive_table,
+    count_missing_in_batch,
+    verify_backup,
+)
 from fallowkeep.plans.runs import OnStep, backup_is_complete, log, mark_backup, reported
 from fallowkeep.policy import DEFAULT_COLLECTIONS, DEFAULT_PACING, Collection, Pacing
 from fallowkeep.session import concurrently
-from fallowkeep.sources.schemas import DEPENDENT_TABLES, QUEUE, owner_column
+from fallowkeep.sources.schemas import DEPENDENT_TABLES, LEGAL_HOLDS, QUEUE, owner_column
 from fallowkeep.sources.scratch import Materialized
 from fallowkeep.sources.store import Store, StoredTable
 
 BATCH = "batch"
 MISSING_DOCUMENTS = "missing_documents"
+UNRESTORABLE_DOCUMENTS = "unrestorable_documents"
 PURGE_DECISIONS = "purge_decisions"
 
 
@@ -69,15 +76,16 @@ def purge_round(
         return None
     with reported(store, "purge", clock, on_step) as report:
         accounts, queue, batch = store.table("accounts"), store.table(QUEUE), store.table(BATCH)
-        backlog, deleted = queue.count(), 0
+        backlog = queue.count()
         batch_rows = batch.replace_rows(due_batch(queue.read(), backlog, clock, pacing), check)
         report(BATCH, rows=batch_rows)
-        lowest, highest = batch.read().agg(F.min("account_id"), F.max("account_id")).first()
-        if highest is not None:
-            deleted = _delete_accounts(accounts, batch.read(), lowest, highest)
+        ids, queued = batch.read(), F.col("account_id")
+        lowest, highest, named = ids.agg(F.min(queued), F.max(queued), F.count(queued)).first()
+        deleted = _delete_batch(accounts, "id", ids, lowest, highest, unique=True)
         report("accounts", deleted=deleted)
-        queued = F.col("account_id")
-        queue.delete_where((queued <= highest) | queued.isNull())
+        _delete_batch(queue, "account_id", ids, lowest, highest, unique=False)
+        if named < batch_rows:
+            queue.delete_where(queued.isNull())
         left = queue.count()
         if not left:
             mark_backup(store, complete=False)
@@ -106,7 +114,8 @@ def run_purge(
     """The scheduled purge: one round, or ``IncompleteBackup`` if the archive does not allow it.
 
     The whole queue is checked against the archive only while the backup is not marked complete.
-    Every batch is checked, which is cheap enough to repeat every few minutes.
+    Every batch is checked, which reads only its range of ids. Ids that have come under a legal
+    hold since they were queued leave the queue first.
     """
 
     def refuse_if(missing: int) -> None:
@@ -114,11 +123,14 @@ def run_purge(
             mark_backup(store, complete=False)
             raise IncompleteBackup(f"purge refused: {missing} documents are missing")
 
+    def check(batch: DataFrame) -> None:
+        refuse_if(count_missing_in_batch(store, batch, collections))
+
+    if LEGAL_HOLDS in store:
+        store.table(QUEUE).delete_by_keys("account_id", held_accounts(store[LEGAL_HOLDS], clock))
     if not backup_is_complete(store):
         refuse_if(verify_backup(store, collections))
-    purge_round(
-        store, clock, pacing, check=lambda ids: refuse_if(count_missing(store, ids, collections))
-    )
+    purge_round(store, clock, pacing, check=check)
 
 
 def drain_queue(store: Store, start: datetime, pacing: Pacing = DEFAULT_PACING) -> Iterator[Round]:
@@ -136,12 +148,6 @@ def drain_queue(store: Store, start: datetime, pacing: Pacing = DEFAULT_PACING)
     mark_backup(store, complete=False)
 
 
-def cluster_accounts(store: Store) -> None:
-    """Store the accounts in order of id, so that each round rewrites only a few of their files."""
-    accounts = store["accounts"].repartitionByRange("id").sortWithinPartitions("id")
-    store.table("accounts").replace_rows(accounts)
-
-
 def cascade_purge(
     store: Store,
     as_of: datetime,
@@ -176,17 +182,37 @@ def purge_covered_accounts(
     Stores the documents that hold accounts back as ``missing_documents``. Returns, per queued id,
     the documents ``expected`` and ``missing``, and the ``action``: held, purged or dequeued.
     """
-    queue, live = store[QUEUE], account_ids(store["accounts"])
-    needed = needed_documents(store, queue, collections)
-    action = first_match({"held": F.col("missing") > 0, "purged": F.col("live") > 0}, "dequeued")
+    needed = needed_documents(store, store[QUEUE], collections)
     with Materialized(flag_archived(needed, archive_table(store).read())) as expected:
         missing = expected.where("NOT archived").drop("archived")
-        counts = count_by_key(
-            ["account_id"], queued=queue, live=live, expected=expected, missing=missing
-        )
-        decided = counts.where("queued > 0").withColumn("action", action).drop("queued", "live")
         store.table(MISSING_DOCUMENTS).replace_rows(missing)
-        store.table(PURGE_DECISIONS).replace_rows(decided)
+        return _purge_unless(store, "missing > 0", expected=expected, missing=missing)
+
+
+def purge_restorable_accounts(
+    store: Store, collections: Sequence[Collection] = DEFAULT_COLLECTIONS
+) -> DataFrame:
+    """Purge the queued accounts whose documents all decode, and keep only the others queued.
+
+    Stores the ``document_problems`` as ``unrestorable_documents``. Returns, per queued id, the
+    documents ``missing`` and ``unreadable``, and the ``action``: held, purged or dequeued.
+    """
+    found = document_problems(store, store[QUEUE], archive_table(store).read(), collections)
+    store.table(UNRESTORABLE_DOCUMENTS).replace_rows(found)
+    problems = {
+        name: store[UNRESTORABLE_DOCUMENTS].where(F.col("problem") == name)
+        for name in ("missing", "unreadable")
+    }
+    return _purge_unless(store, "missing + unreadable > 0", **problems)
+
+
+def _purge_unless(store: Store, held_if: str, **documents: DataFrame) -> DataFrame:
+    """Count each queued id's ``documents``, and purge all ids whose counts do not hold them."""
+    live = account_ids(store["accounts"])
+    counts = count_by_key(["account_id"], queued=store[QUEUE], live=live, **documents)
+    action = first_match({"held": F.expr(held_if), "purged": F.col("live") > 0}, "dequeued")
+    decided = counts.where("queued > 0").withColumn("action", action).drop("queued", "live")
+    store.table(PURGE_DECISIONS).replace_rows(decided)
 
     decisions = store[PURGE_DECISIONS]
     purged, held = (
@@ -198,14 +224,21 @@ def purge_covered_accounts(
     return decisions
 
 
-def _delete_accounts(accounts: StoredTable, batch: DataFrame, lowest: int, highest: int) -> int:
-    """A batch is one range of ids: no file outside it is rewritten, and no row shuffled."""
-    in_range = F.col("id").between(lowest, highest)
+def _delete_batch(
+    table: StoredTable, key: str, batch: DataFrame, lowest: int, highest: int | None, unique: bool
+) -> int:
+    """A batch is one range of ids: no file outside it is rewritten, and no row outside joined."""
+    if highest is None:
+        return 0
+    in_range = F.col(key).between(lowest, highest)
 
     def survivors(rows: DataFrame) -> DataFrame:
         if fits_broadcast(batch):
-            return delete_by_keys(rows, "id", batch, unique=True)
-        spared = delete_by_keys(rows.where(in_range), "id", batch, unique=True)
+            return delete_by_keys(rows, key, batch, unique)
+        spared = delete_by_keys(rows.where(in_range), key, batch, unique)
         return delete_where(rows, in_range).unionByName(spared)
 
-    return accounts.delete(lambda rows: rows.where(in_range), survivors)
+    def suspects(rows: DataFrame) -> DataFrame:
+        return select_by_keys(rows.where(in_range), key, batch, unique)
+
+    return table.delete(suspects, survivors)

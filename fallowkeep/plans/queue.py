@@ -13,6 +13,7 @@ from fallowkeep.functions.times import cutoff
 from fallowkeep.operators.bloom import bloom_filter, certainly_absent
 from fallowkeep.operators.candidates import exposed_accounts, guard_mentions, select_candidates
 from fallowkeep.operators.grouping import count_by_key, union_all
+from fallowkeep.operators.holds import spare_held
 from fallowkeep.operators.keys import account_ids, exclude_referenced
 from fallowkeep.operators.sweep import HARMLESS_NULL_RULES, sweep_tables
 from fallowkeep.plans.runs import mark_backup
@@ -26,12 +27,20 @@ GUARD_SUMMARY = "guard_summary"
 QUEUE_STATUS = "queue_status"
 
 
-def rebuild_queue(store: Store, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> int:
-    """Replace the queue by the policy's candidates, with ``level`` and ``tier``; returns how many.
+def due_for_purge(tables: Tables, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The policy's candidates, held or not.
 
     Guard nulls that the daily sweep deletes are disregarded, whether or not it has run yet.
     """
-    candidates = select_candidates(sweep_tables(store, HARMLESS_NULL_RULES, as_of), policy, as_of)
+    return select_candidates(sweep_tables(tables, HARMLESS_NULL_RULES, as_of), policy, as_of)
+
+
+def rebuild_queue(store: Store, as_of: datetime, policy: Policy = DEFAULT_POLICY) -> int:
+    """Replace the queue by the accounts ``due_for_purge`` that are under no legal hold.
+
+    Each is queued with its ``level`` and ``tier``. Returns how many there are.
+    """
+    candidates = spare_held(due_for_purge(store, as_of, policy), store, as_of)
     mark_backup(store, complete=False)
     return store.table(QUEUE).replace_rows(candidates.select("account_id", "level", "tier"))
 

@@ -12,7 +12,7 @@ from fallowkeep.operators.keys import account_ids, flag_members, select_by_keys
 from fallowkeep.plans.backup import archive_table
 from fallowkeep.policy import ACCOUNTS, DEFAULT_COLLECTIONS, Collection
 from fallowkeep.session import concurrently
-from fallowkeep.sources.scratch import Materialized
+from fallowkeep.sources.scratch import Materialized, settled
 from fallowkeep.sources.store import Store
 
 
@@ -62,6 +62,7 @@ def restore_accounts(
     return dict([*concurrently(store.spark, restore, belongings), *map(restore, accounts)])
 
 
+@settled
 def _documents_of(archive: DataFrame, owners: DataFrame) -> DataFrame:
     """First versions that belong to ``owners``; the bodies of the rest are not ranked.
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
 
+from fallowkeep.sources.scratch import scratch_scope
 from fallowkeep.sources.store import Store
 
 log = logging.getLogger("fallowkeep")
@@ -34,6 +35,7 @@ def reported(
     """Record a run in ``run_history``, whether it succeeds or fails. Failures are raised again.
 
     Yields ``report(step, **figures)``, to be called when a step's results are safely stored.
+    The run's working tables are freed when it ends.
     """
     run: dict[str, Any] = {"job": job, "as_of": as_of, "status": "failed", "steps": []}
 
@@ -44,7 +46,8 @@ def reported(
             on_step(step)
 
     try:
-        yield report
+        with scratch_scope():
+            yield report
         run["status"] = "succeeded"
     except Exception as error:
         run["error"] = repr(error)

@@ -1,8 +1,12 @@
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fallowkeep.__main__ import main
 from fallowkeep.queries.__main__ import main as run_query
-from fallowkeep.sources.schemas import ARCHIVE, QUEUE
+from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SchemaError
 from fallowkeep.sources.store import Store
 from tests.awkward_export import AwkwardRows, write_export
 from tests.support import LONG_AGO, NOW, values
@@ -44,6 +48,48 @@ def test_a_payment_in_the_next_export_protects_despite_the_swept_copy(spark, tmp
     assert values(Store(spark, folder)[QUEUE], "account_id") == [1]
 
 
+def test_a_new_payer_is_noticed_though_no_name_size_or_time_of_a_file_changed(spark, tmp_path):
+    def export_payment(payer):
+        payment = pq.read_table(file).set_column(2, "account_id", pa.array([payer]))
+        pq.write_table(payment, file, compression="none")
+        os.utime(file, (0, 0))
+        return file.stat().st_size
+
+    rows = {
+        "accounts": [{"id": id_, "level": 0} for id_ in (1, 2)],
+        "logons": [{"account_id": id_, "seen_at": LONG_AGO} for id_ in (1, 2)],
+        "payments": [{"id": 1, "channel": "kiosk"}],
+    }
+    export, folder = write_export(tmp_path / "export", rows), str(tmp_path / "store")
+    file = export / "payments.parquet" / "0.parquet"
+    options = ["--export", str(export), "--store", folder, "--as-of", NOW.isoformat()]
+
+    size = export_payment(9)
+    main(["daily", *options])
+    assert export_payment(2) == size
+    main(["backup", *options, "--remove-retired"])
+
+    store = Store(spark, folder)
+    assert (values(store[QUEUE], "account_id"), store.retired_files()) == ([1], [])
+
+
+def test_an_export_with_a_bad_schema_changes_no_stored_table(spark, tmp_path):
+    def versions():
+        return {name: store.table(name).version for name in store}
+
+    store = Store(spark, str(tmp_path / "store"))
+    good = write_export(tmp_path / "monday", {})
+    bad = write_export(tmp_path / "tuesday", {"payments": [{"id": 1, "channel": "kiosk"}]})
+    for file in (bad / "logons.parquet").iterdir():
+        pq.write_table(pq.read_table(file).drop_columns("seen_at"), file)
+    main(["daily", "--export", str(good), "--store", store.location.path])
+    before = versions()
+
+    with pytest.raises(SchemaError, match="seen_at"):
+        main(["backup", "--export", str(bad), "--store", store.location.path])
+    assert versions() == before
+
+
 @pytest.mark.parametrize(
     ("options", "queued"),
     [("", []), ("--nulls ignore", [1, 2]), ("--nulls ignore --activity latest", [1])],

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -18,8 +19,9 @@ from fallowkeep.policy import DEFAULT_PACING
 from fallowkeep.queries.purge import purge_gate
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SchemaError
 from fallowkeep.sources.store import Store
+from fallowkeep.sources.tables import Export
 from tests.awkward_export import AwkwardRows, write_export
-from tests.support import NOW, bag, table, values
+from tests.support import LONG_AGO, NOW, bag, table, values
 
 MIDNIGHT = NOW.replace(hour=0)
 
@@ -84,16 +86,56 @@ def test_a_stopped_round_never_dequeues_a_stored_account(store, last_step):
     assert [run["status"] for run in run_history(store)] == ["failed"]
 
 
-def test_a_round_on_clustered_accounts_rewrites_few_files(scattering, tmp_path):
-    scattered = scattering.range(4000).repartition(8)
-    tables = {"accounts": scattered, QUEUE: scattered.toDF("account_id")}
-    store = Store(scattering, str(tmp_path), tables)
-    mark_backup(store, complete=True)
-    purge.cluster_accounts(store)
-    clustered = set(store.table("accounts").files())
+def test_a_scheduled_round_reads_and_rewrites_only_its_range(scattering, tmp_path, write_plans):
+    session = scattering.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    ids = random.Random(1).sample(range(4000), 4000)
+    rows = {
+        "accounts": [{"id": id_, "level": 0} for id_ in ids],
+        "logons": [{"account_id": id_, "seen_at": LONG_AGO} for id_ in ids],
+        "inventory": [{"id": -id_, "account_id": id_} for id_ in ids],
+    }
+    export = Export(session, str(write_export(tmp_path / "export", rows)))
+    store, cycle = Store(session, str(tmp_path / "store"), export), RetentionCycle()
+    cycle.run("backup", store, NOW)
+    before = {name: set(store.table(name).files()) for name in ("accounts", QUEUE)}
+    write_plans.clear()
+
+    cycle.run("purge", store, MIDNIGHT)
+
+    assert values(store["accounts"], "id") == list(range(64, 4000))
+    for name, files in before.items():
+        assert (len(files), len(files - set(store.table(name).files()))) == (16, 1)
+    assert len(store.table("accounts")._current().paths) == 3 + 3 + 1
+    (check,) = (plan for _, plan in write_plans if "/inventory/" in plan)
+    assert "LessThanOrEqual(account_id,63)" in check and "LessThanOrEqual(id,63)" in check
+
+
+def test_an_id_that_is_queued_during_a_round_stays_queued(spark, store):
+    def queue_another(step):
+        if step == purge.BATCH:
+            store.table(QUEUE).append_rows(table(spark, QUEUE, "account_id", 0))
 
-    assert purge.purge_round(store, MIDNIGHT).accounts_deleted == 64
-    assert (len(clustered), len(clustered - set(store.table("accounts").files()))) == (8, 1)
+    purge.purge_round(store, MIDNIGHT, on_step=queue_another)
+    assert values(store[QUEUE], "account_id") == [0, *range(52, 121)]
+
+
+def test_accounts_with_an_unreadable_document_are_held(spark, new_store, tables):
+    # Made up for the test, with deliberate damage.
+    archived = [("accounts", 1, LONG_AGO, "{}"), ("wallets", 1, NOW, '{"x": 1, "x": 2}')]
+    archived += [("accounts", 3, LONG_AGO, '{"level": 5.0}'), ("accounts", 3, NOW, "{}")]
+    tables[ARCHIVE] = table(spark, ARCHIVE, "collection doc_id archived_at body", *archived)
+    store = new_store(**tables | {QUEUE: table(spark, QUEUE, "account_id", 1, 3, 3, 4, 500)})
+
+    first = bag(purge.purge_restorable_accounts(store))
+    second = bag(purge.purge_restorable_accounts(store))
+
+    held = {(3, 0, 1, "held"), (4, 1, 0, "held")}
+    assert set(first) == held | {(1, 0, 0, "purged"), (500, 0, 0, "dequeued")}
+    assert set(second) == held
+    assert values(store["accounts"], "id") == list(range(2, 201))
+    assert values(store[purge.UNRESTORABLE_DOCUMENTS], "problem") == ["missing", "unreadable"]
 
 
 def test_a_stopped_cascade_keeps_the_queue_until_a_restart_finishes(store):
