@@ -43,7 +43,11 @@ def write_token_files(
             bounds = bounds_of(listed.is_valid().to_numpy(False))[bounds]
         return pa.array([part.tobytes() for part in np.split(stored, bounds[1:-1])], pa.binary())
 
-    content = F.arrow_udf(as_bytes, "binary")(named(ids))
+    # As an iterator, this shares one Python worker with an encoding step just before it.
+    def all_as_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(as_bytes, batches)
+
+    content = F.arrow_udf(all_as_bytes, "binary")(named(ids))
     # The text writer copies a value's bytes unchanged, and Latin-1 can spell any line ending.
     ending = np.array(separator, dtype).tobytes().decode("latin-1")
     writer = rows.select(content.cast("string")).write.option("encoding", "ISO-8859-1")

@@ -24,7 +24,8 @@ def test_measures_equal_a_plain_count(spark):
     pieces = ["a", "a", "b", "1", "#", "🐉", "\x01", "\u00a0", " ", " ", " ", "\n", "\r\n", "\x0b"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(400))) for _ in range(150)]
     half = prose(rng, 15)
-    texts += [None, "", " \n \n", "a a a a", "again " * 200_000, " ".join(half * 2 + prose(rng, 30))]
+    texts += [None, "", " \n \n", "a a a a", "again " * 200_000]
+    texts.append(" ".join(half * 2 + prose(rng, 30)))
     docs = frame(spark, [(n, text, None) for n, text in enumerate(texts)], DOCUMENTS)
     found = bag(apply_quality_rules(docs), "doc_id", *MEASURES, "base_failed")
     assert found == Counter((n, *measured(text)) for n, text in enumerate(texts))

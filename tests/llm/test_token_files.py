@@ -25,7 +25,8 @@ def test_documents_are_stitched_across_blocks(spread, tmp_path, dtype, block_tok
         (folder / name).write_bytes(content if name == "closed" else content[:-1])
         starts = accumulate((size + 1 for size in sizes), initial=0)
         for number, (start, size) in enumerate(zip(starts, sizes)):
-            expected.append((name, number, start, size, name == "closed" or number < len(sizes) - 1))
+            terminated = name == "closed" or number < len(sizes) - 1
+            expected.append((name, number, start, size, terminated))
     (folder / "empty").touch()
 
     counts = count_tokens(spread, str(folder), SEPARATOR, dtype, block_tokens).collect()
