@@ -5,8 +5,8 @@ signature, and splits for each by the shingle that its sets have there. Two simi
 together in at least one part on average, while others soon part. Small buckets are compared by
 brute force, large ones are split again, and runs are added until the target recall is reached.
 
-Near copies would never part, so a large bucket is first compared with one of its members. Those
-close to that pivot leave the search, tied to it along with all that could be similar to them.
+Near copies would hardly ever part, so a large bucket is first compared with its consensus sketch.
+Members close to that leave the search, tied together and to all that could be similar to them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fallowkeep.llm import batches
 from fallowkeep.llm.shingles import SIGNATURE_SIZE
+from fallowkeep.llm.words import let
 from fallowkeep.operators.skew import lookup_join
 from fallowkeep.sources.scratch import Materialized, read_together, settled
 
@@ -27,6 +28,8 @@ from fallowkeep.sources.scratch import Materialized, read_together, settled
 EXPECTED_DEPTH = 4
 # The share of the allowed misses that is left to comparing sketches instead of sets.
 SKETCH_MISSES = 0.1
+# A large bucket's consensus is taken from about so many of its members.
+VOTERS = 12
 PAIRS_AT_ONCE = 1 << 20
 
 
@@ -95,26 +98,21 @@ def candidate_links(sets: DataFrame, search: PathSearch) -> DataFrame:
 def _search(sets: DataFrame, runs: range, search: PathSearch, depths: dict[int, int]) -> DataFrame:
     """The links of several runs, made side by side. Notes in ``depths`` how deep each went."""
     near = int((1 - search.threshold) * SIGNATURE_SIZE)
-    members, levels, going = _first_split(sets, runs, search), [], list(runs)
-    while going:
-        depths.update(dict.fromkeys(going, len(levels) + 1))
-        buckets = members.groupBy("path", "run").agg(
-            F.count("*").alias("size"),
-            F.min_by(F.struct("id", "sketch"), F.xxhash64("path", "id")).alias("pivot"),
-        )
-        large = Materialized(buckets.where(F.col("size") > search.bucket_limit)).rows
-        distance = F.when(F.col("pivot").isNotNull(), _distance("sketch", "pivot.sketch"))
-        measured = lookup_join(members, "path", large.select("path", "pivot"), "path", "left")
-        measured = measured.withColumn("distance", distance).withColumn("pivot", F.col("pivot.id"))
-        levels.append(Materialized(measured))
-        far = levels[-1].rows.where(F.col("distance") > near).select(*members.columns)
+    members, levels = _first_split(sets, runs, search), []
+    depths.update(dict.fromkeys(runs, 1))
+    while (large := _large_buckets(members, search.bucket_limit)).count:
+        levels.append(Materialized(_with_distance(members, large.rows)))
+        far = levels[-1].rows.where(F.col("distance") > near).drop("distance")
         members = _split(far, "sketch", 1, search)
-        going = large.agg(F.collect_set("run")).first()[0]
+        (going,) = large.rows.agg(F.collect_set("run")).first()
+        depths.update(dict.fromkeys(going, len(levels) + 1))
+    if not levels:
+        return _brute_force(members, search.max_distance).distinct()
 
     placed = read_together(levels)
-    in_small = _brute_force(placed.where("pivot IS NULL"), search.max_distance)
-    in_large = _around_pivots(placed.where("pivot IS NOT NULL"), near, search.max_distance)
-    return in_small.unionByName(in_large).distinct()
+    small = members.unionByName(placed.where("distance IS NULL").drop("distance"))
+    crowded = _around_crowds(placed.where("distance IS NOT NULL"), near, search.max_distance)
+    return _brute_force(small, search.max_distance).unionByName(crowded).distinct()
 
 
 def _first_split(sets: DataFrame, runs: range, search: PathSearch) -> DataFrame:
@@ -140,20 +138,57 @@ def _split(members: DataFrame, samples: str, width: int, search: PathSearch) ->
     )
 
 
-def _distance(one: str, other: str) -> Column:
+def _large_buckets(members: DataFrame, limit: int) -> Materialized:
+    buckets = members.groupBy("path", "run").agg(
+        F.count("*").alias("size"), F.min("id").alias("first")
+    )
+    return Materialized(buckets.where(F.col("size") > limit))
+
+
+def _with_distance(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Add the ``distance`` from the consensus of a ``large`` bucket; null in a small one.
+
+    Who votes only steers the work: any sketch would serve as a centre without losing a link.
+    """
     places = F.sequence(F.lit(1), F.lit(SIGNATURE_SIZE))
-    return F.size(F.filter(places, lambda n: F.substring(one, n, 1) != F.substring(other, n, 1)))
+    votes = (F.pmod(F.xxhash64("path", "id"), "size") < VOTERS) | (F.col("id") == F.col("first"))
 
+    def extend(centre: Column, place: Column) -> Column:
+        ballots = F.transform("voters", lambda sketch: F.substring(sketch, place, 1))
+        return F.concat(centre, let(ballots, _commonest))
 
-def _around_pivots(members: DataFrame, near: int, max_distance: int) -> DataFrame:
-    """Tie to a pivot the members that left, and all that may be within reach of them."""
-    gone = members.where(F.col("distance") <= near)
-    reach = gone.groupBy("path").agg((F.max("distance") + max_distance).alias("reach"))
-    return (
-        lookup_join(members, "path", Materialized(reach).rows, "path", "inner")
-        .where("distance <= reach")
-        .selectExpr("id", "pivot AS root")
+    def differs(place: Column) -> Column:
+        return F.substring("sketch", place, 1) != F.substring("centre", place, 1)
+
+    consensus = (
+        lookup_join(members, "path", large.drop("run"), "path", "inner")
+        .where(votes)
+        .groupBy("path")
+        .agg(F.collect_list("sketch").alias("voters"))
+        .select("path", F.aggregate(places, F.lit(b""), extend).alias("centre"))
+    )
+    distance = F.when(F.col("centre").isNotNull(), F.size(F.filter(places, differs)))
+    centred = lookup_join(members, "path", Materialized(consensus).rows, "path", "left")
+    return centred.select(*members.columns, distance.alias("distance"))
+
+
+def _commonest(values: Column) -> Column:
+    def tallied(value: Column) -> Column:
+        times = F.size(F.filter(values, lambda other: other == value))
+        return F.struct(times, value.alias("value"))
+
+    return F.array_max(F.transform(values, tallied)).value
+
+
+def _around_crowds(members: DataFrame, near: int, max_distance: int) -> DataFrame:
+    """Tie up the members that left a bucket, and all that the triangle inequality puts in reach."""
+    crowds = (
+        members.where(F.col("distance") <= near)
+        .groupBy("path")
+        .agg((F.max("distance") + max_distance).alias("reach"), F.min("id").alias("root"))
     )
+    tied = lookup_join(members, "path", Materialized(crowds).rows, "path", "inner")
+    return tied.where("distance <= reach").select("id", "root")
 
 
 def _brute_force(members: DataFrame, max_distance: int) -> DataFrame:
