@@ -241,4 +241,4 @@ def _delete_batch(
     def suspects(rows: DataFrame) -> DataFrame:
         return select_by_keys(rows.where(in_range), key, batch, unique)
 
-    return table.delete(suspects, survivors)
+    return table.delete(suspects, survivors, likely=True)

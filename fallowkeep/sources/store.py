@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from fallowkeep.operators.filters import delete_where
 from fallowkeep.operators.keys import delete_by_keys, select_by_keys
+from fallowkeep.operators.skew import fits_broadcast
 from fallowkeep.session import shuffle_partitions
 from fallowkeep.sources.files import Journal, Location, NewFolder, plain_path
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SchemaError, require_columns
@@ -253,17 +254,18 @@ class StoredTable:
         """Rewrite the table in evenly sized files, which pays after many small appends."""
         self.replace_rows(self.read().hint("rebalance"))
 
-    def delete(self, suspects: Transform, survivors: Transform) -> int:
+    def delete(self, suspects: Transform, survivors: Transform, likely: bool = False) -> int:
         """Keep what ``survivors`` returns, and return the number of rows removed.
 
         Only files with a row that ``suspects`` returns are rewritten, so it must return at
-        least the rows to be deleted.
+        least the rows to be deleted. If such rows are ``likely``, a lone file is rewritten without
+        a search, which would cost nearly as much.
         """
         self._merge_amendments()
         before = self.count()
         if not self.version:
             self.replace_rows(survivors(self.read()))
-        elif files := self.files_holding(suspects, self._current().paths):
+        elif files := self._files_to_rewrite(suspects, likely):
             self.replace_files(files, survivors(self.read_files(files)))
         return before - self.count()
 
@@ -320,6 +322,11 @@ class StoredTable:
     def _initial_count(self) -> int:
         return self.read().count()
 
+    def _files_to_rewrite(self, suspects: Transform, likely: bool) -> list[str]:
+        if likely and fits_broadcast(self.read()) and len(files := self.files()) == 1:
+            return files
+        return self.files_holding(suspects, self._current().paths)
+
     def _merge_amendments(self) -> None:
         if self._current().amendments:
             self.replace_rows(self.read())

@@ -87,7 +87,8 @@ def test_an_iteration_on_a_deep_ladder_reads_only_the_last_few(spark, monkeypatc
     rungs = range(16)
     pairs = [*pairwise(rungs), *pairwise(100 + n for n in rungs), *((n, 100 + n) for n in rungs)]
     assert searched(spark, pairs, [0]) == searched_locally(pairs, [0])
-    assert max(widths[-12:-1]) <= 8
+    # The last two readings put the result together.
+    assert max(widths[-16:-2]) <= 8
 
 
 def test_deep_chains_are_followed_by_doubling_and_loops_are_left_out(spark, writes):
