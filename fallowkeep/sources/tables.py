@@ -37,8 +37,10 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
 
 def checksum(rows: DataFrame) -> str:
     """A hash of all rows that does not depend on their order."""
-    # Hashing skips nulls, so a value could otherwise move to an empty column unnoticed.
-    values = [part for name in rows.columns for part in (named(name), named(name).isNull())]
+    # Hashing skips nulls, so a value could move to an empty place unnoticed. Hence each column
+    # also says whether it is null, and nested ones are hashed as text.
+    values = [named(name).cast("string" if "<" in kind else kind) for name, kind in rows.dtypes]
+    values += [value.isNull() for value in values]
     return str(rows.agg(F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).first()[0])
 
 
