@@ -19,7 +19,7 @@ from fallowkeep.llm.quality import apply_quality_rules
 from fallowkeep.llm.queries import MIXTURE, VOCABULARY, corpus_table, token_digests
 from fallowkeep.llm.substrings import remove_repeated_spans
 from fallowkeep.session import build_session
-from fallowkeep.sources.scratch import Materialized
+from fallowkeep.sources.scratch import settled
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,15 +58,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents in ``sf_dir``, with Parquet in between."""
-    *preparing, (_, encode) = STAGES
-    docs, stored = corpus_table(spark, sf_dir, "documents"), None
-    for _, stage in preparing:
-        superseded, stored = stored, Materialized(stage(spark, docs, sf_dir))
-        docs = stored.rows
-        if superseded:
-            superseded.release()
-    return encode(spark, docs, sf_dir)
+    """Apply the ``STAGES`` to the documents in ``sf_dir``.
+
+    Each stage reads its predecessor's result from Parquet, which is freed once its own is written.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if stages == 1:
+            docs = corpus_table(spark, sf_dir, "documents")
+        else:
+            docs = settled(after)(stages - 1)
+        _, stage = STAGES[stages - 1]
+        return stage(spark, docs, sf_dir)
+
+    return after(len(STAGES))
 
 
 def _as_documents(rows: DataFrame) -> DataFrame:
