@@ -9,8 +9,8 @@ from fallowkeep.session import concurrently
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SchemaError
 from fallowkeep.sources.scratch import Materialized, scratch_scope, settled, shared_folder
 from fallowkeep.sources.store import CheckFailed, Receipt, Store
-from fallowkeep.sources.tables import Export, small_frame
-from tests.support import bag, table, values
+from fallowkeep.sources.tables import Export, checksum, small_frame
+from tests.support import bag, physical_plan, table, values
 
 
 @pytest.fixture
@@ -190,6 +190,22 @@ def test_working_files_go_to_the_shared_folder_and_are_released(spark):
     assert not file.exists()
 
 
+def test_a_small_working_table_is_not_scattered(spark, scattering):
+    placed = scattering.range(100).repartitionByRange("id").select(F.spark_partition_id())
+    written = Materialized(placed.toDF("partition")).rows
+    assert len(written.inputFiles()) == 1 and set(bag(written)) == set(range(8))
+    assert "Exchange" not in physical_plan(Materialized(spark.range(100)).rows.distinct())
+
+
+def test_a_checksum_ignores_order_but_notices_moved_nulls(spark):
+    def of(*rows):
+        return checksum(small_frame(spark, rows, "a int, b int, c array<int>, d map<int, int>"))
+
+    one, other, third = (1, None, [1, None], {}), (None, 1, [1, None], {}), (1, None, [None, 1], {})
+    assert of(one, other) == of(other, one)
+    assert len({of(one), of(other), of(third), of(one, one)}) == 4
+
+
 def test_a_scope_frees_its_tables_and_a_settled_function_keeps_only_its_result(spark):
     working = []
 
