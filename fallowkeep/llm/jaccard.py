@@ -13,7 +13,14 @@ from fallowkeep.functions.columns import named
 from fallowkeep.llm.batches import map_texts
 from fallowkeep.llm.chosen_paths import PathSearch, candidate_links
 from fallowkeep.llm.links import TileSize, count_links, lowest_connected
-from fallowkeep.llm.rows import integer_id, one_row_per_id, restored, set_aside, with_findings
+from fallowkeep.llm.rows import (
+    integer_id,
+    one_row_per_id,
+    restored,
+    set_aside,
+    sifted,
+    with_findings,
+)
 from fallowkeep.llm.shingles import SUMMARY, Jaccard, shingle_sets, summarise
 from fallowkeep.operators.graph import connected_components, undirected_links
 from fallowkeep.operators.skew import lookup_join
@@ -70,10 +77,11 @@ def _linked_documents(
         return pa.array([shingles.tobytes() for shingles in shingle_sets(chunk, width)])
 
     groups = connected_components(undirected_links(candidate_links(sets, search), "id", "root"))
+    groups = groups.toDF("id", "group")
+    concerned, _ = sifted(texts, groups)
     members = (
-        groups.toDF("id", "group")
-        .join(sets.select("id", "weight"), "id")
-        .join(texts, "id")
+        groups.join(sets.select("id", "weight"), "id")
+        .join(concerned, "id")
         .withColumn("item", map_texts(whole_sets, F.col("text"), "binary"))
         .drop("text")
     )

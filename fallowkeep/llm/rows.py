@@ -1,13 +1,14 @@
-"""Keeping a caller's columns apart from those that an operator works with."""
+"""Keeping a caller's rows apart from an operator's work, and bringing the results back to them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fallowkeep.functions.columns import named
+from fallowkeep.functions.columns import is_true, named
 from fallowkeep.operators.grouping import first_rows
-from fallowkeep.operators.skew import lookup_join
-from fallowkeep.session import shuffle_partitions
+from fallowkeep.operators.skew import fits_broadcast
+
+SIEVE_WORDS = 1 << 19
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
@@ -47,10 +48,27 @@ def one_row_per_id(work: DataFrame, content: str) -> DataFrame:
     return first_rows(identified, ["id"], [content]).unionByName(work.where("id IS NULL"))
 
 
+def sifted(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``id`` may be in ``wanted``, and those whose certainly is not.
+
+    Only the first need to be shuffled for a join. The test is a bitmap of hashed ids, which has at
+    most ``SIEVE_WORDS`` rows to broadcast. The more ids are wanted, the more others get through.
+    """
+    slot = F.pmod(F.xxhash64("id"), 64 * SIEVE_WORDS)
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    mask = F.call_function("shiftleft", F.expr("1L"), bit)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    passes = F.col("id").isNotNull() & is_true(F.bit_get("_bits", bit) == 1)
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
 def with_findings(work: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join ``findings`` to the result of ``one_row_per_id``, where only null can be hot."""
-    hot = {None: shuffle_partitions(work.sparkSession)}
-    return lookup_join(work, "id", findings, "id", "left", hot)
+    """Left-join ``findings`` to the result of ``one_row_per_id``; few other rows are moved."""
+    if fits_broadcast(findings):
+        return work.join(findings, "id", "left")
+    concerned, others = sifted(work, findings)
+    return concerned.join(findings, "id", "left").unionByName(others, allowMissingColumns=True)
 
 
 def _hidden(place: int) -> str:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from fallowkeep.functions.columns import is_true, named
 from fallowkeep.llm.debruijn import EdgeLayout, unitig_copies
-from fallowkeep.llm.rows import integer_id, one_row_per_id, restored, set_aside, with_findings
+from fallowkeep.llm.rows import (
+    integer_id,
+    one_row_per_id,
+    restored,
+    set_aside,
+    sifted,
+    with_findings,
+)
 from fallowkeep.llm.words import digest, let, total, words
 from fallowkeep.operators.skew import lookup_join
 from fallowkeep.sources.scratch import Materialized, settled
@@ -103,7 +110,8 @@ def _spelled(paths: DataFrame, texts: DataFrame, window: int) -> DataFrame:
         return F.transform("paths", one)
 
     listed = paths.groupBy("id").agg(F.collect_list(F.struct(*paths.columns)).alias("paths"))
-    return texts.join(listed, "id").select(F.inline(let(words(F.col("text")), spell)))
+    concerned, _ = sifted(texts, paths)
+    return concerned.join(listed, "id").select(F.inline(let(words(F.col("text")), spell)))
 
 
 def _merged(spans: Column) -> Column:

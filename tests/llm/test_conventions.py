@@ -13,12 +13,13 @@ from fallowkeep.llm.mixing import mix_sources, mixed_documents
 from fallowkeep.llm.quality import apply_quality_rules
 from fallowkeep.llm.queries import MIXTURE, URL_RULES, VOCABULARY
 from fallowkeep.llm.quotations import chat_transcripts, link_quotations
+from fallowkeep.llm.rows import sifted, with_findings
 from fallowkeep.llm.substrings import remove_repeated_spans
 from fallowkeep.llm.token_files import count_tokens, write_token_files
 from fallowkeep.llm.toxicity import score_toxicity, train_toxicity
 from fallowkeep.llm.urls import filter_urls, rule_table
 from tests.llm.support import frame
-from tests.support import physical_plan
+from tests.support import bag, physical_plan
 
 SCHEMA = """
     doc_id bigint, vec_id bigint, conv_id bigint, turn bigint, toxic int, role string, text string,
@@ -85,3 +86,12 @@ def test_no_messages_give_no_transcripts_and_no_ids_no_documents(spark, results,
     assert chat_transcripts(results["quotations", "empty"].result()[0]).count() == 0
     write_token_files(results["bpe", "empty"].result()[0], str(tmp_path / "tokens"), 0)
     assert count_tokens(spark, str(tmp_path / "tokens"), 0).count() == 0
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1 << 19], ids=["overfull sieve", "roomy sieve"])
+def test_findings_reach_their_rows_however_full_the_sieve_is(spread, monkeypatch, sieve_words):
+    monkeypatch.setattr("fallowkeep.llm.rows.SIEVE_WORDS", sieve_words)
+    work = frame(spread, zip([None, None, *range(-200, 200)]), "id bigint")
+    findings = spread.range(-300, 300, 7).selectExpr("id", "-id AS found")
+    assert bag(with_findings(work, findings)) == bag(work.join(findings, "id", "left"))
+    assert (sifted(work, findings)[0].count() == 57) == (sieve_words > 1)
