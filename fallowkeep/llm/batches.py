@@ -33,12 +33,19 @@ def text_chunks(texts: pa.Array) -> list[slice]:
     return chunks(pc.binary_length(texts).fill_null(0).to_numpy())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, for a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(action: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
     """The column that ``action`` computes from chunks of ``text``, with one value per text."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (action(texts[chunk]) for chunk in text_chunks(texts))
+        release_memory()
 
     return F.arrow_udf(in_chunks, result_type)(text.cast("string"))
 
@@ -65,6 +72,7 @@ def map_groups(
             unfinished = batch.take(np.arange(bounds[-1], len(batch)))
         if unfinished is not None:
             yield from action(unfinished, np.array([0, len(unfinished)]))
+        release_memory()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(regrouped, schema)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fallowkeep.functions.columns import named
-from fallowkeep.llm.batches import bounds_of, chunks, ranges, text_chunks
+from fallowkeep.llm.batches import bounds_of, chunks, ranges, release_memory, text_chunks
 from fallowkeep.llm.rows import restored, set_aside
 
 # Scanning costs the square of a word's length, so longer words keep their ranks in a heap.
@@ -58,7 +58,8 @@ def encode(
     codec = Codec(vocabulary, match_special)
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return chain.from_iterable(map(codec.encode, batches))
+        yield from chain.from_iterable(map(codec.encode, batches))
+        release_memory()
 
     return docs.withColumn("ids", F.arrow_udf(encoded, "array<int>")(named(text).cast("string")))
 
@@ -86,6 +87,7 @@ def round_trip(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFram
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in chain.from_iterable(map(codec.encode, batches)):
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
+        release_memory()
 
     trip = F.arrow_udf(both, "ids array<int>, decoded string")(named(text).cast("string"))
     results = {"ids": F.col("trip.ids"), "decoded": F.col("trip.decoded")}
@@ -219,18 +221,19 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, in chunks of bounded size."""
-        pieces = [self._spans(texts[chunk]) for chunk in text_chunks(texts)]
-        coded = [piece.values.dictionary_encode() for piece in pieces]
+        coded, text_bounds = [], []
+        for chunk in text_chunks(texts):
+            spans = self._spans(texts[chunk])
+            coded.append(spans.values.dictionary_encode())
+            text_bounds.append(spans.offsets.to_numpy().copy())
         if not coded:
             return
-        shared = pa.chunked_array(coded).unify_dictionaries().chunks
-        text_bounds = [piece.offsets.to_numpy() for piece in pieces]
-        del pieces, coded
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
 
-        distinct = shared[0].dictionary
+        distinct = coded[0].dictionary
         starts = range(0, len(distinct) + 1, SPANS_AT_ONCE)
         ids = pa.concat_arrays([self._span_ids(distinct[n : n + SPANS_AT_ONCE]) for n in starts])
-        for spans, bounds in zip(shared, text_bounds, strict=True):
+        for spans, bounds in zip(coded, text_bounds, strict=True):
             by_span = ids.take(spans.indices)
             yield pa.ListArray.from_arrays(by_span.offsets.take(bounds), by_span.values)
 
