@@ -21,6 +21,8 @@ from fallowkeep.llm.substrings import remove_repeated_spans
 from fallowkeep.session import build_session
 from fallowkeep.sources.scratch import settled
 
+ARROW_BATCH_BYTES = 8 << 20
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines. Depleted, repetitive and short texts go, null ones among them."""
@@ -29,11 +31,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, the lowest id stays. Texts without words all do."""
+    _use_small_batches(spark)
     return _as_documents(jaccard_join(docs).where("kept"))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occurred before. A document stays even if that empties it."""
+    _use_small_batches(spark)
     return _as_documents(remove_repeated_spans(docs))
 
 
@@ -44,6 +48,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, with checksums of them and of their decoding. A null has no ids."""
+    _use_small_batches(spark)
     encoded = round_trip(docs, tokenizer_file(VOCABULARY))
     return encoded.select("doc_id", *token_digests(), "source", "ids")
 
@@ -74,6 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(len(STAGES))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Keep the buffers between the JVM and Python small: earlier stages leave the heap grown."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     n_chars = F.length("text").cast("long").alias("n_chars")
     return rows.select("doc_id", "text", "lang", "source", n_chars)
