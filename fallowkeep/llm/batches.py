@@ -28,9 +28,9 @@ def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit).tolist())]
 
 
-def text_chunks(texts: pa.Array) -> list[slice]:
-    """Slices of whole texts, each of about ``CHUNK_BYTES``."""
-    return chunks(pc.binary_length(texts).fill_null(0).to_numpy())
+def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
+    """Slices of whole texts, each of about ``limit`` bytes."""
+    return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def release_memory() -> None:

@@ -30,7 +30,8 @@ from fallowkeep.llm.rows import restored, set_aside
 
 # Scanning costs the square of a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD_BYTES = 96
-SPANS_AT_ONCE = 50_000
+BYTES_AT_ONCE = 1 << 20
+SPANS_AT_ONCE = 25_000
 IDS_AT_ONCE = 1 << 20
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -222,7 +223,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, in chunks of bounded size."""
         coded, text_bounds = [], []
-        for chunk in text_chunks(texts):
+        for chunk in text_chunks(texts, BYTES_AT_ONCE):
             spans = self._spans(texts[chunk])
             coded.append(spans.values.dictionary_encode())
             text_bounds.append(spans.offsets.to_numpy().copy())
