@@ -3,7 +3,7 @@
 A short word is held as a contiguous array of its parts, beside an array of the merge ranks at
 their boundaries. The lowest rank is found by a scan, that boundary is deleted and the two ranks
 next to it are refreshed, until no merge is left. All words with equally many parts take each step
-together, as the rows of one matrix, and a word is merged once per batch however often it occurs.
+together, as the rows of one matrix, and a task merges a common word only once.
 
 The file's normaliser and pre-tokenizer, whose results hang on Unicode tables, are run by the
 tokenizers library. Nothing is shuffled.
@@ -13,7 +13,7 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -31,7 +31,8 @@ from fallowkeep.llm.rows import restored, set_aside
 # Scanning costs the square of a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD_BYTES = 96
 BYTES_AT_ONCE = 1 << 20
-SPANS_AT_ONCE = 25_000
+SPANS_AT_ONCE = 12_000
+REMEMBERED_BYTES = 2 << 20
 IDS_AT_ONCE = 1 << 20
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -59,7 +60,7 @@ def encode(
     codec = Codec(vocabulary, match_special)
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from chain.from_iterable(map(codec.encode, batches))
+        yield from codec.encode(batches)
         release_memory()
 
     return docs.withColumn("ids", F.arrow_udf(encoded, "array<int>")(named(text).cast("string")))
@@ -86,7 +87,7 @@ def round_trip(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFram
     codec = Codec(vocabulary)
 
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in chain.from_iterable(map(codec.encode, batches)):
+        for ids in codec.encode(batches):
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
         release_memory()
 
@@ -186,6 +187,36 @@ class Merges:
         return [part for part in parts if part is not None]
 
 
+class KnownSpans:
+    """Remembers the ids of a task's first distinct spans, which include the common ones.
+
+    Spans beyond ``REMEMBERED_BYTES`` are encoded anew in every call that meets them.
+    """
+
+    def __init__(self, encode_spans: Callable[[pa.Array], pa.ListArray]) -> None:
+        self._encode = encode_spans
+        self._spans = pa.array([], pa.large_binary())
+        self._ids = encode_spans(self._spans)
+
+    def ids_of(self, spans: pa.Array) -> pa.ListArray:
+        """The ids of each span. Only those that are not remembered are encoded, each once."""
+        coded = spans.dictionary_encode()
+        # The remembered spans are the many, so they are looked up among the others.
+        found = pc.index_in(self._spans, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._spans) + np.arange(len(unknown))
+
+        new = coded.dictionary.take(unknown)
+        pieces = (new[n : n + SPANS_AT_ONCE] for n in range(0, len(new), SPANS_AT_ONCE))
+        ids = pa.concat_arrays([self._ids, *map(self._encode, pieces)])
+        seen = pa.concat_arrays([self._spans, new])
+        fitting = np.count_nonzero(pc.binary_length(seen).to_numpy().cumsum() <= REMEMBERED_BYTES)
+        self._spans, self._ids = seen[:fitting], ids[:fitting]
+        return ids.take(places[coded.indices.to_numpy()])
+
+
 class Codec:
     """A vocabulary, ready to encode and decode Arrow arrays. It is as large as its file."""
 
@@ -220,23 +251,14 @@ class Codec:
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
         self._between_tokens = b"" if as_bytes else b" "
 
-    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+    def encode(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         """The ids of each text, in chunks of bounded size."""
-        coded, text_bounds = [], []
-        for chunk in text_chunks(texts, BYTES_AT_ONCE):
-            spans = self._spans(texts[chunk])
-            coded.append(spans.values.dictionary_encode())
-            text_bounds.append(spans.offsets.to_numpy().copy())
-        if not coded:
-            return
-        coded = pa.chunked_array(coded).unify_dictionaries().chunks
-
-        distinct = coded[0].dictionary
-        starts = range(0, len(distinct) + 1, SPANS_AT_ONCE)
-        ids = pa.concat_arrays([self._span_ids(distinct[n : n + SPANS_AT_ONCE]) for n in starts])
-        for spans, bounds in zip(coded, text_bounds, strict=True):
-            by_span = ids.take(spans.indices)
-            yield pa.ListArray.from_arrays(by_span.offsets.take(bounds), by_span.values)
+        known = KnownSpans(self._span_ids)
+        for texts in batches:
+            for chunk in text_chunks(texts, BYTES_AT_ONCE):
+                spans = self._spans(texts[chunk])
+                by_span = known.ids_of(spans.values)
+                yield pa.ListArray.from_arrays(by_span.offsets.take(spans.offsets), by_span.values)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fallowkeep.llm.bpe import Codec, decode, encode, round_trip, tokenizer_file
+from fallowkeep.llm.bpe import Codec, KnownSpans, decode, encode, round_trip, tokenizer_file
 from tests.llm.support import frame
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -29,7 +29,7 @@ def codec_and_library(request):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text()).map("".join), min_size=1))
 def test_any_text_gets_the_ids_and_decoding_of_the_library(codec_and_library, texts):
     codec, library = codec_and_library
-    (ids,) = codec.encode(pa.array(["skipped", *texts])[1:])
+    (ids,) = codec.encode([pa.array(["skipped", *texts])[1:]])
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert ids.to_pylist() == expected
     assert codec.decode(ids).to_pylist() == library.decode_batch(expected, False)
@@ -39,10 +39,35 @@ def test_very_long_texts_and_words(codec_and_library):
     codec, library = codec_and_library
     word = "".join(random.Random(1).choices("etaoinshr", k=100_000))
     texts = [word, "=" * 50_001, "so many incomprehensibilities " * 110_000, "", "and one more"]
-    found = [ids for chunk in codec.encode(pa.array(texts)) for ids in chunk.to_pylist()]
+    found = [ids for chunk in codec.encode([pa.array(texts)]) for ids in chunk.to_pylist()]
     assert found == [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("remembered", [0, 200, 1 << 20])
+def test_ids_do_not_depend_on_what_earlier_batches_left(codec_and_library, monkeypatch, remembered):
+    monkeypatch.setattr("fallowkeep.llm.bpe.REMEMBERED_BYTES", remembered)
+    codec, library = codec_and_library
+    texts = [" ".join(random.Random(n % 8).choices(FRAGMENTS, k=n % 12)) for n in range(40)]
+    batches = [pa.array(texts)[n : n + 4] for n in (0, 0, 40, *range(4, 40, 4))]
+    found = [ids for chunk in codec.encode(batches) for ids in chunk.to_pylist()]
+    expected = library.encode_batch(texts[:4] + texts, add_special_tokens=False)
+    assert found == [each.ids for each in expected]
+
+
+def test_only_spans_that_did_not_fit_are_encoded_again(monkeypatch):
+    monkeypatch.setattr("fallowkeep.llm.bpe.REMEMBERED_BYTES", 3)
+    asked = []
+
+    def as_bytes(spans):
+        asked.extend(spans.to_pylist())
+        return pa.array(map(list, spans.to_pylist()), pa.list_(pa.int32()))
+
+    known = KnownSpans(as_bytes)
+    for spans in ([b"a", b"bc", b"a", b"d"], [b"d", b"bc", b"d", b"a"]):
+        assert known.ids_of(pa.array(spans, pa.large_binary())).to_pylist() == [*map(list, spans)]
+    assert asked == [b"a", b"bc", b"d", b"d"]
+
+
 def test_a_byte_vocabulary_gives_every_text_back(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     docs = frame(spark, zip([None, "", "".join(FRAGMENTS), *FRAGMENTS, "the"]), "text string")
