@@ -21,7 +21,8 @@ from fallowkeep.llm.substrings import remove_repeated_spans
 from fallowkeep.session import build_session
 from fallowkeep.sources.scratch import settled
 
-ARROW_BATCH_BYTES = 8 << 20
+# A batch overshoots by one row, and its buffers are rounded up to a power of two.
+ARROW_BATCH_BYTES = 3 << 20
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
