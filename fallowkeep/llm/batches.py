@@ -1,6 +1,7 @@
 """Array routines for the batches of rows that Spark hands to a Python task."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -33,19 +34,33 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system, for a Python worker outlives its task."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Decorate a task so that Arrow and numpy share one allocator, and reuse what the other frees.
+
+    What is free at the end goes back to the system, for a Python worker outlives its task.
+    """
+
+    @wraps(task)
+    def with_one_allocator(batches: Iterator) -> Iterator:
+        usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(shared)
+        try:
+            yield from task(batches)
+        finally:
+            pa.set_memory_pool(usual)
+            usual.release_unused()
+            shared.release_unused()
+
+    return with_one_allocator
 
 
 def map_texts(action: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
     """The column that ``action`` computes from chunks of ``text``, with one value per text."""
 
+    @frugal
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (action(texts[chunk]) for chunk in text_chunks(texts))
-        release_memory()
 
     return F.arrow_udf(in_chunks, result_type)(text.cast("string"))
 
@@ -61,6 +76,7 @@ def map_groups(
     Groups must be of bounded size. Many share one call, which matters when most are tiny.
     """
 
+    @frugal
     def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = None
         for batch in batches:
@@ -72,7 +88,6 @@ def map_groups(
             unfinished = batch.take(np.arange(bounds[-1], len(batch)))
         if unfinished is not None:
             yield from action(unfinished, np.array([0, len(unfinished)]))
-        release_memory()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(regrouped, schema)
 

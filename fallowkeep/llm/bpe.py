@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fallowkeep.functions.columns import named
-from fallowkeep.llm.batches import bounds_of, chunks, ranges, release_memory, text_chunks
+from fallowkeep.llm.batches import bounds_of, chunks, frugal, ranges, text_chunks
 from fallowkeep.llm.rows import restored, set_aside
 
 # Scanning costs the square of a word's length, so longer words keep their ranks in a heap.
@@ -59,9 +59,9 @@ def encode(
     """
     codec = Codec(vocabulary, match_special)
 
+    @frugal
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from codec.encode(batches)
-        release_memory()
+        return codec.encode(batches)
 
     return docs.withColumn("ids", F.arrow_udf(encoded, "array<int>")(named(text).cast("string")))
 
@@ -86,10 +86,10 @@ def round_trip(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFram
     """``encode`` and then ``decode`` in one pass, to see the text as a model will."""
     codec = Codec(vocabulary)
 
+    @frugal
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in codec.encode(batches):
             yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
-        release_memory()
 
     trip = F.arrow_udf(both, "ids array<int>, decoded string")(named(text).cast("string"))
     results = {"ids": F.col("trip.ids"), "decoded": F.col("trip.decoded")}
