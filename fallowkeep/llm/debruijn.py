@@ -101,7 +101,7 @@ def _walks(texts: DataFrame, k: int, layout: EdgeLayout) -> DataFrame:
     outward = Route(len(FIELDS), lambda edges: edges[KEY] % groups, groups, layout.fan_out)
     homeward = Route(len(FIELDS), lambda edges: edges[HOME], groups, layout.fan_out)
 
-    @frugal
+    @batches.frugal
     def cut_into_edges(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             for chunk in batches.text_chunks(batch["text"]):
