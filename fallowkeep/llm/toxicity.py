@@ -43,6 +43,8 @@ class Training:
         max_documents: The sample holds at most so many texts of each label,
         max_bytes: and at most so many bytes of them. Texts are taken whole or not at all.
         vocabulary: At most so many n-grams get a vector: those that tell the labels apart best.
+        min_lift: Each must be so many times as frequent in toxic texts as in clean ones. In a large
+            sample even slight differences are significant, and those follow language and topic.
         dimensions: The length of a vector.
         steps: How many steps Adam takes, each over the whole sample.
         learning_rate: The size of the first step. It falls linearly.
@@ -53,10 +55,11 @@ class Training:
     max_documents: int = 4000
     max_bytes: int = 12 << 20
     vocabulary: int = 1024
+    min_lift: float = 4
     dimensions: int = 8
     steps: int = 200
     learning_rate: float = 0.2
-    sparsity: float = 1e-5
+    sparsity: float = 1e-4
     seed: int = 0
 
 
@@ -99,7 +102,7 @@ def train_toxicity(
     if not counts.all():
         none, prior = np.empty(0, np.int64), np.log(counts + (1, 0.5))
         return ToxicityModel(none, np.zeros((0, 1)), np.zeros((1, len(CLASSES))), prior)
-    buckets = _telling_ngrams(examples, training.vocabulary)
+    buckets = _telling_ngrams(examples, training)
     bags = _bags(pa.concat_arrays(examples), buckets)
     return ToxicityModel(buckets, *_fit(bags, np.repeat(CLASSES, counts), training))
 
@@ -155,8 +158,8 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield word_of[inside], (hashes[inside] >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
 
 
-def _telling_ngrams(examples: list[pa.Array], count: int) -> np.ndarray:
-    """Up to ``count`` buckets whose rates differ between the labels, by a likelihood-ratio test.
+def _telling_ngrams(examples: list[pa.Array], training: Training) -> np.ndarray:
+    """The buckets that are much commoner in toxic texts, the surest by a likelihood-ratio test.
 
     A word counts once per text, so that one long text cannot speak for its label.
     """
@@ -173,9 +176,10 @@ def _telling_ngrams(examples: list[pa.Array], count: int) -> np.ndarray:
     seen = seen[:, buckets].astype(float)
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / max(seen.sum(), 1)
     ratios = np.divide(seen, expected, where=seen > 0, out=np.ones_like(seen))
-    evidence = (seen * np.log(ratios)).sum(axis=0)
+    lifted = seen[1] * expected[0] >= training.min_lift * seen[0] * expected[1]
+    buckets, evidence = buckets[lifted], (seen * np.log(ratios)).sum(axis=0)[lifted]
     significant = max(np.count_nonzero(2 * evidence >= SIGNIFICANT), MIN_VOCABULARY)
-    return buckets[np.argsort(-evidence, kind="stable")[: min(significant, count)]]
+    return buckets[np.argsort(-evidence, kind="stable")[: min(significant, training.vocabulary)]]
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from fallowkeep.llm import toxicity
@@ -41,6 +42,22 @@ def test_held_out_texts_and_unseen_misspellings(spark, labelled):
     assert bag(scored, "doc_id", "predicted") == {(1, 1): len(toxic), (0, 0): len(clean)}
 
 
+def test_a_language_that_is_more_often_toxic_gets_no_vectors():
+    rng = random.Random(3)
+    clean = [text(rng, *["guvvyx"] * (n % 10 < 3)) for n in range(1000)]
+    toxic = [text(rng, INSULTS[0], *["guvvyx"] * (n % 10 < 7)) for n in range(1000)]
+    buckets = toxicity._telling_ngrams([pa.array(clean), pa.array(toxic)], Training())
+    bags = toxicity._bags(pa.array(["guvvyx", INSULTS[0]]), buckets)
+    assert bags.any(axis=1).tolist() == [False, True]
+
+
+def test_labels_that_no_ngram_explains_give_their_base_rate(spark):
+    docs = frame(spark, [(n, "same words" + " " * n) for n in range(8)], TEXTS)
+    labels = frame(spark, [(n, int(n < 2)) for n in range(8)], LABELS)
+    (score,) = bag(score_toxicity(docs, train_toxicity(docs, labels)), "score")
+    assert score == pytest.approx(0.25, abs=0.01)
+
+
 def test_the_sample_keeps_within_both_bounds(labelled):
     docs, labels = labelled[0].toDF("id", "text"), labelled[1].toDF("id", "label")
     few = toxicity._sample(docs, labels, Training(max_documents=5))
