@@ -17,6 +17,7 @@ from fallowkeep.functions.times import Time, moment
 from fallowkeep.operators.documents import decode_bodies, one_per_key, to_documents
 from fallowkeep.operators.grouping import first_rows, union_all, union_labelled
 from fallowkeep.operators.keys import flag_members, select_by_keys
+from fallowkeep.operators.skew import NO_HOT_KEYS, lookup_join
 from fallowkeep.policy import DEFAULT_COLLECTIONS, Collection
 from fallowkeep.sources.tables import Tables
 
@@ -44,6 +45,19 @@ def document_rows(rows: DataFrame, collection: Collection, queue: DataFrame) ->
     return one_per_key(_queued(rows, collection, queue), key, prefer)
 
 
+def rows_behind(rows: DataFrame, collection: Collection, documents: DataFrame) -> DataFrame:
+    """The ``document_rows`` of just some of the ``needed_documents``.
+
+    They are looked up by their own key, which is never hot as an owner can be.
+    """
+    key, wanted = collection.id_column, in_collection(documents, collection.name)
+    if collection.prefer and collection.keyed_by_owner:
+        rows = one_per_key(rows, key, collection.prefer)
+    elif collection.prefer:
+        rows = document_rows(rows, collection, wanted)
+    return lookup_join(rows, key, wanted.select("doc_id"), "doc_id", "left_semi", NO_HOT_KEYS)
+
+
 def archive_rows(rows: DataFrame, collection: Collection, as_of: Time) -> DataFrame:
     """Live ``rows`` as archive rows. The body has every column, with ``_id`` for the key."""
     owner = "_id" if collection.keyed_by_owner else collection.owner_column

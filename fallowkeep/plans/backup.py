@@ -12,6 +12,7 @@ from fallowkeep.operators.archive import (
     archived_ids,
     document_rows,
     needed_documents,
+    rows_behind,
 )
 from fallowkeep.operators.grouping import union_all
 from fallowkeep.operators.keys import not_yet_stored
@@ -59,10 +60,8 @@ def count_missing(
 ) -> int:
     """The number of documents that the accounts ``ids`` need and ``archive`` does not have."""
     needed = Materialized(needed_documents(tables, ids, collections))
-    stored = archive.select(*DOCUMENT_KEY).distinct()
-    # Put this way round, a few needed documents are broadcast and the archive is only scanned.
     with needed as documents:
-        return needed.count - stored.join(documents, DOCUMENT_KEY, "left_semi").count()
+        return needed.count - _found(documents, archive).count()
 
 
 def count_missing_in_batch(
@@ -99,16 +98,22 @@ def complete_backup(
 ) -> None:
     """Archive what the stored queue still lacks, then verify and mark the backup.
 
+    The queue is joined once, to keys only. Whole rows are fetched for the absent documents alone.
     Collections are stored one after the other, so a restart repeats none that is finished.
     """
     with reported(store, "backup", as_of, on_step) as report:
         queue, archive = store[QUEUE], archive_table(store)
         mark_backup(store, complete=False)
+        needed = Materialized(needed_documents(store, queue, collections))
+        found = _found(needed.rows, archive.read())
+        absent = Materialized(needed.rows.join(found, DOCUMENT_KEY, "left_anti")).rows
         for collection in collections:
-            added = archive_related(store, queue, archive, as_of, [collection])
+            rows = rows_behind(store[collection.name], collection, absent)
+            added = archive.append_rows(archive_rows(rows, collection, as_of))
             report(collection.name, added=added)
-        if missing := verify_backup(store, collections):
+        if missing := needed.count - _found(needed.rows, archive.read()).count():
             raise IncompleteBackup(f"{missing} documents are still missing")
+        mark_backup(store, complete=True)
 
 
 def run_backup(
@@ -122,3 +127,9 @@ def run_backup(
     with reported(store, "queue rebuild", as_of, on_step) as report:
         report(QUEUE, backlog=rebuild_queue(store, as_of, policy))
     complete_backup(store, as_of, collections, on_step)
+
+
+def _found(documents: DataFrame, archive: DataFrame) -> DataFrame:
+    """The keys of those ``documents`` that ``archive`` has."""
+    # Put this way round, a few documents are broadcast and the archive is only scanned.
+    return archive.select(*DOCUMENT_KEY).distinct().join(documents, DOCUMENT_KEY, "left_semi")

@@ -10,7 +10,7 @@ from fallowkeep.plans.runs import JobStopped, backup_is_complete, mark_backup, s
 from fallowkeep.policy import WALLETS, Collection
 from fallowkeep.reports.archive import restore_rehearsal
 from fallowkeep.sources.schemas import ARCHIVE, QUEUE, SCHEMAS
-from fallowkeep.sources.store import CheckFailed
+from fallowkeep.sources.store import CheckFailed, StoredTable
 from tests.awkward_export import AwkwardRows
 from tests.support import LONG_AGO, NOW, bag, table, values
 
@@ -71,8 +71,16 @@ def test_a_further_table_with_repeated_keys_can_be_archived(spark, new_store, ta
     assert backup_is_complete(store) and bag(added, "doc_id", "account_id") == {(1, 9): 1}
 
 
+def test_a_backup_joins_the_queue_in_one_write_only(new_store, tables, write_plans):
+    store = new_store(**tables)
+    store.table(QUEUE).ensure_stored()
+    write_plans.clear()
+    backup.complete_backup(store, NOW)
+    assert sum(f"/{QUEUE}/" in plan for _, plan in write_plans) == 1
+
+
 def test_a_backup_that_lost_its_writes_fails(new_store, tables, monkeypatch):
-    monkeypatch.setattr(backup, "archive_related", lambda *_: 0)
+    monkeypatch.setattr(StoredTable, "append_rows", lambda *_: 0)
     store = new_store(**tables)
     with pytest.raises(backup.IncompleteBackup, match="4 documents"):
         backup.complete_backup(store, NOW)
