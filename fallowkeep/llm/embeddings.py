@@ -1,9 +1,12 @@
 """Finding near-duplicate embeddings by sorted projection passes (Charikar, 2002).
 
 Each pass hashes every vector by the sides of 64 random hyperplanes, sorts all vectors by those
-bits, and compares each with a window of its successors. The verified pairs of all passes are
-united into components. A window cannot hold a whole crowd of near copies, so the links within
-each component are then counted exactly.
+bits, and compares each with a window of its successors. Vectors that share their leading bits form
+a *run*. In a dense region a run outgrows the window, which is then widened to the whole run. So a
+pair meets whenever it shares those bits, however many other vectors sort between the two.
+
+The verified pairs of all passes are united into components, within which the links are then
+counted exactly.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,6 +25,7 @@ from fallowkeep.llm.batches import map_groups, spanning_links
 from fallowkeep.llm.links import TileSize, count_links, lowest_connected
 from fallowkeep.llm.rows import integer_id, one_row_per_id, restored, set_aside, with_findings
 from fallowkeep.llm.scans import prefix_scan
+from fallowkeep.operators.skew import lookup_join
 from fallowkeep.sources.scratch import Materialized, read_together, settled
 
 HASH_BITS = 64
@@ -35,10 +39,10 @@ class ProjectionSearch:
 
     Attributes:
         threshold: The cosine from which two vectors are linked.
-        recall: The chance to find a lone pair at the threshold among evenly spread vectors. It
-            sets the number of passes, which grows slowly with the number of vectors.
-        window: With how many successors a pass compares each vector.
-        passes_at_once: How many copies of the vectors may be in a shuffle at the same time.
+        recall: The least chance to find a lone pair at the threshold, wherever the other vectors
+            lie. It sets the number of passes, which grows slowly with the number of vectors.
+        window: With at least how many successors a pass compares each vector.
+        passes_at_once: How many passes may have their vectors in a shuffle at the same time.
         seed: Chooses the hyperplanes.
     """
 
@@ -52,10 +56,13 @@ class ProjectionSearch:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and self.window > 0):
             raise ValueError("expected a threshold and a recall between 0 and 1, and a window")
 
+    def run_bits(self, vectors: int) -> int:
+        """How many leading bits a run shares: so many that an average one fits the window."""
+        return max(ceil(log2(max(vectors, 1) / self.window)), 1)
+
     def passes(self, vectors: int) -> int:
-        """A pair meets in a window once it shares more leading bits than most others do."""
-        bits = max(log2(max(vectors, 1) / self.window), 1)
-        per_pass = (1 - acos(self.threshold) / pi) ** bits
+        """A pair is sure to meet in a run, and its chance to share one follows from its angle."""
+        per_pass = (1 - acos(self.threshold) / pi) ** self.run_bits(vectors)
         return ceil(log(1 - self.recall) / log(1 - per_pass))
 
 
@@ -135,11 +142,17 @@ def _linked_vectors(
     item = F.arrow_udf(as_bytes, "binary")("vector")
     vectors = Materialized(rows.select("id", item.alias("item")))
     passes = search.passes(vectors.count)
-    ranks = _ranks(vectors.rows, metric, passes, search.seed)
+    ranks = _ranks(vectors.rows, metric, passes, search.run_bits(vectors.count), search.seed)
+    lengths = ranks.groupBy("run").count()
+    long_runs = Materialized(lengths.where(F.col("count") > search.window + 1).select("run"))
     verified = []
     for some in batched(range(passes), search.passes_at_once):
         orders = ranks.where(F.col("pass").isin(*some))
-        verified.append(Materialized(_window_links(orders, vectors.rows, metric, search.window)))
+        links = _window_links(orders.drop("run"), vectors.rows, metric, search.window)
+        if long_runs.count:
+            dense = lookup_join(orders, "run", long_runs.rows, "run", "left_semi")
+            links = links.unionByName(_run_links(dense, vectors.rows, metric, tile))
+        verified.append(Materialized(links))
     components = lowest_connected(read_together(verified)).toDF("id", "group")
     members = Materialized(components.join(vectors.rows, "id")).rows
     counted = count_links(members.withColumn("weight", F.expr("1L")), metric, tile)
@@ -147,8 +160,11 @@ def _linked_vectors(
 
 
 @settled
-def _ranks(vectors: DataFrame, metric: Cosine, passes: int, seed: int) -> DataFrame:
-    """Each ``id``'s ``rank`` in each ``pass``. Ids break ties, so a crowd of copies spans tasks."""
+def _ranks(vectors: DataFrame, metric: Cosine, passes: int, run_bits: int, seed: int) -> DataFrame:
+    """Each ``id``'s ``rank`` and ``run`` in each ``pass``.
+
+    Ids break ties, so a crowd of copies spans tasks.
+    """
 
     def hash_keys(items: pa.Array) -> pa.Array:
         sizes, keys = pc.binary_length(items).to_numpy(), np.empty((len(items), passes), np.int64)
@@ -164,7 +180,16 @@ def _ranks(vectors: DataFrame, metric: Cosine, passes: int, seed: int) -> DataFr
     hashed = Materialized(vectors.select("id", F.length("item").alias("size"), keys.alias("keys")))
     entries = hashed.rows.selectExpr("id", "size", "1 AS one", "posexplode(keys) AS (pass, key)")
     ranked = prefix_scan(entries, ["size", "key", "id"], within="pass", rank=(F.sum, "one"))
-    return ranked.select("pass", "rank", "id")
+    run = F.xxhash64("pass", "size", F.shiftright("key", HASH_BITS - run_bits))
+    return ranked.select("pass", "rank", "id", run.alias("run"))
+
+
+@settled
+def _run_links(ranks: DataFrame, vectors: DataFrame, metric: Cosine, tile: TileSize) -> DataFrame:
+    """Links from ``id`` to ``root`` that connect all linked vectors of a run, however long."""
+    members = Materialized(ranks.join(vectors, "id").selectExpr("id", "run AS group", "item")).rows
+    counted = count_links(members.withColumn("weight", F.expr("1L")), metric, tile)
+    return counted.where("id != root").select("id", "root")
 
 
 def _window_links(ranks: DataFrame, vectors: DataFrame, metric: Cosine, window: int) -> DataFrame:

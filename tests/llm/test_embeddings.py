@@ -47,6 +47,22 @@ def test_recall_of_lone_pairs_at_the_threshold(spark):
     assert all((row.n_links, row.component_id) == (1, row.vec_id - 3000) for row in found)
 
 
+def test_recall_holds_with_a_third_of_the_vectors_in_one_topic(spark):
+    random = np.random.default_rng(3)
+    others = unit(random.normal(size=(6000, 64)))
+    topic = turned(random, others[[0] * 1500], np.sqrt(0.85))
+    vectors = random.permutation(np.vstack([others, topic, turned(random, topic, 0.9501)]))
+    rows = frame(spark, enumerate(vectors.tolist()), "vec_id bigint, embedding array<double>")
+
+    search = ProjectionSearch(window=4, passes_at_once=32)
+    found = find_near_duplicates(rows, search, tile=TileSize(items=256)).orderBy("vec_id").collect()
+
+    links = np.array([row.n_links for row in found])
+    expected = np.hstack([(part @ vectors.T >= 0.95).sum(1) - 1 for part in np.split(vectors, 9)])
+    assert (links <= expected).all()
+    assert links.sum() >= search.recall * expected.sum()
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (19, [1.0, 1.0, 1.0])]
