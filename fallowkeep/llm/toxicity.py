@@ -32,7 +32,6 @@ PADDING = 32
 SIGNIFICANT = 15
 MIN_VOCABULARY = 64
 CLASSES = (0, 1)
-TEXTS_AT_ONCE = 2000
 
 
 @dataclass(frozen=True)
@@ -42,9 +41,9 @@ class Training:
     Attributes:
         max_documents: The sample holds at most so many texts of each label,
         max_bytes: and at most so many bytes of them. Texts are taken whole or not at all.
-        vocabulary: At most so many n-grams get a vector: those that tell the labels apart best.
-        min_lift: Each must be so many times as frequent in toxic texts as in clean ones. In a large
-            sample even slight differences are significant, and those follow language and topic.
+        min_lift: Every significant n-gram gets a vector if it is so many times as frequent in toxic
+            texts as in clean ones. In a large sample even slight differences are significant, and
+            those follow language and topic.
         dimensions: The length of a vector.
         steps: How many steps Adam takes, each over the whole sample.
         learning_rate: The size of the first step. It falls linearly.
@@ -54,7 +53,6 @@ class Training:
 
     max_documents: int = 4000
     max_bytes: int = 12 << 20
-    vocabulary: int = 1024
     min_lift: float = 4
     dimensions: int = 8
     steps: int = 200
@@ -63,6 +61,24 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class _SparseMatrix:
+    """A matrix held as the ``weights`` at some ``rows`` and ``columns``. Repeated cells add up."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+    shape: tuple[int, int]
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        terms = (self.weights * values[self.columns] for values in dense.T)
+        return np.stack([np.bincount(self.rows, each, self.shape[0]) for each in terms], axis=1)
+
+    def transposed(self) -> "_SparseMatrix":
+        """The same cells, with rows and columns exchanged."""
+        return _SparseMatrix(self.columns, self.rows, self.weights, self.shape[::-1])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The hash ``buckets`` of the known n-grams, their ``embeddings``, and the softmax layer."""
@@ -74,7 +90,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance of label 1 for each text."""
-        logits = _bags(texts, self.buckets) @ self.embeddings @ self.weights + self.bias
+        logits = _bags(texts, self.buckets) @ (self.embeddings @ self.weights) + self.bias
         return _softmax(logits)[:, 1]
 
 
@@ -115,8 +131,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """
 
     def scores(texts: pa.Array) -> pa.Array:
-        starts = range(0, len(texts), TEXTS_AT_ONCE)
-        return pa.array(np.hstack([model.probabilities(texts[n:][:TEXTS_AT_ONCE]) for n in starts]))
+        return pa.array(model.probabilities(texts))
 
     scored = docs.withColumn("score", batches.map_texts(scores, named(text), "double"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -159,7 +174,7 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _telling_ngrams(examples: list[pa.Array], training: Training) -> np.ndarray:
-    """The buckets that are much commoner in toxic texts, the surest by a likelihood-ratio test.
+    """All buckets that are much commoner in toxic texts, and surely so by a likelihood-ratio test.
 
     A word counts once per text, so that one long text cannot speak for its label.
     """
@@ -179,14 +194,14 @@ def _telling_ngrams(examples: list[pa.Array], training: Training) -> np.ndarray:
     lifted = seen[1] * expected[0] >= training.min_lift * seen[0] * expected[1]
     buckets, evidence = buckets[lifted], (seen * np.log(ratios)).sum(axis=0)[lifted]
     significant = max(np.count_nonzero(2 * evidence >= SIGNIFICANT), MIN_VOCABULARY)
-    return buckets[np.argsort(-evidence, kind="stable")[: min(significant, training.vocabulary)]]
+    return buckets[np.argsort(-evidence, kind="stable")[:significant]]
 
 
-def _bags(texts: pa.Array, buckets: np.ndarray) -> np.ndarray:
+def _bags(texts: pa.Array, buckets: np.ndarray) -> _SparseMatrix:
     """Each known n-gram's share of each text: a product with the embeddings averages them."""
     column_of = np.zeros(1 << BUCKET_BITS, np.int32)
     column_of[buckets] = np.arange(1, len(buckets) + 1)
-    bags = np.zeros((len(texts), len(buckets)), np.float32)
+    counted = [np.empty((2, 0), np.int64)]
     for chunk in batches.text_chunks(texts):
         words = batches.split_words(texts[chunk])
         known = []
@@ -196,13 +211,16 @@ def _bags(texts: pa.Array, buckets: np.ndarray) -> np.ndarray:
         word, column = np.hstack(known)
         sizes = np.bincount(word, minlength=len(words.vocabulary))
         entries = batches.ranges(batches.bounds_of(sizes)[words.codes], sizes[words.codes])
-        rows = np.repeat(batches.owners(words.bounds), sizes[words.codes])
-        cells = rows * len(buckets) + column[np.argsort(word)][entries]
-        np.add.at(bags[chunk].reshape(-1), cells, np.float32(1))
-    return np.divide(bags, bags.sum(axis=1, keepdims=True) + PADDING, out=bags)
+        rows = np.repeat(chunk.start + batches.owners(words.bounds), sizes[words.codes])
+        cells = rows << BUCKET_BITS | column[np.argsort(word)][entries]
+        counted.append(np.stack(np.unique(cells, return_counts=True)))
+    cells, counts = np.hstack(counted)
+    rows, columns = np.divmod(cells, 1 << BUCKET_BITS)
+    totals = np.bincount(rows, counts, len(texts)) + PADDING
+    return _SparseMatrix(rows, columns, counts / totals[rows], (len(texts), len(buckets)))
 
 
-def _fit(bags: np.ndarray, labels: np.ndarray, training: Training) -> list[np.ndarray]:
+def _fit(bags: _SparseMatrix, labels: np.ndarray, training: Training) -> list[np.ndarray]:
     """Embeddings, weights and bias that together minimise the cross-entropy."""
     random = np.random.default_rng(training.seed)
     parameters = embeddings, weights, bias = [
@@ -213,9 +231,9 @@ def _fit(bags: np.ndarray, labels: np.ndarray, training: Training) -> list[np.nd
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     wanted = np.eye(len(CLASSES))[labels]
     for step in range(1, training.steps + 1):
-        logits = bags @ (embeddings @ weights).astype(np.float32) + bias
+        logits = bags @ (embeddings @ weights) + bias
         errors = (_softmax(logits) - wanted) / len(labels)
-        per_ngram = bags.T @ errors.astype(np.float32)
+        per_ngram = bags.transposed() @ errors
         lengths = np.linalg.norm(embeddings, axis=1, keepdims=True) + 1e-9
         gradients = (
             per_ngram @ weights.T + training.sparsity * embeddings / lengths,

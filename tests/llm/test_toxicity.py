@@ -1,5 +1,7 @@
 import random
+from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -42,12 +44,26 @@ def test_held_out_texts_and_unseen_misspellings(spark, labelled):
     assert bag(scored, "doc_id", "predicted") == {(1, 1): len(toxic), (0, 0): len(clean)}
 
 
+def test_each_of_hundreds_of_toxic_terms_is_learned(spark):
+    rng = random.Random(4)
+    # These terms are random letters, made up for the test.
+    terms = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(300)]
+    texts = [text(rng, term) for term in terms * 13] + [text(rng) for _ in range(3900)]
+    labels = frame(spark, [(n, int(n < 3900)) for n in range(len(texts))], LABELS)
+    model = train_toxicity(frame(spark, enumerate(texts), TEXTS), labels)
+
+    unseen = [(1, text(rng, term)) for term in terms] + [(0, text(rng)) for _ in range(300)]
+    scored = score_toxicity(frame(spark, unseen, TEXTS), model)
+
+    assert bag(scored, "doc_id", "predicted") == {(1, 1): 300, (0, 0): 300}
+
+
 def test_a_language_that_is_more_often_toxic_gets_no_vectors():
     rng = random.Random(3)
     clean = [text(rng, *["guvvyx"] * (n % 10 < 3)) for n in range(1000)]
     toxic = [text(rng, INSULTS[0], *["guvvyx"] * (n % 10 < 7)) for n in range(1000)]
     buckets = toxicity._telling_ngrams([pa.array(clean), pa.array(toxic)], Training())
-    bags = toxicity._bags(pa.array(["guvvyx", INSULTS[0]]), buckets)
+    bags = toxicity._bags(pa.array(["guvvyx", INSULTS[0]]), buckets) @ np.eye(len(buckets))
     assert bags.any(axis=1).tolist() == [False, True]
 
 
