@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -113,9 +114,15 @@ def read_together(parts: Sequence[Materialized]) -> DataFrame:
 
 
 def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    """Rows that are few enough to broadcast come as one partition, which needs no shuffling."""
+    """Rows that are few enough to broadcast come as one partition, which needs no shuffling.
+
+    Spark would move a later semi or anti join in front of the ``coalesce``, where one task reads
+    all of its other side, however large. It moves no join past a point that is observed.
+    """
     rows = spark.read.schema(schema).parquet(*paths)
-    return rows.coalesce(1) if fits_broadcast(rows) else rows
+    if not fits_broadcast(rows):
+        return rows
+    return rows.coalesce(1).observe(f"working_table_{uuid4().hex}", F.count("*").alias("rows"))
 
 
 def _in_few_files(rows: DataFrame) -> DataFrame:

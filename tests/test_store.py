@@ -197,6 +197,17 @@ def test_a_small_working_table_is_not_scattered(spark, scattering):
     assert "Exchange" not in physical_plan(Materialized(spark.range(100)).rows.distinct())
 
 
+@pytest.mark.parametrize(("how", "start"), [("left_anti", -100), ("left_semi", 0)])
+def test_a_small_working_table_meets_a_large_table_in_many_tasks(spark, how, start):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with Materialized(session.range(-100, 100)) as few:
+        joined = few.join(session.range(100_000), "id", how)
+        assert values(joined, "id") == list(range(start, start + 100))
+        assert max(bag(joined, F.spark_partition_id()).values()) < 50
+
+
 def test_a_checksum_ignores_order_but_notices_moved_nulls(spark):
     def of(*rows):
         return checksum(small_frame(spark, rows, "a int, b int, c array<int>, d map<int, int>"))
