@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fallowkeep.functions.columns import named
+
 # By default Spark leaves null fields out and cuts times to milliseconds.
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -59,7 +61,10 @@ def with_document(rows: DataFrame, name: str = "document") -> DataFrame:
 
     marked = F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     parsed = F.from_json(marked, "array<variant>", _PARSER_OPTIONS)
-    return rows.withColumn(name, F.explode_outer(F.transform(F.array(parsed), unwrap)))
+    # Spark's size estimate falls when a variant is dropped, but rises only if a projection added
+    # it. Straight from a generator, it would make a large table look small enough to broadcast.
+    wrapped = rows.withColumn(name, F.transform(F.array(parsed), unwrap))
+    return wrapped.withColumn(name, F.explode_outer(named(name)))
 
 
 def field(document: Column, name: str, as_type: str = "variant") -> Column:

@@ -15,7 +15,7 @@ from fallowkeep.sources.documents import read_documents, write_documents
 from fallowkeep.sources.schemas import SchemaError
 from fallowkeep.sources.tables import small_frame
 from tests.awkward_export import TEXTS
-from tests.support import bag, table, values
+from tests.support import bag, physical_plan, table, values
 
 PRECISE = datetime(2025, 3, 9, 2, 30, 0, 123_456)
 
@@ -104,6 +104,21 @@ def test_repeated_fields_forged_endings_and_long_values(spark, new_store):
     assert [verdicts for _, *verdicts in sorted(found)] == list(map(list, bodies.values()))
 
 
+def test_parsing_does_not_make_a_large_table_look_small_enough_to_broadcast(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "bodies"
+    ids = session.range(50_000)
+    ids.selectExpr("id", "to_json(struct(id AS level)) AS body").write.parquet(str(folder))
+    size = sum(file.stat().st_size for file in folder.glob("*.parquet"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", size // 4)
+
+    decoded = decode_bodies(session.read.parquet(str(folder)), "level int")
+    joined = decoded.select("id", "record.level").join(ids, "id")
+
+    assert "Broadcast" not in physical_plan(joined)
+    assert physical_plan(joined.where("level >= 0")).count("from_json") == 1
+    assert joined.where("level = id").count() == 50_000
+
+
 def test_floats_are_rounded_to_their_columns_scale(spark):
     bodies = small_frame(spark, zip(['{"gold": 1.005}', '{"gold": 6.5e+16}']), "body string")
     decoded = decode_bodies(bodies, "gold decimal(20,2)")
